@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
 from wattmart.plans import bootstrap
 from wattmart.scratch import CHECKPOINT_SETTING
-from wattmart.session import build_session
+from wattmart.session import build_session, settings
 from wattmart.sources.warehouse import Warehouse
 
 

@@ -1,50 +1,54 @@
 """Helpers that the tests share: small frames, a second engine, and comparison of results."""
 
-import inspect
 import math
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
-from wattmart.session import local_frame
+from wattmart.schema.inputs import EXTRACT_SCHEMAS
 
 _FROM_TEXT = {DecimalType: Decimal, DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat}
 
 
-def frame(spark: SparkSession, schema: StructType | str, records: Iterable[Mapping | tuple]) -> DataFrame:
-    """A frame from tuples, or from dicts that leave out nulls. Decimals and dates may be written as text."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def table(schema: StructType, records: Iterable[Mapping | tuple]) -> pa.Table:
+    """Rows from tuples, or from dicts that leave out nulls. Decimals and dates may be written as text."""
 
-    def typed(record):
-        values = [record.get(name) for name in struct.names] if isinstance(record, Mapping) else record
-        for value, field in zip(values, struct.fields, strict=True):
-            parse = _FROM_TEXT.get(type(field.dataType))
-            yield parse(str(value)) if parse and value is not None else value
+    def typed(record: Mapping | tuple) -> dict:
+        values = dict(record if isinstance(record, Mapping) else zip(schema.names, record, strict=True))
+        for name, value in values.items():
+            if value is not None and (parse := _FROM_TEXT.get(type(schema[name].dataType))):
+                values[name] = parse(str(value))
+        return values
 
-    return local_frame(spark, [list(typed(record)) for record in records], struct.toDDL())
+    return pa.Table.from_pylist([typed(record) for record in records], to_arrow_schema(schema))
 
 
-def rows(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as plain tuples in a fixed order, nulls first."""
-    return in_order(tuple(row) for row in (df.select(*columns) if columns else df).collect())
+def frame(spark: SparkSession, schema: StructType | str, records: Iterable[Mapping | tuple]) -> DataFrame:
+    """Like ``table``. The schema may also be DDL text or the name of a table in a data folder."""
+    if isinstance(schema, str):
+        schema = EXTRACT_SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(table(schema, records), schema)
 
 
-def in_order(records: Iterable[tuple]) -> list[tuple]:
-    def key(record: tuple) -> list:
-        exact = [(value is not None, value) for value in record if not isinstance(value, float)]
-        return [exact, [value for value in record if isinstance(value, float)]]
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples in ascending order, nulls first. Decimals and dates are given as text."""
+    records = (df.select(*columns) if columns else df).collect()
+    ordered = sorted(records, key=lambda record: [(value is not None, value) for value in record])
+    return [tuple(str(value) if isinstance(value, Decimal | date) else value for value in row) for row in ordered]
+
 
-    records = list(records)
-    floating = {at for record in records for at, value in enumerate(record) if isinstance(value, float)}
-    return sorted(records, key=lambda r: key(tuple(-math.inf if at in floating and v is None else v for at, v in enumerate(r))))
+def evaluate(spark: SparkSession, values: Iterable, expression: Callable[[Column], Column], kind="string") -> list:
+    """The result of an expression for each of ``values``, in their order."""
+    numbered = frame(spark, f"at int, value {kind}", enumerate(values))
+    return [result for _, result in rows(numbered.select("at", expression(F.col("value"))))]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -66,32 +70,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             assert all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions of (session, data folder) that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and name[0] != "_" and len(inspect.signature(function).parameters) == 2
-    ]
-
-
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -11,6 +11,7 @@ from wattmart.analytics.consumption import daily_totals
 from wattmart.functions.calendar import day_of
 from wattmart.functions.measures import middle_sum, ratio
 from wattmart.operators import series
+from wattmart.operators.rows import filter_last
 
 _FACILITY = ["datacenter_id"]
 
@@ -36,23 +37,26 @@ def consumption_spikes(readings: DataFrame, lookback_days: int = 28, min_days: i
 
     A day is judged only if the ``lookback_days`` before it hold ``min_days`` totals with a positive median.
     """
+    # Whole hundredths of a MWh are exact in a double, and sort many times faster than decimals.
+    energy = F.col("hundredths")
     recent = Window.partitionBy(*_FACILITY).orderBy("date_id").rangeBetween(-lookback_days, -1)
     days = (
         daily_totals(readings)
-        .withColumn("baseline", F.collect_list("energy_mwh").over(recent))
-        .where(F.size("baseline") >= min_days)
-        .withColumn("baseline", F.explode(F.array(F.sort_array("baseline"))))
+        .withColumn("hundredths", (F.col("energy_mwh") * 100).cast("double"))
+        .withColumn("baseline", F.sort_array(F.collect_list(energy).over(recent)))
+        .withColumns({"baseline_days": F.size("baseline"), "median": middle_sum(F.col("baseline")) / 2})
     )
-    twice_median, twice_energy = middle_sum(F.col("baseline")), F.col("energy_mwh") * 2
-    kind = F.when(twice_energy > twice_median * factor, "spike").when(twice_energy * factor < twice_median, "drop")
-    return days.where((twice_median > 0) & kind.isNotNull()).select(
+    median = F.col("median")
+    kind = F.when(energy > median * factor, "spike").when(energy * factor < median, "drop")
+    judged = days.select(
         "datacenter_id",
         day_of().alias("full_date"),
         "energy_mwh",
-        F.size("baseline").alias("baseline_days"),
-        (twice_median.cast("double") / 2).alias("baseline_mwh"),
-        kind.alias("kind"),
+        "baseline_days",
+        (median / 100).alias("baseline_mwh"),
+        F.when((F.col("baseline_days") >= min_days) & (median > 0), kind).alias("kind"),
     )
+    return filter_last(judged, F.col("kind").isNotNull())
 
 
 def consumption_change_points(readings: DataFrame, min_run: int = 14) -> DataFrame:

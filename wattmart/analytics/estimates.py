@@ -7,7 +7,9 @@ from pyspark.sql.types import BinaryType, DateType, LongType
 from wattmart.analytics.consumption import ENERGY, with_facility
 from wattmart.analytics.prices import CENTS, priced
 from wattmart.functions.calendar import FIRST_DAY, month_of, on_calendar, year_of
+from wattmart.operators.joins import lookup_join, with_known_size
 from wattmart.schema.spec import Field, Table
+from wattmart.scratch import materialize
 
 # A sketch keeps 2**14 hashes in 128 kB. It is exact up to that many facilities, and beyond has a
 # standard error of 0.8 percent.
@@ -63,19 +65,26 @@ def stratified_reading_sample(
 ) -> DataFrame:
     """Draw ``per_state`` distinct readings from each state, with weights that add up to its readings.
 
-    The draw takes the lowest seeded hashes of the ids, so row order plays no part. A state's lowest
-    hashes are among its facilities' lowest, so only those need to meet the dimension.
+    Every reading gets a seeded hash of its id as a ticket and the lowest tickets win, so row order
+    plays no part. The winners can come only from the ``per_state`` facilities with the lowest tickets
+    of their own. The pass that counts the readings finds those, and the draw looks at no others.
     """
-    distinct = readings.select("consumption_id", "datacenter_id", "date_id", ENERGY).dropna(subset=["datacenter_id"]).distinct()
-
-    def luckiest(rows: DataFrame, group: str) -> DataFrame:
-        draw = Window.partitionBy(group).orderBy("ticket", "consumption_id")
-        return rows.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_state).drop("place")
-
-    finalists = luckiest(distinct.withColumn("ticket", F.xxhash64(F.lit(seed), "consumption_id")), "datacenter_id")
-    drawn = luckiest(with_facility(finalists, facilities, "location_state"), "location_state")
-    sizes = with_facility(distinct.groupBy("datacenter_id").count(), facilities, "location_state")
-    weights = sizes.groupBy("location_state").agg(F.greatest(F.sum("count") / per_state, F.lit(1.0)).alias("weight"))
-    return drawn.join(weights, "location_state").select(
-        "consumption_id", "location_state", "datacenter_id", "date_id", ENERGY, "weight"
-    )
+    ticketed = readings.select("consumption_id", "datacenter_id", "date_id", ENERGY)
+    ticketed = ticketed.withColumn("ticket", F.xxhash64(F.lit(seed), "consumption_id"))
+
+    def winners(rows: DataFrame, ticket: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("location_state").orderBy(ticket))
+        return rows.withColumn("place", place).where(F.col("place") <= per_state)
+
+    tallies = ticketed.select("datacenter_id", "ticket").distinct().groupBy("datacenter_id")
+    tallies = tallies.agg(F.count("*").alias("readings"), F.min("ticket").alias("lowest"))
+    tallies = materialize(with_facility(tallies, facilities, "location_state"))
+    weight = F.greatest(F.sum("readings") / per_state, F.lit(1.0)).alias("weight")
+    cutoff = F.max(F.when(F.col("place") == per_state, F.col("lowest"))).over(Window.partitionBy("location_state"))
+    contenders = winners(tallies, "lowest").select("datacenter_id", "location_state", cutoff.alias("cutoff"))
+    contenders = contenders.join(tallies.groupBy("location_state").agg(weight), "location_state")
+
+    entered = lookup_join(ticketed, with_known_size(contenders), ["datacenter_id"])
+    hopeful = entered.where(F.col("cutoff").isNull() | (F.col("ticket") <= F.col("cutoff"))).distinct()
+    drawn = winners(hopeful, "ticket")
+    return drawn.select("consumption_id", "location_state", "datacenter_id", "date_id", ENERGY, "weight")

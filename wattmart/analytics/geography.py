@@ -9,7 +9,8 @@ from wattmart.analytics.consumption import with_energy
 from wattmart.functions.geo import AXES, position
 from wattmart.functions.measures import MW_TOTAL, total_mw, total_mwh
 from wattmart.operators.integrity import breaks_any, range_rules
-from wattmart.operators.joins import lookup_join, union_all, with_known_size
+from wattmart.operators.joins import lookup_join, with_known_size
+from wattmart.operators.rows import union_all
 from wattmart.operators.spatial import LEAF_POINTS, chain_clusters, nearest_other, totals_within
 from wattmart.schema.tables import FACILITIES
 from wattmart.scratch import materialize

@@ -9,7 +9,8 @@ from wattmart.analytics.consumption import ENERGY
 from wattmart.analytics.prices import CENTS
 from wattmart.functions.calendar import FIRST_DAY, LAST_DAY, on_calendar, year_of
 from wattmart.functions.measures import mean, percent_change
-from wattmart.operators.joins import lookup_join, union_all
+from wattmart.operators.joins import lookup_join
+from wattmart.operators.rows import union_all
 
 MWH_PER_TWH = 1_000_000
 

@@ -24,7 +24,8 @@ from wattmart.functions.calendar import (
     year_of,
 )
 from wattmart.functions.measures import MWH_TOTAL, mean, percent_change, ratio, total_mw, total_mwh, weighted_mean
-from wattmart.operators.joins import lookup_join, union_all
+from wattmart.operators.joins import lookup_join
+from wattmart.operators.rows import union_all
 
 CENTS = "price_cents_per_kwh"
 HOUSEHOLDS = "residential"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.measures import MW_TOTAL, mean, percent_change, ratio
 from wattmart.operators import series
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.schema.tables import DATES
 
 

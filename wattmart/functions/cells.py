@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from wattmart.functions.sql import identifier, is_one_of
+
 # The ways in which spreadsheets and data-frame libraries write "no value" into a CSV cell.
 MISSING_TOKENS = (
     "",
@@ -42,8 +44,9 @@ _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5
 _VANISHING = 1e-40
 
 
-def missing_to_null(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    return F.when(~text.isin(*tokens), text)
+def unless_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """A text column, with null in the place of missing-value tokens."""
+    return F.when(~is_one_of(column, tokens), F.expr(identifier(column)))
 
 
 def is_number(text: Column) -> Column:

@@ -8,16 +8,25 @@ from wattmart.functions.cells import to_decimal
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark reads a number with an exponent or with very many digits as a double, which keeps only 15
-# of them for certain. Such a number is first boxed, as a string, in an object with this one key.
 _DIGITS_KEY = "__written_digits"
 _LONG_RUN = r"[0-9.]{17}"
+_NO_LONG_RUN = r"\A(?:(?>[^0-9]+)|[0-9.]{1,16}+(?![0-9.]))*+\z"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_NUMBER = rf"(?!-?{_LONG_RUN})[-0-9][-+.0-9eE]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|{_SHORT_NUMBER}|[^-"0-9]++)*+)({_NUMBER})'
 
 
+def keep_digits(text: Column) -> Column:
+    """Rewrite JSON so that ``typed_member`` can round even its longest numbers from their digits.
+
+    Spark reads a number with an exponent or with very many digits as a double, which keeps only 15
+    of them for certain. Every long number is therefore boxed, as a string, in an object.
+    """
+    boxed = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1{{"{_DIGITS_KEY}":"$2"}}')
+    return F.when(text.rlike(_NO_LONG_RUN), text).otherwise(boxed)
+
+
 def parse_document(text: Column, schema: str) -> Column:
     """Parse ``text`` with the struct type ``schema``; ``whole_document`` unwraps the result.
 
@@ -25,10 +34,8 @@ def parse_document(text: Column, schema: str) -> Column:
     text is therefore put in an envelope that ends in a seal, which is reached only by way of one
     complete value.
     """
-    boxed = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1{{"{_DIGITS_KEY}":"$2"}}')
-    content = F.when(text.rlike(_LONG_RUN), boxed).otherwise(text)
     seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"content":'), content, F.lit(',"seal":'), seal, F.lit("}"))
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"seal":'), seal, F.lit("}"))
     return F.from_json(envelope, f"content {schema}, seal bigint", _STRICT)
 
 

@@ -32,7 +32,7 @@ _WHOLE_NUMBER = DecimalType(38, 0)
 def missing_to_null(df: DataFrame, tokens: Sequence[str] = cells.MISSING_TOKENS) -> DataFrame:
     """Turn missing-value tokens into null in every text column."""
     text = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    return df.withColumns({name: cells.missing_to_null(F.col(name), tokens) for name in text})
+    return df.withColumns({name: cells.unless_missing(name, tokens) for name in text})
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

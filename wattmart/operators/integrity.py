@@ -12,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.joins import lookup_join, union_all
+from wattmart.operators.joins import lookup_join
+from wattmart.operators.rows import union_all
 from wattmart.schema.spec import Table
 
 # The rules that a row breaks, as one comma-separated text that is empty for a sound row. Unlike

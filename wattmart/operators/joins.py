@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.operators.rows import shuffle_partitions
 from wattmart.scratch import materialize
 
 
@@ -60,17 +61,11 @@ def lookup_join(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with more than a partition's share of the rows. There are fewer of them than partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).count()
-    share = sizes.select(F.sum("count") / partitions).scalar()
+    share = sizes.select(F.sum("count") / shuffle_partitions(rows)).scalar()
     return sizes.withColumn("_ways", F.ceil(F.col("count") / share)).where(F.col("_ways") > 1).drop("count")
 
 
 def _equal(keys: Sequence[str], prefix: str, nulls_equal: bool) -> Column:
     pairs = [(F.col(key), F.col(prefix + key)) for key in keys]
     return reduce(and_, (left.eqNullSafe(right) if nulls_equal else left == right for left, right in pairs))
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

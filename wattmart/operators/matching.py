@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.operators.rows import fan_out
+
 
 def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Links that connect nodes whose texts differ by one inserted, deleted or replaced character.
@@ -21,6 +23,6 @@ def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str]
     parts = [*within, F.shiftright(cut, 1), head, tail]
     # Two seeded hashes give 128 bits, so the shuffle grows with a text's length and not its square.
     pattern = [F.xxhash64(F.lit(seed), *parts).alias(f"_pattern_{seed}") for seed in (1, 2)]
-    filed = texts.withColumn("_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).groupBy(*pattern)
-    alike = filed.agg(F.collect_list(node).alias("nodes")).where(F.size("nodes") > 1)
+    filed = fan_out(texts, node).withColumn("_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    alike = filed.groupBy(*pattern).agg(F.collect_list(node).alias("nodes")).where(F.size("nodes") > 1)
     return alike.select(F.array_min("nodes").alias("least"), "nodes").select("least", F.explode("nodes").alias(node))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmart.functions.calendar import calendar_day
 from wattmart.operators import cascade, conform, dates, keys
 from wattmart.operators.integrity import BROKEN, is_sound
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import FACILITY_TARGETS, PRICE_FEED_COLUMNS
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES
 from wattmart.sources.extracts import read_table, read_tables

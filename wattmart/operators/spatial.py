@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, great_circle_km
 from wattmart.operators.components import label_components
-from wattmart.operators.joins import lookup_join, union_all
+from wattmart.operators.joins import lookup_join
+from wattmart.operators.rows import fan_out, union_all
 from wattmart.scratch import Scratch
 
 LEAF_POINTS = 128
@@ -165,7 +166,7 @@ def _build_tree(
 
 def _meet(frontier: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair probes with the nodes in their open cells, and bound the distance by ``_near`` and ``_far``."""
-    met = lookup_join(frontier, nodes, [*by, "_parent"], spread_by=AXES)
+    met = lookup_join(fan_out(frontier, *AXES), nodes, [*by, "_parent"], spread_by=AXES)
     overhangs = [(F.col(f"_low_{axis}") - F.col(axis), F.col(axis) - F.col(f"_high_{axis}")) for axis in AXES]
     near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in overhangs])
     far = _length([F.least(below, above) for below, above in overhangs])

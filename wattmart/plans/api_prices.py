@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from wattmart.functions.cells import missing_to_null
+from wattmart.functions.cells import unless_missing
 from wattmart.operators.conform import coerce_types
 from wattmart.schema.inputs import PRICE_HEADER_SPELLING
 from wattmart.schema.spec import Field, Table, text
@@ -44,8 +44,8 @@ def write_price_file(responses: DataFrame, path: str) -> ExtractionReport:
     answers = responses.where((F.col("service") == "retail") & is_accepted()).select("response_id", "fetched_at", "body")
     usable = (
         F.col("period").rlike(_REAL_MONTH)
-        & missing_to_null(F.col("stateid")).isNotNull()
-        & missing_to_null(F.col("sectorname")).isNotNull()
+        & unless_missing("stateid").isNotNull()
+        & unless_missing("sectorname").isNotNull()
         & F.col("price").isNotNull()
         & F.col("sales").isNotNull()
     )

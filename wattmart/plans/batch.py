@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wattmart.operators.joins import lookup_join
 from wattmart.operators.keys import number_stored_rows, surrogate_keys
 from wattmart.schema.spec import Table
 from wattmart.scratch import Scratch
+from wattmart.session import run_together
 from wattmart.sources.stored import Token
 from wattmart.sources.warehouse import Warehouse
 
@@ -91,47 +93,41 @@ class Batch:
             self._counts = Counter(dict(self.rows.groupBy(VERDICT).count().collect()))
         return self._counts
 
-    def check_parents(self) -> None:
-        """Refuse the rows that refer to a row that the warehouse does not have."""
-        for key in self.table.foreign_keys:
-            parent = self.warehouse.read(key.parent).select(F.col(key.parent.primary_key).alias(key.column))
-            self.set_aside(orphan_keys(self._staged, parent, [key.column]), "no_parent", INVALID, (ACCEPTED, INVALID))
+    def check_keys(self, against_stored: bool = True) -> None:
+        """Refuse rows that refer to a missing parent, and all sound rows that share a unique value.
 
-    def check_unique(self, against_stored: bool = True) -> None:
-        """Refuse all otherwise sound rows that share a key with each other or with a stored row."""
+        The offending values are found first, from the key columns alone. They are usually few, and
+        are then broadcast to the rows, which are never shuffled.
+        """
         stored = self.target.read() if against_stored and self.target.row_count() else None
+        sound = self._staged.where(verdict_is(ACCEPTED))
+        findings = []
+        for key in self.table.foreign_keys:
+            parent = self.warehouse.read(key.parent).select(F.col(key.parent.primary_key).alias(key.column))
+            findings.append((orphan_keys(self._staged, parent, [key.column]), "no_parent", INVALID))
         for column in self.table.unique_columns:
-            if column in self.rows.columns:
-                clashes = repeated_keys(self.rows.where(verdict_is(ACCEPTED)), [column], stored)
-                self.set_aside(clashes.select(column), "duplicate_key", DUPLICATE)
+            if column in sound.columns:
+                findings.append((repeated_keys(sound, [column], stored).select(column), "duplicate_key", DUPLICATE))
+        searches = [partial(self.scratch.materialize, values) for values, _, _ in findings]
+        for values, (_, rule, verdict) in zip(run_together(self.warehouse.spark, searches), findings):
+            self.set_aside(values, rule, verdict)
+
+    def set_aside(self, values: DataFrame, rule: str, verdict: str) -> None:
+        """Give ``verdict`` to the rows that hold one of the distinct ``values`` of a column.
 
-    def set_aside(self, values: DataFrame, rule: str, verdict: str, among: tuple[str, ...] = (ACCEPTED,)) -> None:
-        """Give ``verdict`` to the rows that hold one of the distinct ``values`` of a column."""
+        A row that already has this verdict gains the rule; one that has another is left as it is.
+        """
         (column,) = values.columns
-        listed = self.scratch.materialize(values).withColumn("_listed", F.lit(True))
-        hit = F.col("_listed") & verdict_is(*among)
+        listed = values.withColumn("_listed", F.lit(True))
+        hit = F.col("_listed") & verdict_is(ACCEPTED, verdict)
         marked = flag(lookup_join(self.rows, listed, [column], "left", nulls_equal=True), [Rule(column, rule, hit)])
         self.rows = marked.withColumn(VERDICT, F.when(hit, verdict).otherwise(F.col(VERDICT))).drop("_listed")
         self._counts = None
 
     def settle_refused(self, on_error: OnError, token: Token | None = None) -> None:
-        """Raise ``LoadRefused`` if any row is refused, or else move such rows to the quarantine."""
-        refused = self.rows.where(verdict_is(INVALID, DUPLICATE))
-        total = self.counts[INVALID] + self.counts[DUPLICATE]
-        rules = F.split(BROKEN, ",")
-        if total and OnError(on_error) is OnError.FAIL:
-            tally = refused.select(F.explode(rules).alias("rule")).groupBy("rule").count().collect()
-            reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(tally))
-            raise LoadRefused(f"{total} rows cannot be stored in {self.table.name}: {reasons}")
-        if total:
-            converted = F.to_json(F.struct(*(name for name in self.table.columns if name in refused.columns)))
-            entries = refused.select(
-                F.lit(token.writer if token else uuid.uuid4().hex).alias("load_id"),
-                rules.alias("broken_rules"),
-                F.coalesce(SOURCE, converted).alias("source_row"),
-            )
-            self.warehouse.quarantine(self.table).create().append(entries, token)
-            log.warning("%s: %d rows went to the quarantine", self.table.name, total)
+        """Fail if any row is refused, or else copy such rows to the quarantine, as ``on_error`` says."""
+        self._fail_if_strict(on_error)
+        self._quarantine(token)
 
     def accepted(self) -> DataFrame:
         """The accepted rows in the table's columns; rows without a key get the next free ones."""
@@ -147,13 +143,32 @@ class Batch:
     def append(self, on_error: OnError, token: Token | None = None) -> LoadReport:
         """Settle the refused rows, then publish the accepted ones.
 
-        The table comes last and both steps are made once per ``token``, so a load that stops
+        The table is published last and both steps are made once per ``token``, so a load that stops
         between them can simply be run again.
         """
-        self.settle_refused(on_error, token)
-        return self.report(self.target.append(self.accepted(), token))
+        self._fail_if_strict(on_error)
+        writes = [lambda: self.target.write(self.accepted()), lambda: self._quarantine(token)]
+        draft, _ = run_together(self.warehouse.spark, writes)
+        return self._report(self.target.publish(draft, token=token))
+
+    def _fail_if_strict(self, on_error: OnError) -> None:
+        if (refused := self.counts[INVALID] + self.counts[DUPLICATE]) and OnError(on_error) is OnError.FAIL:
+            rules = self.rows.where(verdict_is(INVALID, DUPLICATE)).select(F.explode(F.split(BROKEN, ",")).alias("rule"))
+            reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rules.groupBy("rule").count().collect()))
+            raise LoadRefused(f"{refused} rows cannot be stored in {self.table.name}: {reasons}")
+
+    def _quarantine(self, token: Token | None) -> None:
+        if refused := self.counts[INVALID] + self.counts[DUPLICATE]:
+            converted = F.to_json(F.struct(*(name for name in self.table.columns if name in self.rows.columns)))
+            entries = self.rows.where(verdict_is(INVALID, DUPLICATE)).select(
+                F.lit(token.writer if token else uuid.uuid4().hex).alias("load_id"),
+                F.split(BROKEN, ",").alias("broken_rules"),
+                F.coalesce(SOURCE, converted).alias("source_row"),
+            )
+            self.warehouse.quarantine(self.table).create().append(entries, token)
+            log.warning("%s: %d rows went to the quarantine", self.table.name, refused)
 
-    def report(self, rows_stored: int) -> LoadReport:
+    def _report(self, rows_stored: int) -> LoadReport:
         log.info("%s: stored %d rows", self.table.name, rows_stored)
         return LoadReport(
             self.table.name,

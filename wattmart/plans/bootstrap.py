@@ -1,9 +1,10 @@
 """Build the warehouse from nothing: empty tables, the calendar and the supplemental data."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.operators.dates import date_dimension
@@ -13,8 +14,12 @@ from wattmart.quality.summaries import control_summaries
 from wattmart.schema.inputs import IMPACT_METRICS, METRIC_LISTS
 from wattmart.schema.tables import DATES, OBSOLETE_TABLES, REGIONS, SUPPLEMENTAL_TABLES, TABLES
 from wattmart.session import run_together
+from wattmart.sources.csv import read_csv
+from wattmart.sources.files import Location
 from wattmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def set_up(warehouse: Warehouse, inputs: Mapping[str, DataFrame], on_error: OnError = OnError.FAIL) -> DataFrame:
     """Rebuild the warehouse, fill the calendar and the supplemental tables, and summarize what is stored."""
@@ -45,6 +50,19 @@ def fill_calendar(warehouse: Warehouse) -> int:
     return warehouse.table(DATES).create().replace(date_dimension(warehouse.spark))
 
 
+def read_supplemental_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The cells of each ``<table>.csv`` that a folder has for the supplemental tables and the regions."""
+    inputs = {}
+    for table in (*SUPPLEMENTAL_TABLES, REGIONS):
+        path = Location(spark, input_dir) / f"{table.name}.csv"
+        if path.exists():
+            optional = [f.name for f in table.fields if not f.required or (table.serial and f.name == table.primary_key)]
+            inputs[table.name] = read_csv(spark, str(path), table.columns, optional=optional, allow_extra=False)
+        else:
+            log.warning("%s is absent, so %s stays empty", path, table.name)
+    return inputs
+
+
 def load_supplemental(
     warehouse: Warehouse, inputs: Mapping[str, DataFrame], on_error: OnError = OnError.FAIL
 ) -> list[LoadReport]:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.functions.calendar import date_key, day_of
-from wattmart.functions.cells import missing_to_null, to_timestamp
-from wattmart.operators.conform import SOURCE, conform, keep_source
+from wattmart.operators.conform import SOURCE, conform, keep_source, missing_to_null
 from wattmart.operators.integrity import BROKEN, range_rules
-from wattmart.operators.joins import lookup_join, union_all
+from wattmart.operators.joins import lookup_join
+from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import INPUT_RULES
 from wattmart.scratch import Scratch
 from wattmart.sources.csv import write_csv
@@ -64,8 +64,8 @@ def clean_facility_list(raw: DataFrame) -> CleanedList:
 
 def _repair(raw: DataFrame) -> DataFrame:
     """Typed cells, null where they are beyond repair, and one ``_fixed_*`` flag per column."""
-    tidy = keep_source(raw).withColumns({name: _tidy(F.col(name)) for name in _RULES.columns})
-    mended = tidy.withColumns(
+    tidy = {name: F.trim(F.regexp_replace(name, r"(?U)\s+", " ")) for name in _RULES.columns}
+    mended = missing_to_null(keep_source(raw).withColumns(tidy)).withColumns(
         {
             "state": F.when(F.col("state").rlike(r"\A[A-Za-z]{2}\z"), F.upper("state")),
             "latitude": _decimal_degrees(F.col("latitude")),
@@ -83,10 +83,6 @@ def _repair(raw: DataFrame) -> DataFrame:
     return typed.withColumns({rule.column: F.when(rule.broken, None).otherwise(F.col(rule.column)) for rule in bounds})
 
 
-def _tidy(text: Column) -> Column:
-    return missing_to_null(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
-
-
 def _bare_number(text: Column, unit: str) -> Column:
     return F.regexp_replace(text, rf"(?i) ?{unit}\z|(?<=[0-9]),(?=[0-9]{{3}}(?![0-9]))", "")
 
@@ -94,14 +90,14 @@ def _bare_number(text: Column, unit: str) -> Column:
 def _decimal_degrees(text: Column) -> Column:
     degrees, minutes, seconds = (F.regexp_extract(text, _SEXAGESIMAL, part).try_cast("double") for part in (1, 2, 3))
     angle = degrees + F.coalesce(minutes, F.lit(0)) / 60 + F.coalesce(seconds, F.lit(0)) / 3600
-    signed = F.when(text.rlike(r"[SW]\z"), -angle).otherwise(angle)
+    signed = angle * F.when(F.right(text, F.lit(1)).isin("S", "W"), -1).otherwise(1)
     return F.when(text.contains("°"), signed.cast("string")).otherwise(text)
 
 
 def _iso_date(text: Column) -> Column:
     month, day, year = (F.split_part(text, F.lit("/"), F.lit(part)) for part in (1, 2, 3))
     reordered = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(_MONTH_FIRST) & to_timestamp(reordered).isNotNull(), reordered).otherwise(text)
+    return F.when(text.rlike(_MONTH_FIRST), reordered).otherwise(text)
 
 
 def _true_or_false(text: Column) -> Column:

@@ -10,7 +10,8 @@ from wattmart.analytics import consumption, outlook, prices, states, subsidies
 from wattmart.analytics.facilities import capacity_buildout
 from wattmart.functions.calendar import day_of, is_weekend, month_of, on_calendar
 from wattmart.functions.measures import MWH_TOTAL, mean, total_mwh
-from wattmart.operators.joins import lookup_join, union_all, with_known_size
+from wattmart.operators.joins import lookup_join, with_known_size
+from wattmart.operators.rows import union_all
 from wattmart.schema import tables as star
 from wattmart.schema.spec import Field, Table, integer, text
 from wattmart.sources.warehouse import Warehouse

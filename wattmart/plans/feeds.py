@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wattmart.operators.conform import SOURCE, conform, keep_source, missing_to_null, parse_dates, rename_columns
 from wattmart.operators.dates import date_key_lookup
 from wattmart.operators.integrity import BROKEN, is_sound
-from wattmart.plans.batch import ACCEPTED, verdict_is, with_verdict
+from wattmart.operators.rows import filter_last
+from wattmart.plans.batch import ACCEPTED, VERDICT, verdict_is, with_verdict
 from wattmart.schema.inputs import FACILITY_TARGETS, PRICE_TARGETS
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import FACILITIES, PRICES
@@ -69,10 +70,6 @@ def judge_prices(
 
 
 def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
-    """The accepted rows in the table's columns, for jobs that only look at a feed.
-
-    A filter would be pushed below the conversions and repeat each of them for every rule. A
-    generator that yields one row or none runs after them.
-    """
-    row = F.struct(*(name for name in table.columns if name in judged.columns))
-    return judged.select(F.inline(F.when(verdict_is(ACCEPTED), F.array(row))))
+    """The accepted rows in the table's columns, for jobs that only look at a feed."""
+    columns = [name for name in table.columns if name in judged.columns]
+    return filter_last(judged.select(*columns, VERDICT), verdict_is(ACCEPTED)).drop(VERDICT)

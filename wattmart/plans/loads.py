@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.operators.conform import conform
+from wattmart.operators.joins import lookup_join
 from wattmart.plans import feeds
 from wattmart.plans.batch import (
     ACCEPTED,
@@ -27,7 +28,7 @@ from wattmart.plans.batch import (
     verdict_is,
     with_verdict,
 )
-from wattmart.plans.incremental import unseen_rows
+from wattmart.plans.incremental import stored_keys_near
 from wattmart.quality.summaries import verify_load
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES
@@ -98,8 +99,7 @@ def load_table(
     if warehouse.table(table).has_applied(token):
         return LoadReport(table.name)
     with Batch(warehouse, table, with_verdict(conform(rows, table, loaded_at))) as batch:
-        batch.check_parents()
-        batch.check_unique()
+        batch.check_keys()
         return batch.append(on_error, token)
 
 
@@ -173,10 +173,9 @@ def load_consumption(
     fact = warehouse.table(CONSUMPTION)
     if fact.has_applied(token):
         return LoadReport(CONSUMPTION.name)
-    fresh = unseen_rows(fact, readings.drop("received_at").distinct())
-    with Batch(warehouse, CONSUMPTION, with_verdict(conform(fresh, CONSUMPTION))) as batch:
-        batch.check_parents()
-        batch.check_unique(against_stored=False)
+    fresh = lookup_join(readings.drop("received_at"), stored_keys_near(fact, readings), ["consumption_id"], "anti")
+    with Batch(warehouse, CONSUMPTION, with_verdict(conform(fresh.distinct(), CONSUMPTION))) as batch:
+        batch.check_keys(against_stored=False)
         report = batch.append(on_error, token)
     rows_read = readings.count()
     report = replace(report, rows_read=rows_read, rows_copies=rows_read - report.rows_read)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmart.functions.measures import total_mwh
 from wattmart.operators import queries as steps
 from wattmart.operators.dates import date_dimension
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, feeds, loads, merges, retention
 from wattmart.plans.batch import OnError
 from wattmart.schema.inputs import SUPPLEMENTAL_INPUTS

@@ -13,7 +13,8 @@ from pyspark.sql.types import DecimalType
 from wattmart.functions.calendar import date_key, on_calendar
 from wattmart.operators import integrity
 from wattmart.operators.conform import coerce_types
-from wattmart.operators.joins import lookup_join, union_all
+from wattmart.operators.joins import lookup_join
+from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import IMPACT_METRICS, INPUT_RULES, METRIC_LISTS
 from wattmart.sources.files import Location
 

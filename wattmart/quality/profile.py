@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
 from wattmart.functions import cells
 from wattmart.operators.conform import conversion_faults, convert
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.schema.spec import Field, Table
 from wattmart.scratch import materialize
 from wattmart.sources.files import Location
@@ -93,7 +93,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def conversion_profile(feed: DataFrame, rules: Table) -> DataFrame:
     """For each distinct cell of a feed, the ``outcome`` of its conversion and the ``stored_text``."""
-    text = cells.missing_to_null(F.col("raw_text"))
+    text = cells.unless_missing("raw_text")
     lost = F.col("stored_text").isNull()
 
     def by_column(expression: Callable[[Field], Column]) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.schema.tables import CONSUMPTION_PROJECTIONS, DATES, FACILITIES, PRICES, STATE_SUBSIDIES, SUBSIDY_TIMELINE
 
 

@@ -1,9 +1,11 @@
 """The inputs of the warehouse: their columns, and where each column goes."""
 
-from pyspark.sql.types import StructType, TimestampNTZType
+from collections.abc import Iterable
+
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from wattmart.schema import tables
-from wattmart.schema.spec import Field, Table, text
+from wattmart.schema.spec import Field, Table, integer, text
 
 # Header of the facility file, with the column of dim_datacenters that each cell fills.
 FACILITY_TARGETS = {
@@ -41,6 +43,18 @@ READINGS = Table(
     primary_key="consumption_id",
 )
 
+API_RESPONSES = Table(
+    "api_responses",
+    (
+        Field("response_id", LongType()),
+        Field("fetched_at", TimestampNTZType()),
+        text("service"),
+        text("request"),
+        integer("status_code"),
+        text("body"),
+    ),
+)
+
 METRIC_LISTS = (tables.FOCUS_STATE_METRICS, tables.HEALTH_IMPACT)
 IMPACT_METRICS = Table(
     "impact_metrics",
@@ -69,6 +83,27 @@ SUPPLEMENTAL_INPUTS = (
 )
 
 
-def text_schema(columns) -> StructType:
+def text_schema(columns: Iterable[str]) -> StructType:
     """A schema in which every column is text."""
-    return Table("cells", tuple(text(name) for name in columns)).schema
+    return Table("cells", tuple(map(text, columns))).schema
+
+
+def _without(table: Table, *omitted: str) -> StructType:
+    return StructType([field for field in table.schema if field.name not in omitted])
+
+
+# The tables of a data folder.
+EXTRACT_SCHEMAS = {
+    "facility_feed": text_schema(FACILITY_TARGETS),
+    "price_feed": text_schema(PRICE_FEED_COLUMNS),
+    "energy_readings": READINGS.schema,
+    "api_responses": API_RESPONSES.schema,
+    "datacenters": tables.FACILITIES.schema,
+    "electricity_prices": tables.PRICES.schema,
+    "energy_regions": _without(tables.REGIONS, "region_id"),
+    "state_subsidies": _without(tables.STATE_SUBSIDIES, "pct_change_2020_2024", "has_dc_in_dataset"),
+    "subsidy_timeline": _without(tables.SUBSIDY_TIMELINE, "id"),
+    "dc_consumption_projections": tables.CONSUMPTION_PROJECTIONS.schema,
+    "price_projections": _without(tables.PRICE_PROJECTIONS, "national_projected_increase_pct"),
+    "impact_metrics": IMPACT_METRICS.schema,
+}

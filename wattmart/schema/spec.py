@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
-from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, IntegralType, StringType, StructField, StructType
 
 # As a default, this stands for the time at which the batch is loaded.
 LOAD_TIME = object()
@@ -86,6 +86,12 @@ class Table:
         """Every column in which no value may come twice."""
         return [name for name in (self.primary_key, *self.unique) if name]
 
+    @property
+    def numbered_by(self) -> str | None:
+        """The primary key, if it is a whole number."""
+        key = self.primary_key
+        return key if key and isinstance(self.field(key).dtype, IntegralType) else None
+
     def field(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType
 
-from wattmart.functions.json import parse_document, typed_member, whole_document
+from wattmart.functions.json import keep_digits, parse_document, typed_member, whole_document
 
 HTTP_OK = 200
 NO_TITLE = "N/A"
@@ -36,7 +36,7 @@ def json_records(df: DataFrame, column: str, record: Mapping[str, DataType]) ->
     Adds ``position`` (from 0), ``record_count``, ``readable`` and the members under lower-case
     names. An answer without records keeps one row, with a count of 0.
     """
-    answers = _with_document(df, column, _RETAIL_BODY).drop(column)
+    answers = _with_document(df.withColumn(column, keep_digits(F.col(column))), column, _RETAIL_BODY).drop(column)
     others = answers.drop("_document").columns
     data = F.col("_document.response.data")
     counted = answers.select(

@@ -7,16 +7,13 @@ for reading: rows written through them would bypass every check.
 from pyspark.sql import SparkSession
 
 from wattmart.errors import WarehouseError
+from wattmart.functions.sql import identifier, literal
 from wattmart.schema.spec import LOAD_TIME, Field
 from wattmart.sources.stored import FILE_YEAR, WRITE_ID, StoredTable
 
 
-def quoted_name(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(location)}")
 
 
 def register(table: StoredTable, database: str) -> None:
@@ -31,21 +28,21 @@ def register(table: StoredTable, database: str) -> None:
     draft = f"{name}__next" if version.parts else name
     unregister(spark, database, draft)
     columns = ", ".join(_column_definition(field) for field in table.spec.fields)
-    comment = f"COMMENT {_literal(version.description)}" if version.description else ""
+    comment = f"COMMENT {literal(version.description)}" if version.description else ""
     spark.sql(
-        f"CREATE TABLE {quoted_name(database, draft)} ({columns}, {WRITE_ID} STRING, {FILE_YEAR} INT) USING parquet "
-        f"PARTITIONED BY ({WRITE_ID}, {FILE_YEAR}) LOCATION {_literal(str(table.location.qualified()))} {comment}"
+        f"CREATE TABLE {identifier(database, draft)} ({columns}, {WRITE_ID} STRING, {FILE_YEAR} INT) USING parquet "
+        f"PARTITIONED BY ({WRITE_ID}, {FILE_YEAR}) LOCATION {literal(str(table.location.qualified()))} {comment}"
     )
     if version.parts:
         parts = (f"PARTITION ({WRITE_ID} = '{part.write_id}', {FILE_YEAR} = {part.year})" for part in version.parts)
-        spark.sql(f"ALTER TABLE {quoted_name(database, draft)} ADD {' '.join(parts)}")
+        spark.sql(f"ALTER TABLE {identifier(database, draft)} ADD {' '.join(parts)}")
         unregister(spark, database, name)
-        spark.sql(f"ALTER TABLE {quoted_name(database, draft)} RENAME TO {quoted_name(database, name)}")
+        spark.sql(f"ALTER TABLE {identifier(database, draft)} RENAME TO {identifier(database, name)}")
 
 
 def unregister(spark: SparkSession, database: str, name: str) -> None:
     """Drop an entry. A managed table of that name is someone else's, and dropping it would erase it."""
-    entry = quoted_name(database, name)
+    entry = identifier(database, name)
     if spark.catalog.tableExists(entry):
         if spark.catalog.getTable(entry).tableType != "EXTERNAL":
             raise WarehouseError(f"{entry} was not registered by this warehouse; choose another database")
@@ -53,13 +50,7 @@ def unregister(spark: SparkSession, database: str, name: str) -> None:
 
 
 def _column_definition(field: Field) -> str:
-    definition = f"{quoted_name(field.name)} {field.sql_type}"
+    definition = f"{identifier(field.name)} {field.sql_type}"
     if field.default is None:
         return definition
-    return f"{definition} DEFAULT {'localtimestamp()' if field.default is LOAD_TIME else _literal(field.default)}"
-
-
-def _literal(value: object) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    return f"{definition} DEFAULT {'localtimestamp()' if field.default is LOAD_TIME else literal(field.default)}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattmart.errors import SchemaMismatch
 from wattmart.functions.cells import MISSING_TOKENS
 from wattmart.operators.conform import missing_to_null, rename_columns
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import text_schema
 from wattmart.session import local_frame
 from wattmart.sources.files import Location
@@ -26,14 +26,14 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def read_csv(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     *,
     optional: Sequence[str] = (),
     allow_extra: bool = True,
     multiline: bool = True,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read ``columns`` from a file or a folder of files, with missing-value tokens as null.
+    """Read ``columns``, by default all, from a file or a folder of files, with missing-value tokens as null.
 
     Spark binds CSV cells by position, which would silently swap the columns of a file that orders
     them differently. Files are therefore grouped by their first line, and each group is read with
@@ -44,8 +44,8 @@ def read_csv(
     if no cell holds a line break: only then can several tasks share one large file.
     """
     groups = _files_by_header(Location(spark, path))
-    named = {name for header in groups for name in header}
-    wanted = [name for name in columns if name not in optional or name.lower() in named or not groups]
+    named = dict.fromkeys(name for header in groups for name in header)
+    wanted = [name for name in columns or named if name not in optional or name.lower() in named or not groups]
     frames = []
     for header, files in groups.items():
         _check_header(header, [name.lower() for name in wanted], allow_extra, files[0])
@@ -54,7 +54,11 @@ def read_csv(
         frames.append(cells.select(*(F.col(f"_{header.index(name.lower())}").alias(name) for name in wanted)))
     if not frames:
         return local_frame(spark, [], text_schema(wanted).toDDL())
-    return missing_to_null(union_all(frames), missing_tokens)
+    cells = union_all(frames)
+    if multiline and sum(map(len, groups.values())) < spark.sparkContext.defaultParallelism // 2:
+        # A few files that cannot be split would leave all later conversions to as few tasks.
+        cells = cells.hint("rebalance")
+    return missing_to_null(cells, missing_tokens)
 
 
 def write_csv(df: DataFrame, path: str, spelling: Mapping[str, str] | None = None, append: bool = False) -> None:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.operators.conform import missing_to_null
-from wattmart.schema.inputs import FEEDS
+from wattmart.schema.inputs import EXTRACT_SCHEMAS, FEEDS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Scan one table. Its schema is declared, so opening it starts no job to infer one."""
+    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from contextlib import closing
-from functools import cached_property
+from functools import cache, cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -88,7 +88,7 @@ class Location:
         return self._fs.globStatus(self._class("org.apache.hadoop.fs.Path")(f"{self.pattern}/{wildcard}")) or []
 
     def _class(self, name: str):
-        return getattr(self.spark._jvm, name)
+        return _java_class(self.spark._jvm, name)
 
     @cached_property
     def _settings(self):
@@ -101,3 +101,8 @@ class Location:
     @cached_property
     def _fs(self):
         return self._path.getFileSystem(self._settings)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from wattmart.errors import ConcurrentWrite, MissingTable, SchemaMismatch
 from wattmart.schema.spec import Table
@@ -68,6 +68,13 @@ class Version:
         return token is not None and self.applied.get(token.writer, -1) >= token.step
 
 
+class Draft(NamedTuple):
+    """Rows that are written but that no reader can see yet, and the version they are meant to follow."""
+
+    base: Version
+    parts: tuple[Part, ...]
+
+
 class StoredTable:
     """The table ``spec`` in the folder ``path``. ``on_publish`` is told of every new version."""
 
@@ -108,8 +115,6 @@ class StoredTable:
         version = self._live()
         schema = StructType.fromJson(version.schema)
         folders = [self.location / part.folder for part in version.parts if years is None or part.year in years]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         return self.spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
 
     def file_year(self) -> Column:
@@ -129,14 +134,14 @@ class StoredTable:
         """Create the table, empty, unless it exists."""
         base = self.current()
         if base.schema is None:
-            self._publish(Version(base.number + 1, self.spec.schema.jsonValue(), self.spec.description))
+            self._record(Version(base.number + 1, self.spec.schema.jsonValue(), self.spec.description))
         return self
 
     def drop(self) -> None:
         """Drop the table with all its rows, if it exists."""
         base = self.current()
         if base.schema is not None:
-            self._publish(Version(base.number + 1))
+            self._record(Version(base.number + 1))
             self.discard_superseded(keep_versions=1)
 
     def append(self, rows: DataFrame, token: Token | None = None) -> int:
@@ -148,14 +153,31 @@ class StoredTable:
 
         ``rows`` may be computed from the table itself. Nothing happens if ``token`` was applied before.
         """
-        base = self._live()
-        if base.includes(token):
-            return 0
-        added = self._write(rows)
-        kept = () if years is None else tuple(part for part in base.parts if part.year not in years)
+        return 0 if self.has_applied(token) else self.publish(self.write(rows), years, token)
+
+    def write(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` to a new folder, and count what the files hold. The table stays as it is."""
+        spec, base = self.spec, self._live()
+        if differing := set(rows.columns) ^ set(spec.columns):
+            raise SchemaMismatch(f"the rows and {spec.name} differ in column {', '.join(sorted(differing))}")
+        write_id = f"w{uuid.uuid4().hex}"
+        folder = self.location / f"{WRITE_ID}={write_id}"
+        filed = self._laid_out(rows.to(spec.schema))
+        filed.write.partitionBy(FILE_YEAR).parquet(str(folder))
+
+        stored = self.spark.read.schema(filed.schema).parquet(folder.pattern)
+        audit = stored.groupBy(FILE_YEAR).agg(F.count("*"), F.max(spec.numbered_by or F.lit(None)))
+        parts = tuple(sorted(Part(write_id, *found) for found in audit.collect()))
+        self._written.update(parts)
+        return Draft(base, parts)
+
+    def publish(self, draft: Draft, replacing: Collection[int] | None = (), token: Token | None = None) -> int:
+        """Make a draft visible in the place of the years ``replacing``, or of all rows if that is None."""
+        base = draft.base
+        kept = () if replacing is None else tuple(part for part in base.parts if part.year not in replacing)
         applied = base.applied | ({token.writer: token.step} if token else {})
-        self._publish(replace(base, number=base.number + 1, parts=kept + added, applied=applied))
-        return sum(part.rows for part in added)
+        self._record(replace(base, number=base.number + 1, parts=kept + draft.parts, applied=applied))
+        return sum(part.rows for part in draft.parts)
 
     def compact(self) -> None:
         """Rewrite the years that many small appends have spread over several folders."""
@@ -178,29 +200,15 @@ class StoredTable:
         folders = (str(folder) for folder in self.location.matching(f"{WRITE_ID}=*/{FILE_YEAR}=*"))
         return sorted(folder for folder in folders if not folder.endswith(used))
 
-    def _write(self, rows: DataFrame) -> tuple[Part, ...]:
-        """Write ``rows`` to a new folder that no reader knows of, and audit the files."""
-        spec = self.spec
-        if differing := set(rows.columns) ^ set(spec.columns):
-            raise SchemaMismatch(f"the rows and {spec.name} differ in column {', '.join(sorted(differing))}")
-        typed = rows.select(*(F.col(f.name).cast(f.dtype) for f in spec.fields))
-        # Rebalancing by month gives files that a date filter can skip, and splits an outsized month.
-        month = F.trunc(spec.filed_by(), "month") if spec.filed_by else None
-        spread = typed.hint("rebalance") if month is None else typed.withColumn("_month", month).hint("rebalance", "_month")
-        filed = spread.select(*spec.columns, self.file_year()).sortWithinPartitions(FILE_YEAR, *spec.sorted_by)
-
-        write_id = f"w{uuid.uuid4().hex}"
-        folder = self.location / f"{WRITE_ID}={write_id}"
-        filed.write.partitionBy(FILE_YEAR).parquet(str(folder))
-
-        numbered = spec.primary_key and isinstance(spec.field(spec.primary_key).dtype, IntegralType)
-        stored = self.spark.read.schema(filed.schema).parquet(folder.pattern)
-        audit = stored.groupBy(FILE_YEAR).agg(F.count("*"), F.max(spec.primary_key if numbered else F.lit(None)))
-        parts = tuple(sorted(Part(write_id, *found) for found in audit.collect()))
-        self._written.update(parts)
-        return parts
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing by month gives files that a date filter can skip, and splits an outsized month."""
+        if self.spec.filed_by:
+            rows = rows.withColumn("_month", F.trunc(self.spec.filed_by(), "month")).hint("rebalance", "_month")
+        else:
+            rows = rows.hint("rebalance")
+        return rows.select(*self.spec.columns, self.file_year()).sortWithinPartitions(FILE_YEAR, *self.spec.sorted_by)
 
-    def _publish(self, version: Version) -> None:
+    def _record(self, version: Version) -> None:
         try:
             self._version_file(version.number).write_new(json.dumps(asdict(version)))
         except FileExistsError as clash:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from wattmart.functions.calendar import in_days
-from wattmart.operators.joins import union_all
+from wattmart.operators.rows import union_all
 from wattmart.schema.spec import Field, Table, text
 from wattmart.schema.tables import TABLES
 from wattmart.scratch import Scratch

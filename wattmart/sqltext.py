@@ -18,9 +18,11 @@ def equivalent_sql(query: Callable) -> str | None:
     return _expand(file) if file.exists() else None
 
 
-def _expand(file: Path) -> str:
-    def included(match: re.Match) -> str:
-        (part,) = _PACKAGE.glob(f"*/sql/{match[1]}.sql")
-        return _expand(part)
+def shared_sql(name: str) -> str:
+    """The package's statement ``name.sql``."""
+    (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")
+    return _expand(file)
+
 
-    return re.sub(r"\{\{(\w+)\}\}", included, file.read_text(encoding="utf-8"))
+def _expand(file: Path) -> str:
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: shared_sql(match[1]), file.read_text(encoding="utf-8"))

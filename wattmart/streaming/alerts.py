@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType, LongType
 from wattmart.analytics.consumption import ENERGY, with_facility
 from wattmart.functions.calendar import calendar_day, day_of, on_calendar
 from wattmart.functions.measures import HOURS_PER_DAY
-from wattmart.operators.joins import union_all
+from wattmart.functions.sql import is_one_of
+from wattmart.operators.rows import union_all
 from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import READINGS
 from wattmart.schema.spec import Field, Table, decimal, text
@@ -49,9 +50,9 @@ def alert_over_capacity(
     def check(batch: DataFrame, token: Token) -> None:
         relevant = batch.where(F.col("datacenter_id").isNotNull() & on_calendar() & (F.col(ENERGY) > 0))
         with Scratch(warehouse.spark) as scratch:
-            fresh = scratch.materialize(unseen_rows(counted, relevant.select(*COUNTED_READINGS.columns)).distinct())
+            fresh = scratch.materialize(unseen_rows(counted, relevant.select(*COUNTED_READINGS.columns)))
             days = dict(fresh.select("date_id", counted.file_year()).distinct().collect())
-            earlier = counted.read(set(days.values())).where(F.col("date_id").isin(*days))
+            earlier = counted.read(set(days.values())).where(is_one_of("date_id", days))
             alerts.append(_crossings(earlier, fresh, rated), token)
             counted.append(fresh, token)
 

@@ -54,6 +54,6 @@ def land_readings(warehouse: Warehouse, readings: DataFrame, checkpoint: str, ev
     landed = warehouse.table(LANDED_READINGS).create()
 
     def land(batch: DataFrame, token: Token) -> None:
-        landed.append(unseen_rows(landed, batch).distinct(), token)
+        landed.append(unseen_rows(landed, batch), token)
 
     return for_each_batch(readings, land, landed, checkpoint, every)

@@ -11,6 +11,7 @@ from wattmart.functions.measures import MWH_TOTAL, total_mwh
 from wattmart.plans.incremental import merge_summary
 from wattmart.schema.inputs import READINGS
 from wattmart.schema.spec import Field, Table, text
+from wattmart.session import settings
 from wattmart.sources.stored import Token
 from wattmart.sources.warehouse import Warehouse
 from wattmart.streaming.runner import for_each_batch
@@ -18,6 +19,7 @@ from wattmart.streaming.runner import for_each_batch
 # A reading is late if it arrives more than this many days after the day that it measures.
 LATE_AFTER_DAYS = 7
 
+_WINDOW_STATE_PARTITIONS = 4
 _ARRIVAL_COUNTS = ("readings", "off_calendar", "late", "bad_energy")
 
 STATE_DAILY_ENERGY = Table(
@@ -119,4 +121,6 @@ def monitor_arrivals(
     def upsert(changed: DataFrame, token: Token) -> None:
         merge_summary(arrivals, changed, newest, token)
 
-    return for_each_batch(weeks, upsert, arrivals, checkpoint, every, output_mode="update")
+    # A stream keeps the settings that it starts with, and saves one state file per partition and batch.
+    with settings(readings.sparkSession, {"spark.sql.shuffle.partitions": str(_WINDOW_STATE_PARTITIONS)}):
+        return for_each_batch(weeks, upsert, arrivals, checkpoint, every, output_mode="update")
