@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from wattmart.plans import bootstrap
 from wattmart.scratch import CHECKPOINT_SETTING
 from wattmart.session import build_session, settings
@@ -36,6 +37,13 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """The eleven tables, empty but for the calendar."""
@@ -46,8 +54,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcast by size, and many partitions."""
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, changed):
+def without_broadcasts(spark):
+    """Make every join take the path that it takes when both sides are large."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep the partitions of a small input apart, as those of a large one would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,120 +14,179 @@ from wattmart.schema.inputs import EXTRACT_SCHEMAS
 STATES = ["QA", "QA", "QA", "XB", "ZD", "qa", "Z "]
 SECTORS = ["residential", "residential", "commercial", "commercial", "industrial", "Other", None]
 NAMES = ["Hall 1", "hall-1", "Hal 1", "Hall 2", "Häll 1", "Halls 1", "1", " ", "Vault 🔌", "Vault 🔋", "VAULT", "Vaults!"]
-BAD_NUMBERS = ["", "NA", None, " ", "1,5", "1e", "--1", "٣", "1\n", "1e400", "-0.004", "-0.005", "-3", "5.", "+.5e1", " 7 "]
-BAD_DATES = [
+EDGE_DAYS = [1, 60, 366, 367, 800, 1097, 1461, 1462, 1492, 1493, 1552, 1553, 1827, 1828, 5844]
+ODD_NUMBERS = ["", "NA", None, " ", "1,5", "1e", "--1", "٣", "1\n", "1e400", "-0.004", "-0.005", "5.", "+.5e1", " 7 "]
+ODD_DATES = [
     *("", "null", None, "2024-02-30", "0000-01-01", "0001-01-01", "2024-1-1", "2024-01-01\n", " 2024-02-29 "),
     *("2024-01-01 24:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:01", "2019-12-31", "2035-12-31", "2036-01-01"),
 ]
-BAD_TEXT = ["", "n/a", None, " ", "x" * 256, "x" + " " * 300, "é" * 100, "🔌" * 51, 'say "hi", \\ ok', "two\nlines"]
-BAD_BODIES = [
+ODD_TEXT = ["", "n/a", None, " ", "x" * 256, "x" + " " * 300, "é" * 100, "🔌" * 51, 'say "hi", \\ ok', "two\nlines"]
+ODD_BODIES = [
     *(None, "", "null", "[]", "{}", "<html>", '{"response": 3}', '{"response": {"data": {"price": 1}}}'),
     *('{"response": {"data": [1]}} tail', '{"response": {"data": [1]}}{}', '{"response": {"data": [1, 2'),
     *('{"seriess": [{"title": 7}]}', '{"seriess": [null, {"title": "late"}]}', '{"seriess": [{"title": ""}]}'),
     *('{"seriess": [{"title": "caf\\u00e9 \\"x\\""}, 3]}', "{'seriess': [{'title': 'quoted'}]}"),
-    '[{"response": {"data": [1]}}]',
-    '{"Response": {"data": [1]}}',
+    *('[{"response": {"data": [1]}}]', '{"Response": {"data": [1]}}'),
 ]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
-    for name, records in _tables(random.Random(seed)).items():
+    make = _Maker(seed)
+    tables = {
+        "facility_feed": make.with_repeats(make.facility_cells, 400),
+        "price_feed": make.with_repeats(make.price_cells, 500),
+        "energy_readings": make.with_repeats(make.reading, 900),
+        "datacenters": map(make.facility, range(160)),
+        "electricity_prices": map(make.price, range(600)),
+        "api_responses": map(make.response, range(120)),
+        "state_subsidies": make.with_repeats(make.subsidy, 16),
+        "subsidy_timeline": make.with_repeats(make.subsidy_year, 40),
+        "dc_consumption_projections": make.with_repeats(make.consumption_projection, 16),
+        "price_projections": make.with_repeats(make.price_projection, 24),
+        "impact_metrics": make.with_repeats(make.metric, 32),
+        "energy_regions": make.with_repeats(make.region, 16),
+    }
+    for name, records in tables.items():
         pq.write_table(table(EXTRACT_SCHEMAS[name], records), folder / f"{name}.parquet")
 
 
-def _tables(chance: random.Random) -> dict[str, list]:
-    pick = chance.choice
-
-    def mostly(usual, *odd):
-        return pick(odd or [None]) if chance.random() < 0.12 else usual
-
-    def amount(low: float, high: float, digits: int = 2) -> str:
-        return f"{chance.uniform(low, high):.{digits}f}"
-
-    def moment(days: int) -> datetime:
-        return datetime(2024, 11, 1) + timedelta(hours=36 * chance.randrange(days * 2 // 3))
+class _Maker(random.Random):
+    """Each row maker takes the number of the row."""
 
-    def with_repeats(make, count: int) -> list:
+    def with_repeats(self, make: Callable, count: int) -> list:
         records = [make(number) for number in range(count)]
-        return records + chance.choices(records, k=count // 8)
-
-    def day() -> int:
-        return pick([1, 60, 366, 367, 800, 1097, 1461, 1462, 1492, 1493, 1552, 1553, 1827, 1828, 5844])
-
-    def facility_cells(_) -> tuple:
-        owner = (mostly(pick(NAMES), *BAD_TEXT), mostly(pick("AB"), *BAD_TEXT), mostly("Town", *BAD_TEXT))
-        place = (mostly(pick(STATES), "Z", "QA  ", "QAX", None), mostly("40", *BAD_NUMBERS), mostly("-66", "-65.9"))
-        details = (mostly(pick(["10", "20"]), *BAD_NUMBERS), mostly("2021-06-01", *BAD_DATES))
-        return (*owner, *place, *details, pick(["TRUE", "0", "yes", "true ", None]), mostly("100.004", "100.005", "1000"))
-
-    def price_cells(_) -> tuple:
-        slot = (mostly("2024-01-01", *BAD_DATES), mostly(pick(STATES), *BAD_TEXT), mostly(pick(SECTORS), *BAD_TEXT))
-        figures = (mostly(usual, *BAD_NUMBERS) for usual in ("0.12345", "12.5", amount(0, 9)))
-        return (*slot, *figures, "Utility", None, "NA", mostly(f"batch {chance.randrange(90)}", "", None))
-
-    def facility(number: int) -> tuple:
-        place = pick([(40, -100), (None, -100), (23, -100), (71, -180), *[(amount(40, 40.1, 8), amount(-100.1, -100, 8))] * 9])
-        opened = mostly(f"{chance.randrange(2018, 2026)}-0{pick('12')}-0{pick('12')}", None, "0001-01-01", "2036-06-01")
-        details = (mostly(pick([10, 20]), None, 0), pick([True, False, None]), opened, mostly(amount(0, 100)))
-        return (3 * number + 1, pick(NAMES), pick("AAB"), None, pick(STATES), *place, *details, mostly(moment(9)))
+        return records + self.choices(records, k=count // 8)
 
-    def reading(number: int) -> tuple:
-        key = (mostly(pick([1, 1, 1, 4, 7, 10, 13]), None, 2, 31, 34), mostly(chance.randrange(1420, 1500), day(), None, 0, 5845))
-        energy = mostly(amount(100, 130), None, 0, -4, 2000)
-        meter = (mostly(amount(1, 2), None, "0.99"), mostly("meter", None, "m" * 101, "m" + " " * 120))
-        return (number, *key, energy, mostly(amount(0, 110), None, -1), *meter, moment(900))
+    def mostly(self, usual, *odd):
+        return self.choice(odd or [None]) if self.random() < 0.12 else usual
 
-    def price(number: int) -> tuple:
-        cents = mostly(amount(5, 20, 3), None, 0)
-        slot = (mostly(pick(STATES), "Grid", "🔌" * 100), mostly(day(), 0, 5845))
-        return (2 * number, *slot, mostly(amount(0, 1, 4)), cents, mostly(amount(1, 99), None, 0, -9), pick(["average", ""]), pick(SECTORS))
+    def amount(self, low: float, high: float, digits: int = 2) -> str:
+        return f"{self.uniform(low, high):.{digits}f}"
 
-    def response(number: int) -> tuple:
-        def record():
-            members = {"period": mostly("2024-01", "2024-13", "2024", 202401, "0000-01"), "stateid": mostly(pick(STATES), 5, "NA")}
-            members |= {"sectorName": pick(SECTORS), "price": mostly(12.34565, "1e2", True, [1], 1e7), "sales": mostly(" 5 ", "x", {})}
-            return mostly(members, None, 5, "text", [], {})
+    def moment(self, steps: int) -> datetime:
+        return datetime(2024, 11, 1) + timedelta(hours=36 * self.randrange(steps))
 
-        body = BAD_BODIES[number // 2] if number < 2 * len(BAD_BODIES) else json.dumps({"response": {"data": [record() for _ in range(5)]}})
-        return (number, moment(3), ["retail", "series"][number % 2], "request", mostly(200, None, 500), body)
+    def year(self):
+        return self.mostly(self.randrange(2019, 2031), None, 1999, 2024)
 
-    def year():
-        return mostly(chance.randrange(2019, 2031), None, 1999, 2024)
+    def tag(self):
+        return self.mostly(self.choice(["actual", "projection"]), None, "Actual", "actual ", "")
 
-    def tag():
-        return mostly(pick(["actual", "projection"]), None, "Actual", "actual ", "")
+    def source(self):
+        return self.mostly("Yearbook", None, "s" * 256)
 
-    def source():
-        return mostly("Yearbook", None, "s" * 256)
+    def money(self):
+        return self.mostly(self.choice([7, 8, 9, self.amount(1, 2000)]), None, 0, -8)
 
-    def money():
-        return mostly(pick([7, 8, 9, amount(1, 2000)]), None, 0, -8)
-
-    def subsidy(_) -> tuple:
-        return (pick([*STATES, *"ZYWVU", None, "QAX"]), mostly("State"), money(), year(), money(), money(), mostly(amount(0, 2)), source())
-
-    def metric(_) -> dict:
+    def facility_cells(self, _) -> dict:
         return {
-            "list_name": mostly(pick(["virginia_metrics", "public_health_impact"]), "other"),
-            "metric": mostly(f"metric {chance.randrange(14)}", None, "m" * 101),
-            "unit": pick(["usd_millions", "usd_millions", "cases", None]),
-            "year": year(),
-        } | {name: money() for name in ("value", "value_2023", "value_2030_projected")}
-
-    def region(_) -> tuple:
-        return (mostly(pick(STATES)), mostly("state", "iso_rto", "State", None), pick(["North", "South", None]), None)
-
-    return {
-        "facility_feed": with_repeats(facility_cells, 400),
-        "price_feed": with_repeats(price_cells, 500),
-        "energy_readings": with_repeats(reading, 900),
-        "datacenters": [facility(number) for number in range(160)],
-        "electricity_prices": [price(number) for number in range(600)],
-        "api_responses": [response(number) for number in range(120)],
-        "state_subsidies": with_repeats(subsidy, 16),
-        "subsidy_timeline": with_repeats(lambda _: (mostly(pick(STATES)), year(), money(), source()), 40),
-        "dc_consumption_projections": with_repeats(lambda _: (year(), money(), None, money(), tag(), source()), 16),
-        "price_projections": with_repeats(lambda _: (year(), money(), None, tag(), source()), 24),
-        "impact_metrics": with_repeats(metric, 32),
-        "energy_regions": with_repeats(region, 16),
-    }
+            "name": self.mostly(self.choice(NAMES), *ODD_TEXT),
+            "company": self.mostly(self.choice("AB"), *ODD_TEXT),
+            "city": self.mostly("Town", *ODD_TEXT),
+            "state": self.mostly(self.choice(STATES), "Z", "QA  ", "QAX", None),
+            "latitude": self.mostly("40", *ODD_NUMBERS),
+            "longitude": self.mostly("-66", "-65.9"),
+            "capacity_mw": self.mostly(self.choice(["10", "20"]), *ODD_NUMBERS),
+            "opening_date": self.mostly("2021-06-01", *ODD_DATES),
+            "is_ai_focused": self.choice(["TRUE", "0", "yes", "true ", None]),
+            "renewable_pct": self.mostly("100.004", "100.005", "1000"),
+        }
+
+    def price_cells(self, _) -> dict:
+        return {
+            "date": self.mostly("2024-01-01", *ODD_DATES),
+            "state": self.mostly(self.choice(STATES), *ODD_TEXT),
+            "sectorname": self.mostly(self.choice(SECTORS), *ODD_TEXT),
+            "price_per_kwh": self.mostly("0.12345", *ODD_NUMBERS),
+            "price_cents_per_kwh": self.mostly("12.5", *ODD_NUMBERS),
+            "sales_mwh": self.mostly(self.amount(0, 9), *ODD_NUMBERS),
+            "utility": "Utility",
+            "published_at": "NA",
+            "batch_ref": self.mostly(f"batch {self.randrange(90)}", "", None),
+        }
+
+    def facility(self, number: int) -> dict:
+        in_town = (self.amount(40, 40.1, 8), self.amount(-100.1, -100, 8))
+        latitude, longitude = self.choice([(40, -100), (None, -100), (23, -100), (71, -180), *[in_town] * 9])
+        opened = f"{self.randrange(2018, 2026)}-0{self.choice('12')}-0{self.choice('12')}"
+        return {
+            "datacenter_id": 3 * number + 1,
+            "name": self.choice(NAMES),
+            "company": self.choice("AAB"),
+            "location_state": self.choice(STATES),
+            "latitude": latitude,
+            "longitude": longitude,
+            "capacity_mw": self.mostly(self.choice([10, 20]), None, 0),
+            "is_ai_focused": self.choice([True, False, None]),
+            "opening_date": self.mostly(opened, None, "0001-01-01", "2036-06-01"),
+            "renewable_energy_pct": self.mostly(self.amount(0, 100)),
+            "last_updated": self.mostly(self.moment(6)),
+        }
+
+    def reading(self, number: int) -> dict:
+        return {
+            "consumption_id": number,
+            "datacenter_id": self.mostly(self.choice([1, 1, 1, 4, 7, 10, 13]), None, 2, 31, 34),
+            "date_id": self.mostly(self.randrange(1420, 1500), self.choice(EDGE_DAYS), None, 0, 5845),
+            "energy_consumed_mwh": self.mostly(self.amount(100, 130), None, 0, -4, 2000),
+            "renewable_energy_mwh": self.mostly(self.amount(0, 110), None, -1),
+            "pue_ratio": self.mostly(self.amount(1, 2), None, "0.99"),
+            "source": self.mostly("meter", None, "m" * 101, "m" + " " * 120),
+            "received_at": self.moment(600),
+        }
+
+    def price(self, number: int) -> dict:
+        return {
+            "price_id": 2 * number,
+            "region": self.mostly(self.choice(STATES), "Grid", "🔌" * 100),
+            "date_id": self.mostly(self.choice(EDGE_DAYS), 0, 5845),
+            "price_per_kwh": self.mostly(self.amount(0, 1, 4)),
+            "price_cents_per_kwh": self.mostly(self.amount(5, 20, 3), None, 0),
+            "sales_mwh": self.mostly(self.amount(1, 99), None, 0, -9),
+            "price_type": self.choice(["average", ""]),
+            "sector": self.choice(SECTORS),
+        }
+
+    def record(self):
+        members = {
+            "period": self.mostly("2024-01", "2024-13", "2024", 202401, "0000-01"),
+            "stateid": self.mostly(self.choice(STATES), 5, "NA"),
+            "sectorName": self.choice(SECTORS),
+            "price": self.mostly(12.34565, "1e2", True, [1], 1e7),
+            "sales": self.mostly(" 5 ", "x", {}),
+        }
+        return self.mostly(members, None, 5, "text", [], {})
+
+    def response(self, number: int) -> tuple:
+        sound = json.dumps({"response": {"data": [self.record() for _ in range(5)]}})
+        body = ODD_BODIES[number // 2] if number < 2 * len(ODD_BODIES) else sound
+        return number, self.moment(2), ["retail", "series"][number % 2], "request", self.mostly(200, None, 500), body
+
+    def subsidy(self, _) -> tuple:
+        state = (self.choice([*STATES, *"ZYWVU", None, "QAX"]), self.mostly("State"))
+        amounts = (self.money(), self.year(), self.money(), self.money(), self.mostly(self.amount(0, 2)))
+        return *state, *amounts, self.source()
+
+    def subsidy_year(self, _) -> tuple:
+        return self.mostly(self.choice(STATES)), self.year(), self.money(), self.source()
+
+    def consumption_projection(self, _) -> tuple:
+        return self.year(), self.money(), None, self.money(), self.tag(), self.source()
+
+    def price_projection(self, _) -> tuple:
+        return self.year(), self.money(), None, self.tag(), self.source()
+
+    def metric(self, _) -> dict:
+        return {
+            "list_name": self.mostly(self.choice(["virginia_metrics", "public_health_impact"]), "other"),
+            "metric": self.mostly(f"metric {self.randrange(14)}", None, "m" * 101),
+            "unit": self.choice(["usd_millions", "usd_millions", "cases", None]),
+            "year": self.year(),
+            "value": self.money(),
+            "value_2023": self.money(),
+            "value_2030_projected": self.money(),
+        }
+
+    def region(self, _) -> tuple:
+        kind = self.mostly("state", "iso_rto", "State", None)
+        return self.mostly(self.choice(STATES)), kind, self.choice(["North", "South", None]), None

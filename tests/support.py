@@ -18,6 +18,14 @@ from wattmart.schema.inputs import EXTRACT_SCHEMAS
 _FROM_TEXT = {DecimalType: Decimal, DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat}
 
 
+class Crash(Exception):
+    """Stands for the death of the process that runs a job."""
+
+
+def crash(*arguments, **options):
+    raise Crash
+
+
 def table(schema: StructType, records: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows from tuples, or from dicts that leave out nulls. Decimals and dates may be written as text."""
 

@@ -24,7 +24,9 @@ def with_facility(totals: DataFrame, facilities: DataFrame, *attributes: Column
 
 def with_energy(facilities: DataFrame, readings: DataFrame) -> DataFrame:
     """Give every facility its number of ``readings`` and their ``energy_mwh``, null if it has none."""
-    totals = readings.groupBy("datacenter_id").agg(F.count("*").alias("readings"), total_mwh(ENERGY).alias("energy_mwh"))
+    totals = readings.groupBy("datacenter_id").agg(
+        F.count("*").alias("readings"), total_mwh(ENERGY).alias("energy_mwh")
+    )
     return facilities.join(totals, "datacenter_id", "left")
 
 

@@ -87,9 +87,8 @@ def consumption_change_points(readings: DataFrame, min_run: int = 14) -> DataFra
     remainder = square % weight
     whole_part = F.try_divide(square - remainder, weight)
     fits = F.bool_and(whole_part.isNotNull()).over(whole)
-    ranked = leading.withColumns(
-        {"whole_part": F.when(fits, whole_part), "rest": F.when(fits, ratio(remainder, weight)).otherwise(F.col("gain"))}
-    )
+    rest = F.when(fits, ratio(remainder, weight)).otherwise(F.col("gain"))
+    ranked = leading.withColumns({"whole_part": F.when(fits, whole_part), "rest": rest})
     rank = F.row_number().over(whole.orderBy(F.desc("whole_part"), F.desc("rest"), "date_id"))
     return (
         ranked.withColumn("rank", rank)

@@ -38,7 +38,8 @@ def monthly_facility_sketches(readings: DataFrame) -> DataFrame:
 
 def reporting_facilities(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct facilities of every month, quarter and year, and of all time, from sketches."""
-    starts = {level: F.trunc("month_start", level) for level in ("month", "quarter", "year")} | {"all": F.lit(FIRST_DAY)}
+    starts = {level: F.trunc("month_start", level) for level in ("month", "quarter", "year")}
+    starts["all"] = F.lit(FIRST_DAY)
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
         sketches.select("readings", "sketch", F.explode(periods).alias("level", "period_start"))

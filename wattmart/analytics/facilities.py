@@ -43,7 +43,10 @@ def facility_history(facilities: DataFrame) -> DataFrame:
     per_load = (
         facilities.where(F.col("last_updated").isNotNull())
         .groupBy(*FACILITY_IDENTITY, "last_updated")
-        .agg(F.max("datacenter_id").alias("datacenter_id"), F.max_by("capacity_mw", "datacenter_id").alias("capacity_mw"))
+        .agg(
+            F.max("datacenter_id").alias("datacenter_id"),
+            F.max_by("capacity_mw", "datacenter_id").alias("capacity_mw"),
+        )
     )
     versions = version_history(per_load, FACILITY_IDENTITY, "last_updated", "capacity_mw")
     return versions.select("datacenter_id", *FACILITY_IDENTITY, "version", "capacity_mw", "valid_from", "valid_to")
@@ -64,8 +67,12 @@ def resolve_entities(facilities: DataFrame) -> DataFrame:
         F.translate("name", ascii_uppercase + " -", ascii_lowercase).alias("plain"),
     )
     spelling = [*within, "plain"]
-    spellings = materialize(spelled.groupBy(*spelling).agg(F.min("datacenter_id").alias("first_id"), F.count("*").alias("rows")))
-    resolved = label_components(spellings, "first_id", one_edit_links(spellings, "first_id", "plain", within), "master_id")
+    spellings = materialize(
+        spelled.groupBy(*spelling).agg(F.min("datacenter_id").alias("first_id"), F.count("*").alias("rows"))
+    )
+    links = one_edit_links(spellings, "first_id", "plain", within)
+    resolved = label_components(spellings, "first_id", links, "master_id")
     sizes = resolved.groupBy("master_id").agg(F.sum("rows").alias("entity_rows"))
     entities = lookup_join(resolved, sizes, ["master_id"], spread_by=["first_id"])
-    return lookup_join(spelled, entities, spelling, spread_by=["datacenter_id"]).select("datacenter_id", "master_id", "entity_rows")
+    mapped = lookup_join(spelled, entities, spelling, spread_by=["datacenter_id"])
+    return mapped.select("datacenter_id", "master_id", "entity_rows")

@@ -48,15 +48,16 @@ def nearest_competitor(facilities: DataFrame, radius_km: float = 10.0, leaf_poin
     sites = facilities.where(_is_on_map()).select(
         "datacenter_id", "company", *position(), F.lit(1).alias("sites"), F.zeroifnull("capacity_mw").alias("mw")
     )
+    amounts = ["sites", "mw"]
     searches = [
-        lambda: totals_within(sites, radius_km, ["sites", "mw"], (), leaf_points).toDF(*AXES, "all_sites", "all_mw"),
-        lambda: totals_within(sites, radius_km, ["sites", "mw"], ["company"], leaf_points),
-        lambda: nearest_other(sites, radius_km, "datacenter_id", "company", leaf_points),
+        lambda: materialize(totals_within(sites, radius_km, amounts, (), leaf_points)),
+        lambda: materialize(totals_within(sites, radius_km, amounts, ["company"], leaf_points)),
+        lambda: materialize(nearest_other(sites, radius_km, "datacenter_id", "company", leaf_points)),
     ]
-    everyone, own, nearest = run_together(sites.sparkSession, [lambda find=find: materialize(find()) for find in searches])
+    everyone, own, nearest = run_together(sites.sparkSession, searches)
 
     place = [*AXES, "company"]
-    answers = lookup_join(own, everyone, AXES).join(nearest, place, "left")
+    answers = lookup_join(own, everyone.toDF(*AXES, "all_sites", "all_mw"), AXES).join(nearest, place, "left")
     return lookup_join(sites.select("datacenter_id", *place), with_known_size(answers), place).select(
         "datacenter_id",
         (F.col("all_sites") - F.col("sites")).alias("rivals"),

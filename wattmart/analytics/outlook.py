@@ -39,12 +39,13 @@ def outlook_versus_measured(
     """Published and measured consumption and prices side by side, for every year of the calendar."""
     year = year_of().alias("year")
     projected = F.bool_or(F.col("data_type") == "projection").alias("is_projection")
+    measured_twh = (F.sum(ENERGY).cast("double") / MWH_PER_TWH).alias("measured_twh")
     calendar_years = readings.sparkSession.range(FIRST_DAY.year, LAST_DAY.year + 1, numPartitions=1)
     sources = [
         calendar_years.select(F.col("id").cast("int").alias("year"), F.lit(False).alias("is_projection")),
         consumption_outlook.groupBy("year").agg(mean("us_dc_consumption_twh").alias("published_twh"), projected),
         price_outlook.groupBy("year").agg(mean("national_avg_price_cents").alias("published_cents"), projected),
-        readings.where(on_calendar()).groupBy(year).agg((F.sum(ENERGY).cast("double") / MWH_PER_TWH).alias("measured_twh")),
+        readings.where(on_calendar()).groupBy(year).agg(measured_twh),
         prices.where(on_calendar()).groupBy(year).agg(mean(CENTS).alias("measured_cents")),
     ]
     figures = ("published_twh", "measured_twh", "published_cents", "measured_cents", "is_projection")

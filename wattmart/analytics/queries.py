@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.analytics import consumption, daily_series, estimates, facilities, geography, outlook, prices, states, subsidies
+from wattmart.analytics import (
+    consumption,
+    daily_series,
+    estimates,
+    facilities,
+    geography,
+    outlook,
+    prices,
+    states,
+    subsidies,
+)
 from wattmart.schema.tables import HEALTH_IMPACT
 from wattmart.sources.extracts import read_table, read_tables
 from wattmart.sources.warehouse import trial_warehouse
@@ -72,7 +82,8 @@ def state_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's monthly bill at its state's commercial price."""
-    return consumption.facility_energy_cost(*read_tables(spark, data_dir, "energy_readings", "datacenters", "electricity_prices"))
+    tables = read_tables(spark, data_dir, "energy_readings", "datacenters", "electricity_prices")
+    return consumption.facility_energy_cost(*tables)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +151,14 @@ def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datacenter_grid_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datacenters' share of each state's yearly electricity sales."""
-    return states.datacenter_grid_share(*read_tables(spark, data_dir, "energy_readings", "datacenters", "electricity_prices"))
+    tables = read_tables(spark, data_dir, "energy_readings", "datacenters", "electricity_prices")
+    return states.datacenter_grid_share(*tables)
 
 
 def grid_operator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities and energy per grid operator."""
-    return states.grid_operator_summary(*read_tables(spark, data_dir, "energy_regions", "datacenters", "energy_readings"))
+    tables = read_tables(spark, data_dir, "energy_regions", "datacenters", "energy_readings")
+    return states.grid_operator_summary(*tables)
 
 
 def health_cost_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,15 +44,16 @@ def state_scorecard(
 
 def datacenter_grid_share(readings: DataFrame, facilities: DataFrame, prices: DataFrame) -> DataFrame:
     """Datacenter energy as a percentage of each state's yearly electricity sales."""
-    yearly = readings.where(on_calendar()).groupBy("datacenter_id", year_of().alias("year")).agg(F.sum(ENERGY).alias("mwh"))
+    year, ai_energy = year_of().alias("year"), F.when(F.col("is_ai_focused"), F.col("mwh"))
+    yearly = readings.where(on_calendar()).groupBy("datacenter_id", year).agg(F.sum(ENERGY).alias("mwh"))
     used = (
         with_facility(yearly, facilities, F.col("location_state").alias("state"), "is_ai_focused")
         .groupBy("state", "year")
-        .agg(total_mwh("mwh").alias("datacenter_mwh"), total_mwh(F.when(F.col("is_ai_focused"), F.col("mwh"))).alias("ai_mwh"))
+        .agg(total_mwh("mwh").alias("datacenter_mwh"), total_mwh(ai_energy).alias("ai_mwh"))
     )
     sold = (
         prices.where(on_calendar())
-        .groupBy(F.col("region").alias("state"), year_of().alias("year"))
+        .groupBy(F.col("region").alias("state"), year)
         .agg(total_mwh("sales_mwh").alias("sales_mwh"))
     )
     share = ratio(F.col("datacenter_mwh") * 100, F.col("sales_mwh"))
@@ -88,9 +89,10 @@ def health_cost_by_state(
     size does not depend on the data's.
     """
     used = readings.where(in_years(HEALTH_BASE_YEAR, HEALTH_BASE_YEAR) & (F.col(ENERGY) > 0))
+    total = F.sum("mwh").alias("mwh")
     by_facility = used.groupBy("datacenter_id").agg(F.sum(ENERGY).alias("mwh"))
-    by_state = with_facility(by_facility, facilities, "location_state").groupBy("location_state").agg(F.sum("mwh").alias("mwh"))
-    nation = by_state.agg(F.struct(F.sum("mwh").alias("mwh"), F.collect_list(F.struct("location_state", "mwh")).alias("states")))
+    by_state = with_facility(by_facility, facilities, "location_state").groupBy("location_state").agg(total)
+    nation = by_state.agg(F.struct(total, F.collect_list(F.struct("location_state", "mwh")).alias("states")))
     costs = (
         health_metrics.where((F.col("unit") == unit) & F.col("metric").isNotNull())
         .groupBy("metric")

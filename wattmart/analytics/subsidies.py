@@ -52,7 +52,9 @@ def interpolate_timeline(timeline: DataFrame) -> DataFrame:
 def subsidy_timeline_growth(timeline: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each state's yearly subsidy with its growth, its running total and its amount per open megawatt."""
     reported = timeline.select("state", "year", "subsidy_millions")
-    opened = facilities.select(F.col("location_state").alias("state"), F.year("opening_date").alias("year"), "capacity_mw")
+    opened = facilities.select(
+        F.col("location_state").alias("state"), F.year("opening_date").alias("year"), "capacity_mw"
+    )
     years = (
         union_all([reported, opened])
         .dropna(subset=["state", "year"])

@@ -6,6 +6,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,18 @@ from wattmart.streaming.runner import price_file_stream, reading_stream
 
 log = logging.getLogger("wattmart")
 
-QUERIES = {
-    name: function
-    for module in (operator_queries, source_queries, plan_queries, quality_queries, analytics_queries, model_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that ``queries`` modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(operator_queries, source_queries, plan_queries, quality_queries, analytics_queries, model_queries)
 
 # Database credentials come from the environment, so that they never show in a process list.
 CREDENTIAL_VARIABLES = {"user": "WATTMART_DB_USER", "password": "WATTMART_DB_PASSWORD"}

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from wattmart.analytics.consumption import daily_totals
 from wattmart.functions.calendar import day_of, iso_weekday
-from wattmart.functions.measures import mean, middle_sum
+from wattmart.functions.measures import mean, middle_sum, ratio
 from wattmart.scratch import materialize
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -35,19 +35,21 @@ def weekly_profiles(readings: DataFrame, min_weeks: int = 4) -> DataFrame:
 
     A facility needs ``min_weeks`` totals and a positive median on every weekday.
     """
+    totals = F.col("totals")
+    usable = (F.size(totals) >= min_weeks) & (middle_sum(totals) > 0)
     medians = (
         daily_totals(readings)
         .groupBy("datacenter_id", iso_weekday(day_of()).alias("weekday"))
         .agg(F.sort_array(F.collect_list("energy_mwh")).alias("totals"))
-        .select("datacenter_id", "weekday", F.when(F.size("totals") >= min_weeks, middle_sum(F.col("totals"))).alias("median"))
+        .select("datacenter_id", "weekday", F.when(usable, middle_sum(totals)).alias("median"))
     )
-    median = F.when(F.col("median") > 0, F.col("median"))
-    levels = [
-        F.try_divide((F.max(F.when(F.col("weekday") == number, median)) * 7).cast("double"), F.sum(median).cast("double"))
-        for number in range(1, 8)
-    ]
-    profiles = medians.groupBy("datacenter_id").agg(*(level.cast(_LEVEL).alias(day) for day, level in zip(WEEKDAYS, levels)))
-    return profiles.dropna()
+
+    def level(weekday: int) -> Column:
+        median = F.max(F.when(F.col("weekday") == weekday, F.col("median")))
+        return ratio(median * len(WEEKDAYS), F.sum("median")).cast(_LEVEL)
+
+    levels = (level(number).alias(day) for number, day in enumerate(WEEKDAYS, start=1))
+    return medians.groupBy("datacenter_id").agg(*levels).dropna()
 
 
 def segment_load_profiles(readings: DataFrame, segments: int = 4, seed: int = 0) -> Segmentation:
@@ -71,7 +73,8 @@ def segment_load_profiles(readings: DataFrame, segments: int = 4, seed: int = 0)
 
 
 def _segment_means(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    return profiles.groupBy(_nearest(centres)).agg(F.count("*").alias("facilities"), *(mean(day).alias(day) for day in WEEKDAYS))
+    levels = (mean(day).alias(day) for day in WEEKDAYS)
+    return profiles.groupBy(_nearest(centres)).agg(F.count("*").alias("facilities"), *levels)
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -27,17 +27,20 @@ def price_capacity_panel_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def causal_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each state's household price rise that its datacenter growth accounts for."""
-    return causal.causal_price_effect(*read_tables(spark, data_dir, "electricity_prices", "datacenters", "energy_readings"))
+    tables = read_tables(spark, data_dir, "electricity_prices", "datacenters", "energy_readings")
+    return causal.causal_price_effect(*tables)
 
 
 def consumption_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's daily energy as estimated from its attributes, beside the metered one."""
-    return facility_models.estimate_consumption(*read_tables(spark, data_dir, "datacenters", "energy_readings")).predictions
+    tables = read_tables(spark, data_dir, "datacenters", "energy_readings")
+    return facility_models.estimate_consumption(*tables).predictions
 
 
 def ai_focus_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's probability of being AI-focused, and its flag with the unknown ones filled."""
-    return facility_models.classify_ai_focus(*read_tables(spark, data_dir, "datacenters", "energy_readings")).predictions
+    tables = read_tables(spark, data_dir, "datacenters", "energy_readings")
+    return facility_models.classify_ai_focus(*tables).predictions
 
 
 def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def number_stored_rows(scan: DataFrame, key: str, after: int = 0, files_by: Sequ
     placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     sizes = sorted(placed.groupBy(*files_by, "_file").count().collect())
     firsts = accumulate((size["count"] for size in sizes), initial=after + 1)
-    offsets = local_frame(scan.sparkSession, zip((size["_file"] for size in sizes), firsts), "_file string, _first long")
+    files = (size["_file"] for size in sizes)
+    offsets = local_frame(scan.sparkSession, zip(files, firsts), "_file string, _first long")
     numbered = lookup_join(placed, offsets, ["_file"], spread_by=["_row"])
     return numbered.select((F.col("_first") + F.col("_row")).alias(key), *scan.columns)
 

@@ -32,7 +32,8 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility row's AI flag as written and as read."""
     feed = read_table(spark, data_dir, "facility_feed")
-    return conform.normalize_boolean(feed.select("name", F.col("is_ai_focused").alias("raw_text"), "is_ai_focused"), "is_ai_focused")
+    flags = feed.select("name", F.col("is_ai_focused").alias("raw_text"), "is_ai_focused")
+    return conform.normalize_boolean(flags, "is_ai_focused")
 
 
 def audit_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,12 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each table would have left without the year 2020 and the facilities of no capacity."""
     stored = read_tables(spark, data_dir, "datacenters", "electricity_prices", "energy_readings")
-    tables = dict(zip((FACILITIES.name, PRICES.name, CONSUMPTION.name), stored)) | {DATES.name: dates.date_dimension(spark)}
+    tables = dict(zip((FACILITIES.name, PRICES.name, CONSUMPTION.name), stored))
+    tables[DATES.name] = dates.date_dimension(spark)
     tables = cascade.cascade_delete(tables, DATES, F.col("year") == 2020)
     tables = cascade.cascade_delete(tables, FACILITIES, F.col("capacity_mw") == 0)
-    return union_all([df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_left")) for name, df in tables.items()])
+    rows_left = F.count("*").alias("rows_left")
+    return union_all([df.agg(F.lit(name).alias("table_name"), rows_left) for name, df in tables.items()])
 
 
 def _dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,9 @@ def running_totals(
     """
     clamped = F.least(F.greatest(F.col(position), F.lit(first - 1)), F.lit(last + 1)).alias(position)
     summed = events.groupBy(*keys, clamped).agg(F.struct(*(F.sum(name).alias(name) for name in amounts)).alias("_sums"))
-    by_position = summed.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(position, "_sums"))).alias("_sums"))
-    dense = by_position.withColumn(position, F.explode(F.sequence(F.lit(first - 1), F.lit(last))))
+    by_position = F.map_from_entries(F.collect_list(F.struct(position, "_sums"))).alias("_sums")
+    every_position = F.explode(F.sequence(F.lit(first - 1), F.lit(last)))
+    dense = summed.groupBy(*keys).agg(by_position).withColumn(position, every_position)
     here = F.try_element_at("_sums", F.col(position))
     dense = dense.select(*keys, position, *(F.coalesce(here[name], F.lit(0)).alias(name) for name in amounts))
     so_far = Window.partitionBy(*keys).orderBy(position)

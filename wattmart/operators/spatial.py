@@ -97,7 +97,8 @@ def nearest_other(
             # Each of these cells holds an answer no farther off than its far corner.
             surely_within = F.min("_far").over(Window.partitionBy(*place)) + 2 * _MILLIMETRE_KM
             cells = met.where(F.col("_cell").isNotNull()).withColumn("_limit", F.least("_limit", surely_within))
-            frontier = scratch.materialize(cells.where(may_win).select(*place, "_limit", F.col("_cell").alias("_parent")))
+            hopeful = cells.where(may_win).select(*place, "_limit", F.col("_cell").alias("_parent"))
+            frontier = scratch.materialize(hopeful)
 
     distance = great_circle_km(F.col("_near"))
     order = F.struct(F.rint(distance / _MILLIMETRE_KM), F.col("_id").alias("nearest_id"), distance.alias("nearest_km"))

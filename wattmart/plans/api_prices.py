@@ -41,7 +41,7 @@ class ExtractionReport:
 
 def write_price_file(responses: DataFrame, path: str) -> ExtractionReport:
     """Write the newest complete record of each month, state and sector to the new CSV folder ``path``."""
-    answers = responses.where((F.col("service") == "retail") & is_accepted()).select("response_id", "fetched_at", "body")
+    answers = responses.where((F.col("service") == "retail") & is_accepted())
     usable = (
         F.col("period").rlike(_REAL_MONTH)
         & unless_missing("stateid").isNotNull()

@@ -59,7 +59,9 @@ def verdict_is(*verdicts: str) -> Column:
 def with_verdict(conformed: DataFrame, unmatched: Column | None = None) -> DataFrame:
     """Sort conformed rows into accepted and invalid ones; ``unmatched`` rows are neither."""
     verdict = F.when(is_sound(), ACCEPTED).otherwise(INVALID)
-    return conformed.withColumn(VERDICT, verdict if unmatched is None else F.when(unmatched, UNMATCHED).otherwise(verdict))
+    if unmatched is not None:
+        verdict = F.when(unmatched, UNMATCHED).otherwise(verdict)
+    return conformed.withColumn(VERDICT, verdict)
 
 
 class Batch:
@@ -93,13 +95,13 @@ class Batch:
             self._counts = Counter(dict(self.rows.groupBy(VERDICT).count().collect()))
         return self._counts
 
-    def check_keys(self, against_stored: bool = True) -> None:
+    def check_keys(self, stored: DataFrame) -> None:
         """Refuse rows that refer to a missing parent, and all sound rows that share a unique value.
 
-        The offending values are found first, from the key columns alone. They are usually few, and
-        are then broadcast to the rows, which are never shuffled.
+        ``stored`` holds the rows of the table with which the batch could collide. The offending values
+        are found first, from the key columns alone. They are usually few, and are then broadcast to
+        the rows, which are never shuffled.
         """
-        stored = self.target.read() if against_stored and self.target.row_count() else None
         sound = self._staged.where(verdict_is(ACCEPTED))
         findings = []
         for key in self.table.foreign_keys:
@@ -151,16 +153,19 @@ class Batch:
         draft, _ = run_together(self.warehouse.spark, writes)
         return self._report(self.target.publish(draft, token=token))
 
+    def _refused(self) -> DataFrame:
+        return self.rows.where(verdict_is(INVALID, DUPLICATE))
+
     def _fail_if_strict(self, on_error: OnError) -> None:
         if (refused := self.counts[INVALID] + self.counts[DUPLICATE]) and OnError(on_error) is OnError.FAIL:
-            rules = self.rows.where(verdict_is(INVALID, DUPLICATE)).select(F.explode(F.split(BROKEN, ",")).alias("rule"))
+            rules = self._refused().select(F.explode(F.split(BROKEN, ",")).alias("rule"))
             reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rules.groupBy("rule").count().collect()))
             raise LoadRefused(f"{refused} rows cannot be stored in {self.table.name}: {reasons}")
 
     def _quarantine(self, token: Token | None) -> None:
         if refused := self.counts[INVALID] + self.counts[DUPLICATE]:
             converted = F.to_json(F.struct(*(name for name in self.table.columns if name in self.rows.columns)))
-            entries = self.rows.where(verdict_is(INVALID, DUPLICATE)).select(
+            entries = self._refused().select(
                 F.lit(token.writer if token else uuid.uuid4().hex).alias("load_id"),
                 F.split(BROKEN, ",").alias("broken_rules"),
                 F.coalesce(SOURCE, converted).alias("source_row"),

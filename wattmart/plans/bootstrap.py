@@ -56,7 +56,8 @@ def read_supplemental_files(spark: SparkSession, input_dir: str) -> dict[str, Da
     for table in (*SUPPLEMENTAL_TABLES, REGIONS):
         path = Location(spark, input_dir) / f"{table.name}.csv"
         if path.exists():
-            optional = [f.name for f in table.fields if not f.required or (table.serial and f.name == table.primary_key)]
+            generated = table.primary_key if table.serial else None
+            optional = [field.name for field in table.fields if not field.required or field.name == generated]
             inputs[table.name] = read_csv(spark, str(path), table.columns, optional=optional, allow_extra=False)
         else:
             log.warning("%s is absent, so %s stays empty", path, table.name)

@@ -101,7 +101,8 @@ def _iso_date(text: Column) -> Column:
 
 
 def _true_or_false(text: Column) -> Column:
-    return F.when(text.rlike(r"(?i)\A(?:yes|y|t)\z"), "true").when(text.rlike(r"(?i)\A(?:no|n|f)\z"), "false").otherwise(text)
+    yes, no = text.rlike(r"(?i)\A(?:yes|y|t)\z"), text.rlike(r"(?i)\A(?:no|n|f)\z")
+    return F.when(yes, "true").when(no, "false").otherwise(text)
 
 
 def _unify_companies(rows: DataFrame) -> DataFrame:

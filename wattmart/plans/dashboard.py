@@ -18,6 +18,8 @@ from wattmart.sources.warehouse import Warehouse
 
 FOCUS_STATE = "VA"
 
+_CENTS = "cents_per_kwh"
+_MILLIONS = states.MONEY_UNIT
 _FACILITY_COLUMNS = ("name", "company", "location_state", "is_ai_focused")
 
 DAILY_EXTRACT = Table(
@@ -70,11 +72,14 @@ def daily_extract(readings: DataFrame, facilities: DataFrame, price_rows: DataFr
     described = consumption.with_facility(days, facilities, *_FACILITY_COLUMNS).withColumns(
         {"full_date": day_of(), "year": F.year(day_of()), "is_weekend": is_weekend(day_of()), "month": month_of()}
     )
-    wide = lookup_join(described, with_known_size(monthly), ["location_state", "month"], "left", spread_by=["datacenter_id"])
+    state_month = ["location_state", "month"]
+    wide = lookup_join(described, with_known_size(monthly), state_month, "left", spread_by=["datacenter_id"])
     return wide.select(*DAILY_EXTRACT.columns)
 
 
-def export_daily_extract(warehouse: Warehouse, readings: DataFrame, facilities: DataFrame, price_rows: DataFrame) -> DataFrame:
+def export_daily_extract(
+    warehouse: Warehouse, readings: DataFrame, facilities: DataFrame, price_rows: DataFrame
+) -> DataFrame:
     """Replace the stored extract, which has one folder per year, and return it."""
     extract = warehouse.table(DAILY_EXTRACT).create()
     extract.replace(daily_extract(readings, facilities, price_rows))
@@ -94,59 +99,48 @@ def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE) -> DataF
         "focus_state": _focus_state_charts(tables, focus_state),
         "public_health": _health_charts(tables),
     }
+    charts = [chart.withColumn("page", F.lit(page)) for page in pages for chart in pages[page]]
     figures = warehouse.table(PAGE_FIGURES).create()
-    figures.replace(union_all([chart.withColumn("page", F.lit(page)) for page, charts in pages.items() for chart in charts]))
+    figures.replace(union_all(charts))
     return figures.read()
 
 
 def _price_charts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    fact, projections = tables[star.PRICES.name], tables[star.PRICE_PROJECTIONS.name]
-    months = tables[star.DATES.name].groupBy("year", "month").agg(F.min("full_date").alias("month_start"))
+    fact = tables[star.PRICES.name]
+    months = tables[star.DATES.name].groupBy("year", "month").agg(F.min("full_date").alias("period_start"))
     trend = prices.price_trend(fact).where(F.col("level") != "region_sector").join(months, ["year", "month"])
-    by_sector = {f"{sector}_cents": "cents_per_kwh" for sector in prices.MAIN_SECTORS}
+    sectors = {f"{sector}_cents": _CENTS for sector in prices.MAIN_SECTORS}
+    projected = outlook.base_year_increase(tables[star.PRICE_PROJECTIONS.name])
     return [
-        _chart("monthly_price", trend, F.coalesce("region", "level"), F.col("month_start"), weighted_price_cents="cents_per_kwh"),
-        _chart("price_by_sector", prices.sector_price_matrix(fact), F.col("region"), _year_start(), **by_sector),
-        _chart(
-            "price_outlook",
-            outlook.base_year_increase(projections),
-            F.col("data_type"),
-            _year_start(),
-            national_avg_price_cents="cents_per_kwh",
-            increase_pct="percent",
-        ),
+        _chart("monthly_price", trend.fillna("national", "region"), "region", weighted_price_cents=_CENTS),
+        _chart("price_by_sector", prices.sector_price_matrix(fact), "region", **sectors),
+        _chart("price_outlook", projected, "data_type", national_avg_price_cents=_CENTS, increase_pct="percent"),
     ]
 
 
 def _consumption_charts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     fact, facilities = tables[star.CONSUMPTION.name], tables[star.FACILITIES.name]
-    by_state = consumption.consumption_trend(fact, facilities).where(F.col("group_kind") == "state")
-    quarter_start = F.make_date("year", F.col("quarter") * 3 - 2, F.lit(1))
+    quarterly = consumption.consumption_trend(fact, facilities).where(F.col("group_kind") == "state")
+    quarterly = quarterly.withColumn("period_start", F.make_date("year", F.col("quarter") * 3 - 2, F.lit(1)))
+    capacity = capacity_buildout(facilities)
     operators = states.grid_operator_summary(tables[star.REGIONS.name], facilities, fact)
+    projected = {"us_dc_consumption_twh": "twh", "us_dc_pct_of_total": "percent", "global_dc_consumption_twh": "twh"}
     return [
-        _chart("quarterly_energy", by_state, F.col("group_name"), quarter_start, energy_mwh="mwh", renewable_share="ratio"),
-        _chart("open_capacity", capacity_buildout(facilities), F.col("location_state"), _year_start(), cumulative_mw="mw", cumulative_ai_mw="mw"),
-        _chart("grid_operators", operators, F.col("grid_operator"), None, capacity_mw="mw", energy_mwh="mwh"),
-        _chart(
-            "consumption_outlook",
-            tables[star.CONSUMPTION_PROJECTIONS.name],
-            F.col("data_type"),
-            _year_start(),
-            us_dc_consumption_twh="twh",
-            us_dc_pct_of_total="percent",
-            global_dc_consumption_twh="twh",
-        ),
+        _chart("quarterly_energy", quarterly, "group_name", energy_mwh="mwh", renewable_share="ratio"),
+        _chart("open_capacity", capacity, "location_state", cumulative_mw="mw", cumulative_ai_mw="mw"),
+        _chart("grid_operators", operators, "grid_operator", capacity_mw="mw", energy_mwh="mwh"),
+        _chart("consumption_outlook", tables[star.CONSUMPTION_PROJECTIONS.name], "data_type", **projected),
     ]
 
 
 def _subsidy_charts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    granted, state = tables[star.STATE_SUBSIDIES.name], F.col("state")
+    granted = tables[star.STATE_SUBSIDIES.name]
     growth = subsidies.period_growth(granted, "subsidy_2020_millions", "subsidy_2024_millions")
     timeline = subsidies.interpolate_timeline(tables[star.SUBSIDY_TIMELINE.name])
     return [
-        _chart("subsidy_by_state", growth, state, None, annual_subsidy_millions=states.MONEY_UNIT, pct_change="percent"),
-        _chart("net_return", subsidies.net_subsidy_return(granted), state, None, net_millions=states.MONEY_UNIT),
-        _chart("subsidy_timeline", timeline, state, _year_start(), subsidy_millions=states.MONEY_UNIT),
+        _chart("subsidy_by_state", growth, "state", annual_subsidy_millions=_MILLIONS, pct_change="percent"),
+        _chart("net_return", subsidies.net_subsidy_return(granted), "state", net_millions=_MILLIONS),
+        _chart("subsidy_timeline", timeline, "state", subsidy_millions=_MILLIONS),
     ]
 
 
@@ -156,33 +150,38 @@ def _focus_state_charts(tables: Mapping[str, DataFrame], state: str) -> list[Dat
         tables[star.FACILITIES.name].where(F.col("location_state") == state),
         tables[star.PRICES.name].where(F.col("region") == state),
     )
-    projections = tables[star.PRICE_PROJECTIONS.name]
+    projected = tables[star.PRICE_PROJECTIONS.name]
     return [
-        _chart("headline_metrics", tables[star.FOCUS_STATE_METRICS.name], F.col("metric"), _year_start(), value=F.col("unit")),
-        _chart("grid_share", share, F.col("state"), _year_start(), datacenter_mwh="mwh", share_pct="percent"),
-        _chart("price_outlook", projections, F.col("data_type"), _year_start(), virginia_projected_increase_pct="percent"),
+        _chart("headline_metrics", tables[star.FOCUS_STATE_METRICS.name], "metric", value=F.col("unit")),
+        _chart("grid_share", share, "state", datacenter_mwh="mwh", share_pct="percent"),
+        _chart("price_outlook", projected, "data_type", virginia_projected_increase_pct="percent"),
     ]
 
 
 def _health_charts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     metrics, unit = tables[star.HEALTH_IMPACT.name], F.col("unit")
     shared = states.health_cost_by_state(metrics, tables[star.CONSUMPTION.name], tables[star.FACILITIES.name])
-    costs = dict.fromkeys(("millions_2023", "millions_2030"), states.MONEY_UNIT)
+    shared = shared.withColumn("share", F.concat_ws("/", "metric", "state"))
     return [
-        _chart("national_burden", metrics, F.col("metric"), None, value_2023=unit, value_2030_projected=unit),
-        _chart("cost_by_state", shared, F.concat_ws("/", "metric", "state"), None, **costs),
+        _chart("national_burden", metrics, "metric", value_2023=unit, value_2030_projected=unit),
+        _chart("cost_by_state", shared, "share", millions_2023=_MILLIONS, millions_2030=_MILLIONS),
     ]
 
 
-def _chart(chart: str, rows: DataFrame, series: Column, period: Column | None, **units: Column | str) -> DataFrame:
+def _chart(chart: str, rows: DataFrame, series: str, **units: Column | str) -> DataFrame:
     """One figure per row and measure that has a value. ``units`` names the measures and their units."""
     figures = [
         F.struct(F.lit(name).alias("measure"), F.lit(unit).alias("unit"), F.col(name).cast("double").alias("value"))
         for name, unit in units.items()
     ]
-    place = [F.lit(chart).alias("chart"), series.alias("series"), F.lit(period).cast("date").alias("period_start")]
+    place = [F.lit(chart).alias("chart"), F.col(series).alias("series"), _period_of(rows).alias("period_start")]
     return rows.select(*place, F.inline(F.array(*figures))).dropna(subset=["value"])
 
 
-def _year_start() -> Column:
-    return F.when(F.col("year").between(1, 9999), F.make_date("year", F.lit(1), F.lit(1)))
+def _period_of(rows: DataFrame) -> Column:
+    """The rows' ``period_start``, else the first day of their ``year``, else null for a chart without time."""
+    if "period_start" in rows.columns:
+        return F.col("period_start")
+    if "year" in rows.columns:
+        return F.when(F.col("year").between(1, 9999), F.make_date("year", F.lit(1), F.lit(1)))
+    return F.lit(None).cast("date")

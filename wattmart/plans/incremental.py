@@ -12,27 +12,11 @@ from wattmart.scratch import Scratch
 from wattmart.sources.stored import StoredTable, Token
 
 
-def stored_keys_near(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """Stored primary keys that include all those of which ``rows`` has a copy.
-
-    A redelivered row equals its first copy and is filed with it, so only the years of ``rows`` are
-    read, and in them only the key column of the row groups that its range of keys overlaps.
-    """
-    key = table.spec.primary_key
-    if not table.row_count():
-        return table.read().select(key).limit(0)
-    spans = rows.dropna(subset=[key]).groupBy(table.file_year()).agg(F.min(key), F.max(key)).collect()
-    in_reach = reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in spans), F.lit(False))
-    stored, offered = table.read({year for year, _, _ in spans}).where(in_reach).select(key), rows.select(key)
-    # A batch of checked, small size goes to the stored keys, so that those need not be shuffled.
-    return stored.join(F.broadcast(offered), key, "semi") if fits_broadcast(offered) else stored
-
-
 def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     """One copy of each row that the table does not hold yet. Rows without a key are all new."""
     key = table.spec.primary_key
     keyed = rows.where(F.col(key).isNotNull()).dropDuplicates([key])
-    return keyed.join(stored_keys_near(table, rows), key, "anti").unionByName(rows.where(F.col(key).isNull()))
+    return keyed.join(_stored_keys_near(table, rows), key, "anti").unionByName(rows.where(F.col(key).isNull()))
 
 
 def merge_summary(
@@ -49,3 +33,19 @@ def merge_summary(
         increment = scratch.materialize(increment)
         years = table.years_of(increment)
         table.replace(combine(table.read(years).unionByName(increment)), years, token)
+
+
+def _stored_keys_near(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """Stored primary keys that include all those of which ``rows`` has a copy.
+
+    A redelivered row equals its first copy and is filed with it, so only the years of ``rows`` are
+    read, and in them only the key column of the row groups that its range of keys overlaps.
+    """
+    key = table.spec.primary_key
+    if not table.row_count():
+        return table.read().select(key).limit(0)
+    spans = rows.dropna(subset=[key]).groupBy(table.file_year()).agg(F.min(key), F.max(key)).collect()
+    in_reach = reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in spans), F.lit(False))
+    stored, offered = table.read({year for year, _, _ in spans}).where(in_reach).select(key), rows.select(key)
+    # A batch of checked, small size goes to the stored keys, so that those need not be shuffled.
+    return stored.join(F.broadcast(offered), key, "semi") if fits_broadcast(offered) else stored

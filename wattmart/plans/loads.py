@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.operators.conform import conform
-from wattmart.operators.joins import lookup_join
 from wattmart.plans import feeds
 from wattmart.plans.batch import (
     ACCEPTED,
@@ -28,7 +27,6 @@ from wattmart.plans.batch import (
     verdict_is,
     with_verdict,
 )
-from wattmart.plans.incremental import stored_keys_near
 from wattmart.quality.summaries import verify_load
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES
@@ -99,7 +97,7 @@ def load_table(
     if warehouse.table(table).has_applied(token):
         return LoadReport(table.name)
     with Batch(warehouse, table, with_verdict(conform(rows, table, loaded_at))) as batch:
-        batch.check_keys()
+        batch.check_keys(batch.target.read())
         return batch.append(on_error, token)
 
 
@@ -168,14 +166,19 @@ def load_consumption(
     """Append meter readings under the ids that their collector gave them.
 
     Collectors deliver some readings again. Such copies, in this batch or of a stored reading, count
-    once. Readings of one batch that share an id but differ are all refused.
+    once. A reading that shares its id with a different one is refused.
     """
     fact = warehouse.table(CONSUMPTION)
     if fact.has_applied(token):
         return LoadReport(CONSUMPTION.name)
-    fresh = lookup_join(readings.drop("received_at"), stored_keys_near(fact, readings), ["consumption_id"], "anti")
-    with Batch(warehouse, CONSUMPTION, with_verdict(conform(fresh.distinct(), CONSUMPTION))) as batch:
-        batch.check_keys(against_stored=False)
+    stored, fresh = fact.read(), conform(readings.drop("received_at").distinct(), CONSUMPTION)
+    if fact.row_count():
+        # Ids grow with time, so their range lets the scan skip nearly all of the stored fact.
+        least, greatest = readings.agg(F.min("consumption_id"), F.max("consumption_id")).first()
+        stored, row = stored.where(F.col("consumption_id").between(least, greatest)), F.struct(*CONSUMPTION.columns)
+        fresh = fresh.join(stored.select(row.alias("_stored")), row == F.col("_stored"), "anti")
+    with Batch(warehouse, CONSUMPTION, with_verdict(fresh)) as batch:
+        batch.check_keys(stored)
         report = batch.append(on_error, token)
     rows_read = readings.count()
     report = replace(report, rows_read=rows_read, rows_copies=rows_read - report.rows_read)

@@ -54,7 +54,8 @@ def load_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_prices_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery of the price feed whole or not at all, and return what became of each."""
-    return loads.load_price_deliveries(_warehouse_with(spark, data_dir, DATES), read_table(spark, data_dir, "price_feed"))
+    warehouse = _warehouse_with(spark, data_dir, DATES)
+    return loads.load_price_deliveries(warehouse, read_table(spark, data_dir, "price_feed"))
 
 
 def facility_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,8 @@ def _warehouse_with(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
     """A scratch warehouse in which ``tables`` hold the folder's rows as they are, and the others none."""
     warehouse = trial_warehouse(spark)
     bootstrap.create_tables(warehouse)
-    rows = {t.name: date_dimension(spark) if t is DATES else read_table(spark, data_dir, _EXTRACTS[t.name]) for t in tables}
+    rows = {table.name: read_table(spark, data_dir, _EXTRACTS[table.name]) for table in tables if table is not DATES}
+    if DATES in tables:
+        rows[DATES.name] = date_dimension(spark)
     bootstrap.adopt(warehouse, rows)
     return warehouse

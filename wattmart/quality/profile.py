@@ -11,6 +11,7 @@ from wattmart.operators.conform import conversion_faults, convert
 from wattmart.operators.rows import union_all
 from wattmart.schema.spec import Field, Table
 from wattmart.scratch import materialize
+from wattmart.session import local_frame
 from wattmart.sources.files import Location
 
 # The figures of the text report, with their labels.
@@ -76,8 +77,9 @@ def column_profile(df: DataFrame) -> DataFrame:
     text, count = F.col("raw_text"), F.col("cells")
     present = text.isNotNull()
     top = F.min(F.when(present, F.struct((-count).alias("rank"), text)))
+    every_column = local_frame(df.sparkSession, [(name,) for name in df.columns], "column_name string")
     return (
-        cell_counts(df)
+        union_all([cell_counts(df), every_column])
         .groupBy("column_name")
         .agg(
             _total(F.when(~present, count)).alias("missing_values"),
@@ -104,7 +106,8 @@ def conversion_profile(feed: DataFrame, rules: Table) -> DataFrame:
         return cells.plain_text(value, field.dtype) if isinstance(field.dtype, DecimalType) else value.cast("string")
 
     def outcome(field: Field) -> Column:
-        return F.coalesce(*(F.when(rule.broken, rule.kind) for rule in conversion_faults(text, lost, field)), F.lit("ok"))
+        faults = conversion_faults(text, lost, field)
+        return F.coalesce(*(F.when(fault.broken, fault.kind) for fault in faults), F.lit("ok"))
 
     converted = cell_counts(feed).withColumn("stored_text", by_column(stored_text))
     judged = converted.withColumn("outcome", F.when(text.isNull(), "missing").otherwise(by_column(outcome)))

@@ -19,7 +19,8 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report that follows a load, on the tables as they stand."""
     tables = read_named(spark, data_dir, "state_subsidies", "subsidy_timeline", "dc_consumption_projections")
     facilities, prices = read_tables(spark, data_dir, "datacenters", "electricity_prices")
-    return summaries.verify_load(tables | {DATES.name: date_dimension(spark), FACILITIES.name: facilities, PRICES.name: prices})
+    tables |= {DATES.name: date_dimension(spark), FACILITIES.name: facilities, PRICES.name: prices}
+    return summaries.verify_load(tables)
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality report on the two feeds and the readings, and return its figures."""
-    return profile.write_quality_report(read_inputs(spark, data_dir, *_LARGE_INPUTS), Scratch(spark).path("quality.txt"))
+    inputs = read_inputs(spark, data_dir, *_LARGE_INPUTS)
+    return profile.write_quality_report(inputs, Scratch(spark).path("quality.txt"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region types and projection tags that are not in their value lists."""
-    return audits.audit_domains(read_inputs(spark, data_dir, "energy_regions", "dc_consumption_projections", "price_projections"))
+    inputs = read_inputs(spark, data_dir, "energy_regions", "dc_consumption_projections", "price_projections")
+    return audits.audit_domains(inputs)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +119,8 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices and readings whose fields contradict each other."""
-    return audits.audit_cross_fields(*read_tables(spark, data_dir, "electricity_prices", "energy_readings", "datacenters"))
+    tables = read_tables(spark, data_dir, "electricity_prices", "energy_readings", "datacenters")
+    return audits.audit_cross_fields(*tables)
 
 
 def price_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

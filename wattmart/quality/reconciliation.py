@@ -19,7 +19,9 @@ def reconcile_prices(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     incoming = materialize(incoming.select(*PRICE_SLOT, *_FIGURES, F.lit(True).alias("is_feed")))
     days = incoming.where(on_calendar()).select("date_id").distinct()
-    stored = stored.join(F.broadcast(days), "date_id", "semi").select(*PRICE_SLOT, *_FIGURES, F.lit(False).alias("is_feed"))
+    stored = stored.select(*PRICE_SLOT, *_FIGURES, F.lit(False).alias("is_feed"))
+    # The calendar bounds the number of days.
+    stored = stored.join(F.broadcast(days), "date_id", "semi")
 
     sides = {"stored": ~F.col("is_feed"), "feed": F.col("is_feed")}
     tallies = (

@@ -23,4 +23,5 @@ def read_named(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Dat
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Like ``read_named``, but with the missing-value tokens of the two text feeds read as null."""
-    return {name: missing_to_null(df) if name in FEEDS else df for name, df in read_named(spark, data_dir, *names).items()}
+    tables = read_named(spark, data_dir, *names)
+    return {name: missing_to_null(df) if name in FEEDS else df for name, df in tables.items()}

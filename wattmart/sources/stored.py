@@ -174,6 +174,8 @@ class StoredTable:
     def publish(self, draft: Draft, replacing: Collection[int] | None = (), token: Token | None = None) -> int:
         """Make a draft visible in the place of the years ``replacing``, or of all rows if that is None."""
         base = draft.base
+        if base.includes(token):
+            return 0
         kept = () if replacing is None else tuple(part for part in base.parts if part.year not in replacing)
         applied = base.applied | ({token.writer: token.step} if token else {})
         self._record(replace(base, number=base.number + 1, parts=kept + draft.parts, applied=applied))

@@ -49,7 +49,9 @@ def ingest_prices(warehouse: Warehouse, files: DataFrame, checkpoint: str, every
     return for_each_batch(files, load, warehouse.table(PRICES), checkpoint, every)
 
 
-def land_readings(warehouse: Warehouse, readings: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def land_readings(
+    warehouse: Warehouse, readings: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append each reading to ``LANDED_READINGS`` once, however much later a copy of it comes."""
     landed = warehouse.table(LANDED_READINGS).create()
 
