@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -6,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import Crash, assert_same_rows, crash, frame, rows, run_sql
 from wattmart.errors import LoadRefused, SchemaMismatch
-from wattmart.plans import loads, merges, queries, retention
+from wattmart.plans import derived, loads, merges, queries, retention
 from wattmart.plans.batch import LoadReport, OnError
 from wattmart.plans.monthly_summary import refresh_monthly_summary
-from wattmart.schema.inputs import PRICE_HEADER_SPELLING
-from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES, REGIONS
+from wattmart.quality.queries import load_refusal_preview
+from wattmart.schema.inputs import FEEDS, PRICE_HEADER_SPELLING
+from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICE_PROJECTIONS, PRICES, REGIONS
 from wattmart.sources.csv import write_csv
 from wattmart.sources.extracts import read_table
 from wattmart.sources.stored import Token
@@ -41,7 +43,7 @@ def restarted(warehouse: Warehouse) -> Warehouse:
 
 
 def refused(warehouse: Warehouse, table) -> list[list[str]]:
-    return [rules for (rules,) in rows(warehouse.quarantine(table).read(), "broken_rules")]
+    return [rules for (rules,) in rows(warehouse.refused_rows(table), "broken_rules")]
 
 
 def readings(spark, *records: tuple):
@@ -69,6 +71,11 @@ def test_both_files_load_as_sql_converts_them(spark, warehouse, tmp_path, reques
         assert report.rows_read == report.rows_stored + report.rows_invalid + report.rows_unmatched
     assert set(rows(warehouse.read(FACILITIES), "last_updated")) == {("2026-03-01 00:00:00",)}
 
+    preview = load_refusal_preview(spark, data_dir)
+    for feed, table in zip(FEEDS, (FACILITIES, PRICES)):
+        foreseen = dict(rows(preview.where(F.col("feed") == feed), "rule_name", "rows"))
+        assert foreseen == Counter(rule for rules in refused(warehouse, table) for rule in rules)
+
 
 def test_a_lenient_load_says_what_became_of_each_row(warehouse, input_dir, caplog):
     outcome = loads.load_folder(warehouse, str(input_dir), **LENIENT)
@@ -77,14 +84,14 @@ def test_a_lenient_load_says_what_became_of_each_row(warehouse, input_dir, caplo
     assert rows(warehouse.read(FACILITIES), "name", "is_ai_focused") == [("Hall", False)]
     assert (PRICES.name, "min_price", None, "12.34") in rows(outcome.verification)
     assert "1 price rows have no day in dim_date; the input runs from 2019-12-31 00:00:00 to 2024-01-01" in caplog.text
-    entry = warehouse.quarantine(PRICES).read().first()
+    entry = warehouse.refused_rows(PRICES).first()
     assert "date:malformed" in entry.broken_rules and json.loads(entry.source_row)["date"] == "2024-13-01"
 
 
 def test_a_strict_load_stores_nothing_of_a_file_with_one_bad_row(warehouse, input_dir):
     with pytest.raises(LoadRefused, match=r"capacity_mw:out_of_range \(1\)"):
         loads.load_folder(warehouse, str(input_dir))
-    assert warehouse.table(FACILITIES).row_count() == 0
+    assert (warehouse.table(FACILITIES).row_count(), refused(warehouse, FACILITIES)) == (0, [])
 
     (input_dir / "facilities.csv").write_text(FACILITY_FILE.replace("-1", "1"))
     with pytest.raises(LoadRefused, match="date:malformed"):
@@ -234,3 +241,10 @@ def test_an_increment_is_merged_once(spark, warehouse):
             (1, "2020-02-01", 1, None, "unchanged"),
             (1, "2021-02-01", 1, "2.00", "inserted"),
         ]
+
+
+def test_projected_increases_are_stored(spark, warehouse):
+    published = [(2024, "13.73", None, "actual", None), (2030, "15.83", None, "projection", None)]
+    loads.load_table(warehouse, PRICE_PROJECTIONS, frame(spark, "price_projections", published))
+    stored = derived.refresh_price_increases(warehouse)
+    assert rows(stored, "year", "national_projected_increase_pct") == [(2024, "0.00"), (2030, "15.30")]

@@ -1,8 +1,10 @@
 import gzip
+import json
 import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import DecimalType, LongType, StringType
 
 from tests.support import frame, rows
@@ -42,6 +44,14 @@ def test_a_wrong_header_is_an_error(spark, tmp_path, header, fault):
         read_csv(spark, str(tmp_path), ["a", "b"], allow_extra=False)
 
 
+def test_a_short_row_is_padded_and_a_long_one_is_an_error(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("a,b\n1\n")
+    (tmp_path / "long.csv").write_text("a,b\nAcme, Inc.,2\n")
+    assert rows(read_csv(spark, str(tmp_path / "short.csv"))) == [("1", None)]
+    with pytest.raises(SparkRuntimeException, match="long.csv has a row with more cells"):
+        read_csv(spark, str(tmp_path), ["a"]).collect()
+
+
 def test_an_optional_column_that_no_file_has_is_left_out(spark, tmp_path):
     (tmp_path / "narrow.csv").write_text("a\n1\n")
     assert read_csv(spark, str(tmp_path / "narrow.csv"), ["a", "b"], optional=["b"], multiline=False).columns == ["a"]
@@ -63,7 +73,8 @@ def test_json_numbers_round_from_their_written_digits(spark):
 
 
 def test_a_member_of_the_wrong_kind_spoils_only_itself(spark):
-    body = '{"response": {"data": [{"name": 5, "price": 2, "count": 3}, "{\\"price\\": 1}", {"name": "x", "price": [1]}]}}'
+    data = [{"name": 5, "price": 2, "count": 3}, '{"price": 1}', {"name": "x", "price": [1]}]
+    body = json.dumps({"response": {"data": data}})
     assert rows(records_of(spark, body), "position", "record_count", "name", "price", "count") == [
         (0, 3, None, "2.0000", 3),
         (1, 3, None, None, None),

@@ -18,7 +18,7 @@ MWH_PER_TWH = 1_000_000
 def base_year_increase(
     projections: DataFrame, value: str = "national_avg_price_cents", base_year: int = 2024, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Each projected value as a percent increase over the base year's mean; actual years show 0.
+    """Add ``increase_pct``: a projected value's rise over the base year's mean. Actual years show 0.
 
     With ``keys``, every series has a base of its own.
     """
@@ -30,7 +30,7 @@ def base_year_increase(
         based = projections.withColumn("base", bases.scalar())
     increase = percent_change(F.col("base.total"), F.col(value) * F.col("base.rows"), digits=1)
     shown = F.when(F.col("data_type") == "actual", 0).otherwise(increase)
-    return based.select(*keys, "year", "data_type", value, shown.alias("increase_pct"))
+    return based.select(*projections.columns, shown.alias("increase_pct"))
 
 
 def outlook_versus_measured(

@@ -119,7 +119,8 @@ def net_subsidy_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the states that grant subsidies have a facility."""
-    return subsidies.facility_presence(*read_tables(spark, data_dir, "state_subsidies", "datacenters"))
+    granted, stored = read_tables(spark, data_dir, "state_subsidies", "datacenters")
+    return subsidies.facility_presence(granted.select("state", "state_name"), stored)
 
 
 def interpolate_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,8 @@ def subsidy_timeline_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_year_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected national prices as a percent increase over 2024."""
-    return outlook.base_year_increase(read_table(spark, data_dir, "price_projections"))
+    projections = read_table(spark, data_dir, "price_projections")
+    return outlook.base_year_increase(projections.select("year", "data_type", "national_avg_price_cents"))
 
 
 def outlook_versus_measured(spark: SparkSession, data_dir: str) -> DataFrame:

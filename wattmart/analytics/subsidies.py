@@ -27,10 +27,10 @@ def net_subsidy_return(subsidies: DataFrame) -> DataFrame:
 
 
 def facility_presence(subsidies: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Whether the warehouse has a facility in each subsidy row's state."""
+    """Set ``has_dc_in_dataset``: whether the warehouse has a facility in the subsidy row's state."""
     hosts = facilities.select(F.col("location_state").alias("host")).distinct()
     matched = subsidies.join(hosts, F.col("state") == F.col("host"), "left")
-    return matched.select("state", "state_name", F.col("host").isNotNull().alias("has_dc_in_dataset"))
+    return matched.withColumn("has_dc_in_dataset", F.col("host").isNotNull()).drop("host")
 
 
 def yearly_subsidies(timeline: DataFrame) -> DataFrame:

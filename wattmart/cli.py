@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.analytics import queries as analytics_queries
+from wattmart.analytics.states import MONEY_UNIT
 from wattmart.errors import WarehouseError
 from wattmart.models import queries as model_queries
 from wattmart.operators import queries as operator_queries
-from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, feeds, loads, merges, retention
+from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, derived, feeds, loads, merges, retention
 from wattmart.plans import queries as plan_queries
 from wattmart.plans.batch import OnError
 from wattmart.plans.monthly_summary import refresh_monthly_summary
@@ -70,6 +71,7 @@ _ARGUMENTS = {
     "--price-file": {"default": loads.INPUT_FILES[PRICES.name]},
     "--single-line": {"action": "store_true", "help": "no cell holds a line break, so large files can be split"},
     "--focus-state": {"default": dashboard.FOCUS_STATE},
+    "--money-unit": {"default": MONEY_UNIT, "help": "how the health metrics spell millions of dollars"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream saves its progress"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -150,6 +152,14 @@ def remove_reloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return merges.remove_reloaded_rows(_warehouse(spark, args)).agg(F.sum("copies_removed").alias("rows_removed"))
 
 
+@_command(*_WAREHOUSE)
+def derive_columns(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the supplemental columns that follow from other stored values."""
+    warehouse = _warehouse(spark, args)
+    derived.refresh_subsidy_columns(warehouse)
+    derived.refresh_price_increases(warehouse)
+
+
 @_command(*_WAREHOUSE, "year")
 def retire_year(spark: SparkSession, args: Namespace) -> None:
     """Delete a year from the calendar and from both facts."""
@@ -188,12 +198,13 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
-@_command(*_WAREHOUSE, "--focus-state")
+@_command(*_WAREHOUSE, "--focus-state", "--money-unit")
 def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recompute the daily extract and the figures of every dashboard page."""
     warehouse = _warehouse(spark, args)
     dashboard.export_daily_extract(warehouse, *map(warehouse.read, (CONSUMPTION, FACILITIES, PRICES)))
-    return dashboard.refresh_pages(warehouse, args.focus_state).groupBy("page", "chart").count().sort("page", "chart")
+    figures = dashboard.refresh_pages(warehouse, args.focus_state, args.money_unit)
+    return figures.groupBy("page", "chart").count().sort("page", "chart")
 
 
 @_command(*_WAREHOUSE, "--url", "tables")

@@ -26,7 +26,9 @@ def _stars(links: DataFrame) -> DataFrame:
     directed = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = scratch.materialize(_simple(directed))
     while not _is_star_forest(edges):
+        spent, scratch = scratch, Scratch(links.sparkSession)
         edges = scratch.materialize(_small_star(_large_star(edges)))
+        spent.close()
     return edges
 
 

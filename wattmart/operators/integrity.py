@@ -68,6 +68,12 @@ def is_sound() -> Column:
     return F.col(BROKEN) == ""
 
 
+def rule_counts(flagged: DataFrame) -> DataFrame:
+    """How many of the flagged rows break each rule: ``rule_name`` and ``rows``."""
+    rules = flagged.select(F.explode(F.split(BROKEN, ",")).alias("rule_name"))
+    return rules.where(F.col("rule_name") != "").groupBy("rule_name").agg(F.count("*").alias("rows"))
+
+
 def breaks_any(rules: Sequence[Rule]) -> Column:
     return reduce(or_, (rule.broken for rule in rules), F.lit(False))
 

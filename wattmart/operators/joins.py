@@ -34,21 +34,25 @@ def lookup_join(
     *,
     spread_by: Sequence[str] = (),
     nulls_equal: bool = False,
+    only_if: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has few rows per key; ``how`` is inner, left, semi or anti.
 
     A lookup of checked, small size is broadcast. Otherwise each key that holds more than one shuffle
-    partition's share of ``rows`` is split that many ways, by a hash of ``spread_by`` (by default
-    the whole row), and only its lookup rows are copied.
+    partition's share of ``rows`` is split that many ways, and only its lookup rows are copied. The
+    split hashes ``spread_by`` (by default the whole row) with the input partition, which parts even
+    identical rows. ``only_if`` is a further condition for two rows to match.
     """
     renamed = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     matches = _equal(keys, "_lookup_", nulls_equal)
+    if only_if is not None:
+        matches &= only_if
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(renamed), matches, how)
     else:
         hot = F.broadcast(_hot_keys(rows, keys))
         ways = F.coalesce("_ways", F.lit(1))
-        salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), ways)
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), ways)
         salted = rows.join(hot, _equal(keys, "_hot_", True), "left").select(*rows.columns, salt.alias("_salt"))
         copied = (
             lookup.join(hot, _equal(keys, "_hot_", True), "left")

@@ -1,7 +1,8 @@
 """Gapless serial keys without a single-task sort.
 
-A row's key is its position in its Parquet file plus the rows in all earlier files. Files do not
-change, so a task that is run again gives every row the key that it had before.
+Rows are first written out in blocks, one Parquet file per task. A row's key is then its position in
+its file plus the rows in all earlier blocks. Files do not change, so a task that is run again gives
+every row the key that it had before.
 """
 
 from collections.abc import Sequence
@@ -10,37 +11,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.joins import lookup_join
+from wattmart.errors import WarehouseError
 from wattmart.scratch import Scratch
-from wattmart.session import local_frame
 
 BLOCK = "_block"
 
 
-def ordered_blocks(df: DataFrame, order_by: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Sort ``df`` into stored blocks of about equal size, numbered in order by ``_block``.
-
-    The input partition breaks ties, so that even a long run of equal rows spreads over many blocks.
-    """
-    ranged = df.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(*order_by, BLOCK)
-    return scratch.materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).sortWithinPartitions(*order_by))
-
-
-def number_stored_rows(scan: DataFrame, key: str, after: int = 0, files_by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of a Parquet scan from ``after + 1``, without shuffling them.
-
-    The scan must return each of its files whole. Files are taken in the order of ``files_by``,
-    which are columns that do not vary within a file, and then by name.
-    """
-    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    sizes = sorted(placed.groupBy(*files_by, "_file").count().collect())
-    firsts = accumulate((size["count"] for size in sizes), initial=after + 1)
-    files = (size["_file"] for size in sizes)
-    offsets = local_frame(scan.sparkSession, zip(files, firsts), "_file string, _first long")
-    numbered = lookup_join(placed, offsets, ["_file"], spread_by=["_row"])
-    return numbered.select((F.col("_first") + F.col("_row")).alias(key), *scan.columns)
-
-
 def surrogate_keys(
     df: DataFrame, key: str, order_by: Sequence[str] = (), after: int = 0, scratch: Scratch | None = None
 ) -> DataFrame:
@@ -50,9 +26,35 @@ def surrogate_keys(
     Without it the order is arbitrary, and no shuffle is needed.
     """
     scratch = scratch or Scratch(df.sparkSession)
-    if not order_by:
-        return number_stored_rows(scratch.materialize(df), key, after)
-    return number_stored_rows(ordered_blocks(df, order_by, scratch), key, after, [BLOCK]).drop(BLOCK)
+    blocks = ordered_blocks(df, order_by, scratch) if order_by else scratch.materialize(with_block(df))
+    return number_blocks(blocks, key, after)
+
+
+def with_block(df: DataFrame) -> DataFrame:
+    """Mark each row with the task, and so the file, that is about to write it."""
+    return df.withColumn(BLOCK, F.spark_partition_id())
+
+
+def ordered_blocks(df: DataFrame, order_by: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Sort ``df`` into stored blocks of about equal size, numbered in order.
+
+    The input partition breaks ties, so that even a long run of equal rows spreads over many blocks.
+    """
+    ranged = with_block(df).repartitionByRange(*order_by, BLOCK)
+    return scratch.materialize(with_block(ranged).sortWithinPartitions(*order_by))
+
+
+def number_blocks(blocks: DataFrame, key: str, after: int = 0) -> DataFrame:
+    """Number the rows of a scan of whole blocks from ``after + 1``. Only one count per block is collected."""
+    position = F.col("_metadata.row_index")
+    sizes = {}
+    for block, rows, last in blocks.groupBy(BLOCK).agg(F.count("*"), F.max(position)).collect():
+        if rows != last + 1:
+            raise WarehouseError(f"block {block} is not one whole file, so its rows cannot be numbered by position")
+        sizes[block] = rows
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=after + 1)
+    first_by_block = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<long>")
+    return blocks.select((F.get(first_by_block, BLOCK) + position).alias(key), *blocks.drop(BLOCK).columns)
 
 
 def greatest_key(df: DataFrame, key: str) -> int:

@@ -62,14 +62,13 @@ def running_totals(
 def as_of_join(rows: DataFrame, series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Give each row its series' latest ``value`` on or before its ``date_id``, or null if none is.
 
-    Every point of a series is carried forward into one map from day to value per month. Rows then
-    need one equality join, and no window ever has to hold all the rows of a key.
+    Each point is listed under every month in which it is in force. A row then meets only the points
+    of its own month, in an equality join, and no window ever has to hold all the rows of a key.
     """
     following = F.lead("date_id", default=key_of(LAST_DAY) + 1).over(Window.partitionBy(*keys).orderBy("date_id"))
-    spans = series.withColumn("_days", F.sequence("date_id", following - 1))
-    in_force = spans.select(*keys, F.explode("_days").alias("date_id"), value)
-    month = month_number(day_of()).alias("_month")
-    by_day = F.map_from_entries(F.collect_list(F.struct("date_id", value))).alias("_by_day")
-    monthly = with_known_size(in_force.groupBy(*keys, month).agg(by_day))
-    joined = lookup_join(rows.select("*", month), monthly, [*keys, "_month"], "left")
-    return joined.select(*rows.columns, F.try_element_at("_by_day", F.col("date_id")).alias(value))
+    spans = series.select(*keys, value, F.col("date_id").alias("_from"), (following - 1).alias("_to"))
+    months = F.explode(F.sequence(month_number(day_of("_from")), month_number(day_of("_to"))))
+    in_force = with_known_size(spans.withColumn("_month", months))
+    dated = rows.withColumn("_month", month_number(day_of()))
+    covers_the_day = F.col("date_id").between(F.col("_from"), F.col("_to"))
+    return lookup_join(dated, in_force, [*keys, "_month"], "left", only_if=covers_the_day).select(*rows.columns, value)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wattmart.errors import LoadRefused
 from wattmart.operators.conform import SOURCE
-from wattmart.operators.integrity import BROKEN, Rule, flag, is_sound, orphan_keys, repeated_keys
+from wattmart.operators.integrity import BROKEN, Rule, flag, is_sound, orphan_keys, repeated_keys, rule_counts
 from wattmart.operators.joins import lookup_join
-from wattmart.operators.keys import number_stored_rows, surrogate_keys
+from wattmart.operators.keys import number_blocks, surrogate_keys, with_block
 from wattmart.schema.spec import Table
 from wattmart.scratch import Scratch
 from wattmart.session import run_together
@@ -76,17 +76,16 @@ class Batch:
         self.table = table
         self.target = warehouse.table(table)
         self.scratch = Scratch(warehouse.spark)
-        self._judged = judged
-
-    def __enter__(self) -> "Batch":
         evidence = F.when(verdict_is(INVALID), F.to_json(SOURCE))
-        self._staged = self.scratch.materialize(self._judged.withColumn(SOURCE, evidence), VERDICT)
-        self._counts = None
+        self._staged = self.scratch.materialize(with_block(judged.withColumn(SOURCE, evidence)), VERDICT)
+        self._counts: Counter | None = None
         self.rows = self._staged
+
+    def __enter__(self) -> "Batch":
         return self
 
     def __exit__(self, *failure) -> None:
-        self.scratch.__exit__(*failure)
+        self.scratch.close()
 
     @property
     def counts(self) -> Counter:
@@ -135,10 +134,10 @@ class Batch:
         """The accepted rows in the table's columns; rows without a key get the next free ones."""
         rows, key = self.rows.where(verdict_is(ACCEPTED)), self.table.primary_key
         if key and key not in rows.columns:
-            rows = rows.select(*(name for name in self.table.columns if name != key))
             if self.rows is self._staged:
-                rows = number_stored_rows(rows, key, self.target.greatest_key())
+                rows = number_blocks(rows, key, self.target.greatest_key())
             else:
+                # Rows that were set aside have left holes in the staged files.
                 rows = surrogate_keys(rows, key, after=self.target.greatest_key(), scratch=self.scratch)
         return rows.select(*self.table.columns)
 
@@ -157,9 +156,8 @@ class Batch:
         return self.rows.where(verdict_is(INVALID, DUPLICATE))
 
     def _fail_if_strict(self, on_error: OnError) -> None:
-        if (refused := self.counts[INVALID] + self.counts[DUPLICATE]) and OnError(on_error) is OnError.FAIL:
-            rules = self._refused().select(F.explode(F.split(BROKEN, ",")).alias("rule"))
-            reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rules.groupBy("rule").count().collect()))
+        if OnError(on_error) is OnError.FAIL and (refused := self.counts[INVALID] + self.counts[DUPLICATE]):
+            reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rule_counts(self._refused()).collect()))
             raise LoadRefused(f"{refused} rows cannot be stored in {self.table.name}: {reasons}")
 
     def _quarantine(self, token: Token | None) -> None:

@@ -86,10 +86,11 @@ def export_daily_extract(
     return extract.read()
 
 
-def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE) -> DataFrame:
+def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE, money_unit: str = _MILLIONS) -> DataFrame:
     """Recompute the five pages from the eleven tables, publish them in one step and return them.
 
-    All tables are opened before any is read, so the pages agree with each other.
+    All tables are opened before any is read, so the pages agree with each other. Health metrics whose
+    unit is ``money_unit`` are shared among the states.
     """
     tables = warehouse.read_all()
     pages = {
@@ -97,7 +98,7 @@ def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE) -> DataF
         "consumption": _consumption_charts(tables),
         "subsidies": _subsidy_charts(tables),
         "focus_state": _focus_state_charts(tables, focus_state),
-        "public_health": _health_charts(tables),
+        "public_health": _health_charts(tables, money_unit),
     }
     charts = [chart.withColumn("page", F.lit(page)) for page in pages for chart in pages[page]]
     figures = warehouse.table(PAGE_FIGURES).create()
@@ -158,9 +159,10 @@ def _focus_state_charts(tables: Mapping[str, DataFrame], state: str) -> list[Dat
     ]
 
 
-def _health_charts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _health_charts(tables: Mapping[str, DataFrame], money_unit: str) -> list[DataFrame]:
     metrics, unit = tables[star.HEALTH_IMPACT.name], F.col("unit")
-    shared = states.health_cost_by_state(metrics, tables[star.CONSUMPTION.name], tables[star.FACILITIES.name])
+    fact, facilities = tables[star.CONSUMPTION.name], tables[star.FACILITIES.name]
+    shared = states.health_cost_by_state(metrics, fact, facilities, money_unit)
     shared = shared.withColumn("share", F.concat_ws("/", "metric", "state"))
     return [
         _chart("national_burden", metrics, "metric", value_2023=unit, value_2030_projected=unit),

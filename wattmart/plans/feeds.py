@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wattmart.operators.conform import SOURCE, conform, keep_source, missing_to_null, parse_dates, rename_columns
 from wattmart.operators.dates import date_key_lookup
-from wattmart.operators.integrity import BROKEN, is_sound
+from wattmart.operators.integrity import BROKEN, is_sound, rule_counts
 from wattmart.operators.rows import filter_last
-from wattmart.plans.batch import ACCEPTED, VERDICT, verdict_is, with_verdict
+from wattmart.plans.batch import ACCEPTED, INVALID, VERDICT, verdict_is, with_verdict
 from wattmart.schema.inputs import FACILITY_TARGETS, PRICE_TARGETS
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import FACILITIES, PRICES
@@ -73,3 +73,8 @@ def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
     """The accepted rows in the table's columns, for jobs that only look at a feed."""
     columns = [name for name in table.columns if name in judged.columns]
     return filter_last(judged.select(*columns, VERDICT), verdict_is(ACCEPTED)).drop(VERDICT)
+
+
+def refusals(judged: DataFrame) -> DataFrame:
+    """How many invalid rows break each rule."""
+    return rule_counts(judged.select(F.when(verdict_is(INVALID), F.col(BROKEN)).alias(BROKEN)))

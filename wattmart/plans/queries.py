@@ -9,7 +9,7 @@ from wattmart.functions.measures import total_mwh
 from wattmart.operators import queries as steps
 from wattmart.operators.dates import date_dimension
 from wattmart.operators.rows import union_all
-from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, feeds, loads, merges, retention
+from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, derived, feeds, loads, merges, retention
 from wattmart.plans.batch import OnError
 from wattmart.schema.inputs import SUPPLEMENTAL_INPUTS
 from wattmart.schema.spec import Table
@@ -40,6 +40,13 @@ def supplemental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subsidy_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the state subsidies, compute the two columns that their file lacks, and return the stored table."""
+    warehouse = _warehouse_with(spark, data_dir, FACILITIES)
+    bootstrap.load_supplemental(warehouse, read_named(spark, data_dir, "state_subsidies"), OnError.QUARANTINE)
+    return derived.refresh_subsidy_columns(warehouse)
+
+
 def project_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows that have a calendar key, in the fact's columns and not yet converted."""
     return feeds.project_price_fact(steps.drop_unmatched(spark, data_dir))

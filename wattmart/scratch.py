@@ -36,6 +36,9 @@ class Scratch:
         return self
 
     def __exit__(self, *failure) -> None:
+        self.close()
+
+    def close(self) -> None:
         self._folder.remove()
 
     def path(self, name: str) -> str:

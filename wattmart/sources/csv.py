@@ -49,8 +49,7 @@ def read_csv(
     frames = []
     for header, files in groups.items():
         _check_header(header, [name.lower() for name in wanted], allow_extra, files[0])
-        reader = spark.read.options(**DIALECT, multiLine=multiline)
-        cells = reader.schema(text_schema(f"_{at}" for at in range(len(header)))).csv([file.pattern for file in files])
+        cells = _read_cells(spark, files, len(header), multiline)
         frames.append(cells.select(*(F.col(f"_{header.index(name.lower())}").alias(name) for name in wanted)))
     if not frames:
         return local_frame(spark, [], text_schema(wanted).toDDL())
@@ -67,6 +66,14 @@ def write_csv(df: DataFrame, path: str, spelling: Mapping[str, str] | None = Non
     writer.options(**DIALECT, quoteAll=True).csv(path)
 
 
+def _read_cells(spark: SparkSession, files: Sequence[Location], width: int, multiline: bool) -> DataFrame:
+    """Cells ``_0``, ``_1`` and so on. A row longer than its header has slipped, and fails the read."""
+    reader = spark.read.options(**DIALECT, multiLine=multiline).schema(text_schema(f"_{at}" for at in range(width + 1)))
+    complaint = F.concat("_metadata.file_path", F.lit(" has a row with more cells than its header"))
+    fits = F.assert_true(F.col(f"_{width}").isNull(), complaint).isNull()
+    return reader.csv([file.pattern for file in files]).where(fits)
+
+
 def _files_by_header(location: Location) -> dict[tuple[str, ...], list[Location]]:
     """Read only the first line of each file. A blank file has no header and no rows."""
     spark = location.spark

@@ -30,7 +30,7 @@ def json_series_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings as the consumption fact, and read four columns of one quarter from it."""
-    warehouse, readings = trial_warehouse(spark, in_catalog=True), read_table(spark, data_dir, "energy_readings")
+    warehouse, readings = trial_warehouse(spark), read_table(spark, data_dir, "energy_readings")
     warehouse.table(CONSUMPTION).create().append(readings.select(*CONSUMPTION.columns))
     columns = ["consumption_id", "datacenter_id", "date_id", "energy_consumed_mwh"]
     return warehouse.scan(CONSUMPTION, columns, date(2024, 1, 1), date(2024, 3, 31))

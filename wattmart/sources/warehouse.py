@@ -13,6 +13,7 @@ from wattmart.operators.rows import union_all
 from wattmart.schema.spec import Field, Table, text
 from wattmart.schema.tables import TABLES
 from wattmart.scratch import Scratch
+from wattmart.session import local_frame
 from wattmart.sources import catalog
 from wattmart.sources.files import Location
 from wattmart.sources.stored import StoredTable
@@ -54,14 +55,21 @@ class Warehouse:
         return {name: self.read(name) for name in TABLES}
 
     def quarantine(self, table: Table) -> StoredTable:
-        """The rows that ``table`` refused."""
+        """Where ``table`` keeps the rows it refused. It is created with the first of them."""
         return StoredTable(self.spark, str(self.location / "quarantine" / table.name), QUARANTINE)
 
+    def refused_rows(self, table: Table) -> DataFrame:
+        """The rows in a table's quarantine."""
+        quarantine = self.quarantine(table)
+        return quarantine.read() if quarantine.exists() else local_frame(self.spark, [], QUARANTINE.schema.toDDL())
+
     def drop(self, name: str) -> None:
         """Drop a table and its quarantine, where they exist."""
         table = self.table(name)
         table.drop()
         self.quarantine(table.spec).drop()
+        if self.database:
+            catalog.unregister(self.spark, self.database, name)
 
     def table_names(self) -> list[str]:
         """The tables that exist, whether or not they are declared."""
