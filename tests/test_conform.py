@@ -13,10 +13,10 @@ from wattmart.schema import tables
 def broken_rules(spark, table, column: str, values: list) -> list[str]:
     """The rules on ``column`` that each of its text ``values`` breaks."""
     batch = frame(spark, f"at int, {column} string", enumerate(values))
-    judged = rows(conform.conform(batch, table, carry=["at"]), "at", BROKEN)
+    screened = rows(conform.conform(batch, table, carry=["at"]), "at", BROKEN)
     return [
         ",".join(rule.split(":")[1] for rule in found.split(",") if rule.startswith(f"{column}:"))
-        for _, found in judged
+        for _, found in screened
     ]
 
 

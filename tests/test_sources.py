@@ -5,11 +5,11 @@ import uuid
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql.types import DecimalType, LongType, StringType
 
 from tests.support import frame, rows
 from wattmart.errors import SchemaMismatch, WarehouseError
 from wattmart.operators.dates import date_dimension
+from wattmart.schema import spec
 from wattmart.schema.tables import DATES, FACILITIES, PRICES
 from wattmart.sources.api import json_records
 from wattmart.sources.csv import read_csv, write_csv
@@ -58,7 +58,7 @@ def test_an_optional_column_that_no_file_has_is_left_out(spark, tmp_path):
 
 
 def records_of(spark, *bodies: str):
-    members = {"name": StringType(), "price": DecimalType(10, 4), "count": LongType()}
+    members = spec.Table("record", (spec.text("name"), spec.decimal("price", 10, 4), spec.integer("count")))
     return json_records(frame(spark, "id int, body string", enumerate(bodies)), "body", members)
 
 

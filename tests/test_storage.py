@@ -80,6 +80,26 @@ def test_compaction_keeps_the_rows(spark, table):
     assert (len(table.current().parts), len(table.unreferenced_folders())) == (3, 2)
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, table):
+    table.append(prices(spark, dict.fromkeys(range(10, 20), IN_2020)))
+    (large,) = (part for part in table.current().parts if part.rows == 10)
+    table.append(prices(spark, {4: IN_2020}))
+    table.compact(max_folders=3)
+    assert len(table.current().parts_of([2020])) == 3
+    table.compact(max_folders=2)
+    assert sorted(part.rows for part in table.current().parts_of([2020])) == [2, 10]
+    assert large in table.current().parts
+
+
+def test_replaced_files_outlive_the_versions_that_are_kept(spark, table):
+    earlier = table.read()
+    table.replace(prices(spark, {9: IN_2020}))
+    table.discard_superseded(keep_versions=2)
+    assert keys(earlier) == [1, 2, 3]
+    table.discard_superseded(keep_versions=1)
+    assert (keys(table.read()), table.unreferenced_folders()) == ([9], [])
+
+
 def test_dropping_removes_only_files_of_the_same_run(spark, table):
     of_first_run = set(Path(str(table.location)).rglob("*.parquet"))
     second_run = reopened(table)

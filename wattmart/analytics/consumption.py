@@ -133,7 +133,7 @@ def ai_efficiency_comparison(readings: DataFrame, facilities: DataFrame) -> Data
 
 
 def renewable_claim_gap(facilities: DataFrame, readings: DataFrame, tolerance_points: int = 10) -> DataFrame:
-    """Judge each facility's declared renewable percentage by what its meters show."""
+    """Test each facility's declared renewable percentage against what its meters show."""
     measured = (
         readings.where((F.col(ENERGY) > 0) & (F.col(RENEWABLE) >= 0))
         .groupBy("datacenter_id")

@@ -35,7 +35,7 @@ def daily_energy_fill(readings: DataFrame) -> DataFrame:
 def consumption_spikes(readings: DataFrame, lookback_days: int = 28, min_days: int = 14, factor: int = 2) -> DataFrame:
     """Days whose energy is over ``factor`` times, or under one ``factor``-th of, the recent median.
 
-    A day is judged only if the ``lookback_days`` before it hold ``min_days`` totals with a positive median.
+    A day is compared only if the ``lookback_days`` before it hold ``min_days`` totals with a positive median.
     """
     # Whole hundredths of a MWh are exact in a double, and sort many times faster than decimals.
     energy = F.col("hundredths")
@@ -48,7 +48,7 @@ def consumption_spikes(readings: DataFrame, lookback_days: int = 28, min_days: i
     )
     median = F.col("median")
     kind = F.when(energy > median * factor, "spike").when(energy * factor < median, "drop")
-    judged = days.select(
+    screened = days.select(
         "datacenter_id",
         day_of().alias("full_date"),
         "energy_mwh",
@@ -56,7 +56,7 @@ def consumption_spikes(readings: DataFrame, lookback_days: int = 28, min_days: i
         (median / 100).alias("baseline_mwh"),
         F.when((F.col("baseline_days") >= min_days) & (median > 0), kind).alias("kind"),
     )
-    return filter_last(judged, F.col("kind").isNotNull())
+    return filter_last(screened, F.col("kind").isNotNull())
 
 
 def consumption_change_points(readings: DataFrame, min_run: int = 14) -> DataFrame:

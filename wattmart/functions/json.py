@@ -2,15 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType
-
-from wattmart.functions.cells import to_decimal
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DIGITS_KEY = "__written_digits"
 _LONG_RUN = r"[0-9.]{17}"
-_NO_LONG_RUN = r"\A(?:(?>[^0-9]+)|[0-9.]{1,16}+(?![0-9.]))*+\z"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_NUMBER = rf"(?!-?{_LONG_RUN})[-0-9][-+.0-9eE]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -18,13 +14,13 @@ _UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|{_SHORT_NUMBER}|[^-"0-9]++)*+)({_NUMBER}
 
 
 def keep_digits(text: Column) -> Column:
-    """Rewrite JSON so that ``typed_member`` can round even its longest numbers from their digits.
+    """Rewrite JSON so that ``written_member`` returns even its longest numbers with all their digits.
 
     Spark reads a number with an exponent or with very many digits as a double, which keeps only 15
     of them for certain. Every long number is therefore boxed, as a string, in an object.
     """
     boxed = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1{{"{_DIGITS_KEY}":"$2"}}')
-    return F.when(text.rlike(_NO_LONG_RUN), text).otherwise(boxed)
+    return F.when(text.rlike(_LONG_RUN), boxed).otherwise(text)
 
 
 def parse_document(text: Column, schema: str) -> Column:
@@ -44,16 +40,13 @@ def whole_document(parsed: Column, text: Column) -> Column:
     return F.when(parsed["seal"] == F.xxhash64(text), parsed["content"])
 
 
-def typed_member(element: Column, name: str, dtype: DataType) -> Column:
-    """A member of a variant object as ``dtype``, or null if it is absent or of another kind.
+def string_member(element: Column, name: str) -> Column:
+    """A member of a variant object, or null unless it is there and is a JSON string."""
+    member = F.try_variant_get(element, f"$['{name}']", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
-    Only a JSON string is text. A decimal may be quoted or not, and is rounded from its digits.
-    """
-    path = f"$['{name}']"
-    if isinstance(dtype, StringType):
-        kind = F.schema_of_variant(F.try_variant_get(element, path, "variant"))
-        return F.when(kind == "STRING", F.try_variant_get(element, path, "string"))
-    if isinstance(dtype, DecimalType):
-        boxed = F.try_variant_get(element, f"{path}.{_DIGITS_KEY}", "string")
-        return to_decimal(F.coalesce(boxed, F.try_variant_get(element, path, "string")), dtype)
-    return F.try_variant_get(element, path, dtype.simpleString())
+
+def written_member(element: Column, name: str) -> Column:
+    """A member of a variant object as text, so that a number reads the same quoted or not."""
+    paths = (f"$['{name}'].{_DIGITS_KEY}", f"$['{name}']")
+    return F.coalesce(*(F.try_variant_get(element, path, "string") for path in paths))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wattmart.errors import LoadRefused
 from wattmart.operators.conform import SOURCE
 from wattmart.operators.integrity import BROKEN, Rule, flag, is_sound, orphan_keys, repeated_keys, rule_counts
-from wattmart.operators.joins import lookup_join
-from wattmart.operators.keys import number_blocks, surrogate_keys, with_block
+from wattmart.operators.joins import fits_broadcast, lookup_join
+from wattmart.operators.keys import number_blocks, with_block
 from wattmart.schema.spec import Table
 from wattmart.scratch import Scratch
 from wattmart.session import run_together
@@ -65,21 +65,19 @@ def with_verdict(conformed: DataFrame, unmatched: Column | None = None) -> DataF
 
 
 class Batch:
-    """Judged rows on their way into ``table``; use it in a ``with`` block.
+    """Screened rows on their way into ``table``; use it in a ``with`` block.
 
     The rows are staged once, in one folder per verdict. The input is thus parsed a single time, and
     what is checked is exactly what is written, even if the input changes or an executor is lost.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, judged: DataFrame):
+    def __init__(self, warehouse: Warehouse, table: Table, screened: DataFrame):
         self.warehouse = warehouse
         self.table = table
         self.target = warehouse.table(table)
         self.scratch = Scratch(warehouse.spark)
-        evidence = F.when(verdict_is(INVALID), F.to_json(SOURCE))
-        self._staged = self.scratch.materialize(with_block(judged.withColumn(SOURCE, evidence)), VERDICT)
         self._counts: Counter | None = None
-        self.rows = self._staged
+        self._stage(screened.withColumn(SOURCE, F.when(verdict_is(INVALID), F.to_json(SOURCE))))
 
     def __enter__(self) -> "Batch":
         return self
@@ -118,12 +116,17 @@ class Batch:
 
         A row that already has this verdict gains the rule; one that has another is left as it is.
         """
+        if values.isEmpty():
+            return
         (column,) = values.columns
         listed = values.withColumn("_listed", F.lit(True))
         hit = F.col("_listed") & verdict_is(ACCEPTED, verdict)
         marked = flag(lookup_join(self.rows, listed, [column], "left", nulls_equal=True), [Rule(column, rule, hit)])
         self.rows = marked.withColumn(VERDICT, F.when(hit, verdict).otherwise(F.col(VERDICT))).drop("_listed")
         self._counts = None
+        if not fits_broadcast(listed):
+            # Every later step would otherwise repeat the shuffle.
+            self._stage(self.rows)
 
     def settle_refused(self, on_error: OnError, token: Token | None = None) -> None:
         """Fail if any row is refused, or else copy such rows to the quarantine, as ``on_error`` says."""
@@ -133,13 +136,12 @@ class Batch:
     def accepted(self) -> DataFrame:
         """The accepted rows in the table's columns; rows without a key get the next free ones."""
         rows, key = self.rows.where(verdict_is(ACCEPTED)), self.table.primary_key
-        if key and key not in rows.columns:
-            if self.rows is self._staged:
-                rows = number_blocks(rows, key, self.target.greatest_key())
-            else:
-                # Rows that were set aside have left holes in the staged files.
-                rows = surrogate_keys(rows, key, after=self.target.greatest_key(), scratch=self.scratch)
-        return rows.select(*self.table.columns)
+        if key is None or key in rows.columns:
+            return rows.select(*self.table.columns)
+        if self.rows is not self._staged:
+            # Rows that were set aside have left holes in the staged files.
+            rows = self.scratch.materialize(with_block(rows))
+        return number_blocks(rows, key, self.target.greatest_key()).select(*self.table.columns)
 
     def append(self, on_error: OnError, token: Token | None = None) -> LoadReport:
         """Settle the refused rows, then publish the accepted ones.
@@ -152,6 +154,9 @@ class Batch:
         draft, _ = run_together(self.warehouse.spark, writes)
         return self._report(self.target.publish(draft, token=token))
 
+    def _stage(self, rows: DataFrame) -> None:
+        self.rows = self._staged = self.scratch.materialize(with_block(rows), VERDICT)
+
     def _refused(self) -> DataFrame:
         return self.rows.where(verdict_is(INVALID, DUPLICATE))
 

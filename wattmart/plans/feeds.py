@@ -1,4 +1,4 @@
-"""From the cells of the two CSV feeds to judged warehouse rows. Nothing here shuffles or writes."""
+"""From the cells of the two CSV feeds to screened warehouse rows. Nothing here shuffles or writes."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -28,7 +28,7 @@ def read_price_file(spark: SparkSession, path: str, multiline: bool = True) -> D
     return read_csv(spark, path, list(PRICE_TARGETS), multiline=multiline)
 
 
-def judge_facilities(feed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def screen_facilities(feed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Rename, convert, stamp and check the rows of a facility feed."""
     renamed = rename_columns(missing_to_null(keep_source(feed)), FACILITY_TARGETS)
     return with_verdict(conform(renamed, FACILITIES, loaded_at))
@@ -48,7 +48,7 @@ def project_price_fact(keyed: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     )
 
 
-def judge_prices(
+def screen_prices(
     feed: DataFrame,
     calendar: DataFrame,
     *,
@@ -69,12 +69,12 @@ def judge_prices(
     return with_verdict(facts, F.col("_unmatched")).drop("_unmatched")
 
 
-def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
+def accepted_rows(screened: DataFrame, table: Table) -> DataFrame:
     """The accepted rows in the table's columns, for jobs that only look at a feed."""
-    columns = [name for name in table.columns if name in judged.columns]
-    return filter_last(judged.select(*columns, VERDICT), verdict_is(ACCEPTED)).drop(VERDICT)
+    columns = [name for name in table.columns if name in screened.columns]
+    return filter_last(screened.select(*columns, VERDICT), verdict_is(ACCEPTED)).drop(VERDICT)
 
 
-def refusals(judged: DataFrame) -> DataFrame:
+def refusals(screened: DataFrame) -> DataFrame:
     """How many invalid rows break each rule."""
-    return rule_counts(judged.select(F.when(verdict_is(INVALID), F.col(BROKEN)).alias(BROKEN)))
+    return rule_counts(screened.select(F.when(verdict_is(INVALID), F.col(BROKEN)).alias(BROKEN)))

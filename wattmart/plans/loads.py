@@ -112,7 +112,7 @@ def load_facilities(
     """Append the rows of a facility feed to ``dim_datacenters`` under new keys."""
     if warehouse.table(FACILITIES).has_applied(token):
         return LoadReport(FACILITIES.name)
-    with Batch(warehouse, FACILITIES, feeds.judge_facilities(feed, loaded_at)) as batch:
+    with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at)) as batch:
         return batch.append(on_error, token)
 
 
@@ -131,8 +131,8 @@ def load_prices(
     """
     if warehouse.table(PRICES).has_applied(token):
         return LoadReport(PRICES.name)
-    judged = feeds.judge_prices(feed, warehouse.read(DATES), truncate=truncate, date_formats=date_formats)
-    with Batch(warehouse, PRICES, judged) as batch:
+    screened = feeds.screen_prices(feed, warehouse.read(DATES), truncate=truncate, date_formats=date_formats)
+    with Batch(warehouse, PRICES, screened) as batch:
         warn_of_unmatched(batch)
         return batch.append(on_error, token)
 
@@ -144,7 +144,7 @@ def load_price_deliveries(
 
     Returns one row per value of the column ``delivery``, with its counts and its status.
     """
-    with Batch(warehouse, PRICES, feeds.judge_prices(feed, warehouse.read(DATES), carry=[delivery])) as batch:
+    with Batch(warehouse, PRICES, feeds.screen_prices(feed, warehouse.read(DATES), carry=[delivery])) as batch:
         failed = F.count_if(verdict_is(INVALID)) > 0
         outcomes = materialize(
             batch.rows.groupBy(delivery).agg(

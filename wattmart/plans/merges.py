@@ -39,7 +39,7 @@ def upsert_facilities(
     dimension, now = warehouse.table(FACILITIES), load_time(loaded_at)
     before = dimension.read()
     details = F.struct(*FACILITY_DETAILS)
-    with Batch(warehouse, FACILITIES, feeds.judge_facilities(feed, loaded_at)) as batch:
+    with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at)) as batch:
         batch.settle_refused(on_error)
         listed = batch.rows.where(verdict_is(ACCEPTED)).groupBy(*FACILITY_IDENTITY).agg(F.max(details).alias("listed"))
 
@@ -70,7 +70,7 @@ def restate_prices(warehouse: Warehouse, feed: DataFrame, *, on_error: OnError =
     """
     fact = warehouse.table(PRICES)
     last_key = fact.greatest_key()
-    with Batch(warehouse, PRICES, feeds.judge_prices(feed, warehouse.read(DATES))) as batch:
+    with Batch(warehouse, PRICES, feeds.screen_prices(feed, warehouse.read(DATES))) as batch:
         warn_of_unmatched(batch)
         batch.settle_refused(on_error)
         slots = batch.scratch.materialize(batch.rows.where(verdict_is(ACCEPTED)).select(*PRICE_SLOT).distinct())

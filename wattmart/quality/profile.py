@@ -110,8 +110,8 @@ def conversion_profile(feed: DataFrame, rules: Table) -> DataFrame:
         return F.coalesce(*(F.when(fault.broken, fault.kind) for fault in faults), F.lit("ok"))
 
     converted = cell_counts(feed).withColumn("stored_text", by_column(stored_text))
-    judged = converted.withColumn("outcome", F.when(text.isNull(), "missing").otherwise(by_column(outcome)))
-    return judged.select("column_name", "raw_text", "cells", "outcome", "stored_text")
+    screened = converted.withColumn("outcome", F.when(text.isNull(), "missing").otherwise(by_column(outcome)))
+    return screened.select("column_name", "raw_text", "cells", "outcome", "stored_text")
 
 
 def _each(datasets: Mapping[str, DataFrame], figures: Callable[[DataFrame], DataFrame]) -> DataFrame:

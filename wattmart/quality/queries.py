@@ -7,7 +7,7 @@ from wattmart.operators.conform import missing_to_null
 from wattmart.operators.dates import date_dimension
 from wattmart.operators.queries import date_spine
 from wattmart.operators.rows import union_all
-from wattmart.plans.feeds import accepted_rows, judge_facilities, judge_prices, refusals
+from wattmart.plans.feeds import accepted_rows, screen_facilities, screen_prices, refusals
 from wattmart.quality import audits, profile, reconciliation, summaries
 from wattmart.schema.inputs import FEEDS, INPUT_RULES
 from wattmart.schema.tables import DATES, FACILITIES, PRICES
@@ -128,11 +128,11 @@ def cross_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_refusal_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed and rule, the number of rows that a load would refuse for it. Nothing is written."""
     facilities, prices = read_tables(spark, data_dir, *FEEDS)
-    judged = (judge_facilities(facilities), judge_prices(prices, date_dimension(spark)))
-    return union_all([refusals(rows).select(F.lit(feed).alias("feed"), "*") for feed, rows in zip(FEEDS, judged)])
+    screened = (screen_facilities(facilities), screen_prices(prices, date_dimension(spark)))
+    return union_all([refusals(rows).select(F.lit(feed).alias("feed"), "*") for feed, rows in zip(FEEDS, screened)])
 
 
 def price_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What in the price feed is new, changed, unchanged or no longer reported."""
     feed, stored = read_tables(spark, data_dir, "price_feed", "electricity_prices")
-    return reconciliation.reconcile_prices(accepted_rows(judge_prices(feed, date_dimension(spark)), PRICES), stored)
+    return reconciliation.reconcile_prices(accepted_rows(screen_prices(feed, date_dimension(spark)), PRICES), stored)

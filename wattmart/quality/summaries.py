@@ -5,8 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.functions.measures import total_mwh
 from wattmart.operators.rows import union_all
-from wattmart.schema.tables import CONSUMPTION_PROJECTIONS, DATES, FACILITIES, PRICES, STATE_SUBSIDIES, SUBSIDY_TIMELINE
+from wattmart.schema.tables import (
+    CONSUMPTION_PROJECTIONS,
+    DATES,
+    FACILITIES,
+    PRICE_SLOT,
+    PRICES,
+    STATE_SUBSIDIES,
+    SUBSIDY_TIMELINE,
+)
 
 
 def calendar_coverage(calendar: DataFrame) -> DataFrame:
@@ -38,6 +47,17 @@ def price_summary(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_slot_summary(prices: DataFrame) -> DataFrame:
+    """Rows, distinct keys, price range and sales for each region, day and sector."""
+    return prices.groupBy(*PRICE_SLOT).agg(
+        F.count("*").alias("records"),
+        F.count_distinct("price_id").alias("distinct_ids"),
+        F.min("price_cents_per_kwh").alias("min_price_cents"),
+        F.max("price_cents_per_kwh").alias("max_price_cents"),
+        total_mwh("sales_mwh").alias("sales_mwh"),
+    )
+
+
 def disclosed_subsidies(subsidies: DataFrame) -> DataFrame:
     """How many states disclose their yearly subsidy, and the sum of those in millions of dollars."""
     amount = "annual_subsidy_millions"

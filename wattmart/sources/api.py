@@ -1,24 +1,21 @@
 """Saved answers of two web services: retail electricity sales, and descriptions of economic series."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType
+from pyspark.sql.types import StringType
 
-from wattmart.functions.json import keep_digits, parse_document, typed_member, whole_document
+from wattmart.functions.json import keep_digits, parse_document, string_member, whole_document, written_member
+from wattmart.operators.conform import convert
+from wattmart.schema.spec import Field, Table, decimal, text
 
 HTTP_OK = 200
 NO_TITLE = "N/A"
 
 # The members of one retail record. Prices are in cents per kWh and sales in MWh.
-RETAIL_RECORD = {
-    "period": StringType(),
-    "stateid": StringType(),
-    "sectorName": StringType(),
-    "price": DecimalType(10, 4),
-    "sales": DecimalType(15, 2),
-}
+RETAIL_RECORD = Table(
+    "retail_record",
+    (text("period"), text("stateid"), text("sectorName"), decimal("price", 10, 4), decimal("sales", 15, 2)),
+)
 
 # Elements are variants, so that one of an unexpected kind does not spoil the rest of its array.
 _RETAIL_BODY = "response: struct<data: array<variant>>"
@@ -30,11 +27,12 @@ def is_accepted() -> Column:
     return F.col("status_code").eqNullSafe(HTTP_OK)
 
 
-def json_records(df: DataFrame, column: str, record: Mapping[str, DataType]) -> DataFrame:
+def json_records(df: DataFrame, column: str, record: Table) -> DataFrame:
     """One row per element of ``response.data`` in ``column``, with the members declared in ``record``.
 
     Adds ``position`` (from 0), ``record_count``, ``readable`` and the members under lower-case
-    names. An answer without records keeps one row, with a count of 0.
+    names. A member that is absent, of another kind or too large is null. An answer without records
+    keeps one row, with a count of 0.
     """
     answers = _with_document(df.withColumn(column, keep_digits(F.col(column))), column, _RETAIL_BODY).drop(column)
     others = answers.drop("_document").columns
@@ -46,8 +44,9 @@ def json_records(df: DataFrame, column: str, record: Mapping[str, DataType]) ->
         data.alias("_data"),
     )
     elements = counted.select("*", F.posexplode_outer("_data").alias("position", "_element"))
-    members = [typed_member(F.col("_element"), name, dtype).alias(name.lower()) for name, dtype in record.items()]
-    return elements.select(*others, "position", "record_count", *members, "readable")
+    cells = elements.withColumns({field.name: _member_text(F.col("_element"), field) for field in record.fields})
+    members = [convert(F.col(field.name), StringType(), field).alias(field.name.lower()) for field in record.fields]
+    return cells.select(*others, "position", "record_count", *members, "readable")
 
 
 def json_series_title(df: DataFrame, column: str, default: str = NO_TITLE) -> DataFrame:
@@ -75,9 +74,13 @@ def _with_document(df: DataFrame, column: str, members: str) -> DataFrame:
     return parsed.withColumn("_document", whole_document(F.col("_document"), F.col(column)))
 
 
+def _member_text(element: Column, field: Field) -> Column:
+    return (string_member if isinstance(field.dtype, StringType) else written_member)(element, field.name)
+
+
 def _length(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))
 
 
 def _first_title(default: str) -> Column:
-    return F.coalesce(typed_member(F.get("_document.seriess", 0), "title", StringType()), F.lit(default))
+    return F.coalesce(string_member(F.get("_document.seriess", 0), "title"), F.lit(default))

@@ -67,6 +67,10 @@ class Version:
     def includes(self, token: Token | None) -> bool:
         return token is not None and self.applied.get(token.writer, -1) >= token.step
 
+    def parts_of(self, years: Collection[int] | None) -> list[Part]:
+        """The parts filed under ``years``, or all if that is None."""
+        return [part for part in self.parts if years is None or part.year in years]
+
 
 class Draft(NamedTuple):
     """Rows that are written but that no reader can see yet, and the version they are meant to follow."""
@@ -113,9 +117,7 @@ class StoredTable:
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now: all, or those filed under ``years``. Other folders are not opened."""
         version = self._live()
-        schema = StructType.fromJson(version.schema)
-        folders = [self.location / part.folder for part in version.parts if years is None or part.year in years]
-        return self.spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
+        return self._scan(version, version.parts_of(years))
 
     def file_year(self) -> Column:
         """The year under which a row is filed."""
@@ -153,7 +155,10 @@ class StoredTable:
 
         ``rows`` may be computed from the table itself. Nothing happens if ``token`` was applied before.
         """
-        return 0 if self.has_applied(token) else self.publish(self.write(rows), years, token)
+        if self.has_applied(token):
+            return 0
+        draft = self.write(rows)
+        return self.publish(draft, draft.base.parts_of(years), token)
 
     def write(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new folder, and count what the files hold. The table stays as it is."""
@@ -171,27 +176,38 @@ class StoredTable:
         self._written.update(parts)
         return Draft(base, parts)
 
-    def publish(self, draft: Draft, replacing: Collection[int] | None = (), token: Token | None = None) -> int:
-        """Make a draft visible in the place of the years ``replacing``, or of all rows if that is None."""
+    def publish(self, draft: Draft, replacing: Collection[Part] = (), token: Token | None = None) -> int:
+        """Make a draft visible, in the place of the parts ``replacing``, and return its number of rows."""
         base = draft.base
         if base.includes(token):
             return 0
-        kept = () if replacing is None else tuple(part for part in base.parts if part.year not in replacing)
+        kept = tuple(sorted(set(base.parts).difference(replacing)))
         applied = base.applied | ({token.writer: token.step} if token else {})
         self._record(replace(base, number=base.number + 1, parts=kept + draft.parts, applied=applied))
         return sum(part.rows for part in draft.parts)
 
-    def compact(self) -> None:
-        """Rewrite the years that many small appends have spread over several folders."""
-        years = [part.year for part in self._live().parts]
-        if scattered := {year for year in set(years) if years.count(year) > 1}:
-            self.replace(self.read(scattered), scattered)
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the small folders of each year that has more than ``max_folders``.
+
+        A folder with more rows than all smaller ones together is left alone. Each merge thus at least
+        doubles a row's folder, and a large table is not rewritten for the sake of a few appends.
+        """
+        version, small = self._live(), []
+        for year in self.years():
+            parts = sorted(version.parts_of([year]), key=lambda part: part.rows)
+            if len(parts) > max_folders:
+                while parts and 2 * parts[-1].rows > sum(part.rows for part in parts):
+                    parts.pop()
+                small += parts
+        if small:
+            self.publish(self.write(self._scan(version, small))._replace(base=version), small)
 
     def discard_superseded(self, keep_versions: int) -> None:
         """Remove the folders that this object wrote and that none of the newest versions uses."""
-        newest = self.current().number
-        recent = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        unused = self._written.difference(*(self._read_version(number).parts for number in recent))
+        newest, unused = self.current().number, set(self._written)
+        for number in range(newest, max(newest - keep_versions, 0), -1):
+            if unused:
+                unused.difference_update(self._read_version(number).parts)
         for part in unused:
             (self.location / part.folder).remove()
         self._written -= unused
@@ -202,6 +218,10 @@ class StoredTable:
         folders = (str(folder) for folder in self.location.matching(f"{WRITE_ID}=*/{FILE_YEAR}=*"))
         return sorted(folder for folder in folders if not folder.endswith(used))
 
+    def _scan(self, version: Version, parts: Collection[Part]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*((self.location / part.folder).pattern for part in parts))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing by month gives files that a date filter can skip, and splits an outsized month."""
         if self.spec.filed_by:

@@ -30,6 +30,7 @@ class Warehouse:
         self.location = Location(spark, location)
         self.database = database
         self._tables: dict[str, StoredTable] = {}
+        self._quarantines: dict[str, StoredTable] = {}
         if database:
             catalog.create_database(spark, database, str(self.location.qualified()))
             for name in TABLES.keys() & self.table_names():
@@ -56,7 +57,8 @@ class Warehouse:
 
     def quarantine(self, table: Table) -> StoredTable:
         """Where ``table`` keeps the rows it refused. It is created with the first of them."""
-        return StoredTable(self.spark, str(self.location / "quarantine" / table.name), QUARANTINE)
+        folder = self.location / "quarantine" / table.name
+        return self._quarantines.setdefault(table.name, StoredTable(self.spark, str(folder), QUARANTINE))
 
     def refused_rows(self, table: Table) -> DataFrame:
         """The rows in a table's quarantine."""

@@ -56,7 +56,7 @@ def alert_over_capacity(
             alerts.append(_crossings(earlier, fresh, rated), token)
             counted.append(fresh, token)
 
-    return for_each_batch(readings, check, counted, checkpoint, every)
+    return for_each_batch(readings, check, [alerts, counted], checkpoint, every)
 
 
 def _crossings(earlier: DataFrame, fresh: DataFrame, facilities: DataFrame) -> DataFrame:

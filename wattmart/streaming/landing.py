@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from wattmart.plans.batch import ACCEPTED, INVALID, UNMATCHED, Batch, OnError
-from wattmart.plans.feeds import judge_prices
+from wattmart.plans.feeds import screen_prices
 from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import READINGS
 from wattmart.schema.spec import Field, Table, text
@@ -41,12 +41,12 @@ def ingest_prices(warehouse: Warehouse, files: DataFrame, checkpoint: str, every
     ingest_log = warehouse.table(PRICE_INGEST_LOG).create()
 
     def load(cells: DataFrame, token: Token) -> None:
-        with Batch(warehouse, PRICES, judge_prices(cells, warehouse.read(DATES))) as batch:
+        with Batch(warehouse, PRICES, screen_prices(cells, warehouse.read(DATES))) as batch:
             entry = (*token, *(batch.counts[verdict] for verdict in (UNMATCHED, INVALID, ACCEPTED)))
             ingest_log.append(local_frame(warehouse.spark, [entry], PRICE_INGEST_LOG.schema.toDDL()), token)
             batch.append(OnError.QUARANTINE, token)
 
-    return for_each_batch(files, load, warehouse.table(PRICES), checkpoint, every)
+    return for_each_batch(files, load, [ingest_log, warehouse.table(PRICES)], checkpoint, every)
 
 
 def land_readings(
@@ -58,4 +58,4 @@ def land_readings(
     def land(batch: DataFrame, token: Token) -> None:
         landed.append(unseen_rows(landed, batch), token)
 
-    return for_each_batch(readings, land, landed, checkpoint, every)
+    return for_each_batch(readings, land, [landed], checkpoint, every)

@@ -75,7 +75,7 @@ def track_state_energy(
         located = with_facility(add_up(measured, "datacenter_id"), facilities, "location_state")
         merge_summary(totals, add_up(located), add_up, token)
 
-    return for_each_batch(readings, merge, totals, checkpoint, every)
+    return for_each_batch(readings, merge, [totals], checkpoint, every)
 
 
 def track_latest_readings(
@@ -91,7 +91,7 @@ def track_latest_readings(
     def upsert(batch: DataFrame, token: Token) -> None:
         merge_summary(status, newest(batch.where(F.col("datacenter_id").isNotNull() & on_calendar())), newest, token)
 
-    return for_each_batch(readings, upsert, status, checkpoint, every)
+    return for_each_batch(readings, upsert, [status], checkpoint, every)
 
 
 def monitor_arrivals(
@@ -123,4 +123,4 @@ def monitor_arrivals(
 
     # A stream keeps the settings that it starts with, and saves one state file per partition and batch.
     with settings(readings.sparkSession, {"spark.sql.shuffle.partitions": str(_WINDOW_STATE_PARTITIONS)}):
-        return for_each_batch(weeks, upsert, arrivals, checkpoint, every, output_mode="update")
+        return for_each_batch(weeks, upsert, [arrivals], checkpoint, every, output_mode="update")

@@ -13,7 +13,9 @@ from wattmart.schema.inputs import PRICE_FEED_COLUMNS, READINGS, text_schema
 from wattmart.sources.csv import DIALECT
 from wattmart.sources.stored import StoredTable, Token
 
-# A stream removes the files that it has itself replaced, once they are this many versions old.
+# A stream keeps its tables tidy. It merges the small folders of its batches, and removes the files
+# that it has itself written and replaced once they are some versions old.
+MAX_FOLDERS_PER_YEAR = 24
 KEPT_VERSIONS = 20
 
 
@@ -37,27 +39,29 @@ def price_file_stream(
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, Token], None],
-    table: StoredTable,
+    tables: Sequence[StoredTable],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream``. It runs ``every`` so often, such as "5 minutes", or else until it has caught up.
 
-    After a stop Spark offers the last batch again. ``handle`` passes its token to every write, and
-    writes ``table`` last, so a repeated batch finishes what is missing and doubles nothing.
+    After a stop Spark offers the last batch again. ``handle`` writes ``tables`` in their order and passes
+    its token to every write, so a repeated batch finishes what is missing and doubles nothing.
     """
 
     def once(batch: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts afresh is not taken for a repeat.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         token = Token(stream_id, batch_id)
-        if table.has_applied(token):
+        if tables[-1].has_applied(token):
             # Spark saves the state of an aggregation only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             handle(batch, token)
-            table.discard_superseded(KEPT_VERSIONS)
+            for table in tables:
+                table.compact(MAX_FOLDERS_PER_YEAR)
+                table.discard_superseded(KEPT_VERSIONS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

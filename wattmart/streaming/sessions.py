@@ -47,11 +47,11 @@ def track_sessions(
             years = {year for year in sessions.years() if first_year is not None and year >= first_year}
             sessions.replace(join_spells(sessions.read(years).unionByName(spells), silence), years, token)
 
-    return for_each_batch(readings, merge, sessions, checkpoint, every)
+    return for_each_batch(readings, merge, [sessions], checkpoint, every)
 
 
 def short_spells(readings: DataFrame, silence: timedelta) -> DataFrame:
-    """One spell per facility and slice of time as long as ``silence``.
+    """One spell per facility and slice of time a second shorter than ``silence``.
 
     No pause inside such a slice can end a session. However many meters a facility has, it thus
     brings one row per slice to the window that joins them.
