@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,17 @@ def crash(*arguments, **options):
     raise Crash
 
 
+def failing_once(df: DataFrame) -> DataFrame:
+    """The same rows, but each task that reads them dies after its last row on its first attempt."""
+
+    def relay(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is part of a test")
+
+    return df.mapInArrow(relay, df.schema)
+
+
 def table(schema: StructType, records: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows from tuples, or from dicts that leave out nulls. Decimals and dates may be written as text."""
 

@@ -5,8 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Crash, assert_same_rows, crash, frame, rows, run_sql
-from wattmart.errors import LoadRefused, SchemaMismatch
+from tests.support import Crash, assert_same_rows, crash, failing_once, frame, rows, run_sql
+from wattmart.errors import ConcurrentWrite, LoadRefused, SchemaMismatch
 from wattmart.plans import derived, loads, merges, queries, retention
 from wattmart.plans.batch import LoadReport, OnError
 from wattmart.plans.monthly_summary import refresh_monthly_summary
@@ -208,6 +208,27 @@ def test_a_stopped_restatement_loses_nothing_and_can_be_repeated(spark, warehous
     assert warehouse.table(PRICES).read([2023]).inputFiles() == untouched
 
 
+def test_a_merge_that_a_load_overtakes_is_refused(spark, warehouse, monkeypatch):
+    def overtake(batch) -> None:
+        loads.load_prices(restarted(warehouse), price_feed(spark, ("2024-02-01", "XB", "1")))
+
+    monkeypatch.setattr(merges, "warn_of_unmatched", overtake)
+    with pytest.raises(ConcurrentWrite):
+        merges.restate_prices(warehouse, price_feed(spark, ("2024-01-01", "QA", "2")))
+    assert rows(warehouse.read(PRICES), "region") == [("XB",)]
+
+
+def test_a_load_whose_tasks_fail_once_stores_every_row_once(spark, warehouse):
+    feed = price_feed(spark, *(("2024-01-01", "QA", str(sales)) for sales in range(40)))
+    assert loads.load_prices(warehouse, failing_once(feed)).rows_stored == 40
+    stored = warehouse.read(PRICES)
+    assert rows(stored, "price_id") == [(key,) for key in range(1, 41)]
+    assert rows(stored, "sales_mwh") == [(f"{sales}.00",) for sales in range(40)]
+
+    warehouse.table(PRICES).replace(failing_once(stored))
+    assert rows(warehouse.read(PRICES)) == rows(stored)
+
+
 def test_a_second_cleanup_removes_nothing(spark, warehouse):
     stored = [{"price_id": key, "region": "QA", "date_id": day} for key, day in ((4, 1), (2, 1), (3, 1500))]
     warehouse.table(PRICES).append(frame(spark, PRICES.schema, stored))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import components, one_edit_apart
-from tests.support import frame, physical_plan, rows
+from tests.support import failing_once, frame, physical_plan, rows
 from wattmart.operators import series
 from wattmart.operators.components import label_components
 from wattmart.operators.history import version_history
@@ -53,7 +53,7 @@ def test_unordered_keys_are_gapless_and_stable(skewed):
     numbered = surrogate_keys(skewed.repartition(5), "key", after=10)
     first_reading = rows(numbered)
     assert [key for key, *_ in first_reading] == list(range(11, 6011))
-    assert rows(numbered.repartition(3)) == first_reading
+    assert rows(failing_once(numbered)) == first_reading
 
 
 def test_a_run_of_equal_rows_spreads_over_blocks(spark, skewed, many_partitions):

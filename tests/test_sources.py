@@ -44,12 +44,14 @@ def test_a_wrong_header_is_an_error(spark, tmp_path, header, fault):
         read_csv(spark, str(tmp_path), ["a", "b"], allow_extra=False)
 
 
-def test_a_short_row_is_padded_and_a_long_one_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_short_row_is_padded_and_a_long_one_is_an_error(spark, tmp_path, multiline):
     (tmp_path / "short.csv").write_text("a,b\n1\n")
     (tmp_path / "long.csv").write_text("a,b\nAcme, Inc.,2\n")
-    assert rows(read_csv(spark, str(tmp_path / "short.csv"))) == [("1", None)]
+    short = read_csv(spark, str(tmp_path / "short.csv"), multiline=multiline)
+    assert (rows(short), short.count()) == ([("1", None)], 1)
     with pytest.raises(SparkRuntimeException, match="long.csv has a row with more cells"):
-        read_csv(spark, str(tmp_path), ["a"]).collect()
+        read_csv(spark, str(tmp_path), ["a"], multiline=multiline).collect()
 
 
 def test_an_optional_column_that_no_file_has_is_left_out(spark, tmp_path):

@@ -16,6 +16,8 @@ from wattmart.schema.tables import FACILITIES
 from wattmart.scratch import materialize
 from wattmart.session import run_together
 
+KW_PER_MW = 1000
+
 _COORDINATES = ["latitude", "longitude"]
 
 
@@ -45,10 +47,12 @@ def nearest_competitor(facilities: DataFrame, radius_km: float = 10.0, leaf_poin
     Rivals are everyone nearby less the company's own sites nearby. Both are totals that a dense
     town yields without listing its pairs.
     """
+    # Whole kilowatts are as exact as the decimal capacity, and several times faster to add up.
+    kilowatts = (F.zeroifnull("capacity_mw") * KW_PER_MW).cast("long").alias("kw")
     sites = facilities.where(_is_on_map()).select(
-        "datacenter_id", "company", *position(), F.lit(1).alias("sites"), F.zeroifnull("capacity_mw").alias("mw")
+        "datacenter_id", "company", *position(), F.lit(1).alias("sites"), kilowatts
     )
-    amounts = ["sites", "mw"]
+    amounts = ["sites", "kw"]
     searches = [
         lambda: materialize(totals_within(sites, radius_km, amounts, (), leaf_points)),
         lambda: materialize(totals_within(sites, radius_km, amounts, ["company"], leaf_points)),
@@ -57,11 +61,11 @@ def nearest_competitor(facilities: DataFrame, radius_km: float = 10.0, leaf_poin
     everyone, own, nearest = run_together(sites.sparkSession, searches)
 
     place = [*AXES, "company"]
-    answers = lookup_join(own, everyone.toDF(*AXES, "all_sites", "all_mw"), AXES).join(nearest, place, "left")
+    answers = lookup_join(own, everyone.toDF(*AXES, "all_sites", "all_kw"), AXES).join(nearest, place, "left")
     return lookup_join(sites.select("datacenter_id", *place), with_known_size(answers), place).select(
         "datacenter_id",
         (F.col("all_sites") - F.col("sites")).alias("rivals"),
-        (F.col("all_mw") - F.col("mw")).cast(MW_TOTAL).alias("rival_mw"),
+        ((F.col("all_kw") - F.col("kw")).cast(MW_TOTAL) / KW_PER_MW).cast(MW_TOTAL).alias("rival_mw"),
         "nearest_id",
         "nearest_km",
     )

@@ -31,7 +31,7 @@ def surrogate_keys(
 
 
 def with_block(df: DataFrame) -> DataFrame:
-    """Mark each row with the task, and so the file, that is about to write it."""
+    """Mark each row with its partition, which becomes one file if it is written now."""
     return df.withColumn(BLOCK, F.spark_partition_id())
 
 

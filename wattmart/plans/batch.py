@@ -75,6 +75,7 @@ class Batch:
         self.warehouse = warehouse
         self.table = table
         self.target = warehouse.table(table)
+        self.base = self.target.current()
         self.scratch = Scratch(warehouse.spark)
         self._counts: Counter | None = None
         self._stage(screened.withColumn(SOURCE, F.when(verdict_is(INVALID), F.to_json(SOURCE))))
@@ -150,7 +151,7 @@ class Batch:
         between them can simply be run again.
         """
         self._fail_if_strict(on_error)
-        writes = [lambda: self.target.write(self.accepted()), lambda: self._quarantine(token)]
+        writes = [lambda: self.target.write(self.accepted(), self.base), lambda: self._quarantine(token)]
         draft, _ = run_together(self.warehouse.spark, writes)
         return self._report(self.target.publish(draft, token=token))
 

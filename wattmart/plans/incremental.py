@@ -27,12 +27,13 @@ def merge_summary(
     ``combine`` gets the stored and the new rows together and returns what takes their place. Rows
     that it combines must be filed under the same year.
     """
-    if table.has_applied(token):
+    base = table.current()
+    if base.includes(token):
         return
     with Scratch(table.spark) as scratch:
         increment = scratch.materialize(increment)
         years = table.years_of(increment)
-        table.replace(combine(table.read(years).unionByName(increment)), years, token)
+        table.replace(combine(table.read(years).unionByName(increment)), years, token, base)
 
 
 def _stored_keys_near(table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _stored_keys_near(table: StoredTable, rows: DataFrame) -> DataFrame:
     """
     key = table.spec.primary_key
     if not table.row_count():
-        return table.read().select(key).limit(0)
+        return table.read().select(key)
     spans = rows.dropna(subset=[key]).groupBy(table.file_year()).agg(F.min(key), F.max(key)).collect()
     in_reach = reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in spans), F.lit(False))
     stored, offered = table.read({year for year, _, _ in spans}).where(in_reach).select(key), rows.select(key)

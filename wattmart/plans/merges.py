@@ -37,7 +37,7 @@ def upsert_facilities(
     Returns the merged dimension with each row's ``action``: inserted, updated or unchanged.
     """
     dimension, now = warehouse.table(FACILITIES), load_time(loaded_at)
-    before = dimension.read()
+    base, before = dimension.current(), dimension.read()
     details = F.struct(*FACILITY_DETAILS)
     with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at)) as batch:
         batch.settle_refused(on_error)
@@ -54,7 +54,8 @@ def upsert_facilities(
         new = surrogate_keys(unknown, "datacenter_id", FACILITY_IDENTITY, dimension.greatest_key(), batch.scratch)
 
         columns = ["datacenter_id", *FACILITY_IDENTITY, "listed.*", "last_updated"]
-        dimension.replace(known.select(*columns).unionByName(new.withColumn("last_updated", now).select(*columns)))
+        inserted = new.withColumn("last_updated", now)
+        dimension.replace(known.select(*columns).unionByName(inserted.select(*columns)), base=base)
 
     earlier = before.select("datacenter_id", details.alias("earlier"))
     action = F.when(F.col("earlier").isNull(), "inserted").when(F.col("earlier") != details, "updated")
@@ -76,7 +77,7 @@ def restate_prices(warehouse: Warehouse, feed: DataFrame, *, on_error: OnError =
         slots = batch.scratch.materialize(batch.rows.where(verdict_is(ACCEPTED)).select(*PRICE_SLOT).distinct())
         years = fact.years_of(slots)
         standing = lookup_join(fact.read(years), slots, PRICE_SLOT, "anti", spread_by=["price_id"], nulls_equal=True)
-        fact.replace(standing.unionByName(batch.accepted()), years)
+        fact.replace(standing.unionByName(batch.accepted()), years, base=batch.base)
     return fact.read().withColumn("origin", F.when(F.col("price_id") > last_key, "feed").otherwise("stored"))
 
 
@@ -86,8 +87,9 @@ def remove_reloaded_rows(warehouse: Warehouse, table: Table = PRICES) -> DataFra
     Only years that hold copies are rewritten. Returns the kept rows with ``copies_removed``.
     """
     stored, key = warehouse.table(table), table.primary_key
+    base = stored.current()
     alike = stored.read().groupBy(*(name for name in table.columns if name != key))
     kept = materialize(alike.agg(F.min(key).alias(key), (F.count("*") - 1).alias("copies_removed")))
     if years := stored.years_of(kept.where(F.col("copies_removed") > 0)):
-        stored.replace(kept.where(stored.file_year().isin(*years)).drop("copies_removed"), years)
+        stored.replace(kept.where(stored.file_year().isin(*years)).drop("copies_removed"), years, base=base)
     return kept.select(*table.columns, "copies_removed")

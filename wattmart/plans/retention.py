@@ -32,6 +32,7 @@ def delete_with_cascade(warehouse: Warehouse, parent: Table, condition: Column)
     facts = [(warehouse.table(child), column) for child, column in children_of(parent)]
     facts = [(fact, column) for fact, column in facts if fact.exists()]
     before = {table: table.row_count() for table in (*(fact for fact, _ in facts), dimension)}
+    bases = {table: table.current() for table in before}
 
     with Scratch(warehouse.spark) as scratch:
         keys = scratch.materialize(dimension.read().where(condition).select(parent.primary_key))
@@ -40,8 +41,8 @@ def delete_with_cascade(warehouse: Warehouse, parent: Table, condition: Column)
             for fact, column in facts:
                 in_range = fact.read().where(F.col(column).between(least, greatest))
                 if years := fact.years_of(lookup_join(in_range, keys.toDF(column), [column], "semi")):
-                    fact.replace(not_referring_to(fact.read(years), column, keys), years)
-            dimension.replace(surviving(dimension.read(), condition))
+                    fact.replace(not_referring_to(fact.read(years), column, keys), years, base=bases[fact])
+            dimension.replace(surviving(dimension.read(), condition), base=bases[dimension])
 
     deletions = [Deletion(table.spec.name, rows, rows - table.row_count()) for table, rows in before.items()]
     for deletion in deletions:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattmart.errors import SchemaMismatch
 from wattmart.functions.cells import MISSING_TOKENS
+from wattmart.functions.sql import identifier
 from wattmart.operators.conform import missing_to_null, rename_columns
 from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import text_schema
@@ -20,6 +21,7 @@ from wattmart.sources.files import Location
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _HEADER_READERS = 16
+_RAGGED = "_ragged_line"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -49,10 +51,10 @@ def read_csv(
     frames = []
     for header, files in groups.items():
         _check_header(header, [name.lower() for name in wanted], allow_extra, files[0])
-        cells = _read_cells(spark, files, len(header), multiline)
-        frames.append(cells.select(*(F.col(f"_{header.index(name.lower())}").alias(name) for name in wanted)))
+        cells = _read_cells(spark, files, header, multiline)
+        frames.append(cells.select(*(F.col(identifier(name.lower())).alias(name) for name in wanted)))
     if not frames:
-        return local_frame(spark, [], text_schema(wanted).toDDL())
+        return local_frame(spark, [], text_schema(wanted))
     cells = union_all(frames)
     if multiline and sum(map(len, groups.values())) < spark.sparkContext.defaultParallelism // 2:
         # A few files that cannot be split would leave all later conversions to as few tasks.
@@ -66,12 +68,17 @@ def write_csv(df: DataFrame, path: str, spelling: Mapping[str, str] | None = Non
     writer.options(**DIALECT, quoteAll=True).csv(path)
 
 
-def _read_cells(spark: SparkSession, files: Sequence[Location], width: int, multiline: bool) -> DataFrame:
-    """Cells ``_0``, ``_1`` and so on. A row longer than its header has slipped, and fails the read."""
-    reader = spark.read.options(**DIALECT, multiLine=multiline).schema(text_schema(f"_{at}" for at in range(width + 1)))
-    complaint = F.concat("_metadata.file_path", F.lit(" has a row with more cells than its header"))
-    fits = F.assert_true(F.col(f"_{width}").isNull(), complaint).isNull()
-    return reader.csv([file.pattern for file in files]).where(fits)
+def _read_cells(spark: SparkSession, files: Sequence[Location], header: Sequence[str], multiline: bool) -> DataFrame:
+    """Read files that share a header. A short row is padded; a long one has slipped, and fails the read."""
+    names = [name if name and header.count(name) == 1 else f"_{at}" for at, name in enumerate(header)]
+    schema = text_schema([*names, _RAGGED])
+    reader = spark.read.options(**DIALECT, multiLine=multiline, columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+    one_more = text_schema(f"_{at}" for at in range(len(header) + 1))
+    surplus = F.from_csv(_RAGGED, one_more.simpleString(), {"escape": DIALECT["escape"]})[one_more.names[-1]]
+    message = "%s has a row with more cells than its header, starting with %s"
+    complaint = F.format_string(message, "_metadata.file_path", identifier(names[0]))
+    fits = F.assert_true(surplus.isNull(), complaint).isNull()
+    return reader.schema(schema).csv([file.pattern for file in files]).where(fits)
 
 
 def _files_by_header(location: Location) -> dict[tuple[str, ...], list[Location]]:

@@ -7,7 +7,8 @@ JSON file names the folders that now make up the table::
     <table>/_versions/00000007.json
 
 Data files are never renamed or changed, so this also works on object stores, and a DataFrame keeps
-showing the version from which it was made. A table has one writer at a time.
+showing the version from which it was made. A table is meant to have one writer at a time; a change
+that another has overtaken is refused with ``ConcurrentWrite`` and can be run again.
 """
 
 import json
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmart.errors import ConcurrentWrite, MissingTable, SchemaMismatch
+from wattmart.operators.keys import BLOCK, with_block
 from wattmart.schema.spec import Table
+from wattmart.session import local_frame
 from wattmart.sources.files import Location
 
 WRITE_ID = "write_id"
@@ -150,19 +153,26 @@ class StoredTable:
         """Add ``rows``, matched by column name, and return how many were added."""
         return self.replace(rows, years=(), token=token)
 
-    def replace(self, rows: DataFrame, years: Collection[int] | None = None, token: Token | None = None) -> int:
+    def replace(
+        self,
+        rows: DataFrame,
+        years: Collection[int] | None = None,
+        token: Token | None = None,
+        base: Version | None = None,
+    ) -> int:
         """Put ``rows`` in the place of the whole table or of some years, and return their number.
 
-        ``rows`` may be computed from the table itself. Nothing happens if ``token`` was applied before.
+        ``rows`` may be computed from the table itself; ``base`` is then the version that was current
+        before they were read. Nothing happens if ``token`` was applied before.
         """
         if self.has_applied(token):
             return 0
-        draft = self.write(rows)
+        draft = self.write(rows, base)
         return self.publish(draft, draft.base.parts_of(years), token)
 
-    def write(self, rows: DataFrame) -> Draft:
+    def write(self, rows: DataFrame, base: Version | None = None) -> Draft:
         """Write ``rows`` to a new folder, and count what the files hold. The table stays as it is."""
-        spec, base = self.spec, self._live()
+        spec, base = self.spec, base or self._live()
         if differing := set(rows.columns) ^ set(spec.columns):
             raise SchemaMismatch(f"the rows and {spec.name} differ in column {', '.join(sorted(differing))}")
         write_id = f"w{uuid.uuid4().hex}"
@@ -200,7 +210,7 @@ class StoredTable:
                     parts.pop()
                 small += parts
         if small:
-            self.publish(self.write(self._scan(version, small))._replace(base=version), small)
+            self.publish(self.write(self._scan(version, small), version), small)
 
     def discard_superseded(self, keep_versions: int) -> None:
         """Remove the folders that this object wrote and that none of the newest versions uses."""
@@ -213,19 +223,24 @@ class StoredTable:
         self._written -= unused
 
     def unreferenced_folders(self) -> list[str]:
-        """Data folders that are no part of the table. Those of earlier runs are left to the operator."""
+        """Data folders that are no part of the table, for an operator to remove once no job is running."""
         used = tuple(f"/{part.folder}" for part in self.current().parts)
         folders = (str(folder) for folder in self.location.matching(f"{WRITE_ID}=*/{FILE_YEAR}=*"))
         return sorted(folder for folder in folders if not folder.endswith(used))
 
     def _scan(self, version: Version, parts: Collection[Part]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*((self.location / part.folder).pattern for part in parts))
+        schema = StructType.fromJson(version.schema)
+        folders = [(self.location / part.folder).pattern for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing by month gives files that a date filter can skip, and splits an outsized month."""
+        """Give each file one stretch of months and sort keys, so that a filter on either skips most files.
+
+        The input partition breaks ties, which splits even a key that fills a month by itself.
+        """
         if self.spec.filed_by:
-            rows = rows.withColumn("_month", F.trunc(self.spec.filed_by(), "month")).hint("rebalance", "_month")
+            month = F.trunc(self.spec.filed_by(), "month")
+            rows = with_block(rows).repartitionByRange(month, *self.spec.sorted_by, BLOCK)
         else:
             rows = rows.hint("rebalance")
         return rows.select(*self.spec.columns, self.file_year()).sortWithinPartitions(FILE_YEAR, *self.spec.sorted_by)

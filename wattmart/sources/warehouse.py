@@ -63,7 +63,7 @@ class Warehouse:
     def refused_rows(self, table: Table) -> DataFrame:
         """The rows in a table's quarantine."""
         quarantine = self.quarantine(table)
-        return quarantine.read() if quarantine.exists() else local_frame(self.spark, [], QUARANTINE.schema.toDDL())
+        return quarantine.read() if quarantine.exists() else local_frame(self.spark, [], QUARANTINE.schema)
 
     def drop(self, name: str) -> None:
         """Drop a table and its quarantine, where they exist."""

@@ -43,7 +43,7 @@ def ingest_prices(warehouse: Warehouse, files: DataFrame, checkpoint: str, every
     def load(cells: DataFrame, token: Token) -> None:
         with Batch(warehouse, PRICES, screen_prices(cells, warehouse.read(DATES))) as batch:
             entry = (*token, *(batch.counts[verdict] for verdict in (UNMATCHED, INVALID, ACCEPTED)))
-            ingest_log.append(local_frame(warehouse.spark, [entry], PRICE_INGEST_LOG.schema.toDDL()), token)
+            ingest_log.append(local_frame(warehouse.spark, [entry], PRICE_INGEST_LOG.schema), token)
             batch.append(OnError.QUARANTINE, token)
 
     return for_each_batch(files, load, [ingest_log, warehouse.table(PRICES)], checkpoint, every)
