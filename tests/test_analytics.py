@@ -23,6 +23,7 @@ def metered(spark, series: dict[int, list]):
 
 
 def test_known_growth_figures(spark):
+    """Published subsidies, national prices and one return per dollar, with the figures quoted from them."""
     pairs = frame(spark, "old decimal(10,2), new decimal(10,2)", [(130, 1000), (10, 370), (1.4, 19), (None, 732)])
     assert [change for *_, change in rows(subsidies.period_growth(pairs, "old", "new"))] == [None, 1257, 3600, 669]
 

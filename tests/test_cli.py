@@ -9,6 +9,7 @@ from wattmart.schema.inputs import READINGS
 from wattmart.schema.tables import FACILITIES
 from wattmart.sources.jdbc import Database
 
+# Made up for the test; the price file has a negative price on purpose.
 FILES = {
     "state_subsidies.csv": "state,state_name,annual_subsidy_millions\nQA,Quaria,1200.5\nXB,Xebia,N/A\n",
     "subsidy_timeline.csv": "year,state,subsidy_millions\n2023,QA,10\n2024.0,QA,12\n",
@@ -19,8 +20,8 @@ FILES = {
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    def run(*arguments, status: int = 0) -> str:
-        assert main([*map(str, arguments), "--warehouse", str(tmp_path / "warehouse")]) == status
+    def run(*arguments, status: int = 0, warehouse: str = "first") -> str:
+        assert main([*map(str, arguments), "--warehouse", str(tmp_path / warehouse)]) == status
         return capsys.readouterr().out.replace(" ", "")
 
     return run
@@ -41,12 +42,14 @@ def test_a_warehouse_from_setup_to_publishing(spark, run, tmp_path):
     run("load-readings", "--input", tmp_path / "readings")
     run("stream", "alerts", "--input", tmp_path / "readings", "--checkpoint", tmp_path / "progress")
     assert "|Hall|2020-01-05|" in run("sql", "SELECT name, full_date FROM capacity_alerts NATURAL JOIN dim_datacenters")
-    run("retire-year", 2020)
+    run("delete", "dim_date", "year = 2020")
     assert "|fact_energy_consumption|7|0|" in run("describe")
 
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    run("publish", FACILITIES.name, "--url", url)
+    for _ in range(2):
+        run("publish", "--tables", FACILITIES.name, "--url", url, "--replace")
     assert rows(Database(spark, url).read(FACILITIES), "name") == [("Hall",)]
+    assert "|facilities|NULL|1|" in run("adopt", "--tables", FACILITIES.name, "--url", url, warehouse="second")
 
 
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):

@@ -20,6 +20,8 @@ from wattmart.sources.warehouse import Warehouse
 from wattmart.sqltext import shared_sql
 
 LENIENT = {"on_error": OnError.QUARANTINE}
+
+# Both files, with their faulty rows, are made up for the tests.
 FACILITY_FILE = "name,company,state,capacity_mw\nHall,Acme,QA,10\nShed,Acme,QA,-1\n"
 PRICE_FILE = (
     "date,state,sectorName,price_per_kwh,price_cents_per_kwh,sales_mwh,remark\n"

@@ -11,6 +11,7 @@ from wattmart.sqltext import shared_sql
 
 
 def test_control_figures(spark):
+    # Published yearly subsidies of sixteen states in millions of dollars, and three states' reported years.
     amounts = [1000, 732, 370, 296, 151, *[100] * 5, 19, 50, 75, None, None, None]
     subsidies = frame(spark, "annual_subsidy_millions decimal(10,2)", zip(amounts))
     spans = {"IL": range(2020, 2025), "TX": range(2023, 2031), "VA": range(2022, 2025)}

@@ -3,6 +3,7 @@ WITH RECURSIVE links AS MATERIALIZED (SELECT a, b FROM ({{facility_distances}})
     UNION
     SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a
 )
-SELECT a AS datacenter_id, min(b) AS campus_id, count(*) AS campus_facilities, sum(capacity_mw)::DECIMAL(20, 2) AS campus_mw
+SELECT a AS datacenter_id, min(b) AS campus_id, count(*) AS campus_facilities,
+    sum(capacity_mw)::DECIMAL(20, 2) AS campus_mw
 FROM reached JOIN datacenters ON b = datacenters.datacenter_id
 GROUP BY a

@@ -3,7 +3,8 @@ WITH known AS (FROM ({{yearly_subsidies}}) WHERE year BETWEEN 2000 AND 2100), ye
 )
 SELECT years.state, wanted AS year,
     if(wanted = low.year, low.millions,
-        (low.millions * (high.year - wanted) + high.millions * (wanted - low.year)) / (high.year - low.year)) AS subsidy_millions,
+        (low.millions * (high.year - wanted) + high.millions * (wanted - low.year))
+            / (high.year - low.year)) AS subsidy_millions,
     wanted <> low.year AS is_interpolated
 FROM years
 ASOF JOIN known AS low ON years.state = low.state AND wanted >= low.year

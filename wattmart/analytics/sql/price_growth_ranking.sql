@@ -10,7 +10,8 @@ WITH yearly AS (
     FROM yearly AS old JOIN yearly AS new USING (sector, region)
     WHERE old.year = 2020 AND new.year = 2024 AND old.total > 0
 ), grown AS (
-    SELECT * EXCLUDE (gain, base), (gain // base + if(2 * abs(gain % base) >= base, sign(gain), 0))::BIGINT AS growth_pct
+    SELECT * EXCLUDE (gain, base),
+        (gain // base + if(2 * abs(gain % base) >= base, sign(gain), 0))::BIGINT AS growth_pct
     FROM compared
 )
 SELECT *, rank() OVER (PARTITION BY sector ORDER BY growth_pct DESC)::INT AS growth_rank,

@@ -5,7 +5,8 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT now.region, now.sector, now.month_start, now.cents AS mean_price_cents,
-    now.cents / max(past.cents) FILTER (past.month_start + INTERVAL 1 YEAR = now.month_start AND past.cents > 0) AS yoy_ratio,
+    now.cents / max(past.cents) FILTER (past.month_start + INTERVAL 1 YEAR = now.month_start
+        AND past.cents > 0) AS yoy_ratio,
     avg(past.cents) FILTER (past.month_start + INTERVAL 1 YEAR > now.month_start) AS rolling_12m_cents,
     (count(*) FILTER (past.month_start + INTERVAL 1 YEAR > now.month_start))::INT AS months_in_window,
     (sum(past.sales) FILTER (year(past.month_start) = year(now.month_start)))::DECIMAL(25, 2) AS ytd_sales_mwh

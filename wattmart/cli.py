@@ -23,7 +23,7 @@ from wattmart.plans.monthly_summary import refresh_monthly_summary
 from wattmart.quality import queries as quality_queries
 from wattmart.quality.profile import write_quality_report
 from wattmart.quality.summaries import verify_load
-from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES, TABLES
+from wattmart.schema.tables import CONSUMPTION, FACILITIES, PRICES, TABLES
 from wattmart.session import build_session
 from wattmart.sources import queries as source_queries
 from wattmart.sources.csv import read_csv
@@ -73,13 +73,15 @@ _ARGUMENTS = {
     "--focus-state": {"default": dashboard.FOCUS_STATE},
     "--money-unit": {"default": MONEY_UNIT, "help": "how the health metrics spell millions of dollars"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
+    "--replace": {"action": "store_true", "help": "delete the rows published earlier"},
+    "--tables": {"nargs": "+", "choices": list(TABLES), "default": list(TABLES), "metavar": "TABLE"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream saves its progress"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--save": {"help": "write the result to this new Parquet folder and do not show it"},
     "increment_id": {"help": "names the readings, so that they are merged once"},
-    "year": {"type": int},
+    "table": {"choices": list(TABLES), "metavar": "table"},
+    "condition": {"help": "in SQL, such as 'year = 2020'"},
     "files": {"nargs": "+"},
-    "tables": {"nargs": "*", "help": "by default all eleven"},
     "statement": {},
     "job": {"choices": ["prices", *_READING_STREAMS, *_FACILITY_STREAMS]},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -160,10 +162,10 @@ def derive_columns(spark: SparkSession, args: Namespace) -> None:
     derived.refresh_price_increases(warehouse)
 
 
-@_command(*_WAREHOUSE, "year")
-def retire_year(spark: SparkSession, args: Namespace) -> None:
-    """Delete a year from the calendar and from both facts."""
-    retention.delete_with_cascade(_warehouse(spark, args), DATES, F.col("year") == args.year)
+@_command("table", "condition", *_WAREHOUSE)
+def delete(spark: SparkSession, args: Namespace) -> None:
+    """Delete the rows of a table that meet a condition, and the facts that refer to them."""
+    retention.delete_with_cascade(_warehouse(spark, args), TABLES[args.table], F.expr(args.condition))
 
 
 @_command(*_WAREHOUSE)
@@ -207,14 +209,21 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return figures.groupBy("page", "chart").count().sort("page", "chart")
 
 
-@_command(*_WAREHOUSE, "--url", "tables")
+@_command(*_WAREHOUSE, "--url", "--replace", "--tables")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Append tables to a relational database."""
-    credentials = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
-    warehouse, database = _warehouse(spark, args), Database(spark, args.url, credentials)
-    log.info("connected to %s", database.check())
-    for name in args.tables or TABLES:
-        log.info("%s: published %d rows", name, database.publish(warehouse.read(name), warehouse.table(name).spec))
+    warehouse, database = _warehouse(spark, args), _database(spark, args)
+    for table in map(warehouse.table, args.tables):
+        log.info("%s: published %d rows", table.spec.name, database.publish(table.read(), table.spec, args.replace))
+
+
+@_command(*_WAREHOUSE, "--url", "--tables")
+def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take over the tables of a relational database that has this schema, with their keys."""
+    warehouse, database = _warehouse(spark, args), _database(spark, args)
+    bootstrap.create_tables(warehouse)
+    bootstrap.adopt(warehouse, {name: database.read(TABLES[name]) for name in args.tables})
+    return verify_load(warehouse.read_all())
 
 
 @_command("job", *_WAREHOUSE, "--input", "--checkpoint", "--every")
@@ -288,3 +297,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    credentials = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
+    database = Database(spark, args.url, credentials)
+    log.info("connected to %s", database.check())
+    return database

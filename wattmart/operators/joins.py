@@ -26,6 +26,14 @@ def with_known_size(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep only the rows that match ``wanted`` in its columns if that takes no shuffle, else keep all.
+
+    This spares a later join or aggregate the stored rows that a small batch has nothing to do with.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -41,8 +41,7 @@ def rebuild(warehouse: Warehouse) -> None:
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create those of the eleven tables that do not exist."""
-    for table in TABLES.values():
-        warehouse.table(table).create()
+    run_together(warehouse.spark, [warehouse.table(name).create for name in TABLES])
 
 
 def fill_calendar(warehouse: Warehouse) -> int:

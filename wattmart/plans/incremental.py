@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.joins import fits_broadcast
+from wattmart.operators.joins import narrowed_to
 from wattmart.scratch import Scratch
 from wattmart.sources.stored import StoredTable, Token
 
@@ -47,6 +47,4 @@ def _stored_keys_near(table: StoredTable, rows: DataFrame) -> DataFrame:
         return table.read().select(key)
     spans = rows.dropna(subset=[key]).groupBy(table.file_year()).agg(F.min(key), F.max(key)).collect()
     in_reach = reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in spans), F.lit(False))
-    stored, offered = table.read({year for year, _, _ in spans}).where(in_reach).select(key), rows.select(key)
-    # A batch of checked, small size goes to the stored keys, so that those need not be shuffled.
-    return stored.join(F.broadcast(offered), key, "semi") if fits_broadcast(offered) else stored
+    return narrowed_to(table.read({year for year, _, _ in spans}).where(in_reach).select(key), rows.select(key))

@@ -1,5 +1,6 @@
 SELECT try_cast(period || '-01' AS DATE) AS date, stateid AS state, sectorname,
-    round(price * 0.01, 4)::DECIMAL(10, 4) AS price_per_kwh, price AS price_cents_per_kwh, sales AS sales_mwh, response_id
+    round(price * 0.01, 4)::DECIMAL(10, 4) AS price_per_kwh, price AS price_cents_per_kwh, sales AS sales_mwh,
+        response_id
 FROM ({{json_records}})
 JOIN api_responses USING (response_id)
 WHERE status_code = 200 AND price IS NOT NULL AND sales IS NOT NULL

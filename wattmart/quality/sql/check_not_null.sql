@@ -11,7 +11,8 @@ WITH counted AS (
     UNION ALL
     SELECT 'energy_regions', count(*), MAP {'region_name': count(region_name)} FROM energy_regions
     UNION ALL
-    SELECT 'state_subsidies', count(*), MAP {'state': count(state), 'state_name': count(state_name)} FROM state_subsidies
+    SELECT 'state_subsidies', count(*), MAP {'state': count(state), 'state_name': count(state_name)}
+    FROM state_subsidies
     UNION ALL
     SELECT 'subsidy_timeline', count(*),
         MAP {'state': count(state), 'year': count(year), 'subsidy_millions': count(subsidy_millions)}
@@ -23,5 +24,6 @@ WITH counted AS (
     UNION ALL
     SELECT 'impact_metrics', count(*), MAP {'metric': count(metric)} FROM impact_metrics
 )
-SELECT table_name, unnest(map_keys(filled)) AS column_name, n AS rows_checked, n - unnest(map_values(filled)) AS violations
+SELECT table_name, unnest(map_keys(filled)) AS column_name, n AS rows_checked,
+    n - unnest(map_values(filled)) AS violations
 FROM counted

@@ -4,7 +4,8 @@ WITH offered AS (
     UNION ALL SELECT 'state_subsidies', state FROM state_subsidies
     UNION ALL SELECT 'dc_consumption_projections', year::VARCHAR FROM dc_consumption_projections
     UNION ALL SELECT 'price_projections', year::VARCHAR FROM price_projections
-    UNION ALL SELECT list_name, metric FROM impact_metrics WHERE list_name IN ('virginia_metrics', 'public_health_impact')
+    UNION ALL SELECT list_name, metric FROM impact_metrics
+    WHERE list_name IN ('virginia_metrics', 'public_health_impact')
     UNION ALL SELECT 'facility_feed', name FROM ({{facility_cells}})
 )
 SELECT *, (SELECT count(*) FROM datacenters WHERE table_name = 'facility_feed' AND name = key_value) AS stored_rows

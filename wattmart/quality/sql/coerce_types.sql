@@ -5,7 +5,8 @@ WITH counted AS (
 ), described AS (
     SELECT *, coalesce(raw_text IN ({{missing_tokens}}), true) AS is_missing,
         CASE WHEN regexp_full_match(raw_text, {{number_pattern}}) THEN raw_text END AS number,
-        CASE column_name WHEN 'name' THEN 255 WHEN 'company' THEN 100 WHEN 'city' THEN 100 WHEN 'state' THEN 2 END AS room
+        CASE column_name WHEN 'name' THEN 255 WHEN 'company' THEN 100 WHEN 'city' THEN 100
+            WHEN 'state' THEN 2 END AS room
     FROM counted
 ), converted AS (
     SELECT *, CASE

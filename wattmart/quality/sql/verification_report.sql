@@ -9,7 +9,8 @@ UNION ALL
 SELECT 'fact_electricity_prices', unnest(['records', 'states', 'min_price', 'max_price']), NULL,
     unnest([count(*)::VARCHAR, count(DISTINCT region)::VARCHAR, min(shown)::VARCHAR, max(shown)::VARCHAR])
 FROM (
-    SELECT region, price_cents_per_kwh AS cents, round(if(abs(cents) % 0.02 = 0.005, cents - cents % 0.01, cents), 2) AS shown
+    SELECT region, price_cents_per_kwh AS cents,
+        round(if(abs(cents) % 0.02 = 0.005, cents - cents % 0.01, cents), 2) AS shown
     FROM prices
 )
 UNION ALL

@@ -9,6 +9,7 @@ from wattmart.analytics.consumption import ENERGY, with_facility
 from wattmart.functions.calendar import calendar_day, day_of, on_calendar
 from wattmart.functions.measures import HOURS_PER_DAY
 from wattmart.functions.sql import is_one_of
+from wattmart.operators.joins import narrowed_to
 from wattmart.operators.rows import union_all
 from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import READINGS
@@ -53,6 +54,7 @@ def alert_over_capacity(
             fresh = scratch.materialize(unseen_rows(counted, relevant.select(*COUNTED_READINGS.columns)))
             days = dict(fresh.select("date_id", counted.file_year()).distinct().collect())
             earlier = counted.read(set(days.values())).where(is_one_of("date_id", days))
+            earlier = narrowed_to(earlier, fresh.select("datacenter_id", "date_id"))
             alerts.append(_crossings(earlier, fresh, rated), token)
             counted.append(fresh, token)
 

@@ -53,7 +53,7 @@ def for_each_batch(
     def once(batch: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts afresh is not taken for a repeat.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        token = Token(stream_id, batch_id)
+        token = Token(stream_id or checkpoint, batch_id)
         if tables[-1].has_applied(token):
             # Spark saves the state of an aggregation only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
