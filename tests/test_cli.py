@@ -52,6 +52,29 @@ def test_a_warehouse_from_setup_to_publishing(spark, run, tmp_path):
     assert "|facilities|NULL|1|" in run("adopt", "--tables", FACILITIES.name, "--url", url, warehouse="second")
 
 
+def test_raw_sources_are_prepared_loaded_and_maintained(run, data_root, tmp_path):
+    samples, ready = data_root / "sf0.001", tmp_path / "ready"
+    pq.read_table(samples / "facility_feed.parquet").to_pandas().to_csv(tmp_path / "raw.csv", index=False)
+    for step in (
+        ("clean-facilities", "--input", tmp_path / "raw.csv", "--output", ready),
+        ("extract-prices", "--input", samples / "api_responses.parquet", "--output", ready),
+        ("profile", ready / "facilities.csv", ready / "prices.csv", "--output", tmp_path / "report.txt"),
+    ):
+        assert main(list(map(str, step))) == 0
+    assert (tmp_path / "report.txt").read_text().count("Missing values: 0\n  Duplicate rows: 0") == 2
+
+    run("setup", "--input", ready)
+    run("load", "--input", ready, "--single-line")
+    assert "inserted" not in run("upsert-facilities", "--input", ready / "facilities.csv")
+    assert "|stored|" not in run("restate-prices", "--input", ready / "prices.csv")
+    assert "|0|" in run("remove-reloads")
+    run("derive-columns")
+    run("summarize-readings", "all", "--input", samples / "energy_readings.parquet")
+    assert "|prices|monthly_price|" in run("refresh-dashboard")
+    assert "fact_electricity_prices/write_id=" in run("compact")
+    assert "|days|NULL|5844|" in run("verify")
+
+
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     assert main(["query", "facility_summary", "--input", data_dir, "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["count", "companies", "states"]

@@ -84,6 +84,13 @@ def test_a_member_of_the_wrong_kind_spoils_only_itself(spark):
     ]
 
 
+def test_very_large_and_very_deep_bodies_do_not_fail_the_job(spark):
+    data = [{"name": '\\"' * 50_000}, *[{"price": 1.5}] * 30_000, {"price": 0.12345678901234568}]
+    found = records_of(spark, json.dumps({"response": {"data": data}}), '{"response": {"data": ' + "[" * 50_000)
+    last = found.where("position IS NULL OR position = record_count - 1")
+    assert rows(last, "id", "record_count", "price") == [(0, 30_002, "0.1235"), (1, 0, None)]
+
+
 def test_only_one_complete_object_is_readable(spark):
     whole = '{"response": {"data": [{"price": 1}]}}'
     # Corrupted on purpose for this test.

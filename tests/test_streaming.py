@@ -10,7 +10,7 @@ from tests.support import crash, frame, rows, table
 from wattmart.schema.inputs import PRICE_FEED_COLUMNS, READINGS
 from wattmart.schema.tables import PRICES
 from wattmart.sources.warehouse import Warehouse
-from wattmart.streaming import alerts, landing, rollups, sessions
+from wattmart.streaming import alerts, landing, rollups, runner, sessions
 from wattmart.streaming.runner import price_file_stream, reading_stream
 
 NEW_YEAR = datetime(2024, 1, 1)
@@ -137,6 +137,22 @@ def test_price_files_are_loaded_exactly_once(spark, warehouse, tmp_path, stop_in
     assert rows(warehouse.read(landing.PRICE_INGEST_LOG).drop("stream_id")) == [(0, 1, 1, 2), (1, 1, 1, 2)]
 
 
+def test_a_running_stream_merges_its_small_folders(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_YEAR", 2)
+    monkeypatch.setattr(runner, "KEPT_VERSIONS", 1)
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(table(READINGS.schema, [reading(number)]), folder / f"{number}.parquet")
+    stream = reading_stream(spark, str(folder), files_per_batch=1)
+    running = landing.land_readings(warehouse, stream, str(tmp_path / "progress"), every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    landed = warehouse.table(landing.LANDED_READINGS)
+    assert rows(landed.read(), "consumption_id") == [(0,), (1,), (2,)]
+    assert (len(landed.current().parts), landed.unreferenced_folders()) == (1, [])
+
+
 def test_a_price_file_with_other_columns_stops_the_stream(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()

@@ -3,7 +3,7 @@
 All of these start from daily totals, so the calendar bounds the rows in a facility's window.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -64,7 +64,6 @@ def consumption_change_points(readings: DataFrame, min_run: int = 14) -> DataFra
 
     With ``k`` of ``n`` days before the split, the squared error falls by ``D**2 / (n * k * (n - k))``,
     where ``D = n * sum_before - k * sum_of_all``. Running sums thus score every split in one pass.
-    Doubles find the leading splits, and exact decimals decide among them, so the earliest wins a tie.
     """
     whole = Window.partitionBy(*_FACILITY)
     in_order = whole.orderBy("date_id")
@@ -78,26 +77,32 @@ def consumption_change_points(readings: DataFrame, min_run: int = 14) -> DataFra
         F.sum("energy_mwh").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("sum_before"),
         F.sum("energy_mwh").over(everything).alias("sum_of_all"),
     )
-    contrast, weight = before * n - total * k, k * (n - k)
-    scored = splits.where(k.between(min_run, n - min_run)).withColumn("gain", contrast.cast("double") ** 2 / weight)
-    leading = scored.withColumn("best", F.max("gain").over(whole)).where(F.col("gain") >= F.col("best") * (1 - 1e-12))
+    allowed = splits.where(k.between(min_run, n - min_run))
+    return _best_split(allowed, contrast=before * n - total * k, weight=k * (n - k)).select(
+        "datacenter_id",
+        n,
+        day_of().alias("change_date"),
+        ratio(before, k).alias("mean_before_mwh"),
+        ratio(total - before, n - k).alias("mean_after_mwh"),
+    )
+
+
+def _best_split(splits: DataFrame, contrast: Column, weight: Column) -> DataFrame:
+    """Each facility's earliest row with the greatest ``contrast**2 / weight``.
+
+    Doubles find the leaders, but their rounding would break a true tie at random. The leaders are
+    therefore compared by exact quotient and remainder, unless those overflow a decimal.
+    """
+    facility = Window.partitionBy(*_FACILITY)
+    gain = F.col("gain")
+    scored = splits.withColumn("gain", contrast.cast("double") ** 2 / weight)
+    leaders = scored.withColumn("best", F.max(gain).over(facility)).where(gain >= F.col("best") * (1 - 1e-12))
 
     hundredths = (contrast * 100).try_cast(DecimalType(19, 0))
     square = hundredths * hundredths
     remainder = square % weight
-    whole_part = F.try_divide(square - remainder, weight)
-    fits = F.bool_and(whole_part.isNotNull()).over(whole)
-    rest = F.when(fits, ratio(remainder, weight)).otherwise(F.col("gain"))
-    ranked = leading.withColumns({"whole_part": F.when(fits, whole_part), "rest": rest})
-    rank = F.row_number().over(whole.orderBy(F.desc("whole_part"), F.desc("rest"), "date_id"))
-    return (
-        ranked.withColumn("rank", rank)
-        .where(F.col("rank") == 1)
-        .select(
-            "datacenter_id",
-            n,
-            day_of().alias("change_date"),
-            ratio(before, k).alias("mean_before_mwh"),
-            ratio(total - before, n - k).alias("mean_after_mwh"),
-        )
-    )
+    quotient = F.try_divide(square - remainder, weight)
+    fits = F.bool_and(quotient.isNotNull()).over(facility)
+    exact = {"quotient": F.when(fits, quotient), "rest": F.when(fits, ratio(remainder, weight)).otherwise(gain)}
+    rank = F.row_number().over(facility.orderBy(F.desc("quotient"), F.desc("rest"), "date_id"))
+    return leaders.withColumns(exact).withColumn("rank", rank).where(F.col("rank") == 1)

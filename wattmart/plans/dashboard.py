@@ -8,12 +8,13 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType
 
 from wattmart.analytics import consumption, outlook, prices, states, subsidies
 from wattmart.analytics.facilities import capacity_buildout
-from wattmart.functions.calendar import day_of, is_weekend, month_of, on_calendar
+from wattmart.functions.calendar import date_key, day_of, is_weekend, month_of, on_calendar
 from wattmart.functions.measures import MWH_TOTAL, mean, total_mwh
 from wattmart.operators.joins import lookup_join, with_known_size
 from wattmart.operators.rows import union_all
 from wattmart.schema import tables as star
 from wattmart.schema.spec import Field, Table, integer, text
+from wattmart.scratch import materialize
 from wattmart.sources.warehouse import Warehouse
 
 FOCUS_STATE = "VA"
@@ -93,6 +94,7 @@ def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE, money_un
     unit is ``money_unit`` are shared among the states.
     """
     tables = warehouse.read_all()
+    tables[star.CONSUMPTION.name] = materialize(_quarterly_readings(tables[star.CONSUMPTION.name]))
     pages = {
         "prices": _price_charts(tables),
         "consumption": _consumption_charts(tables),
@@ -106,6 +108,21 @@ def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE, money_un
     return figures.read()
 
 
+def _quarterly_readings(readings: DataFrame) -> DataFrame:
+    """The fact as if each facility had reported once a quarter, so that four charts cost one scan of it.
+
+    The charts show only sums of energy. Readings that some chart leaves out are kept apart from the rest.
+    """
+    energy, renewable = F.col(consumption.ENERGY), F.col(consumption.RENEWABLE)
+    quarter = date_key(F.trunc(day_of(), "quarter")).alias("date_id")
+    return (
+        readings.where(on_calendar())
+        .groupBy("datacenter_id", quarter, (energy > 0).alias("drew_power"), renewable.isNull().alias("unsplit"))
+        .agg(total_mwh(energy).alias(consumption.ENERGY), total_mwh(renewable).alias(consumption.RENEWABLE))
+        .withColumn("pue_ratio", F.lit(None).cast("double"))
+    )
+
+
 def _price_charts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     fact = tables[star.PRICES.name]
     months = tables[star.DATES.name].groupBy("year", "month").agg(F.min("full_date").alias("period_start"))

@@ -15,7 +15,7 @@ from wattmart.schema.inputs import SUPPLEMENTAL_INPUTS
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES
 from wattmart.scratch import Scratch
-from wattmart.session import local_frame
+from wattmart.session import local_frame, run_together
 from wattmart.sources.extracts import read_named, read_table, read_tables
 from wattmart.sources.warehouse import Warehouse, trial_warehouse
 
@@ -142,8 +142,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all eleven tables and return every page's figures, focused on the state with most facilities."""
     warehouse = _warehouse_with(spark, data_dir, DATES, FACILITIES, PRICES)
     inputs = read_named(spark, data_dir, *SUPPLEMENTAL_INPUTS, "energy_regions")
-    bootstrap.load_supplemental(warehouse, inputs, OnError.QUARANTINE)
-    loads.load_consumption(warehouse, read_table(spark, data_dir, "energy_readings"), on_error=OnError.QUARANTINE)
+    readings = read_table(spark, data_dir, "energy_readings")
+    fills = [
+        lambda: bootstrap.load_supplemental(warehouse, inputs, OnError.QUARANTINE),
+        lambda: loads.load_consumption(warehouse, readings, on_error=OnError.QUARANTINE),
+    ]
+    run_together(spark, fills)
     (busiest,) = warehouse.read(FACILITIES).agg(F.mode("location_state", deterministic=True)).first()
     return dashboard.refresh_pages(warehouse, busiest or dashboard.FOCUS_STATE)
 
