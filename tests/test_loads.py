@@ -210,6 +210,12 @@ def test_a_stopped_restatement_loses_nothing_and_can_be_repeated(spark, warehous
     assert warehouse.table(PRICES).read([2023]).inputFiles() == untouched
 
 
+def test_a_repeated_merge_quarantines_its_bad_rows_once(spark, warehouse):
+    for _ in range(2):
+        merges.restate_prices(warehouse, price_feed(spark, ("2024-01-01", None)), token=Token("march"), **LENIENT)
+    assert refused(warehouse, PRICES) == [["region:required"]]
+
+
 def test_a_merge_that_a_load_overtakes_is_refused(spark, warehouse, monkeypatch):
     def overtake(batch) -> None:
         loads.load_prices(restarted(warehouse), price_feed(spark, ("2024-02-01", "XB", "1")))

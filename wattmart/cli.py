@@ -124,8 +124,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(*_LOADING, "--load-id")
 def load_readings(spark: SparkSession, args: Namespace) -> None:
     """Append Parquet files of meter readings to the consumption fact."""
-    token = Token(args.load_id) if args.load_id else None
-    loads.load_consumption(_warehouse(spark, args), spark.read.parquet(args.input), on_error=args.on_error, token=token)
+    loads.load_consumption(_warehouse(spark, args), spark.read.parquet(args.input), **_load_options(args))
 
 
 @_command(*_WAREHOUSE, "--input", "increment_id")
@@ -134,18 +133,18 @@ def summarize_readings(spark: SparkSession, args: Namespace) -> None:
     refresh_monthly_summary(_warehouse(spark, args), spark.read.parquet(args.input), args.increment_id)
 
 
-@_command(*_LOADING)
+@_command(*_LOADING, "--load-id")
 def upsert_facilities(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a facility file into the dimension."""
     feed = feeds.read_facility_file(spark, args.input)
-    return merges.upsert_facilities(_warehouse(spark, args), feed, on_error=args.on_error).groupBy("action").count()
+    return merges.upsert_facilities(_warehouse(spark, args), feed, **_load_options(args)).groupBy("action").count()
 
 
-@_command(*_LOADING)
+@_command(*_LOADING, "--load-id")
 def restate_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let a price file replace what is stored for its regions, days and sectors."""
     feed = feeds.read_price_file(spark, args.input)
-    return merges.restate_prices(_warehouse(spark, args), feed, on_error=args.on_error).groupBy("origin").count()
+    return merges.restate_prices(_warehouse(spark, args), feed, **_load_options(args)).groupBy("origin").count()
 
 
 @_command(*_WAREHOUSE)
@@ -299,6 +298,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
 
+def _load_options(args: Namespace) -> dict:
+    return {"on_error": args.on_error, "token": Token(args.load_id) if args.load_id else None}
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     credentials = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
     database = Database(spark, args.url, credentials)

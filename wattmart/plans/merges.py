@@ -1,4 +1,7 @@
-"""Jobs that change stored rows. Each publishes its result in one step and can be run again."""
+"""Jobs that change stored rows. Each publishes its result in one step and can be run again.
+
+A merge that is given a ``token`` quarantines the refused rows of its feed only the first time.
+"""
 
 from datetime import datetime
 
@@ -14,6 +17,7 @@ from wattmart.plans.loads import warn_of_unmatched
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import DATES, FACILITIES, FACILITY_IDENTITY, PRICE_SLOT, PRICES
 from wattmart.scratch import materialize
+from wattmart.sources.stored import Token
 from wattmart.sources.warehouse import Warehouse
 
 # What a new list may change about a facility. Where it names one twice, the row that is greatest in
@@ -30,7 +34,12 @@ FACILITY_DETAILS = (
 
 
 def upsert_facilities(
-    warehouse: Warehouse, feed: DataFrame, *, on_error: OnError = OnError.FAIL, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    *,
+    on_error: OnError = OnError.FAIL,
+    token: Token | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Update the facilities that a feed names, under their old keys, and insert the new ones.
 
@@ -40,7 +49,7 @@ def upsert_facilities(
     base, before = dimension.current(), dimension.read()
     details = F.struct(*FACILITY_DETAILS)
     with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at)) as batch:
-        batch.settle_refused(on_error)
+        batch.settle_refused(on_error, token)
         listed = batch.rows.where(verdict_is(ACCEPTED)).groupBy(*FACILITY_IDENTITY).agg(F.max(details).alias("listed"))
 
         differs = F.col("listed").isNotNull() & (F.col("listed") != details)
@@ -63,7 +72,9 @@ def upsert_facilities(
     return merged.select(*FACILITIES.columns, action.otherwise("unchanged").alias("action"))
 
 
-def restate_prices(warehouse: Warehouse, feed: DataFrame, *, on_error: OnError = OnError.FAIL) -> DataFrame:
+def restate_prices(
+    warehouse: Warehouse, feed: DataFrame, *, on_error: OnError = OnError.FAIL, token: Token | None = None
+) -> DataFrame:
     """Let a feed replace all that is stored for the regions, days and sectors that it reports.
 
     Only the years that the feed reaches are rewritten. Returns the merged fact with each row's
@@ -73,7 +84,7 @@ def restate_prices(warehouse: Warehouse, feed: DataFrame, *, on_error: OnError =
     last_key = fact.greatest_key()
     with Batch(warehouse, PRICES, feeds.screen_prices(feed, warehouse.read(DATES))) as batch:
         warn_of_unmatched(batch)
-        batch.settle_refused(on_error)
+        batch.settle_refused(on_error, token)
         slots = batch.scratch.materialize(batch.rows.where(verdict_is(ACCEPTED)).select(*PRICE_SLOT).distinct())
         years = fact.years_of(slots)
         standing = lookup_join(fact.read(years), slots, PRICE_SLOT, "anti", spread_by=["price_id"], nulls_equal=True)
