@@ -59,12 +59,12 @@ class Location:
         with closing(self._class("java.io.BufferedReader")(text)) as reader:
             return next((line for line in iter(reader.readLine, None) if line.strip()), None)
 
-    def write_new(self, text: str) -> None:
-        """Make the file appear with all of ``text`` at once. An existing file is never replaced."""
+    def write_new(self, content: str | bytes) -> None:
+        """Make the file appear with all of ``content`` at once. An existing file is never replaced."""
         draft = Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
         draft /= f".{uuid.uuid4().hex}.draft"
         with closing(self._fs.create(draft._path, False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         if self.exists() or not self._fs.rename(draft._path, self._path):
             draft.remove()
             raise FileExistsError(self._text)
