@@ -73,11 +73,15 @@ class Location:
         """The same place as an absolute path with its scheme."""
         return Location(self.spark, self._fs.makeQualified(self._path).toString())
 
-    def make_temporary_folder(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def make_folder(self) -> None:
+        """Create the folder, which must be new."""
         if self.exists():
             raise FileExistsError(self._text)
         self._fs.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
