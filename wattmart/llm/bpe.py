@@ -21,8 +21,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.llm.arrays import cut_bytes, flat_bytes
 from wattmart.llm.tokens import ID_TYPE, ChunkedEncoder, share_vocabulary
-from wattmart.llm.workers import after_id, cut_bytes, flat_bytes, map_slices, map_texts
+from wattmart.llm.workers import after_id, map_slices, map_texts
 
 # The pattern whose matches are the pre-tokens of the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmart.llm.arrays import bounds_of, cut_bytes, flat_bytes, spread
 from wattmart.llm.expressions import whole_text
 from wattmart.llm.packing_plan import PATTERN_DEPTH, Layout, plan_layouts
 from wattmart.llm.tables import store
 from wattmart.llm.tokens import ID_TYPE, share_tokenizer
-from wattmart.llm.workers import after_id, bounds_of, cut_bytes, flat_bytes, map_slices, spread
+from wattmart.llm.workers import after_id, map_slices
 from wattmart.operators.rows import shuffle_partitions
 from wattmart.scratch import Scratch
 from wattmart.session import local_frame

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.llm import bpe, packing, quality, secret_scan, sharding, token_counts
+from wattmart.llm import bpe, language_model, main_text, packing, quality, secret_scan, sharding, token_counts
+from wattmart.llm.jaccard import JaccardJoin
 from wattmart.llm.secret_samples import labelled_samples
 from wattmart.llm.tables import read_corpus
 from wattmart.scratch import Scratch
@@ -15,6 +16,22 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus, of which a fifth is held out."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = language_model.fit(docs.where(~held_out), Scratch(spark).path("model"))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that the patterns find, then all spans."""
     docs = read_corpus(spark, data_dir, "documents")
@@ -54,6 +71,18 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.write_shards(read_corpus(spark, data_dir, "documents"), Scratch(spark).path("shards"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's family of near copies: those linked by 85% of their four-word shingles."""
+    return JaccardJoin(read_corpus(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).components()
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, by a model trained on a sample of the same pages."""
+    pages = read_corpus(spark, data_dir, "pages")
+    extracted = main_text.extract(pages, main_text.fit_from_markup(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each line of each document, beside the document's totals. No line gives one null row."""
     counted = token_counts.count_by_section(read_corpus(spark, data_dir, "documents"), token_counts.line_sections())

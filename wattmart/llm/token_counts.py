@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.llm.arrays import bounds_of, flat_bytes, run_sums, spread
 from wattmart.llm.expressions import let, match_spans, whole_text
 from wattmart.llm.tokens import ID_TYPE, ByteLevelTokenizer, share_tokenizer
-from wattmart.llm.workers import after_id, bounds_of, flat_bytes, map_slices, spread
+from wattmart.llm.workers import after_id, map_slices
 
 _SECTIONS = "array<struct<name: string, start: long, end: long>>"
 _COUNTED = "array<struct<name: string, start: long, end: long, n_tokens: long, n_crossing: long>>"
@@ -109,10 +110,10 @@ def _count(rows: pa.RecordBatch, tokenizer: ByteLevelTokenizer, rule: Crossing)
     crosses = (token_start[token] < start[section]) | (token_end[token] > end[section])
     counts, crossing = (np.bincount(owners, minlength=len(start)) for owners in (section, section[crosses]))
 
-    bounds, n_tokens = bounds_of(per_text), np.diff(id_bounds) // ID_TYPE.itemsize
+    n_tokens = np.diff(id_bounds) // ID_TYPE.itemsize
     fields = {"name": names, "start": start - origin, "end": end - origin, "n_tokens": counts, "n_crossing": crossing}
-    counted = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-    return [rows["doc_id"], n_tokens, n_tokens - np.diff(bounds_of(counts)[bounds]), counted]
+    counted = pa.ListArray.from_arrays(bounds_of(per_text), pa.record_batch(fields).to_struct_array())
+    return [rows["doc_id"], n_tokens, n_tokens - run_sums(counts, per_text), counted]
 
 
 def _allocate(

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wattmart.llm.workers import bounds_of, cut_bytes, flat_bytes
+from wattmart.llm.arrays import bounds_of, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 CACHED_CHUNKS = 600_000

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wattmart
+from wattmart.llm.arrays import flat_bytes
 from wattmart.llm.expressions import whole_text
 from wattmart.scratch import Scratch
 from wattmart.sources.files import Location
@@ -81,28 +82,3 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     marks = np.linspace(0, offsets[-1], offsets[-1] // limit + 1, endpoint=False)
     cuts = np.union1d(np.searchsorted(offsets, marks), [len(values)]).tolist()
     return map(slice, cuts, cuts[1:])
-
-
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings or binaries in a row, without a copy, and the bounds between them."""
-    wide = values.cast(pa.large_binary())
-    _, bounds, data = wide.buffers()
-    offsets = np.frombuffer(bounds, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The reverse of ``flat_bytes``: the stretches of ``data`` between neighbouring offsets."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each element of runs of these lengths, the number of its run and its place in that run."""
-    run = np.repeat(np.arange(len(lengths)), lengths)
-    return run, np.arange(len(run)) - np.repeat(bounds_of(lengths)[:-1], lengths)
