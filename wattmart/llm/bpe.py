@@ -17,9 +17,10 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from wattmart.llm.arrays import cut_bytes, flat_bytes
 from wattmart.llm.tokens import ID_TYPE, ChunkedEncoder, share_vocabulary
@@ -76,7 +77,8 @@ class BytePairCodec:
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = [len(token or b"") for token in tokens]
         self._queue = RankQueue(len(tokens))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine agrees with tiktoken's on what is a letter; the regex module follows a later Unicode.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self.encode = ChunkedEncoder(lambda chunks: list(map(self._encode_chunk, chunks))).encode
 
     def decode(self, encoded: pa.Array) -> pa.Array:
@@ -92,7 +94,7 @@ class BytePairCodec:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         ids = []
-        for match in self._split(chunk.decode()):
+        for match, _ in self._split(chunk.decode()):
             piece = match.encode()
             ids += [self._ranks[piece]] if piece in self._ranks else self._merge(piece)
         return struct.pack(f"<{len(ids)}I", *ids)
