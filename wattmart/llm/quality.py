@@ -52,7 +52,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(good.distinct(), "doc_id", "semi")
 
 
-def fit(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 2.0) -> QualityModel:
+def fit(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 10.0) -> QualityModel:
     """Count every n-gram in the ``text`` of both tables. At most two rows per bucket are collected.
 
     Both multinomials are smoothed by the same share: ``prior`` counts per bucket of the smaller table.
