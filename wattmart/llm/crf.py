@@ -61,6 +61,7 @@ def train(chains: Sequence[Chain], penalty: float = 1.0, passes: int = 150) -> C
     observed_steps = np.bincount(4 * steps[later] + 2 * labels[later - 1] + labels[later], minlength=8)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
+        """``parameters`` are the eight transition weights followed by the feature weights."""
         scores = np.bincount(item, parameters[8:][feature], len(items))
         truth, pairs = _marginals(scores, parameters[:8].reshape(2, 2, 2)[steps], columns, later)
         expected_steps = np.array([pairs[steps[later] == kind].sum(axis=0) for kind in (0, 1)]).ravel()
@@ -73,7 +74,8 @@ def train(chains: Sequence[Chain], penalty: float = 1.0, passes: int = 150) -> C
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         rate = 0.3 * (1 - (done - 1) / passes)
         parameters += rate * mean / (1 - 0.9**done) / (np.sqrt(square / (1 - 0.95**done)) + 1e-8)
-    return ChainModel(dict(zip(numbers, parameters[8:].tolist(), strict=True)), parameters[:8].reshape(2, 2, 2).tolist())
+    weights = dict(zip(numbers, parameters[8:].tolist(), strict=True))
+    return ChainModel(weights, parameters[:8].reshape(2, 2, 2).tolist())
 
 
 def _marginals(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # HTML elements by how they treat text: they show none, have no content, or continue the current line.
-_UNSEEN = set("script style title template noscript iframe object svg canvas select textarea button audio video".split())
+_UNSEEN = set("script style title template noscript iframe object svg canvas select textarea button video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby
@@ -31,7 +31,10 @@ REGION_WORDS = {
     "form": "form search login signup subscribe newsletter",
     "comments": "comment reply replies response discussion disqus feedback",
 }
-_REGION_OF = {word + end: region for region, words in REGION_WORDS.items() for word in words.split() for end in ("", "s")}
+_REGION_OF = {word + s: region for region, words in REGION_WORDS.items() for word in words.split() for s in ("", "s")}
+_MARKING_TAGS = set("article main nav header footer aside form li table".split())
+_SEMANTIC_MARKS = {"<article>", "<main>"}
+_CONTENT_MARKS = {*_SEMANTIC_MARKS, "in content", "in densest box", "in headed box"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Phrases that are typical of short boilerplate.
@@ -53,7 +56,9 @@ class Element:
     characters: int = 0
     linked: int = 0
     prose: int = 0
-    holds_article: bool = False
+    holds_headline: bool = False
+    in_article: bool = False
+    in_boilerplate: bool = False
 
 
 @dataclass(frozen=True, slots=True)
@@ -64,6 +69,11 @@ class Block:
     features: list[str]
     continues: bool
 
+    @property
+    def is_marked_main(self) -> bool:
+        """Whether the markup itself calls this main text: in ``article`` or ``main``, outside any boilerplate."""
+        return not _SEMANTIC_MARKS.isdisjoint(self.features)
+
 
 @dataclass(frozen=True, slots=True)
 class _Setting:
@@ -80,8 +90,8 @@ def leaf_blocks(html: str) -> list[Block]:
     page = _Page()
     page.feed(html)
     page.close()
-    settings, total = page.settings(), max(page.elements[0].characters - page.elements[0].linked, 1)
-    page_marks = {f"page has {mark}" for setting in settings.values() for mark in setting.marks & {"<article>", "<main>"}}
+    settings, total = _settings(page), max(page.elements[0].characters - page.elements[0].linked, 1)
+    page_marks = {f"page has {mark}" for setting in settings.values() for mark in setting.marks & _SEMANTIC_MARKS}
 
     blocks, previous = [], None
     for text, linked, element in page.runs:
@@ -91,7 +101,7 @@ def leaf_blocks(html: str) -> list[Block]:
             "bias",
             f"tag {setting.block_tag}",
             *setting.marks,
-            *(page_marks if setting.marks.isdisjoint({"<article>", "<main>"}) else ()),
+            *(page_marks if setting.marks.isdisjoint(_SEMANTIC_MARKS) else ()),
             *(f"nearest {region}" for region in setting.nearest or ["unmarked"]),
             f"length {bisect((15, 40, 80, 160, 400), len(text))}",
             f"links {bisect((0.01, 0.4, 0.8), linked / len(text))}",
@@ -150,6 +160,10 @@ class _Page(HTMLParser):
             if self._holder is None or len(self._open) < self._holder_depth:
                 self._holder, self._holder_depth = self._open[-1], len(self._open)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class raises on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_run()
@@ -160,44 +174,60 @@ class _Page(HTMLParser):
             self.runs.append((text, min(self._linked, len(text)), self._holder))
         self._pieces, self._linked, self._holder = [], 0, None
 
-    def settings(self) -> dict[Element, _Setting]:
-        """Add up the text from the leaves to the root, then pass the ancestors' marks back down."""
-        root, *below = self.elements
-        boxes = {root: root}
-        for element in below:
-            is_box = element.tag not in _PROSE and element.tag not in _INLINE
-            boxes[element] = element if is_box else boxes[element.parent]
-        for text, linked, element in self.runs:
-            element.characters += len(text)
-            element.linked += linked
-            boxes[element].prose += len(text) - linked
-        for element in reversed(below):
-            element.parent.characters += element.characters
-            element.parent.linked += element.linked
-            element.parent.holds_article |= element.holds_article or element.tag in ("h1", "main")
-
-        densest = max(self.elements, key=lambda element: element.prose)
-        headed = {_headed_box(boxes, element) for element in below if element.tag == "h1" and not element.linked}
-        settings = {root: _Setting(root, "body", frozenset(), frozenset())}
-        for element in below:
-            outer = settings[element.parent]
-            # A wrapper around the whole page is not what its name says, as in class="has-sidebar".
-            is_wrapper = element.holds_article and 2 * element.characters > root.characters
-            regions = element.regions & {"content"} if is_wrapper else element.regions
-            if "<article>" in outer.marks:
-                regions -= {"header"}
-            marks = {f"in {region}" for region in regions}
-            marks.update(["in boilerplate"] if regions - {"content"} else ())
-            marks.update([f"<{element.tag}>"] if element.tag in _REGION_OF or element.tag in ("li", "table") else ())
-            marks.update(["in densest box"] if element is densest else (), ["in headed box"] if element in headed else ())
-            block_tag = outer.block_tag if element.tag in _INLINE else element.tag
-            settings[element] = _Setting(boxes[element], block_tag, regions or outer.nearest, outer.marks | marks)
-        return settings
+
+def _settings(page: _Page) -> dict[Element, _Setting]:
+    """Add up the text from the leaves to the root, then pass the ancestors' marks back down."""
+    root, *below = page.elements
+    boxes = {root: root}
+    for element in below:
+        boxes[element] = boxes[element.parent] if element.tag in _PROSE or element.tag in _INLINE else element
+    for text, linked, element in page.runs:
+        element.characters += len(text)
+        element.linked += linked
+        boxes[element].prose += len(text) - linked
+    for element in reversed(below):
+        element.parent.characters += element.characters
+        element.parent.linked += element.linked
+        element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
+
+    for element in below:
+        element.in_article = element.parent.in_article or element.tag == "article"
+        element.regions = _credible_regions(element, root)
+        element.in_boilerplate = element.parent.in_boilerplate or bool(element.regions - {"content"})
+    unmarked = [element for element in page.elements if not element.in_boilerplate]
+    densest = max(unmarked, key=lambda element: element.prose)
+    headed = {_headed_box(boxes, element) for element in unmarked if element.tag == "h1" and not element.linked}
+
+    settings = {root: _Setting(root, "body", frozenset(), frozenset())}
+    for element in below:
+        outer, regions = settings[element.parent], element.regions
+        gained = {
+            f"<{element.tag}>": element.tag in _MARKING_TAGS,
+            "in densest box": element is densest,
+            "in headed box": element in headed,
+            "in boilerplate": element.in_boilerplate,
+        }
+        marks = outer.marks | {mark for mark, applies in gained.items() if applies} | {f"in {r}" for r in regions}
+        if element.in_boilerplate:
+            # An advert gains nothing from lying in the article, nor a comment from being one.
+            marks, regions = marks - _CONTENT_MARKS, regions - {"content"}
+        block_tag = outer.block_tag if element.tag in _INLINE else element.tag
+        settings[element] = _Setting(boxes[element], block_tag, regions or outer.nearest, marks)
+    return settings
+
+
+def _credible_regions(element: Element, root: Element) -> frozenset[str]:
+    """A wrapper of the article is not what its name says, as in class="has-sidebar", nor is its own header."""
+    share = element.characters / max(root.characters, 1)
+    holds_article = element.holds_headline and (share > 0.5 or element.tag == "article")
+    if holds_article or (share > 0.95 and 2 * element.linked < element.characters and not element.prose):
+        return element.regions & {"content"}
+    return element.regions - {"header"} if element.in_article else element.regions
 
 
 def _headed_box(boxes: dict[Element, Element], headline: Element) -> Element:
-    """The nearest box around a headline that has more text than the headline and a short byline."""
+    """The nearest box around a headline that holds other text too, and is no mere header."""
     box = boxes[headline]
-    while box.parent and (box.characters == headline.characters or "header" in box.regions):
+    while box.parent and (box.characters == headline.characters or box.tag == "header"):
         box = boxes[box.parent]
     return box

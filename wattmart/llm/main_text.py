@@ -55,11 +55,11 @@ def fit_from_markup(
 
     def chains(html: str) -> Iterator[crf.Chain]:
         blocks = leaf_blocks(html)
-        labels = [bool({"<article>", "<main>"} & {*b.features}) and "in boilerplate" not in b.features for b in blocks]
+        wording, labels = [block.text for block in blocks], [block.is_marked_main for block in blocks]
         if any(labels):
             yield _chain(blocks, labels)
         for layout in range(layouts):
-            page, main_texts = compose_page([block.text for block in blocks], xxhash.xxh3_64_intdigest(html.encode(), layout))
+            page, main_texts = compose_page(wording, xxhash.xxh3_64_intdigest(html.encode(), layout))
             composed = leaf_blocks(page)
             yield _chain(composed, [block.text in main_texts for block in composed])
 

@@ -6,7 +6,7 @@ with anonymous boxes, among the usual surroundings. All fixed wording below is m
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 from wattmart.llm.html_blocks import REGION_WORDS
@@ -33,8 +33,9 @@ class _Layout:
         after = self._some(self._comments, self._sidebar, self._advert, self._form, self._menu)
         if self._chance.random() < 0.4:
             tag = "main" if self._style == _SEMANTIC else "div"
-            name = self._chance.choice(("", "content", "main", "container", "row has-sidebar"))
-            body = f'{before}<{tag} class="{name}">{self._some(self._advert, self._menu)}{self._article()}{after}</{tag}>'
+            name = self._chance.choice(("", "content", "main", "container"))
+            inner = self._some(self._advert, self._menu) + self._article() + after
+            body = f'{before}<{tag} class="{name}">{inner}</{tag}>'
         else:
             body = before + self._article() + after
         body += self._some(self._footer, self._footer, self._notice)
@@ -111,7 +112,7 @@ class _Layout:
         return self._region("advert", self._line(line))
 
     def _form(self) -> str:
-        return f"<form>{self._line(self._other(1, 20))}<input><button>Send</button></form>"
+        return f"<form>{self._line(self._other(1, 40))}<input><button>Send</button></form>"
 
     def _comments(self) -> str:
         def comment() -> str:
@@ -122,7 +123,7 @@ class _Layout:
         return self._region("comments", heading + "".join(comment() for _ in range(self._chance.randint(1, 5))))
 
     def _remark(self) -> str:
-        return f"<p>{self._other(3, 40 if self._style == _ANONYMOUS else self._chance.choice((30, 150)))}</p>"
+        return f"<p>{self._other(3, 40 if self._style == _ANONYMOUS else self._chance.choice((30, 80, 300)))}</p>"
 
     def _line(self, content: str) -> str:
         return self._chance.choice(("{}", "<p>{}</p>")).format(content)
@@ -130,12 +131,13 @@ class _Layout:
     def _region(self, region: str, content: str, tag: str | None = None) -> str:
         tag = tag or _TAGS.get(region)
         if self._style == _ANONYMOUS:
-            return self._chance.choices(("<div>{}</div>", "<table><tr><td>{}</td></tr></table>"), (5, 1))[0].format(content)
+            in_table = self._chance.random() < 0.15
+            return f"<table><tr><td>{content}</td></tr></table>" if in_table else f"<div>{content}</div>"
         if self._style == _SEMANTIC and tag:
             return f"<{tag}>{content}</{tag}>"
         return f'<div class="{self._chance.choice(REGION_WORDS[region].split())}">{content}</div>'
 
-    def _some(self, *makers) -> str:
+    def _some(self, *makers: Callable[[], str]) -> str:
         """About half of the parts, in any order."""
         return "".join(make() for make in self._chance.sample(makers, len(makers)) if self._chance.random() < 0.5)
 
