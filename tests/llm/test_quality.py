@@ -9,6 +9,7 @@ from wattmart.llm import quality
 from wattmart.llm.tables import read_corpus
 from wattmart.session import local_frame
 
+LABELS = "doc_id long, quality int, toxic int"
 NEUTRAL = quality.QualityModel((0,))
 
 
@@ -46,9 +47,15 @@ def test_the_score_is_a_mean_and_so_independent_of_length(spark):
 
 def test_only_good_harmless_labels_make_a_document_trusted(spark):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None), (None, 1, 0)]
-    docs = documents(spark, [(doc_id, "text") for doc_id in (1, 2, 3, 4, 5, 6, None)])
-    trusted = quality.trusted_documents(docs, local_frame(spark, labels, "doc_id long, quality int, toxic int"))
-    assert sorted(row.doc_id for row in trusted.collect()) == [1, 5]
+    docs = documents(spark, [(doc_id, prose(doc_id or 0, 30)) for doc_id in (1, 2, 3, 4, 5, 6, None)])
+    model = quality.fit_to_labels(docs, local_frame(spark, labels, LABELS))
+    assert model == quality.fit(docs.where("doc_id IN (1, 5)"), docs) and any(model.weights)
+
+
+def test_a_good_text_is_kept_however_often_it_is_copied(spark):
+    docs = documents(spark, [(i, prose(min(i, 40), 150)) for i in range(1000)])
+    model = quality.fit_to_labels(docs, local_frame(spark, [(i, 1, 0) for i in range(40)], LABELS))
+    assert quality.keep_good(docs, model).count() == 1000
 
 
 def test_without_trusted_text_the_rules_alone_decide(spark):
@@ -60,7 +67,7 @@ def test_without_trusted_text_the_rules_alone_decide(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_held_out_labels_are_predicted(spark, data_root, scale):
     docs, labels = (read_corpus(spark, str(data_root / scale), name) for name in ("documents", "labels"))
-    model = quality.fit(quality.trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
+    model = quality.fit_to_labels(docs, labels.where("doc_id % 2 = 0"))
     rows = quality.assess(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     judged = [row for row in rows if not row.base_failed]
     assert {row.quality for row in judged} == {0, 1}

@@ -5,18 +5,21 @@ whole raw corpus (Xie et al., "Data Selection for Language Models via Importance
 document's score is its log-likelihood ratio per n-gram. It is kept if it passes two plain rules on
 length and repetition and its score reaches a fixed threshold; nothing is drawn at random.
 
-Only the bucket counts are shuffled. Every verdict is computed within its own row.
+The model is one weight per bucket, so every verdict is computed within its own row.
 """
 
 import math
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.llm.expressions import constant_array, let, total, whole_text
+from wattmart.llm.tables import releasing_shuffles
 
 BUCKETS = 1 << 14
+PRIOR = 10.0
 THRESHOLD = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -46,29 +49,31 @@ class QualityModel:
         return let(_ngram_buckets(text, len(self.weights)), mean_weight)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some label calls good without calling them toxic. A null id matches nothing."""
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return docs.select("doc_id", "text").join(good.distinct(), "doc_id", "semi")
+def fit(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> QualityModel:
+    """Count every n-gram in the ``text`` of both tables. At most two rows per bucket are collected.
 
+    Copies of a text count once, or a good text would look bad for being copied often. Both multinomials
+    are smoothed by the same share: ``prior`` counts per bucket of the smaller table. A bucket with little
+    evidence so weighs about nothing, and if a table is empty every weight is 0.
+    """
+    texts = trusted.select("text", F.lit(True).alias("trusted")).union(raw.select("text", F.lit(False)))
+    in_trusted, in_raw = _bucket_counts(texts.distinct(), buckets)
+    return _from_counts(in_trusted, in_raw, prior)
 
-def fit(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 10.0) -> QualityModel:
-    """Count every n-gram in the ``text`` of both tables. At most two rows per bucket are collected.
 
-    Both multinomials are smoothed by the same share: ``prior`` counts per bucket of the smaller table.
-    A bucket with little evidence so weighs about nothing, and if a table is empty every weight is 0.
+def fit_to_labels(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> QualityModel:
+    """``fit`` with ``docs`` as the raw corpus, trusting the texts that some label calls good and not toxic.
+
+    ``labels`` has doc_id, quality and toxic; a null id matches no label. Copies are found by their hashes,
+    so the texts are shuffled and tokenized only once.
     """
-    texts = trusted.select(F.lit(0).alias("side"), "text").union(raw.select(F.lit(1), "text"))
-    ngrams = texts.select("side", F.explode(_ngram_buckets(whole_text("text"), buckets)).alias("bucket"))
-    counts = [[0] * buckets, [0] * buckets]
-    for side, bucket, count in ngrams.groupBy("side", "bucket").count().collect():
-        counts[side][bucket] = count
-    in_trusted, in_raw = map(sum, counts)
-    if not in_trusted or not in_raw:
-        return QualityModel((0,) * buckets)
-    floor = prior / min(in_trusted, in_raw)
-    ratios = ((good / in_trusted + floor) / (seen / in_raw + floor) for good, seen in zip(*counts, strict=True))
-    return QualityModel(tuple(round(_UNITS * math.log(ratio)) for ratio in ratios))
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    trusted = hashed.join(good.distinct(), "doc_id", "semi").select("hash").distinct().withColumn("good", F.lit(True))
+    distinct = hashed.drop("doc_id").dropDuplicates(["hash"])
+    texts = distinct.join(trusted, "hash", "left").select("text", F.col("good").isNotNull().alias("trusted"))
+    in_trusted, in_others = _bucket_counts(texts, buckets)
+    return _from_counts(in_trusted, list(map(operator.add, in_trusted, in_others)), prior)
 
 
 def assess(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -96,6 +101,25 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     return docs.where(~failed & (model.score(text) >= threshold))
 
 
+def _bucket_counts(texts: DataFrame, buckets: int) -> tuple[list[int], list[int]]:
+    """The n-grams per bucket in the ``trusted`` texts, and in the others."""
+    ngrams = texts.select("trusted", F.explode(_ngram_buckets(whole_text("text"), buckets)).alias("bucket"))
+    counts = {True: [0] * buckets, False: [0] * buckets}
+    with releasing_shuffles(texts.sparkSession):
+        for trusted, bucket, count in ngrams.groupBy("trusted", "bucket").count().collect():
+            counts[trusted][bucket] = count
+    return counts[True], counts[False]
+
+
+def _from_counts(trusted: list[int], raw: list[int], prior: float) -> QualityModel:
+    in_trusted, in_raw = sum(trusted), sum(raw)
+    if not in_trusted or not in_raw:
+        return QualityModel((0,) * len(raw))
+    floor = prior / min(in_trusted, in_raw)
+    ratios = ((good / in_trusted + floor) / (seen / in_raw + floor) for good, seen in zip(trusted, raw, strict=True))
+    return QualityModel(tuple(round(_UNITS * math.log(ratio)) for ratio in ratios))
+
+
 def _fails_rules(words: Column, repeated: Column) -> Column:
     return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words.cast("long"))
 

@@ -55,8 +55,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with the documents labelled good as the trusted target."""
     docs = read_corpus(spark, data_dir, "documents")
-    trusted = quality.trusted_documents(docs, read_corpus(spark, data_dir, "labels"))
-    return quality.assess(docs, quality.fit(trusted, docs))
+    return quality.assess(docs, quality.fit_to_labels(docs, read_corpus(spark, data_dir, "labels")))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
