@@ -15,8 +15,7 @@ from wattmart.scratch import Scratch
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short or repetitive, or unlike those that ``labels`` calls good."""
-    trusted = quality.trusted_documents(docs, read_corpus(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, quality.fit(trusted, docs))
+    return quality.keep_good(docs, quality.fit_to_labels(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
