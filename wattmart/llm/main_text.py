@@ -20,6 +20,8 @@ from wattmart.llm.workers import map_slices
 SAMPLE_PAGES = 300
 COMPOSED_PAGES = 900
 
+# Training takes a step for each place in the longest chain, so a long page becomes several chains.
+_LONGEST_CHAIN = 100
 _CHAINS = "features array<array<string>>, steps array<boolean>, labels array<boolean>"
 
 
@@ -59,7 +61,7 @@ def fit_from_markup(
         if any(labels):
             yield _chain(blocks, labels)
         for layout in range(layouts):
-            page, main_texts = compose_page(wording, xxhash.xxh3_64_intdigest(html.encode(), layout))
+            page, main_texts = compose_page(wording, seed=xxhash.xxh3_64_intdigest(html.encode(), layout))
             composed = leaf_blocks(page)
             yield _chain(composed, [block.text in main_texts for block in composed])
 
@@ -92,7 +94,9 @@ def _chain(blocks: Sequence[Block], labels: Sequence[bool]) -> crf.Chain:
 def _train(sample: DataFrame, chains: Callable[..., Iterable[crf.Chain]]) -> crf.ChainModel:
     def compute(rows: pa.RecordBatch) -> list:
         found = [chain for row in rows.to_pylist() for chain in chains(**row)]
-        return [[chain[field] for chain in found] for field in range(len(crf.Chain._fields))]
+        pieces = [(chain, start) for chain in found for start in range(0, len(chain.labels), _LONGEST_CHAIN)]
+        fields = range(len(crf.Chain._fields))
+        return [[chain[field][start : start + _LONGEST_CHAIN] for chain, start in pieces] for field in fields]
 
     collected = map_slices(sample, "html", compute, _CHAINS).toArrow().to_pylist()
     return crf.train(sorted(crf.Chain(**chain) for chain in collected))
