@@ -123,13 +123,14 @@ class JaccardJoin:
         parts = nodes.select("group", "component").distinct()
         postings = self._store(self._postings.drop("head").join(parts, "group"))
         extremes = F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach")
-        components = _other(postings.groupBy("shingle", "component").agg(*extremes), but="shingle")
-
-        promising = postings.where(_reaches_itself()).join(components, "shingle")
-        promising = promising.where((F.col("component") != F.col("other_component")) & _within_reach())
-        met = promising.drop("other_n_shingles", "other_reach").join(
-            _other(postings, but="shingle"), ["shingle", "other_component"]
-        )
+        components = self._store(postings.groupBy("shingle", "component").agg(*extremes))
+
+        # Whole components are paired first, by their most favourable groups, and opened one side at a time.
+        met = components.where(_reaches_itself()).join(_other(components, but="shingle"), "shingle")
+        met = met.where(F.col("component") != F.col("other_component"))
+        for side, groups in (("", postings.where(_reaches_itself())), ("other_", _other(postings, but="shingle"))):
+            met = met.where(_within_reach()).drop(f"{side}n_shingles", f"{side}reach")
+            met = met.join(groups, ["shingle", f"{side}component"])
         smaller_first = F.array("n_shingles", "component") < F.array("other_n_shingles", "other_component")
         group_pairs = met.where(smaller_first & _within_reach()).select(*parts.columns, *_other(parts).columns)
 

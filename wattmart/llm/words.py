@@ -89,7 +89,8 @@ class WordBatches:
                 sizes = [len(rows), len(words.places)]
                 yield pa.record_batch([[address] * 2, [IDS, WORDS], [ids, pack(*words)], sizes], schema=arrow)
 
-        stored = store_blocks(docs.select("doc_id", whole_text("text").alias("text")).mapInArrow(split, schema), scratch)
+        texts = docs.select("doc_id", whole_text("text").alias("text"))
+        stored = store_blocks(texts.mapInArrow(split, schema), scratch)
         total = stored.agg(F.sum("words")).first()[0] or 0
         return cls(stored.drop("words"), max(total // WORDS_PER_OWNER + 1, spark.sparkContext.defaultParallelism))
 
