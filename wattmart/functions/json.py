@@ -1,26 +1,40 @@
-"""Strict reading of saved JSON text. A malformed document gives null and never fails the job."""
+"""Strict reading of saved JSON text. A malformed document gives null and never fails the job.
+
+Values are read as text, one level at a time, so that one of an unexpected kind or with a repeated member
+name spoils nothing around it. As text, the string "1" and the number 1 would look alike. Every string
+of a document, member names included, is therefore given a leading mark before it is parsed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattmart.functions.sql import identifier
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_DIGITS_KEY = "__written_digits"
+_MARK = "_"
 _LONG_RUN = r"[0-9.]{17}"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SHORT_NUMBER = rf"(?!-?{_LONG_RUN})[-0-9][-+.0-9eE]*+"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING = rf'\G([^"]*+")({_STRING_REST})'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|{_SHORT_NUMBER}|[^-"0-9]++)*+)({_NUMBER})'
+_UP_TO_LONG_MEMBER = rf'\G((?:"{_STRING_REST}|[^":]++|:(?!\s*+-?{_LONG_RUN}))*+:\s*+)({_NUMBER})'
+_BOXED_NUMBER = r'\A\{"":"(.*)"\}\z'
 
 
-def keep_digits(text: Column) -> Column:
-    """Rewrite JSON so that ``written_member`` returns even its longest numbers with all their digits.
+def mark_values(text: Column) -> Column:
+    """Rewrite JSON so that, read as text, strings stay recognisable and numbers keep all their digits.
 
-    Spark reads a number with an exponent or with very many digits as a double, which keeps only 15
-    of them for certain. Every long number is therefore boxed, as a string, in an object.
+    Spark may pass a number through a double, which keeps only 15 digits for certain. A member that is a
+    longer number is therefore boxed, as a string, in an object.
     """
-    boxed = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1{{"{_DIGITS_KEY}":"$2"}}')
-    return F.when(text.rlike(_LONG_RUN), boxed).otherwise(text)
+    marked_strings = F.regexp_replace(text, _UP_TO_STRING, f"$1{_MARK}$2")
+    boxed = F.regexp_replace(marked_strings, _UP_TO_LONG_MEMBER, '$1{"":"$2"}')
+    return F.when(text.rlike(_LONG_RUN), boxed).otherwise(marked_strings)
+
+
+def marked(name: str) -> str:
+    """What ``mark_values`` makes of a member's name."""
+    return _MARK + name
 
 
 def parse_document(text: Column, schema: str) -> Column:
@@ -40,13 +54,17 @@ def whole_document(parsed: Column, text: Column) -> Column:
     return F.when(parsed["seal"] == F.xxhash64(text), parsed["content"])
 
 
-def string_member(element: Column, name: str) -> Column:
-    """A member of a variant object, or null unless it is there and is a JSON string."""
-    member = F.try_variant_get(element, f"$['{name}']", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def parse_members(element: Column, names: list[str]) -> Column:
+    """The values of some members of an object, by marked name. Of members with one name the last counts."""
+    schema = ", ".join(f"{identifier(marked(name))} string" for name in names)
+    return F.from_json(F.when(element.startswith("{"), element), schema, _STRICT)
+
+
+def as_string(value: Column) -> Column:
+    """A marked value's text, or null unless it is a JSON string."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
-def written_member(element: Column, name: str) -> Column:
-    """A member of a variant object as text, so that a number reads the same quoted or not."""
-    paths = (f"$['{name}'].{_DIGITS_KEY}", f"$['{name}']")
-    return F.coalesce(*(F.try_variant_get(element, path, "string") for path in paths))
+def as_written(value: Column) -> Column:
+    """A marked value's text, so that a number reads the same quoted or not."""
+    return F.coalesce(as_string(value), F.regexp_replace(value, _BOXED_NUMBER, "$1"))

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Of two members with one name the last counts; by default they would spoil a whole JSON array.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With one session there is nothing to isolate, and generated code compiles faster without it.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wattmart.functions.json import keep_digits, parse_document, string_member, whole_document, written_member
+from wattmart.functions import json
 from wattmart.operators.conform import convert
 from wattmart.schema.spec import Field, Table, decimal, text
 
@@ -17,9 +17,9 @@ RETAIL_RECORD = Table(
     (text("period"), text("stateid"), text("sectorName"), decimal("price", 10, 4), decimal("sales", 15, 2)),
 )
 
-# Elements are variants, so that one of an unexpected kind does not spoil the rest of its array.
-_RETAIL_BODY = "response: struct<data: array<variant>>"
-_SERIES_BODY = "seriess: array<variant>"
+_RESPONSE, _DATA, _SERIES = map(json.marked, ("response", "data", "seriess"))
+_RETAIL_BODY = f"{_RESPONSE}: struct<{_DATA}: array<string>>"
+_SERIES_BODY = f"{_SERIES}: array<string>"
 
 
 def is_accepted() -> Column:
@@ -31,12 +31,12 @@ def json_records(df: DataFrame, column: str, record: Table) -> DataFrame:
     """One row per element of ``response.data`` in ``column``, with the members declared in ``record``.
 
     Adds ``position`` (from 0), ``record_count``, ``readable`` and the members under lower-case
-    names. A member that is absent, of another kind or too large is null. An answer without records
-    keeps one row, with a count of 0.
+    names. A member that is absent, of another kind or too large is null, and of members that share a
+    name the last counts. An answer without records keeps one row, with a count of 0.
     """
-    answers = _with_document(df.withColumn(column, keep_digits(F.col(column))), column, _RETAIL_BODY).drop(column)
+    answers = _with_document(df, column, _RETAIL_BODY).drop(column)
     others = answers.drop("_document").columns
-    data = F.col("_document.response.data")
+    data = F.col("_document")[_RESPONSE][_DATA]
     counted = answers.select(
         *others,
         F.col("_document").isNotNull().alias("readable"),
@@ -44,7 +44,8 @@ def json_records(df: DataFrame, column: str, record: Table) -> DataFrame:
         data.alias("_data"),
     )
     elements = counted.select("*", F.posexplode_outer("_data").alias("position", "_element"))
-    cells = elements.withColumns({field.name: _member_text(F.col("_element"), field) for field in record.fields})
+    parsed = elements.withColumn("_members", F.explode(F.array(json.parse_members(F.col("_element"), record.columns))))
+    cells = parsed.withColumns({field.name: _member_text(F.col("_members"), field) for field in record.fields})
     members = [convert(F.col(field.name), StringType(), field).alias(field.name.lower()) for field in record.fields]
     return cells.select(*others, "position", "record_count", *members, "readable")
 
@@ -63,19 +64,21 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "service",
         is_accepted().alias("accepted"),
-        F.when(service == "retail", _length(F.col("_document.response.data"))).alias("data_points"),
+        F.when(service == "retail", _length(F.col("_document")[_RESPONSE][_DATA])).alias("data_points"),
         F.when(service == "series", _first_title(NO_TITLE)).alias("series_title"),
     )
 
 
 def _with_document(df: DataFrame, column: str, members: str) -> DataFrame:
     """Add ``_document``, which is null unless ``column`` is one complete JSON object."""
-    parsed = df.withColumn("_document", parse_document(F.col(column), f"struct<{members}>"))
-    return parsed.withColumn("_document", whole_document(F.col("_document"), F.col(column)))
+    marked = df.withColumn(column, json.mark_values(F.col(column)))
+    parsed = marked.withColumn("_document", json.parse_document(F.col(column), f"struct<{members}>"))
+    return parsed.withColumn("_document", json.whole_document(F.col("_document"), F.col(column)))
 
 
-def _member_text(element: Column, field: Field) -> Column:
-    return (string_member if isinstance(field.dtype, StringType) else written_member)(element, field.name)
+def _member_text(members: Column, field: Field) -> Column:
+    read = json.as_string if isinstance(field.dtype, StringType) else json.as_written
+    return read(members[json.marked(field.name)])
 
 
 def _length(array: Column) -> Column:
@@ -83,4 +86,5 @@ def _length(array: Column) -> Column:
 
 
 def _first_title(default: str) -> Column:
-    return F.coalesce(string_member(F.get("_document.seriess", 0), "title"), F.lit(default))
+    first = json.parse_members(F.get(F.col("_document")[_SERIES], 0), ["title"])
+    return F.coalesce(json.as_string(first[json.marked("title")]), F.lit(default))
