@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -10,16 +9,13 @@ from pyspark.sql.types import DecimalType
 from wattmart.analytics.consumption import daily_totals
 from wattmart.functions.calendar import day_of, iso_weekday
 from wattmart.functions.measures import mean, middle_sum, ratio
+from wattmart.models.k_means import best_centres, cluster_of
 from wattmart.scratch import materialize
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 # Profiles are exact decimals, so their sums, and hence the segments, do not depend on partitioning.
 _LEVEL = DecimalType(15, 14)
-_SEED_POINTS = 1_000
-_SEED_TRIALS = 50
-_MAX_PASSES = 20
-_SETTLED = 1e-3
 
 
 @dataclass(frozen=True)
@@ -53,71 +49,12 @@ def weekly_profiles(readings: DataFrame, min_weeks: int = 4) -> DataFrame:
 
 
 def segment_load_profiles(readings: DataFrame, segments: int = 4, seed: int = 0) -> Segmentation:
-    """Group the weekly profiles by k-means. Segments are numbered from the quietest weekend upwards.
-
-    A few odd profiles give k-means many poor optima, so the start is the best of many trials on a
-    weighted sample of bounded size. Lloyd's passes over all facilities then settle the centres.
-    """
+    """Group the weekly profiles by k-means. Segments are numbered from the quietest weekend upwards."""
     profiles = materialize(weekly_profiles(readings))
-    centres = _starting_centres(profiles, segments, seed)
-    for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        for segment, _, *profile in _segment_means(profiles, centres).collect():
-            moved[segment] = profile
-        shift, centres = np.abs(moved - centres).max(), moved
-        if shift < _SETTLED:
-            break
-    centres = centres[np.argsort(centres[:, -2:].sum(axis=1), kind="stable")]
+    centres = sorted(best_centres(profiles, WEEKDAYS, segments, seed=seed), key=lambda centre: sum(centre[-2:]))
+    segment = cluster_of(WEEKDAYS, centres).alias("segment")
     weekend = ((F.col("saturday") + F.col("sunday")).cast("double") / 2).alias("weekend_level")
-    return Segmentation(profiles.select("datacenter_id", weekend, _nearest(centres)), _segment_means(profiles, centres))
-
-
-def _segment_means(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    levels = (mean(day).alias(day) for day in WEEKDAYS)
-    return profiles.groupBy(_nearest(centres)).agg(F.count("*").alias("facilities"), *levels)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*(_squared_distance(centre) for centre in centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("segment")
-
-
-def _squared_distance(centre: np.ndarray) -> Column:
-    return sum((F.col(day).cast("double") - float(level)) ** 2 for day, level in zip(WEEKDAYS, centre))
-
-
-def _starting_centres(profiles: DataFrame, segments: int, seed: int) -> np.ndarray:
-    """Cluster a lightweight coreset (Bachem et al., 2018): far-out profiles are drawn more often."""
-    size, squares, *centre = profiles.agg(
-        F.count("*"), mean(sum(F.col(day) * F.col(day) for day in WEEKDAYS)), *(mean(day) for day in WEEKDAYS)
-    ).first()
-    if not size:
-        return np.ones((1, len(WEEKDAYS)))
-    variance = max(squares - float(np.dot(centre, centre)), 1e-12)
-    chance = F.least((1 + _squared_distance(centre) / variance) * (_SEED_POINTS / (2 * size)), F.lit(1.0))
-    ticket = F.pmod(F.xxhash64(F.lit(seed), "datacenter_id"), F.lit(2**53)) / 2**53
-    sample = np.array(sorted(profiles.where(ticket < chance).select(*WEEKDAYS, 1 / chance).collect()), dtype=float)
-    random = np.random.default_rng(seed)
-    trials = [_weighted_k_means(sample[:, :-1], sample[:, -1], segments, random) for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda trial: trial[0])[1]
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run from a k-means++ start."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < segments and odds.sum() > 0:
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
-        nearest = distances(centres).argmin(axis=1)
-        moved = np.array([np.average(points[nearest == at], 0, weights[nearest == at]) for at in np.unique(nearest)])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances(centres).min(axis=1)), centres
+    return Segmentation(
+        profiles.select("datacenter_id", weekend, segment),
+        profiles.groupBy(segment).agg(F.count("*").alias("facilities"), *(mean(day).alias(day) for day in WEEKDAYS)),
+    )
