@@ -86,6 +86,14 @@ def test_change_points_equal_exact_least_squares(spark):
     assert dict(rows(found, "datacenter_id", "change_date")) == expected
 
 
+def test_change_point_ties_are_exact_beyond_the_digits_of_a_decimal(spark):
+    # Splits after the first and the fifth of these ten days fit equally well, so the earlier must win.
+    shape, scales = [8, 3, 3, 3, 3, 0, 0, 0, 0, 0], [Random(at).randrange(10**19, 10**20) for at in range(40)]
+    days = [(at, day, level * scale) for at, scale in enumerate(scales) for day, level in enumerate(shape, start=1)]
+    readings = frame(spark, "datacenter_id long, date_id int, energy_consumed_mwh decimal(25,2)", days)
+    assert set(rows(daily_series.consumption_change_points(readings, min_run=1), "change_date")) == {("2020-01-02",)}
+
+
 def test_sketches_estimate_every_period(spark, data_dir):
     starts = {level: f"date_trunc('{level}', full_date)::DATE" for level in ("month", "quarter", "year")}
     levels = [

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows, run_sql
 from wattmart.functions.calendar import in_years, key_of
-from wattmart.models import causal, facility_models, load_shapes, panel, price_outlook, queries
+from wattmart.models import causal, facility_models, k_means, load_shapes, panel, price_outlook, queries
+from wattmart.models.evaluation import area_under_roc
 from wattmart.sources.extracts import read_table, read_tables
 from wattmart.sqltext import shared_sql
 
@@ -141,27 +142,68 @@ def test_equal_shapes_of_any_size_share_a_segment(spark):
     assert rows(segmented) == [(1, 1.0, 0), (3, 1.0, 0), (700, 1.0, 0)]
 
 
-@pytest.mark.parametrize("planted", [0.5, 0.0])
-def test_a_planted_price_effect_is_recovered(spark, planted):
-    """Each state sells 876,000 MWh a year, so a facility of n MW adds n percent of load from 2022 on."""
-    chance, prices, facilities, caused = Random(6), [], [], {}
-    for number, state in enumerate(map("".join, product("ABCDEF", "VWXYZ"))):
+def test_k_means_finds_the_best_of_all_partitions(spark):
+    chance = Random(3)
+    points = np.array([(chance.randrange(40) ** 2, chance.randrange(100)) for _ in range(8)])
+
+    def error(labels: np.ndarray) -> float:
+        return sum(((points[labels == at] - points[labels == at].mean(axis=0)) ** 2).sum() for at in set(labels))
+
+    table = frame(spark, "x decimal(9,2), y decimal(9,2)", points.tolist())
+    labelled = table.select(k_means.cluster_of(["x", "y"], k_means.best_centres(table, ["x", "y"], 3)))
+    least = min(error(np.array(labels)) for labels in product(range(3), repeat=len(points)))
+    assert error(np.ravel(labelled.collect())) == pytest.approx(least)
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spark):
+    scored = [(True, 0.500002), (False, 0.500001), (True, 0.2), (False, 0.2), (False, 0.1)]
+    assert area_under_roc(frame(spark, "label boolean, score double", scored), "label", "score") == (3 + 1.5) / 6
+
+
+def planted_effect(spark, effect: float, states: int = 30, metered: bool = False, felt_from: int = 2022, seed: int = 6):
+    """The three tables, and the cents caused in each state.
+
+    Each state sells 876,000 MWh a year, so a facility that draws n MW adds n percent of load from 2022 on.
+    Metered facilities all have the same rating, so that only their readings tell them apart.
+    """
+    chance, prices, facilities, readings, caused = Random(seed), [], [], [], {}
+    for number, state in zip(range(states), map("".join, product("ABCDEF", "VWXYZ"))):
         added, level = 5 * (number % 6), chance.uniform(8, 20)
-        facilities.append(
-            {"datacenter_id": number, "location_state": state, "capacity_mw": added, "opening_date": "2022-01-01"}
-        )
+        facility = {"datacenter_id": number, "location_state": state, "opening_date": "2022-01-01"}
+        facilities.append(facility | {"capacity_mw": 100 if metered and added else added})
+        days = range(1000, 1040) if metered else ()
+        readings += [{"datacenter_id": number, "date_id": day, "energy_consumed_mwh": 24 * added} for day in days]
         for month in range(60):
             untreated = level * 1.05 ** (month // 12)
-            treated = untreated * math.exp(planted * added / 100 * (month >= 24))
+            treated = untreated * math.exp(effect * added / 100 * (2020 + month // 12 >= felt_from))
             prices.append(price(state, month, treated * chance.gauss(1, 0.005)))
         caused[state] = treated - untreated
-    tables = (
-        frame(spark, "electricity_prices", prices),
-        frame(spark, "datacenters", facilities),
-        frame(spark, "energy_readings", []),
-    )
+    records = {"electricity_prices": prices, "datacenters": facilities, "energy_readings": readings}
+    return [frame(spark, *table) for table in records.items()], caused
+
+
+@pytest.mark.parametrize(("planted", "metered"), [(0.5, False), (0.0, False), (0.5, True)])
+def test_a_planted_price_effect_is_recovered(spark, planted, metered):
+    tables, caused = planted_effect(spark, planted, metered=metered)
     effects = causal.causal_price_effect(*tables).collect()
     assert len(effects) == 30 and {row.peer_group for row in effects} == {0, 1, 2}
     for row in effects:
         assert row.caused_low_cents <= caused[row.state] <= row.caused_high_cents
         assert row.caused_high_cents - row.caused_low_cents < 0.2
+        assert abs(row.placebo_slope) < 0.02 and row.note is None
+
+
+def test_prices_that_rise_before_the_load_are_flagged(spark):
+    early, on_time = (
+        causal.causal_price_effect(*planted_effect(spark, 0.5, felt_from=year, seed=1)[0]).first()
+        for year in (2021, 2022)
+    )
+    assert (early.pre_trend, on_time.pre_trend) == (True, False)
+    assert early.placebo_slope == pytest.approx(0.5, abs=0.05)
+
+
+def test_two_states_give_a_slope_and_say_why_it_has_no_interval(spark):
+    row = causal.causal_price_effect(*planted_effect(spark, 0.5, states=2)[0], peer_groups=1).first()
+    assert row.slope == pytest.approx(0.5, abs=0.15) and row.caused_low_cents is None and "no interval" in row.note
+    alone = causal.causal_price_effect(*planted_effect(spark, 0.5, states=1)[0]).first()
+    assert alone.slope is None and "no state differs" in alone.note

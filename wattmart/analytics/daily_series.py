@@ -91,18 +91,29 @@ def _best_split(splits: DataFrame, contrast: Column, weight: Column) -> DataFram
     """Each facility's earliest row with the greatest ``contrast**2 / weight``.
 
     Doubles find the leaders, but their rounding would break a true tie at random. The leaders are
-    therefore compared by exact quotient and remainder, unless those overflow a decimal.
+    therefore compared by exact quotient and remainder. The square can have more digits than a decimal,
+    so it is formed and divided in three groups of digits, as on paper.
     """
     facility = Window.partitionBy(*_FACILITY)
     gain = F.col("gain")
     scored = splits.withColumn("gain", contrast.cast("double") ** 2 / weight)
     leaders = scored.withColumn("best", F.max(gain).over(facility)).where(gain >= F.col("best") * (1 - 1e-12))
 
-    hundredths = (contrast * 100).try_cast(DecimalType(19, 0))
-    square = hundredths * hundredths
-    remainder = square % weight
-    quotient = F.try_divide(square - remainder, weight)
-    fits = F.bool_and(quotient.isNotNull()).over(facility)
-    exact = {"quotient": F.when(fits, quotient), "rest": F.when(fits, ratio(remainder, weight)).otherwise(gain)}
-    rank = F.row_number().over(facility.orderBy(F.desc("quotient"), F.desc("rest"), "date_id"))
-    return leaders.withColumns(exact).withColumn("rank", rank).where(F.col("rank") == 1)
+    whole, base = DecimalType(38, 0), 10**18
+
+    def split(value: Column, divisor: Column | int, quotient: str, remainder: str) -> dict[str, Column]:
+        rest = (value % divisor).cast(whole)
+        return {quotient: ((value - rest) / divisor).cast(whole), remainder: rest}
+
+    high, low, carry, left = map(F.col, ("high", "low", "carry", "left"))
+    for step in (
+        split(F.abs(contrast * 100).cast(whole), base, "high", "low"),
+        split(low * low, base, "carry", "digits_0"),
+        split(2 * high * low + carry, base, "carry", "digits_1"),
+        split(high * high + carry, weight, "quotient_2", "left"),
+        split(left * base + F.col("digits_1"), weight, "quotient_1", "left"),
+        split(left * base + F.col("digits_0"), weight, "quotient_0", "left"),
+    ):
+        leaders = leaders.withColumns(step)
+    exact = (F.desc("quotient_2"), F.desc("quotient_1"), F.desc("quotient_0"), ratio(left, weight).desc())
+    return leaders.withColumn("rank", F.row_number().over(facility.orderBy(*exact, "date_id"))).where("rank = 1")

@@ -7,12 +7,15 @@ slope of the one on the other is the effect per unit of load.
 
 The result is causal only if, without new datacenters, a state's prices would have moved like its
 peers'. If builders pick states whose prices are set to rise or fall anyway, the estimate is biased.
+A placebo looks for that: next year's added load cannot have moved this year's prices.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -26,17 +29,22 @@ from wattmart.scratch import materialize
 
 _STATE_CODE = r"\A[A-Z]{2}\z"
 _DAYS_PER_YEAR = 365
-_MIN_STATES = 5
+# Excess load whose squares sum to less than this is rounding noise.
+_NO_VARIATION = 1e-18
 _EXACT = DecimalType(25, 10)
 
 
 @dataclass(frozen=True)
 class Effect:
-    """The change in log price when load grows by all of a state's sales, with its confidence interval."""
+    """The change in log price when load grows by all of a state's sales, with its confidence interval.
+
+    ``note`` says why the slope or the interval is absent.
+    """
 
     slope: float | None = None
     low: float | None = None
     high: float | None = None
+    note: str | None = None
 
 
 def causal_price_effect(
@@ -44,11 +52,13 @@ def causal_price_effect(
 ) -> DataFrame:
     """Per state: its price rise, the price it would have had without added load, and the difference.
 
-    ``caused_low_cents`` and ``caused_high_cents`` bound that difference. The estimates are null if
-    too few states differ from their peers in load.
+    ``caused_low_cents`` and ``caused_high_cents`` bound that difference; where they or the estimate
+    are null, ``note`` says why. ``slope`` is the pooled effect and ``placebo_slope`` that of the following
+    year's load. ``pre_trend`` is true if the placebo's interval excludes zero, which casts doubt on the rest.
     """
     changes = materialize(_against_peers(state_year_panel(prices, facilities, readings), peer_groups))
-    effect = _pooled_effect(changes, confidence)
+    effect = _pooled_effect(changes, ["excess_load"], confidence)
+    placebo = _pooled_effect(changes, ["next_excess_load", "excess_load"], confidence)
     states = changes.groupBy("state", "peer_group").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -70,6 +80,10 @@ def causal_price_effect(
         caused(effect.low).alias("caused_low_cents"),
         caused(effect.high).alias("caused_high_cents"),
         ratio(caused(effect.slope), rise).alias("caused_share_of_rise"),
+        F.lit(effect.slope).cast("double").alias("slope"),
+        F.lit(placebo.slope).cast("double").alias("placebo_slope"),
+        F.lit(None if placebo.note else not placebo.low <= 0 <= placebo.high).cast("boolean").alias("pre_trend"),
+        F.lit(effect.note).cast("string").alias("note"),
     )
 
 
@@ -130,29 +144,40 @@ def _against_peers(panel: DataFrame, peer_groups: int) -> DataFrame:
     ).withColumn("peer_group", F.size(F.filter("cuts", lambda cut: cut < F.col("start"))))
     peers = Window.partitionBy("peer_group", "year").orderBy("state")
     peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return changes.select(
+    excess = changes.select(
         *panel.columns,
         "peer_group",
         F.avg("price_change").over(peers).alias("peer_price_change"),
         (F.col("price_change") - F.avg("price_change").over(peers)).alias("excess_price"),
         (F.col("load_change") - F.avg("load_change").over(peers)).alias("excess_load"),
     )
+    return excess.withColumn("next_excess_load", F.lead("excess_load").over(in_order))
 
 
-def _pooled_effect(changes: DataFrame, confidence: float) -> Effect:
-    """The slope, with an interval from leaving out one state at a time.
+def _pooled_effect(changes: DataFrame, loads: Sequence[str], confidence: float) -> Effect:
+    """The slope on the first of ``loads`` given the others, with an interval from leaving out one state at a time.
 
     A state's years are not independent, and one large state can carry the whole estimate. The
-    jackknife over states allows for both. It needs two sums per state code.
+    jackknife over states allows for both. It needs a few sums per state code.
     """
-    load, price = F.col("excess_load"), F.col("excess_price")
-    sums = changes.groupBy("state").agg(F.sum(load * load).alias("xx"), F.sum(load * price).alias("xy"))
-    states = sums.where(F.col("xx") > 1e-18).collect()
-    if len(states) < _MIN_STATES:
-        return Effect()
-    xx, xy = math.fsum(state.xx for state in states), math.fsum(state.xy for state in states)
-    slope, freedom = xy / xx, len(states) - 1
-    squares = math.fsum(((xy - state.xy) / (xx - state.xx) - slope) ** 2 for state in states)
+    columns = [*loads, "excess_price"]
+    products = (F.sum(F.col(first) * F.col(second)) for first in loads for second in columns)
+    sums = sorted(changes.dropna(subset=columns).groupBy("state").agg(*products).collect())
+    states = np.array([state[1:] for state in sums]).reshape(-1, len(loads), len(columns))
+    states = states[np.abs(states[..., :-1]).max(axis=(1, 2)) > _NO_VARIATION]
+
+    def fitted(some: np.ndarray) -> float | None:
+        total = some.sum(axis=0)
+        is_defined = np.linalg.matrix_rank(total[:, :-1]) == len(loads)
+        return float(np.linalg.solve(total[:, :-1], total[:, -1])[0]) if is_defined else None
+
+    if (slope := fitted(states)) is None:
+        return Effect(note="no state differs from its peers in added load")
+    without_each = [fitted(np.delete(states, left_out, axis=0)) for left_out in range(len(states))]
+    # Two peers mirror each other, so each alone gives the same slope and they show no spread.
+    if None in without_each or len(states) < 3:
+        return Effect(slope, note="the slope rests on a single comparison, so it has no interval")
+    squares, freedom = math.fsum((other - slope) ** 2 for other in without_each), len(states) - 1
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     student_t = z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
     margin = student_t * math.sqrt(squares * freedom / len(states))

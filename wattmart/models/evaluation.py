@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmart.functions.measures import ratio
@@ -15,8 +15,8 @@ from wattmart.session import run_together
 
 FOLDS = 5
 
-# The area under the curve is computed on scores of this many decimals, so from 10,001 counts at most.
-_SCORE_DECIMALS = 4
+# Probabilities are ranked within this many equal bands, so that no task sorts them all.
+_BANDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,14 @@ def median_relative_errors(rows: DataFrame, actual: str, predictions: Mapping[st
 
 def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | None:
     """The chance that a true row outscores a false one, ties counting half; None without both kinds."""
-    histogram = rows.groupBy(F.round(probability, _SCORE_DECIMALS)).agg(F.count_if(label), F.count_if(~F.col(label)))
+    scores = rows.groupBy(F.col(probability).alias("score")).agg(
+        F.count_if(label).alias("trues"), F.count_if(~F.col(label)).alias("falses")
+    )
+    banded = scores.withColumn("band", F.floor(F.col("score") * _BANDS))
+    outscored = F.sum("falses").over(Window.partitionBy("band").orderBy("score")) - F.col("falses") / 2
+    bands = banded.withColumn("wins", F.col("trues") * outscored).groupBy("band").sum("trues", "falses", "wins")
     wins = trues = falses = 0
-    for _, true_here, false_here in sorted(histogram.collect()):
-        wins += true_here * (falses + false_here / 2)
+    for _, true_here, false_here, wins_here in sorted(bands.collect()):
+        wins += true_here * falses + wins_here
         trues, falses = trues + true_here, falses + false_here
     return wins / (trues * falses) if trues and falses else None
