@@ -46,8 +46,9 @@ def test_a_warehouse_from_setup_to_publishing(spark, run, tmp_path):
     assert "|fact_energy_consumption|7|0|" in run("describe")
 
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    for _ in range(2):
-        run("publish", "--tables", FACILITIES.name, "--url", url, "--replace")
+    for options in ([], [], ["--replace"]):
+        run("publish", "--tables", "fact_energy_consumption", FACILITIES.name, "--url", url, *options)
+    run("publish", "--tables", FACILITIES.name, "--url", url, "--replace", status=1)
     assert rows(Database(spark, url).read(FACILITIES), "name") == [("Hall",)]
     assert "|facilities|NULL|1|" in run("adopt", "--tables", FACILITIES.name, "--url", url, warehouse="second")
 
@@ -64,7 +65,7 @@ def test_raw_sources_are_prepared_loaded_and_maintained(run, data_root, tmp_path
     assert (tmp_path / "report.txt").read_text().count("Missing values: 0\n  Duplicate rows: 0") == 2
 
     run("setup", "--input", ready)
-    run("load", "--input", ready, "--single-line")
+    run("load", "--input", ready)
     assert "inserted" not in run("upsert-facilities", "--input", ready / "facilities.csv")
     assert "|stored|" not in run("restate-prices", "--input", ready / "prices.csv")
     assert "|0|" in run("remove-reloads")
@@ -75,6 +76,19 @@ def test_raw_sources_are_prepared_loaded_and_maintained(run, data_root, tmp_path
     assert "|days|NULL|5844|" in run("verify")
 
 
+def test_other_date_formats_are_loaded_and_queried_with_parameters(run, tmp_path):
+    (tmp_path / "facilities.csv").write_text("name,company,state,opening_date\nHall,Acme,VA,6/1/2021\n")
+    (tmp_path / "prices.csv").write_text(FILES["prices.csv"].replace("2024-01-01,QA,other,-1", "2023-05,VA,other,1"))
+    run("setup", "--input", tmp_path)
+    run("load", "--input", tmp_path, status=1)
+    run("load", "--input", tmp_path, "--date-format", "M/d/yyyy", "--date-format", "yyyy-MM")
+    assert "|2021-06-01|" in run("sql", "SELECT opening_date FROM dim_datacenters")
+    chosen = ("--set", 'regions=["VA"]', "--set", "first_month=2023-01")
+    assert "|1|VA|2023-05-01|other|5.00|" in run("query", "series_slice", *chosen)
+    assert run("query", "capacity_buildout", "--set", "first=2021", "--set", "last=2022").count("|VA|") == 2
+    run("query", "json_records", status=1)
+
+
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     assert main(["query", "facility_summary", "--input", data_dir, "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["count", "companies", "states"]

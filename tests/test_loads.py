@@ -9,7 +9,7 @@ from tests.support import Crash, assert_same_rows, crash, failing_once, frame, r
 from wattmart.errors import ConcurrentWrite, LoadRefused, SchemaMismatch
 from wattmart.plans import derived, loads, merges, queries, retention
 from wattmart.plans.batch import LoadReport, OnError
-from wattmart.plans.monthly_summary import refresh_monthly_summary
+from wattmart.plans.monthly_summary import MONTHLY_CONSUMPTION, refresh_monthly_summary
 from wattmart.quality.queries import load_refusal_preview
 from wattmart.schema.inputs import FEEDS, PRICE_HEADER_SPELLING
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICE_PROJECTIONS, PRICES, REGIONS
@@ -87,7 +87,7 @@ def test_a_lenient_load_says_what_became_of_each_row(warehouse, input_dir, caplo
     assert (PRICES.name, "min_price", None, "12.34") in rows(outcome.verification)
     assert "1 price rows have no day in dim_date; the input runs from 2019-12-31 00:00:00 to 2024-01-01" in caplog.text
     entry = warehouse.refused_rows(PRICES).first()
-    assert "date:malformed" in entry.broken_rules and json.loads(entry.source_row)["date"] == "2024-13-01"
+    assert entry.broken_rules == ["date:malformed"] and json.loads(entry.source_row)["date"] == "2024-13-01"
 
 
 def test_a_strict_load_stores_nothing_of_a_file_with_one_bad_row(warehouse, input_dir):
@@ -101,6 +101,15 @@ def test_a_strict_load_stores_nothing_of_a_file_with_one_bad_row(warehouse, inpu
     assert (warehouse.table(FACILITIES).row_count(), warehouse.table(PRICES).row_count()) == (2, 0)
 
 
+def test_a_slipped_row_is_refused_like_any_other(warehouse, tmp_path):
+    slipped = "2024-01-01,QA,commercial,0.1,10,1,234.5,an unquoted comma"
+    (tmp_path / "prices.csv").write_text("\n".join([*PRICE_FILE.splitlines()[:2], slipped]))
+    with pytest.raises(LoadRefused, match=r"row:surplus_cells \(1\)"):
+        loads.load_folder(warehouse, str(tmp_path))
+    assert loads.load_folder(warehouse, str(tmp_path), **LENIENT).reports[PRICES.name].rows_stored == 1
+    assert json.loads(warehouse.refused_rows(PRICES).first().source_row)["whole_line"] == slipped
+
+
 def test_absent_files_are_skipped_and_the_warehouse_is_still_verified(warehouse, tmp_path, caplog):
     outcome = loads.load_folder(warehouse, str(tmp_path))
     assert outcome.found == {FACILITIES.name: False, PRICES.name: False}
@@ -172,6 +181,16 @@ def test_each_reading_is_stored_or_refused_once(spark, warehouse):
     assert (later.rows_copies, rows(warehouse.read(CONSUMPTION), "consumption_id")) == (1, [(1,), (4,)])
 
 
+def test_every_version_of_a_disputed_reading_is_quarantined(spark, warehouse):
+    warehouse.table(FACILITIES).append(frame(spark, "datacenters", [{"datacenter_id": 1}]))
+    keyless = [(None, 1, 10, energy) for energy in (1, 1, 2)]
+    batch = readings(spark, *((7, 1, 10, energy) for energy in (1, 2, 2, 3, -4)), *keyless)
+    assert loads.load_consumption(warehouse, batch, **LENIENT) == LoadReport(
+        CONSUMPTION.name, rows_read=8, rows_copies=2, rows_invalid=2, rows_duplicate_key=4
+    )
+    assert loads.load_consumption(warehouse, readings(spark)) == LoadReport(CONSUMPTION.name)
+
+
 def test_a_stored_reading_id_is_never_taken_again(spark, warehouse):
     warehouse.table(FACILITIES).append(frame(spark, "datacenters", [{"datacenter_id": 1}]))
     loads.load_consumption(warehouse, readings(spark, (1, 1, 10, 5)))
@@ -199,15 +218,15 @@ def test_a_restatement_equals_its_sql_but_for_the_new_keys(spark, request, folde
 
 
 def test_a_stopped_restatement_loses_nothing_and_can_be_repeated(spark, warehouse, monkeypatch):
-    loads.load_prices(warehouse, price_feed(spark, ("2023-01-01", "QA", "1"), ("2024-01-01", "QA", "2")))
-    untouched, feed = warehouse.table(PRICES).read([2023]).inputFiles(), price_feed(spark, ("2024-01-01", "QA", "3"))
+    loads.load_prices(warehouse, price_feed(spark, ("2024-02-01", "QA", "1"), ("2024-01-01", "QA", "2")))
+    untouched, feed = warehouse.table(PRICES).read([202402]).inputFiles(), price_feed(spark, ("2024-01-01", "QA", "3"))
     monkeypatch.setattr(warehouse.table(PRICES), "publish", crash)
     with pytest.raises(Crash):
         merges.restate_prices(warehouse, feed)
     assert rows(warehouse.read(PRICES), "sales_mwh") == [("1.00",), ("2.00",)]
     for _ in range(2):
         assert rows(merges.restate_prices(restarted(warehouse), feed), "sales_mwh") == [("1.00",), ("3.00",)]
-    assert warehouse.table(PRICES).read([2023]).inputFiles() == untouched
+    assert untouched and warehouse.table(PRICES).read([202402]).inputFiles() == untouched
 
 
 def test_a_repeated_merge_quarantines_its_bad_rows_once(spark, warehouse):
@@ -264,12 +283,14 @@ def test_a_stopped_cascade_leaves_no_orphans_and_a_rerun_finishes(spark, warehou
 
 def test_an_increment_is_merged_once(spark, warehouse):
     refresh_monthly_summary(warehouse, readings(spark, (1, 1, 1, 5), (2, 1, 40, None)), "first")
+    february = warehouse.table(MONTHLY_CONSUMPTION).read([202002]).inputFiles()
     for _ in range(2):
         assert rows(refresh_monthly_summary(warehouse, readings(spark, (3, 1, 2, 1), (4, 1, 400, 2)), "late")) == [
             (1, "2020-01-01", 2, "6.00", "updated"),
             (1, "2020-02-01", 1, None, "unchanged"),
             (1, "2021-02-01", 1, "2.00", "inserted"),
         ]
+    assert february and set(february) < set(warehouse.read(MONTHLY_CONSUMPTION).inputFiles())
 
 
 def test_projected_increases_are_stored(spark, warehouse):
@@ -277,3 +298,13 @@ def test_projected_increases_are_stored(spark, warehouse):
     loads.load_table(warehouse, PRICE_PROJECTIONS, frame(spark, "price_projections", published))
     stored = derived.refresh_price_increases(warehouse)
     assert rows(stored, "year", "national_projected_increase_pct") == [(2024, "0.00"), (2030, "15.30")]
+
+
+def test_an_increase_too_large_for_its_column_is_refused_or_reported(spark, warehouse):
+    published = [(2024, "0.01", None, "actual", None), (2030, "99999", None, "projection", None)]
+    loads.load_table(warehouse, PRICE_PROJECTIONS, frame(spark, "price_projections", published))
+    with pytest.raises(LoadRefused, match="national_projected_increase_pct:overflow"):
+        derived.refresh_price_increases(warehouse)
+    stored = derived.refresh_price_increases(warehouse, **LENIENT)
+    assert rows(stored, "year", "national_projected_increase_pct") == [(2024, "0.00"), (2030, None)]
+    assert "999989900" in warehouse.refused_rows(PRICE_PROJECTIONS).first().source_row

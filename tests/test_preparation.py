@@ -31,12 +31,16 @@ def test_cells_are_repaired_merged_and_imputed(spark):
     assert c[4:10] == ("42.20000000", "-92.50000000", "605.00", "2021-06-02", False, "50.00")
     assert c[-1] == "latitude,longitude,capacity_mw,opening_date,is_ai_focused,renewable_pct"
     assert rows(cleaned.set_aside, "reason") == [("name:required",), ("state:required",)]
+    changes = rows(cleaned.changed_cells(), "name", "column_name", "value", "change")
+    assert {("Hall C", "capacity_mw", "605.00", "imputed"), ("Hall A", "state", "QA", "repaired")} <= set(changes)
 
 
 def test_the_clean_facility_file_passes_a_strict_load(spark, data_dir, warehouse, tmp_path):
     raw = read_table(spark, data_dir, "facility_feed")
     cleaned = clean_facility_list(raw)
-    cleaned.write(str(tmp_path / "facilities.csv"), str(tmp_path / "aside.csv"))
+    cleaned.write(str(tmp_path / "facilities.csv"), str(tmp_path / "aside.csv"), str(tmp_path / "changes.csv"))
+    filled = sum(len(list(filter(None, names.split(",")))) for (names,) in rows(cleaned.facilities, "imputed"))
+    assert rows(read_csv(spark, str(tmp_path / "changes.csv")), "change").count(("imputed",)) == filled > 0
     profile = quality_profile({"clean": read_csv(spark, str(tmp_path / "facilities.csv"))}).first()
     assert (profile.n_columns, profile.missing_values, profile.duplicate_rows) == (10, 0, 0)
     assert loads.load_folder(warehouse, str(tmp_path)).reports[FACILITIES.name].rows_stored == profile.n_rows

@@ -1,12 +1,16 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows, run_sql
+from wattmart.functions.calendar import key_of
 from wattmart.operators.dates import date_dimension
 from wattmart.plans import dashboard, queries
 from wattmart.quality import summaries
 from wattmart.quality.profile import write_quality_report
 from wattmart.quality.reconciliation import reconcile_prices
+from wattmart.sources.warehouse import Warehouse
 from wattmart.sqltext import shared_sql
 
 
@@ -66,11 +70,72 @@ def test_reconciliation_counts_how_often_each_figure_comes(spark):
 
 def test_a_second_export_replaces_the_first(spark, warehouse):
     facilities, prices = frame(spark, "datacenters", [{"datacenter_id": 1}]), frame(spark, "electricity_prices", [])
+    folder = str(warehouse.location)
     for days in ([1, 1500], [400, 1501]):
         readings = frame(spark, "energy_readings", [{"datacenter_id": 1, "date_id": day} for day in days])
-        extract = dashboard.export_daily_extract(warehouse, readings, facilities, prices)
+        extract = dashboard.export_daily_extract(Warehouse(spark, folder), readings, facilities, prices)
     assert rows(extract, "year") == [(2021,), (2024,)]
-    assert rows(warehouse.table(dashboard.DAILY_EXTRACT).read([2024]), "full_date") == [("2024-02-09",)]
+    assert rows(spark.read.parquet(f"{folder}/dashboard_extract"), *extract.columns) == rows(extract)
+    assert rows(spark.read.parquet(f"{folder}/dashboard_extract/year=2024"), "full_date") == [("2024-02-09",)]
+    assert len(dashboard.past_extracts(warehouse)) == 1
+
+
+def test_each_chart_shows_a_figure_worked_out_by_hand(spark, warehouse, caplog):
+    day = key_of(date(2024, 1, 1))
+    stored = {
+        "dim_datacenters": (
+            "datacenter_id location_state capacity_mw opening_date",
+            [(1, "QA", 10, "2021-05-01"), (2, "QA", 5, "2024-01-01"), (3, "XB", 7, "2020-01-01")],
+        ),
+        "dim_energy_regions": ("region_name region_type grid_operator", [("QA", "state", "North")]),
+        "fact_electricity_prices": (
+            "region date_id sector price_cents_per_kwh sales_mwh",
+            [("QA", day, "residential", 10, 100), ("QA", day, "commercial", 20, 300)],
+        ),
+        "fact_energy_consumption": (
+            "datacenter_id date_id energy_consumed_mwh renewable_energy_mwh",
+            [(1, day, 20, 5), (2, day + 1, 10, 1), (1, day - 1, 3, 0), (3, day - 1, 9, 0)],
+        ),
+        "state_subsidies": (
+            "state annual_subsidy_millions subsidy_2020_millions subsidy_2024_millions roi_per_dollar",
+            [("QA", 200, 40, 50, "0.25")],
+        ),
+        "subsidy_timeline": ("state year subsidy_millions", [("QA", 2020, 10), ("QA", 2024, 30)]),
+        "dc_consumption_projections": ("year us_dc_consumption_twh data_type", [(2030, 400, "projection")]),
+        "virginia_metrics": ("metric value unit year", [("jobs", 74, "thousand", 2023)]),
+        "price_projections": (
+            "year national_avg_price_cents virginia_projected_increase_pct data_type",
+            [(2024, 10, None, "actual"), (2030, 12, 25, "projection")],
+        ),
+        "public_health_impact": ("metric value_2023 value_2030_projected unit", [("cost", 80, 120, "million_usd")]),
+    }
+    for name, (columns, records) in stored.items():
+        target = warehouse.table(name)
+        target.append(frame(spark, target.spec.schema, [dict(zip(columns.split(), row)) for row in records]))
+    expected = {
+        ("prices", "monthly_price", "QA", "2024-01-01", "weighted_price_cents"): (10 * 100 + 20 * 300) / 400,
+        ("prices", "price_by_sector", "QA", "2024-01-01", "commercial_cents"): 20,
+        ("prices", "price_outlook", "projection", "2030-01-01", "increase_pct"): 20,
+        ("consumption", "quarterly_energy", "QA", "2024-01-01", "renewable_share"): 6 / 30,
+        ("consumption", "open_capacity", "QA", "2024-01-01", "cumulative_mw"): 15,
+        ("consumption", "grid_operators", "North", None, "energy_mwh"): 33,
+        ("consumption", "consumption_outlook", "projection", "2030-01-01", "us_dc_consumption_twh"): 400,
+        ("subsidies", "subsidy_by_state", "QA", None, "pct_change"): 25,
+        ("subsidies", "net_return", "QA", None, "net_millions"): -150,
+        ("subsidies", "subsidy_timeline", "QA", "2021-01-01", "subsidy_millions"): 15,
+        ("focus_state", "headline_metrics", "jobs", "2023-01-01", "value"): 74,
+        ("focus_state", "grid_share", "QA", "2024-01-01", "share_pct"): 100 * 30 / 400,
+        ("focus_state", "price_outlook", "projection", "2030-01-01", "virginia_projected_increase_pct"): 25,
+        ("public_health", "national_burden", "cost", None, "value_2030_projected"): 120,
+        ("public_health", "cost_by_state", "cost/QA", None, "millions_2023"): 80 * 3 / 12,
+    }
+    figures = {row[:5]: row[-1] for row in rows(dashboard.refresh_pages(warehouse, "QA", "million_usd"))}
+    assert {place: figures.get(place) for place in expected} == pytest.approx(expected)
+    assert {place[:2] for place in figures} == {place[:2] for place in expected}
+
+    assert "no health metric" not in caplog.text
+    dashboard.refresh_pages(warehouse, "QA", "euros")
+    assert "no health metric is in euros" in caplog.text
 
 
 def test_the_dashboard_has_every_page_and_agrees_with_the_stored_fact(spark, data_dir):

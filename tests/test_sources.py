@@ -7,12 +7,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import frame, rows
-from wattmart.errors import SchemaMismatch, WarehouseError
+from wattmart.errors import LoadRefused, SchemaMismatch, WarehouseError
 from wattmart.operators.dates import date_dimension
 from wattmart.schema import spec
-from wattmart.schema.tables import DATES, FACILITIES, PRICES
-from wattmart.sources.api import json_records
+from wattmart.schema.tables import DATES, FACILITIES, HEALTH_IMPACT, PRICES
+from wattmart.session import settings
+from wattmart.sources.api import json_records, json_series_title
 from wattmart.sources.csv import read_csv, write_csv
+from wattmart.sources.files import Location
 from wattmart.sources.jdbc import Database
 
 
@@ -44,19 +46,50 @@ def test_a_wrong_header_is_an_error(spark, tmp_path, header, fault):
         read_csv(spark, str(tmp_path), ["a", "b"], allow_extra=False)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_short_row_is_padded_and_a_long_one_is_an_error(spark, tmp_path, multiline):
-    (tmp_path / "short.csv").write_text("a,b\n1\n")
-    (tmp_path / "long.csv").write_text("a,b\nAcme, Inc.,2\n")
-    short = read_csv(spark, str(tmp_path / "short.csv"), multiline=multiline)
-    assert (rows(short), short.count()) == ([("1", None)], 1)
+@pytest.mark.parametrize("cell", ["1", "two\nlines"])
+def test_a_short_row_is_padded_and_a_long_one_is_an_error_or_flagged(spark, tmp_path, cell):
+    (tmp_path / "short.csv").write_text(f'a,b\n"{cell}"\n')
+    (tmp_path / "long.csv").write_text(f'a,b\nAcme, Inc.,"{cell}"\n')
+    short = read_csv(spark, str(tmp_path / "short.csv"))
+    assert (rows(short), short.count()) == ([(cell, None)], 1)
     with pytest.raises(SparkRuntimeException, match="long.csv has a row with more cells"):
-        read_csv(spark, str(tmp_path), ["a"], multiline=multiline).collect()
+        read_csv(spark, str(tmp_path), ["a"]).collect()
+    flagged = read_csv(spark, str(tmp_path), ["a"], flag_slipped=True)
+    assert dict(rows(flagged, "a", "broken_rules")) == {cell: "", "Acme": "row:surplus_cells"}
+
+
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    lines = "a,b\n" + "".join(f'{number},"x, ""y"""\n' for number in range(1000))
+    (tmp_path / "plain.csv").write_text(lines + '5" disk,z\n')
+    (tmp_path / "broken.csv").write_text(lines + '5,"z\nz"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        plain, broken = (read_csv(spark, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+        assert [len(df.collect()) for df in (plain, broken)] == [1001, 1001]
+        assert [df.rdd.getNumPartitions() > 1 for df in (plain, broken)] == [True, False]
+
+
+def test_one_file_is_opened_for_each_distinct_header(spark, tmp_path, monkeypatch):
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text(f"{'a,b' if number % 2 else 'b,a'}\n{number},{number}\n")
+    opened, first_line = [], Location.first_line
+    monkeypatch.setattr(Location, "first_line", lambda file: opened.append(file) or first_line(file))
+    assert (len(read_csv(spark, str(tmp_path)).collect()), len(opened)) == (20, 2)
+
+
+def test_line_breaks_in_the_cells_of_a_windows_file_survive(spark, tmp_path):
+    (tmp_path / "windows.csv").write_bytes(b'a,b\r\n"one\r\ntwo",x\r\ny,"three\nfour"\r\n')
+    assert rows(read_csv(spark, str(tmp_path))) == [("one\r\ntwo", "x"), ("y", "three\nfour")]
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    (tmp_path / "open.csv").write_text('a,b\n"1,2\n3,4\n')
+    with pytest.raises(LoadRefused, match="open.csv has a quote that is never closed"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_an_optional_column_that_no_file_has_is_left_out(spark, tmp_path):
     (tmp_path / "narrow.csv").write_text("a\n1\n")
-    assert read_csv(spark, str(tmp_path / "narrow.csv"), ["a", "b"], optional=["b"], multiline=False).columns == ["a"]
+    assert read_csv(spark, str(tmp_path / "narrow.csv"), ["a", "b"], optional=["b"]).columns == ["a"]
 
 
 def records_of(spark, *bodies: str):
@@ -84,6 +117,14 @@ def test_a_member_of_the_wrong_kind_spoils_only_itself(spark):
     ]
 
 
+def test_a_repeated_member_name_spoils_nothing(spark):
+    body = '{"response": {"data": [{"price": 1, "x": 1, "x": {"y": 1, "y": 2}}, {"price": 5, "price": 2}]}}'
+    series = frame(spark, "body string", [('{"seriess": [{"title": "A"}, {"id": 1, "id": 2}]}',)])
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        assert rows(records_of(spark, body), "record_count", "price") == [(2, "1.0000"), (2, "2.0000")]
+        assert rows(json_series_title(series, "body")) == [("A",)]
+
+
 def test_very_large_and_very_deep_bodies_do_not_fail_the_job(spark):
     data = [{"name": '\\"' * 50_000}, *[{"price": 1.5}] * 30_000, {"price": 0.12345678901234568}]
     found = records_of(spark, json.dumps({"response": {"data": data}}), '{"response": {"data": ' + "[" * 50_000)
@@ -130,6 +171,28 @@ def test_a_failed_publish_leaves_the_table_as_it_was(spark, database):
     assert rows(database.read(PRICES), "price_id") == [(1,)]
 
 
+def test_long_text_is_published_whole_or_refused(spark, database):
+    def metric(name: str, length: int):
+        return frame(spark, HEALTH_IMPACT.schema, [{"metric": name, "notes": "n" * length}])
+
+    database.publish(metric("fits", 32_672), HEALTH_IMPACT)
+    with pytest.raises(LoadRefused, match="notes"):
+        database.publish(metric("too long", 32_673), HEALTH_IMPACT)
+    assert rows(database.read(HEALTH_IMPACT)) == rows(metric("fits", 32_672))
+
+
+def test_published_tables_enforce_their_declared_rules(spark, database):
+    database.publish(date_dimension(spark).limit(1), DATES, constraints=True)
+    sound = {"price_id": 1, "region": "QA", "date_id": 1}
+    database.publish(frame(spark, PRICES.schema, [sound]), PRICES, constraints=True)
+    faults = {"foreign key": {"date_id": 2}, "NULL": {"region": None}, "check": {"price_per_kwh": -1}}
+    for complaint, fault in faults.items():
+        with pytest.raises(Py4JJavaError, match=complaint):
+            database.publish(frame(spark, PRICES.schema, [sound | {"price_id": 2} | fault]), PRICES)
+    both = frame(spark, PRICES.schema, [sound, sound | {"price_id": 2}])
+    assert [database.publish(both, PRICES, only_new=True) for _ in range(2)] == [1, 0]
+
+
 def test_dates_flags_and_times_survive_publishing(spark, database):
     facility = {
         "datacenter_id": 1, "latitude": "38.00000001", "is_ai_focused": True, "last_updated": "2026-03-01 02:30"

@@ -16,6 +16,7 @@ from wattmart.sources.stored import StoredTable, Token
 from wattmart.sources.warehouse import Warehouse
 
 IN_2020, IN_2024 = 5, 1500
+JANUARY_2020, FEBRUARY_2024 = 202001, 202402
 
 
 def prices(spark, days: dict[int, int | None]):
@@ -44,11 +45,11 @@ def test_rows_are_invisible_until_published(spark, table):
     assert (keys(reopened(table).read()), table.row_count(), table.greatest_key()) == ([1, 2, 3, 9], 4, 9)
 
 
-def test_replacing_a_year_leaves_other_files_and_earlier_readers_alone(spark, table):
-    earlier, files_of_2020 = table.read(), table.read([2020]).inputFiles()
-    table.replace(table.read([2024]).withColumn("price_id", F.lit(7)), [2024])
+def test_replacing_a_month_leaves_other_files_and_earlier_readers_alone(spark, table):
+    earlier, files_of_2020 = table.read(), table.read([JANUARY_2020]).inputFiles()
+    table.replace(table.read([FEBRUARY_2024]).withColumn("price_id", F.lit(7)), [FEBRUARY_2024])
     assert (keys(earlier), keys(table.read())) == ([1, 2, 3], [1, 3, 7])
-    assert table.read([2020]).inputFiles() == files_of_2020
+    assert table.read([JANUARY_2020]).inputFiles() == files_of_2020
 
 
 def test_a_token_is_applied_once_even_after_a_restart(spark, table):
@@ -82,12 +83,12 @@ def test_compaction_keeps_the_rows(spark, table):
 
 def test_compaction_leaves_a_large_folder_alone(spark, table):
     table.append(prices(spark, dict.fromkeys(range(10, 20), IN_2020)))
-    (large,) = (part for part in table.current().parts if part.rows == 10)
+    large = table.current().parts[-1]
     table.append(prices(spark, {4: IN_2020}))
     table.compact(max_folders=3)
-    assert len(table.current().parts_of([2020])) == 3
+    assert len(table.current().parts_of([JANUARY_2020])) == 3
     table.compact(max_folders=2)
-    assert sorted(part.rows for part in table.current().parts_of([2020])) == [2, 10]
+    assert rows(table.read([JANUARY_2020]).groupBy("_metadata.file_path").count(), "count") == [(2,), (10,)]
     assert large in table.current().parts
 
 
@@ -112,11 +113,11 @@ def test_dropping_removes_only_files_of_the_same_run(spark, table):
     assert keys(table.create().read()) == []
 
 
-def test_a_scan_opens_only_its_years_and_columns(spark, warehouse):
+def test_a_scan_opens_only_its_months_and_columns(spark, warehouse):
     warehouse.table(PRICES).append(prices(spark, {1: IN_2020, 2: IN_2024, 3: 1800}))
     scan = warehouse.scan(PRICES, ["price_id"], date(2024, 1, 1), date(2024, 3, 31))
     assert keys(scan) == [2]
-    assert all("file_year=2024" in file for file in scan.inputFiles())
+    assert all("section=202402" in file for file in scan.inputFiles())
     assert "ReadSchema: struct<price_id:bigint,date_id:int>" in physical_plan(scan)
     assert "GreaterThanOrEqual(date_id,1462)" in physical_plan(scan)
 
@@ -128,14 +129,17 @@ def test_the_catalog_follows_the_published_version(spark, tmp_path):
     fact = warehouse.table(PRICES).create()
     fact.append(prices(spark, {1: IN_2020, 2: IN_2024}))
     fact.write(prices(spark, {8: IN_2024}))
-    fact.replace(prices(spark, {3: IN_2024}), [2024])
+    fact.replace(prices(spark, {3: IN_2024}), [FEBRUARY_2024])
     assert keys(spark.sql(f"SELECT * FROM followed.{PRICES.name}")) == [1, 3]
+    bootstrap.fill_calendar(Warehouse(spark, str(tmp_path), "followed"))
+    assert spark.table("followed.dim_date").dtypes == warehouse.read("dim_date").dtypes
+    assert keys(spark.sql(f"SELECT * FROM followed.{PRICES.name} NATURAL JOIN followed.dim_date")) == [1, 3]
 
     bootstrap.rebuild(warehouse)
     listed = {entry.name: entry.description for entry in spark.catalog.listTables("followed") if not entry.isTemporary}
     assert listed == {name: table.description for name, table in TABLES.items()}
     assert spark.table(f"followed.{PRICES.name}").count() == 0
-    assert "VARCHAR(50) DEFAULT 'average'" in spark.sql(f"SHOW CREATE TABLE followed.{PRICES.name}").first()[0]
+    assert "VARCHAR(50) DEFAULT 'average'" in spark.sql(f"SHOW CREATE TABLE followed_files.{PRICES.name}").first()[0]
     assert rows(warehouse.describe(), "table_name", "n_rows") == [(name, 0) for name in sorted(TABLES)]
 
 

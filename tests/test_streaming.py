@@ -138,7 +138,7 @@ def test_price_files_are_loaded_exactly_once(spark, warehouse, tmp_path, stop_in
 
 
 def test_a_running_stream_merges_its_small_folders(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_YEAR", 2)
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_SECTION", 2)
     monkeypatch.setattr(runner, "KEPT_VERSIONS", 1)
     folder = tmp_path / "landing"
     folder.mkdir()
@@ -153,11 +153,35 @@ def test_a_running_stream_merges_its_small_folders(spark, warehouse, tmp_path, m
     assert (len(landed.current().parts), landed.unreferenced_folders()) == (1, [])
 
 
-def test_a_price_file_with_other_columns_stops_the_stream(spark, warehouse, tmp_path):
+def test_streamed_price_files_are_read_like_those_of_a_batch_load(spark, warehouse, tmp_path):
+    def drain() -> None:
+        files = price_file_stream(spark, str(folder))
+        landing.ingest_prices(warehouse, files, str(tmp_path / "progress")).awaitTermination()
+
     folder = tmp_path / "landing"
     folder.mkdir()
-    (folder / "swapped.csv").write_text(",".join(reversed(PRICE_FEED_COLUMNS)) + "\n,,,,,,,,QA,2024-01-01\n")
-    with pytest.raises(StreamingQueryException, match="swapped.csv"):
-        landing.ingest_prices(
-            warehouse, price_file_stream(spark, str(folder)), str(tmp_path / "progress")
-        ).awaitTermination()
+    header = "sales_mwh,price_cents_per_kwh,price_per_kwh,sectorName,state,date"
+    (folder / "reordered [1] 5%.csv").write_text(f"{header}\n7,,,,QA,2024-01-01\n1,234.5,,,,QA,2024-01-01\n")
+    drain()
+    assert rows(warehouse.read(PRICES), "region", "sales_mwh") == [("QA", "7.00")]
+    assert "row:surplus_cells" in warehouse.refused_rows(PRICES).first().broken_rules
+
+    (folder / "narrow.csv").write_text("date,state\n2024-01-01,QA\n")
+    with pytest.raises(StreamingQueryException, match="narrow.csv lacks"):
+        drain()
+
+
+@pytest.mark.parametrize(
+    ("job", "result"),
+    [(rollups.track_latest_readings, rollups.LATEST_READINGS), (sessions.track_sessions, sessions.REPORTING_SESSIONS)],
+    ids=["latest", "sessions"],
+)
+def test_one_reading_rewrites_only_its_own_bucket(spark, warehouse, tmp_path, job, result):
+    folder, files = tmp_path / "landing", []
+    folder.mkdir()
+    for delivery in ([reading(number, facility=number) for number in range(12)], [reading(99, facility=3, hours=1)]):
+        pq.write_table(table(READINGS.schema, delivery), folder / f"{len(delivery)}.parquet")
+        job(warehouse, reading_stream(spark, str(folder)), str(tmp_path / "progress")).awaitTermination()
+        files.append(set(warehouse.read(result).inputFiles()))
+    assert len(files[0]) > 5 and len(files[0] - files[1]) == 1
+    assert rows(warehouse.read(result), "datacenter_id") == [(number,) for number in range(12)]

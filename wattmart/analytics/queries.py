@@ -1,4 +1,9 @@
-"""The dashboard's measures, each computed from the tables of a data folder."""
+"""The dashboard's measures, each computed from the tables of a data folder.
+
+``options`` change the years, limits and other defaults of the analysis that a query calls.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +24,17 @@ from wattmart.sources.extracts import read_table, read_tables
 from wattmart.sources.warehouse import trial_warehouse
 
 
-def series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of three states in January 2024."""
+def series_slice(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = ("sales_mwh",),
+    regions: Sequence[str] = ("QA", "XB", "ZD"),
+    first_month: str = "2024-01",
+    last_month: str = "2024-01",
+) -> DataFrame:
+    """Some measures of some regions and months: by default, the sales of three states in January 2024."""
     fact = read_table(spark, data_dir, "electricity_prices")
-    return prices.series_slice(fact, ["sales_mwh"], ["QA", "XB", "ZD"], "2024-01", "2024-01")
+    return prices.series_slice(fact, measures, regions, first_month, last_month)
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +52,15 @@ def sector_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.sector_price_matrix(read_table(spark, data_dir, "electricity_prices"))
 
 
-def price_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_growth_ranking(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Regions ranked by price growth from 2020 to 2024, beside the capacity they added."""
-    return prices.price_growth_ranking(*read_tables(spark, data_dir, "electricity_prices", "datacenters"))
+    return prices.price_growth_ranking(*read_tables(spark, data_dir, "electricity_prices", "datacenters"), **options)
 
 
-def price_change_around_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change_around_opening(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Household prices in the year before and the year after each facility opened."""
-    return prices.price_change_around_opening(*read_tables(spark, data_dir, "datacenters", "electricity_prices"))
+    tables = read_tables(spark, data_dir, "datacenters", "electricity_prices")
+    return prices.price_change_around_opening(*tables, **options)
 
 
 def consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +73,9 @@ def consumption_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.consumption_cube(*read_tables(spark, data_dir, "energy_readings", "datacenters"))
 
 
-def top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_consumers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The five largest consumers of each state and year."""
-    return consumption.top_consumers(*read_tables(spark, data_dir, "energy_readings", "datacenters"))
+    return consumption.top_consumers(*read_tables(spark, data_dir, "energy_readings", "datacenters"), **options)
 
 
 def ai_efficiency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +83,9 @@ def ai_efficiency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.ai_efficiency_comparison(*read_tables(spark, data_dir, "energy_readings", "datacenters"))
 
 
-def renewable_claim_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewable_claim_gap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each facility's declared renewable percentage against its metered one."""
-    return consumption.renewable_claim_gap(*read_tables(spark, data_dir, "datacenters", "energy_readings"))
+    return consumption.renewable_claim_gap(*read_tables(spark, data_dir, "datacenters", "energy_readings"), **options)
 
 
 def state_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +93,10 @@ def state_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.state_peak_days(*read_tables(spark, data_dir, "energy_readings", "datacenters"))
 
 
-def facility_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_energy_cost(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each facility's monthly bill at its state's commercial price."""
     tables = read_tables(spark, data_dir, "energy_readings", "datacenters", "electricity_prices")
-    return consumption.facility_energy_cost(*tables)
+    return consumption.facility_energy_cost(*tables, **options)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +109,14 @@ def daily_energy_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series.daily_energy_fill(read_table(spark, data_dir, "energy_readings"))
 
 
-def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_spikes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The facility days far above or below the median of the four weeks before."""
-    return daily_series.consumption_spikes(read_table(spark, data_dir, "energy_readings"))
+    return daily_series.consumption_spikes(read_table(spark, data_dir, "energy_readings"), **options)
 
 
-def consumption_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_change_points(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The day on which each facility's level of use shifted most."""
-    return daily_series.consumption_change_points(read_table(spark, data_dir, "energy_readings"))
+    return daily_series.consumption_change_points(read_table(spark, data_dir, "energy_readings"), **options)
 
 
 def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +146,10 @@ def subsidy_timeline_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return subsidies.subsidy_timeline_growth(*read_tables(spark, data_dir, "subsidy_timeline", "datacenters"))
 
 
-def base_year_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_year_increase(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Projected national prices as a percent increase over 2024."""
     projections = read_table(spark, data_dir, "price_projections")
-    return outlook.base_year_increase(projections.select("year", "data_type", "national_avg_price_cents"))
+    return outlook.base_year_increase(projections.select("year", "data_type", "national_avg_price_cents"), **options)
 
 
 def outlook_versus_measured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +158,10 @@ def outlook_versus_measured(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.outlook_versus_measured(*read_tables(spark, data_dir, *names))
 
 
-def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each state's facilities, energy, price and subsidy side by side."""
     names = ("datacenters", "energy_readings", "electricity_prices", "state_subsidies")
-    return states.state_scorecard(*read_tables(spark, data_dir, *names))
+    return states.state_scorecard(*read_tables(spark, data_dir, *names), **options)
 
 
 def datacenter_grid_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,15 +176,16 @@ def grid_operator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.grid_operator_summary(*tables)
 
 
-def health_cost_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_cost_by_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The national health costs, shared among the states by datacenter energy."""
     metrics = read_table(spark, data_dir, "impact_metrics").where(F.col("list_name") == HEALTH_IMPACT.name)
-    return states.health_cost_by_state(metrics, *read_tables(spark, data_dir, "energy_readings", "datacenters"))
+    tables = read_tables(spark, data_dir, "energy_readings", "datacenters")
+    return states.health_cost_by_state(metrics, *tables, **options)
 
 
-def capacity_buildout(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_buildout(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Opened and cumulative capacity per state and year."""
-    return facilities.capacity_buildout(read_table(spark, data_dir, "datacenters"))
+    return facilities.capacity_buildout(read_table(spark, data_dir, "datacenters"), **options)
 
 
 def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,19 +198,19 @@ def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return facilities.resolve_entities(read_table(spark, data_dir, "datacenters"))
 
 
-def facility_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_map_grid(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Facilities and energy in map cells of one degree and of a tenth of a degree."""
-    return geography.facility_map_grid(*read_tables(spark, data_dir, "datacenters", "energy_readings"))
+    return geography.facility_map_grid(*read_tables(spark, data_dir, "datacenters", "energy_readings"), **options)
 
 
-def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_competitor(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each facility's rivals within ten kilometres, and the nearest of them."""
-    return geography.nearest_competitor(read_table(spark, data_dir, "datacenters"))
+    return geography.nearest_competitor(read_table(spark, data_dir, "datacenters"), **options)
 
 
-def campus_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def campus_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Campuses: facilities joined by chains of sites at most a kilometre apart."""
-    return geography.campus_clusters(read_table(spark, data_dir, "datacenters"))
+    return geography.campus_clusters(read_table(spark, data_dir, "datacenters"), **options)
 
 
 def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +225,7 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.price_percentiles(read_table(spark, data_dir, "electricity_prices"))
 
 
-def stratified_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_reading_sample(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """A weighted sample of 200 readings from each state."""
-    return estimates.stratified_reading_sample(*read_tables(spark, data_dir, "energy_readings", "datacenters"))
+    tables = read_tables(spark, data_dir, "energy_readings", "datacenters")
+    return estimates.stratified_reading_sample(*tables, **options)

@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from wattmart.analytics.states import MONEY_UNIT
 from wattmart.errors import WarehouseError
 from wattmart.models import queries as model_queries
 from wattmart.operators import queries as operator_queries
+from wattmart.operators.cascade import children_of
 from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, derived, feeds, loads, merges, retention
 from wattmart.plans import queries as plan_queries
 from wattmart.plans.batch import OnError
@@ -69,7 +72,9 @@ _ARGUMENTS = {
     "--load-id": {"help": "names the load, so that running it again finishes it and doubles nothing"},
     "--facility-file": {"default": loads.INPUT_FILES[FACILITIES.name]},
     "--price-file": {"default": loads.INPUT_FILES[PRICES.name]},
-    "--single-line": {"action": "store_true", "help": "no cell holds a line break, so large files can be split"},
+    "--date-format": {"action": "append", "default": [], "help": "also read dates like this, such as M/d/yyyy"},
+    "--truncate": {"action": "store_true", "help": "ignore the time of day of a price, and do not drop its row"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter, as text or JSON"},
     "--focus-state": {"default": dashboard.FOCUS_STATE},
     "--money-unit": {"default": MONEY_UNIT, "help": "how the health metrics spell millions of dollars"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
@@ -88,12 +93,15 @@ _ARGUMENTS = {
 }
 _WAREHOUSE = ("--warehouse", "--database")
 _LOADING = (*_WAREHOUSE, "--input", "--on-error")
+_DATES = ("--date-format", "--truncate")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
-_COMMANDS: dict[Command, Sequence[str]] = {}
+_COMMANDS: dict[Command, Sequence[str | tuple[str, ...]]] = {}
 
 
-def _command(*arguments: str) -> Callable[[Command], Command]:
+def _command(*arguments: str | tuple[str, ...]) -> Callable[[Command], Command]:
+    """Register a command with its arguments. Of those in a tuple, exactly one must be given."""
+
     def register(run: Command) -> Command:
         _COMMANDS[run] = arguments
         return run
@@ -108,7 +116,7 @@ def setup(spark: SparkSession, args: Namespace) -> DataFrame:
     return bootstrap.set_up(_warehouse(spark, args), inputs, args.on_error)
 
 
-@_command(*_LOADING, "--load-id", "--facility-file", "--price-file", "--single-line")
+@_command(*_LOADING, "--load-id", "--facility-file", "--price-file", *_DATES)
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the facility and price files of the input folder, and verify the warehouse."""
     return loads.load_folder(
@@ -117,7 +125,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
         files={FACILITIES.name: args.facility_file, PRICES.name: args.price_file},
         on_error=args.on_error,
         load_id=args.load_id,
-        multiline=not args.single_line,
+        **_date_options(args),
     ).verification
 
 
@@ -133,18 +141,19 @@ def summarize_readings(spark: SparkSession, args: Namespace) -> None:
     refresh_monthly_summary(_warehouse(spark, args), spark.read.parquet(args.input), args.increment_id)
 
 
-@_command(*_LOADING, "--load-id")
+@_command(*_LOADING, "--load-id", "--date-format")
 def upsert_facilities(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a facility file into the dimension."""
     feed = feeds.read_facility_file(spark, args.input)
-    return merges.upsert_facilities(_warehouse(spark, args), feed, **_load_options(args)).groupBy("action").count()
+    options = _load_options(args) | {"date_formats": args.date_format}
+    return merges.upsert_facilities(_warehouse(spark, args), feed, **options).groupBy("action").count()
 
 
-@_command(*_LOADING, "--load-id")
+@_command(*_LOADING, "--load-id", *_DATES)
 def restate_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let a price file replace what is stored for its regions, days and sectors."""
-    feed = feeds.read_price_file(spark, args.input)
-    return merges.restate_prices(_warehouse(spark, args), feed, **_load_options(args)).groupBy("origin").count()
+    feed, options = feeds.read_price_file(spark, args.input), _load_options(args) | _date_options(args)
+    return merges.restate_prices(_warehouse(spark, args), feed, **options).groupBy("origin").count()
 
 
 @_command(*_WAREHOUSE)
@@ -153,12 +162,12 @@ def remove_reloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return merges.remove_reloaded_rows(_warehouse(spark, args)).agg(F.sum("copies_removed").alias("rows_removed"))
 
 
-@_command(*_WAREHOUSE)
+@_command(*_WAREHOUSE, "--on-error")
 def derive_columns(spark: SparkSession, args: Namespace) -> None:
     """Recompute the supplemental columns that follow from other stored values."""
     warehouse = _warehouse(spark, args)
-    derived.refresh_subsidy_columns(warehouse)
-    derived.refresh_price_increases(warehouse)
+    derived.refresh_subsidy_columns(warehouse, args.on_error)
+    derived.refresh_price_increases(warehouse, on_error=args.on_error)
 
 
 @_command("table", "condition", *_WAREHOUSE)
@@ -188,6 +197,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     for name in warehouse.table_names():
         for folder in warehouse.table(name).unreferenced_folders():
             print(folder)
+    for folder in dashboard.past_extracts(warehouse):
+        print(folder)
 
 
 @_command(*_WAREHOUSE, "statement", "--save")
@@ -210,10 +221,15 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command(*_WAREHOUSE, "--url", "--replace", "--tables")
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Append tables to a relational database."""
+    """Add the rows that a relational database lacks, creating its tables with their declared constraints."""
     warehouse, database = _warehouse(spark, args), _database(spark, args)
-    for table in map(warehouse.table, args.tables):
-        log.info("%s: published %d rows", table.spec.name, database.publish(table.read(), table.spec, args.replace))
+    tables = [table for name, table in TABLES.items() if name in args.tables]
+    emptied = {child.name for table in tables for child, _ in children_of(table) if database.has_table(child)}
+    if args.replace and (lost := emptied.difference(args.tables)):
+        raise WarehouseError(f"replacing these tables would empty {', '.join(sorted(lost))}; publish those too")
+    for table in tables:
+        added = database.publish(warehouse.read(table), table, args.replace, only_new=True, constraints=True)
+        log.info("%s: published %d rows", table.name, added)
 
 
 @_command(*_WAREHOUSE, "--url", "--tables")
@@ -225,11 +241,11 @@ def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
     return verify_load(warehouse.read_all())
 
 
-@_command("job", *_WAREHOUSE, "--input", "--checkpoint", "--every")
+@_command("job", *_WAREHOUSE, "--input", "--checkpoint", "--every", *_DATES)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of price files or of reading files."""
     if args.job == "prices":
-        start, inputs = landing.ingest_prices, [price_file_stream(spark, args.input)]
+        start, inputs = partial(landing.ingest_prices, **_date_options(args)), [price_file_stream(spark, args.input)]
     else:
         start, inputs = (_READING_STREAMS | _FACILITY_STREAMS)[args.job], [reading_stream(spark, args.input)]
     warehouse = _warehouse(spark, args)
@@ -249,7 +265,8 @@ def clean_facilities(spark: SparkSession, args: Namespace) -> None:
     """Repair a raw facility list into a folder that 'load' accepts."""
     folder = Location(spark, args.output)
     cleaned = cleaning.clean_facility_list(feeds.read_facility_file(spark, args.input))
-    cleaned.write(str(folder / loads.INPUT_FILES[FACILITIES.name]), str(folder / "set_aside.csv"))
+    names = (loads.INPUT_FILES[FACILITIES.name], "set_aside.csv", "changed_cells.csv")
+    cleaned.write(*(str(folder / name) for name in names))
 
 
 @_command("--input", "--output")
@@ -259,10 +276,11 @@ def extract_prices(spark: SparkSession, args: Namespace) -> None:
     api_prices.write_price_file(spark.read.parquet(args.input), str(path))
 
 
-@_command("name", "--input", "--save")
+@_command("name", ("--input", "--warehouse"), "--set", "--save")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run an audit, analysis, model or trial job on a folder of <table>.parquet extracts."""
-    return QUERIES[args.name](spark, args.input)
+    """Run an audit, analysis, model or trial job on a warehouse or a folder of <table>.parquet extracts."""
+    parameters = {name: _json_or_text(value) for name, _, value in (setting.partition("=") for setting in args.set)}
+    return QUERIES[args.name](spark, args.input or Warehouse(spark, args.warehouse), **parameters)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -290,7 +308,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            if isinstance(argument, str):
+                command.add_argument(argument, **_ARGUMENTS[argument])
+            else:
+                choice = command.add_mutually_exclusive_group(required=True)
+                for option in argument:
+                    choice.add_argument(option, help=_ARGUMENTS[option]["help"])
     return parser
 
 
@@ -302,6 +325,17 @@ def _load_options(args: Namespace) -> dict:
     return {"on_error": args.on_error, "token": Token(args.load_id) if args.load_id else None}
 
 
+def _date_options(args: Namespace) -> dict:
+    return {"date_formats": args.date_format, "truncate": args.truncate}
+
+
+def _json_or_text(value: str) -> object:
+    try:
+        return json.loads(value)
+    except json.JSONDecodeError:
+        return value
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     credentials = {name: os.environ[source] for name, source in CREDENTIAL_VARIABLES.items() if source in os.environ}
     database = Database(spark, args.url, credentials)

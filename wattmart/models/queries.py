@@ -10,14 +10,14 @@ from wattmart.sources.extracts import read_table, read_tables
 log = logging.getLogger(__name__)
 
 
-def price_linear_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_linear_projection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each region's and sector's yearly price, projected to 2030 on a straight line."""
-    return price_outlook.project_prices(read_table(spark, data_dir, "electricity_prices"))
+    return price_outlook.project_prices(read_table(spark, data_dir, "electricity_prices"), **options)
 
 
-def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The monthly prices of 2024 as forecast from 2020 to 2023, beside the actual ones."""
-    return price_outlook.forecast_prices(read_table(spark, data_dir, "electricity_prices")).predictions
+    return price_outlook.forecast_prices(read_table(spark, data_dir, "electricity_prices"), **options).predictions
 
 
 def price_capacity_panel_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +25,10 @@ def price_capacity_panel_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.fit_price_on_capacity(*read_tables(spark, data_dir, "electricity_prices", "datacenters"))
 
 
-def causal_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def causal_price_effect(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The part of each state's household price rise that its datacenter growth accounts for."""
     tables = read_tables(spark, data_dir, "electricity_prices", "datacenters", "energy_readings")
-    return causal.causal_price_effect(*tables)
+    return causal.causal_price_effect(*tables, **options)
 
 
 def consumption_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

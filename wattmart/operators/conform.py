@@ -41,8 +41,8 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def keep_source(df: DataFrame) -> DataFrame:
-    """Remember each row's present cells in ``source_row``."""
-    return df.withColumn(SOURCE, F.struct(*df.columns))
+    """Remember each row's present cells in ``source_row``, unless an earlier step has."""
+    return df if SOURCE in df.columns else df.withColumn(SOURCE, F.struct(*df.columns))
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str], formats: Sequence[str] = ()) -> DataFrame:
@@ -138,7 +138,7 @@ def conform(df: DataFrame, table: Table, loaded_at: datetime | None = None, carr
 
     The result has the table's columns, those to ``carry``, ``broken_rules`` and ``source_row``.
     """
-    rows = apply_defaults(df if SOURCE in df.columns else keep_source(df), table, loaded_at, carry)
+    rows = apply_defaults(keep_source(df), table, loaded_at, carry)
     rows = coerce_types(flag(rows, required_rules(table, rows.columns)), table)
     return flag(rows, range_rules(table, rows.columns) + domain_rules(table, rows.columns))
 

@@ -26,14 +26,6 @@ def with_known_size(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep only the rows that match ``wanted`` in its columns if that takes no shuffle, else keep all.
-
-    This spares a later join or aggregate the stored rows that a small batch has nothing to do with.
-    """
-    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,9 +39,10 @@ def lookup_join(
     """Join ``rows`` with a ``lookup`` that has few rows per key; ``how`` is inner, left, semi or anti.
 
     A lookup of checked, small size is broadcast. Otherwise each key that holds more than one shuffle
-    partition's share of ``rows`` is split that many ways, and only its lookup rows are copied. The
-    split hashes ``spread_by`` (by default the whole row) with the input partition, which parts even
-    identical rows. ``only_if`` is a further condition for two rows to match.
+    partition's share of ``rows`` is split that many ways, and only its lookup rows are copied. Those
+    keys are found once, by a job of their own. The split hashes ``spread_by`` (by default the whole row)
+    with the input partition, which parts even identical rows. ``only_if`` is a further condition for
+    two rows to match.
     """
     renamed = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     matches = _equal(keys, "_lookup_", nulls_equal)
@@ -58,7 +51,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(renamed), matches, how)
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
+        hot = F.broadcast(materialize(_hot_keys(rows, keys)))
         ways = F.coalesce("_ways", F.lit(1))
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), ways)
         salted = rows.join(hot, _equal(keys, "_hot_", True), "left").select(*rows.columns, salt.alias("_salt"))

@@ -6,13 +6,13 @@ every row the key that it had before.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmart.errors import WarehouseError
-from wattmart.scratch import Scratch
+from wattmart.operators.rows import observed
+from wattmart.scratch import Scratch, materialize
 
 BLOCK = "_block"
 
@@ -45,16 +45,16 @@ def ordered_blocks(df: DataFrame, order_by: Sequence[str], scratch: Scratch) ->
 
 
 def number_blocks(blocks: DataFrame, key: str, after: int = 0) -> DataFrame:
-    """Number the rows of a scan of whole blocks from ``after + 1``. Only one count per block is collected."""
-    position = F.col("_metadata.row_index")
-    sizes = {}
-    for block, rows, last in blocks.groupBy(BLOCK).agg(F.count("*"), F.max(position)).collect():
-        if rows != last + 1:
-            raise WarehouseError(f"block {block} is not one whole file, so its rows cannot be numbered by position")
-        sizes[block] = rows
-    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=after + 1)
-    first_by_block = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<long>")
-    return blocks.select((F.get(first_by_block, BLOCK) + position).alias(key), *blocks.drop(BLOCK).columns)
+    """Number the rows of a scan of whole blocks from ``after + 1``, by joining a table of the blocks' offsets."""
+    positioned, rows = blocks.select("*", F.col("_metadata.row_index").alias("_position")), F.col("_rows")
+    sizes = positioned.groupBy(BLOCK).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+    offsets = sizes.withColumn("_first", F.sum(rows).over(Window.orderBy(BLOCK)) - rows + after + 1)
+    offsets, seen = observed(offsets, torn=F.min(F.when(rows != F.col("_last") + 1, F.col(BLOCK))))
+    offsets = materialize(offsets.select(BLOCK, "_first"))
+    if (torn := seen.get["torn"]) is not None:
+        raise WarehouseError(f"block {torn} is not one whole file, so its rows cannot be numbered by position")
+    numbered = positioned.join(offsets, BLOCK)
+    return numbered.select((F.col("_first") + F.col("_position")).alias(key), *blocks.drop(BLOCK).columns)
 
 
 def greatest_key(df: DataFrame, key: str) -> int:

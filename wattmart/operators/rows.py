@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,12 @@ def filter_last(df: DataFrame, condition: Column) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct("*")))))
 
 
+def observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Have the first action on the returned rows also compute some aggregates, so that they need no scan."""
+    observation = Observation()
+    return df.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattmart.errors import LoadRefused
@@ -15,6 +15,7 @@ from wattmart.operators.conform import SOURCE
 from wattmart.operators.integrity import BROKEN, Rule, flag, is_sound, orphan_keys, repeated_keys, rule_counts
 from wattmart.operators.joins import fits_broadcast, lookup_join
 from wattmart.operators.keys import number_blocks, with_block
+from wattmart.operators.rows import observed
 from wattmart.schema.spec import Table
 from wattmart.scratch import Scratch
 from wattmart.session import run_together
@@ -69,6 +70,7 @@ class Batch:
 
     The rows are staged once, in one folder per verdict. The input is thus parsed a single time, and
     what is checked is exactly what is written, even if the input changes or an executor is lost.
+    ``counts`` has the number of rows by verdict as they were staged.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, screened: DataFrame):
@@ -77,8 +79,7 @@ class Batch:
         self.target = warehouse.table(table)
         self.base = self.target.current()
         self.scratch = Scratch(warehouse.spark)
-        self._counts: Counter | None = None
-        self._stage(screened.withColumn(SOURCE, F.when(verdict_is(INVALID), F.to_json(SOURCE))))
+        self._stage(_with_source_text(screened))
 
     def __enter__(self) -> "Batch":
         return self
@@ -86,19 +87,12 @@ class Batch:
     def __exit__(self, *failure) -> None:
         self.scratch.close()
 
-    @property
-    def counts(self) -> Counter:
-        """The number of rows by verdict."""
-        if self._counts is None:
-            self._counts = Counter(dict(self.rows.groupBy(VERDICT).count().collect()))
-        return self._counts
-
-    def check_keys(self, stored: DataFrame) -> None:
+    def check_keys(self, stored: DataFrame | None) -> None:
         """Refuse rows that refer to a missing parent, and all sound rows that share a unique value.
 
-        ``stored`` holds the rows of the table with which the batch could collide. The offending values
-        are found first, from the key columns alone. They are usually few, and are then broadcast to
-        the rows, which are never shuffled.
+        ``stored`` holds the rows of the table with which the batch could collide; None says that the
+        caller has seen to uniqueness. The offending values are found first, from the key columns alone.
+        They are usually few, and are then broadcast to the rows, which are never shuffled.
         """
         sound = self._staged.where(verdict_is(ACCEPTED))
         findings = []
@@ -106,25 +100,27 @@ class Batch:
             parent = self.warehouse.read(key.parent).select(F.col(key.parent.primary_key).alias(key.column))
             findings.append((orphan_keys(self._staged, parent, [key.column]), "no_parent", INVALID))
         for column in self.table.unique_columns:
-            if column in sound.columns:
+            if stored is not None and column in sound.columns:
                 findings.append((repeated_keys(sound, [column], stored).select(column), "duplicate_key", DUPLICATE))
-        searches = [partial(self.scratch.materialize, values) for values, _, _ in findings]
+        searches = [partial(self._search, values) for values, _, _ in findings]
         for values, (_, rule, verdict) in zip(run_together(self.warehouse.spark, searches), findings):
-            self.set_aside(values, rule, verdict)
+            if values is not None:
+                self.set_aside(values, rule, verdict)
+
+    def substitute(self, verdict: str, screened: DataFrame) -> None:
+        """Put further screened rows in the place of all that have ``verdict``."""
+        self._stage(self.rows.where(~verdict_is(verdict)).unionByName(with_block(_with_source_text(screened))))
 
     def set_aside(self, values: DataFrame, rule: str, verdict: str) -> None:
         """Give ``verdict`` to the rows that hold one of the distinct ``values`` of a column.
 
         A row that already has this verdict gains the rule; one that has another is left as it is.
         """
-        if values.isEmpty():
-            return
         (column,) = values.columns
         listed = values.withColumn("_listed", F.lit(True))
         hit = F.col("_listed") & verdict_is(ACCEPTED, verdict)
         marked = flag(lookup_join(self.rows, listed, [column], "left", nulls_equal=True), [Rule(column, rule, hit)])
         self.rows = marked.withColumn(VERDICT, F.when(hit, verdict).otherwise(F.col(VERDICT))).drop("_listed")
-        self._counts = None
         if not fits_broadcast(listed):
             # Every later step would otherwise repeat the shuffle.
             self._stage(self.rows)
@@ -152,39 +148,61 @@ class Batch:
         """
         self._fail_if_strict(on_error)
         writes = [lambda: self.target.write(self.accepted(), self.base), lambda: self._quarantine(token)]
-        draft, _ = run_together(self.warehouse.spark, writes)
-        return self._report(self.target.publish(draft, token=token))
+        draft, refused = run_together(self.warehouse.spark, writes)
+        stored = self.target.publish(draft, token=token)
+        log.info("%s: stored %d rows", self.table.name, stored)
+        return LoadReport(
+            self.table.name,
+            rows_read=self.counts.total(),
+            rows_unmatched=self.counts[UNMATCHED],
+            rows_invalid=refused[INVALID],
+            rows_duplicate_key=refused[DUPLICATE],
+            rows_withheld=self.counts.total() - self.counts[UNMATCHED] - refused.total() - draft.rows,
+            rows_stored=stored,
+        )
 
     def _stage(self, rows: DataFrame) -> None:
-        self.rows = self._staged = self.scratch.materialize(with_block(rows), VERDICT)
+        rows, seen = _counted(with_block(rows))
+        self.rows = self._staged = self.scratch.materialize(rows, VERDICT)
+        self.counts = Counter(seen.get)
+
+    def _search(self, values: DataFrame) -> DataFrame | None:
+        values, seen = observed(values, found=F.count("*"))
+        stored = self.scratch.materialize(values)
+        return stored if seen.get["found"] else None
 
     def _refused(self) -> DataFrame:
         return self.rows.where(verdict_is(INVALID, DUPLICATE))
 
+    def _may_have_refused(self) -> bool:
+        return self.rows is not self._staged or self.counts[INVALID] + self.counts[DUPLICATE] > 0
+
     def _fail_if_strict(self, on_error: OnError) -> None:
-        if OnError(on_error) is OnError.FAIL and (refused := self.counts[INVALID] + self.counts[DUPLICATE]):
+        if OnError(on_error) is OnError.FAIL and self._may_have_refused() and (refused := self._refused().count()):
             reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rule_counts(self._refused()).collect()))
             raise LoadRefused(f"{refused} rows cannot be stored in {self.table.name}: {reasons}")
 
-    def _quarantine(self, token: Token | None) -> None:
-        if refused := self.counts[INVALID] + self.counts[DUPLICATE]:
-            converted = F.to_json(F.struct(*(name for name in self.table.columns if name in self.rows.columns)))
-            entries = self._refused().select(
-                F.lit(token.writer if token else uuid.uuid4().hex).alias("load_id"),
-                F.split(BROKEN, ",").alias("broken_rules"),
-                F.coalesce(SOURCE, converted).alias("source_row"),
-            )
-            self.warehouse.quarantine(self.table).create().append(entries, token)
-            log.warning("%s: %d rows went to the quarantine", self.table.name, refused)
-
-    def _report(self, rows_stored: int) -> LoadReport:
-        log.info("%s: stored %d rows", self.table.name, rows_stored)
-        return LoadReport(
-            self.table.name,
-            rows_read=self.counts.total(),
-            rows_unmatched=self.counts[UNMATCHED],
-            rows_invalid=self.counts[INVALID],
-            rows_duplicate_key=self.counts[DUPLICATE],
-            rows_withheld=self.counts[WITHHELD],
-            rows_stored=rows_stored,
+    def _quarantine(self, token: Token | None) -> Counter:
+        """Copy the refused rows to the quarantine, and return their number by verdict."""
+        if not self._may_have_refused():
+            return Counter()
+        refused, seen = _counted(self._refused())
+        converted = F.to_json(F.struct(*(name for name in self.table.columns if name in self.rows.columns)))
+        entries = refused.select(
+            F.lit(token.writer if token else uuid.uuid4().hex).alias("load_id"),
+            F.split(BROKEN, ",").alias("broken_rules"),
+            F.coalesce(SOURCE, converted).alias("source_row"),
         )
+        quarantine = self.warehouse.quarantine(self.table).create()
+        if added := quarantine.publish(quarantine.write(entries), token=token):
+            log.warning("%s: %d rows went to the quarantine", self.table.name, added)
+        return Counter(seen.get)
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    verdicts = (ACCEPTED, INVALID, DUPLICATE, UNMATCHED, WITHHELD)
+    return observed(rows, **{verdict: F.count_if(verdict_is(verdict)) for verdict in verdicts})
+
+
+def _with_source_text(screened: DataFrame) -> DataFrame:
+    return screened.withColumn(SOURCE, F.when(verdict_is(INVALID), F.to_json(SOURCE)))

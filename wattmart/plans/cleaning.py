@@ -2,9 +2,11 @@
 
 1. Cells are repaired where the intent is plain: units, digit grouping, degrees and minutes, a lost
    minus sign, month-first dates, yes and no, stray spaces.
-2. A row without a usable name, company and state cannot be told from others and is set aside.
+2. A row without a usable name, company and state cannot be told from others and is set aside,
+   as is one whose cells have slipped.
 3. A company is spelled in its most frequent way, and the rows of one facility become one.
 4. What is still missing is filled from the facility's town, else its state, else the whole list.
+   Filled values are guesses, so every one is listed in a file beside the clean one.
 """
 
 from collections.abc import Sequence
@@ -20,7 +22,7 @@ from wattmart.operators.joins import lookup_join
 from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import INPUT_RULES
 from wattmart.scratch import Scratch
-from wattmart.sources.csv import write_csv
+from wattmart.sources.csv import SLIPPED, write_csv
 
 UNKNOWN_CITY = "Unknown"
 
@@ -28,6 +30,7 @@ _RULES = INPUT_RULES["facility_feed"]
 _IDENTITY = ("name", "company", "state")
 _DETAILS = tuple(name for name in _RULES.columns if name not in _IDENTITY)
 _AVERAGED = ("latitude", "longitude", "capacity_mw", "opening_date", "renewable_pct")
+_CHANGES = ("imputed", "repaired")
 _MONTH_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _SEXAGESIMAL = r"""\A([0-9.]+)° ?(?:([0-9.]+)['′] ?)?(?:([0-9.]+)["″] ?)?([NSEW])\z"""
 
@@ -42,20 +45,34 @@ class CleanedList:
     facilities: DataFrame
     set_aside: DataFrame
 
-    def write(self, path: str, set_aside_path: str) -> None:
-        """Write the facility file, and the rows that need a person, as two new CSV folders."""
+    def changed_cells(self) -> DataFrame:
+        """One row for each cell whose ``value`` was repaired or imputed, with the facility that it belongs to."""
+        cells = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(name).cast("string").alias("value"),
+                F.coalesce(*(F.when(F.find_in_set(F.lit(name), how) > 0, how) for how in _CHANGES)).alias("change"),
+            )
+            for name in _RULES.columns
+        )
+        return self.facilities.select(*_IDENTITY, F.inline(F.array(*cells))).dropna(subset=["change"])
+
+    def write(self, path: str, set_aside_path: str, changes_path: str) -> None:
+        """Write three new CSV folders: the facility file, the rows that need a person, and the changed cells."""
         write_csv(self.facilities.select(*_RULES.columns), path)
         write_csv(self.set_aside, set_aside_path)
+        write_csv(self.changed_cells(), changes_path)
 
 
 def clean_facility_list(raw: DataFrame) -> CleanedList:
     """Clean the text cells of a facility list, so that none is missing and no facility comes twice."""
     scratch = Scratch(raw.sparkSession)
     rows = scratch.materialize(_repair(raw))
-    identified = rows.dropna(subset=list(_IDENTITY))
+    unusable = _any_null(_IDENTITY) | F.col(BROKEN).contains(SLIPPED)
+    identified = rows.where(~unusable)
     filled = scratch.materialize(_impute(scratch.materialize(_merge_repeats(_unify_companies(identified)))))
 
-    nameless = rows.where(_any_null(_IDENTITY)).select(F.col(BROKEN).alias("reason"), F.to_json(SOURCE).alias(SOURCE))
+    nameless = rows.where(unusable).select(F.col(BROKEN).alias("reason"), F.to_json(SOURCE).alias(SOURCE))
     unfillable = filled.where(_any_null(_DETAILS)).select(
         F.lit("nothing_to_impute_from").alias("reason"), F.to_json(F.struct(*_RULES.columns)).alias(SOURCE)
     )

@@ -1,45 +1,35 @@
 """The two tables that a dashboard reads: a wide daily extract, and the figures of all its pages."""
 
+import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType
+from pyspark.sql.types import DateType, DoubleType
 
 from wattmart.analytics import consumption, outlook, prices, states, subsidies
 from wattmart.analytics.facilities import capacity_buildout
 from wattmart.functions.calendar import date_key, day_of, is_weekend, month_of, on_calendar
-from wattmart.functions.measures import MWH_TOTAL, mean, total_mwh
+from wattmart.functions.measures import mean, total_mwh
 from wattmart.operators.joins import lookup_join, with_known_size
 from wattmart.operators.rows import union_all
 from wattmart.schema import tables as star
-from wattmart.schema.spec import Field, Table, integer, text
+from wattmart.schema.spec import Field, Table, text
 from wattmart.scratch import materialize
 from wattmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FOCUS_STATE = "VA"
 
 _CENTS = "cents_per_kwh"
 _MILLIONS = states.MONEY_UNIT
 _FACILITY_COLUMNS = ("name", "company", "location_state", "is_ai_focused")
 
-DAILY_EXTRACT = Table(
-    "dashboard_extract",
-    (
-        star.FACILITIES.field("datacenter_id"),
-        Field("full_date", DateType()),
-        integer("year"),
-        Field("is_weekend", BooleanType()),
-        *map(star.FACILITIES.field, _FACILITY_COLUMNS),
-        Field("energy_mwh", MWH_TOTAL),
-        Field("renewable_mwh", MWH_TOTAL),
-        Field("mean_pue", DoubleType()),
-        Field("state_price_cents", DoubleType()),
-    ),
-    description="Daily energy per facility, with its calendar, facility and price attributes",
-    filed_by=lambda: F.col("full_date"),
-    sorted_by=("location_state", "datacenter_id", "full_date"),
-)
+# Folders of the warehouse: the current extract, and the one that holds drafts and earlier extracts.
+EXTRACT_FOLDER = "dashboard_extract"
+PAST_EXTRACTS_FOLDER = "_past_extracts"
 
 PAGE_FIGURES = Table(
     "dashboard_figures",
@@ -75,16 +65,31 @@ def daily_extract(readings: DataFrame, facilities: DataFrame, price_rows: DataFr
     )
     state_month = ["location_state", "month"]
     wide = lookup_join(described, with_known_size(monthly), state_month, "left", spread_by=["datacenter_id"])
-    return wide.select(*DAILY_EXTRACT.columns)
+    measures = ("energy_mwh", "renewable_mwh", "mean_pue", "state_price_cents")
+    return wide.select("datacenter_id", "full_date", "year", "is_weekend", *_FACILITY_COLUMNS, *measures)
 
 
 def export_daily_extract(
     warehouse: Warehouse, readings: DataFrame, facilities: DataFrame, price_rows: DataFrame
 ) -> DataFrame:
-    """Replace the stored extract, which has one folder per year, and return it."""
-    extract = warehouse.table(DAILY_EXTRACT).create()
-    extract.replace(daily_extract(readings, facilities, price_rows))
-    return extract.read()
+    """Replace the extract, plain Parquet with one folder per year that any tool can read, and return it.
+
+    The new extract is completed elsewhere and then trades places with the earlier one. That is kept
+    among ``past_extracts``, since this run did not write it.
+    """
+    target, past = warehouse.location / EXTRACT_FOLDER, warehouse.location / PAST_EXTRACTS_FOLDER
+    rows, draft = daily_extract(readings, facilities, price_rows), past / uuid.uuid4().hex
+    ordered = rows.hint("rebalance", "year").sortWithinPartitions("year", "location_state", "datacenter_id")
+    ordered.write.partitionBy("year").parquet(str(draft))
+    if target.exists():
+        target.move_to(past / uuid.uuid4().hex)
+    draft.move_to(target)
+    return warehouse.spark.read.schema(rows.schema).parquet(target.pattern).select(*rows.columns)
+
+
+def past_extracts(warehouse: Warehouse) -> list[str]:
+    """The folders of replaced or unfinished extracts, for an operator to remove once no job is running."""
+    return sorted(map(str, (warehouse.location / PAST_EXTRACTS_FOLDER).matching("*")))
 
 
 def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE, money_unit: str = _MILLIONS) -> DataFrame:
@@ -104,7 +109,7 @@ def refresh_pages(warehouse: Warehouse, focus_state: str = FOCUS_STATE, money_un
     }
     charts = [chart.withColumn("page", F.lit(page)) for page in pages for chart in pages[page]]
     figures = warehouse.table(PAGE_FIGURES).create()
-    figures.replace(union_all(charts))
+    figures.replace(union_all(charts).hint("rebalance"))
     return figures.read()
 
 
@@ -179,6 +184,9 @@ def _focus_state_charts(tables: Mapping[str, DataFrame], state: str) -> list[Dat
 def _health_charts(tables: Mapping[str, DataFrame], money_unit: str) -> list[DataFrame]:
     metrics, unit = tables[star.HEALTH_IMPACT.name], F.col("unit")
     fact, facilities = tables[star.CONSUMPTION.name], tables[star.FACILITIES.name]
+    units = {found for (found,) in metrics.select(unit).dropna().distinct().collect()}
+    if units and money_unit not in units:
+        log.warning("no health metric is in %s, so no cost is shared; the units are %s", money_unit, sorted(units))
     shared = states.health_cost_by_state(metrics, fact, facilities, money_unit)
     shared = shared.withColumn("share", F.concat_ws("/", "metric", "state"))
     return [

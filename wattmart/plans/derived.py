@@ -5,26 +5,37 @@ from pyspark.sql import functions as F
 
 from wattmart.analytics.outlook import base_year_increase
 from wattmart.analytics.subsidies import facility_presence, period_growth
+from wattmart.operators.conform import coerce_types, keep_source
+from wattmart.plans.batch import Batch, OnError, with_verdict
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import FACILITIES, PRICE_PROJECTIONS, STATE_SUBSIDIES
 from wattmart.sources.warehouse import Warehouse
 
 
-def refresh_subsidy_columns(warehouse: Warehouse) -> DataFrame:
+def refresh_subsidy_columns(warehouse: Warehouse, on_error: OnError = OnError.FAIL) -> DataFrame:
     """Store each state's subsidy growth from 2020 to 2024, and whether it has a facility."""
     flagged = facility_presence(warehouse.read(STATE_SUBSIDIES), warehouse.read(FACILITIES))
     grown = period_growth(flagged, "subsidy_2020_millions", "subsidy_2024_millions")
-    return _store(warehouse, STATE_SUBSIDIES, grown, "pct_change", "pct_change_2020_2024")
+    return _store(warehouse, STATE_SUBSIDIES, grown, "pct_change", "pct_change_2020_2024", on_error)
 
 
-def refresh_price_increases(warehouse: Warehouse, base_year: int = 2024) -> DataFrame:
+def refresh_price_increases(warehouse: Warehouse, base_year: int = 2024, on_error: OnError = OnError.FAIL) -> DataFrame:
     """Store each projected national price's increase over the base year."""
     increases = base_year_increase(warehouse.read(PRICE_PROJECTIONS), base_year=base_year)
-    return _store(warehouse, PRICE_PROJECTIONS, increases, "increase_pct", "national_projected_increase_pct")
-
-
-def _store(warehouse: Warehouse, table: Table, rows: DataFrame, computed: str, column: str) -> DataFrame:
-    """Replace the table, with ``computed`` in ``column``. A value too large for the column becomes null."""
-    filled = rows.withColumn(column, F.col(computed).try_cast(table.field(column).dtype))
-    warehouse.table(table).replace(filled.drop(computed))
+    return _store(warehouse, PRICE_PROJECTIONS, increases, "increase_pct", "national_projected_increase_pct", on_error)
+
+
+def _store(
+    warehouse: Warehouse, table: Table, rows: DataFrame, computed: str, column: str, on_error: OnError
+) -> DataFrame:
+    """Replace the table, with ``computed`` in ``column``.
+
+    A value too large for the column fails the job. In quarantine mode its row stays with a null there,
+    and the quarantine gets the value.
+    """
+    filled = keep_source(rows.withColumn(column, F.col(computed)).drop(computed))
+    converted = coerce_types(filled, table.as_input(table.name, {column: column}))
+    with Batch(warehouse, table, with_verdict(converted)) as batch:
+        batch.settle_refused(on_error)
+        batch.target.replace(batch.rows.select(*table.columns), base=batch.base)
     return warehouse.read(table)

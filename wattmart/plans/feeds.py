@@ -1,6 +1,7 @@
 """From the cells of the two CSV feeds to screened warehouse rows. Nothing here shuffles or writes."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,30 @@ from wattmart.schema.spec import Table
 from wattmart.schema.tables import FACILITIES, PRICES
 from wattmart.sources.csv import read_csv
 
+# The date key is looked up and not delivered, so its absence is no fault of a row's own.
+_PRICE_CELLS = replace(
+    PRICES, fields=tuple(replace(field, required=field.required and field.name != "date_id") for field in PRICES.fields)
+)
 
-def read_facility_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+
+def read_facility_file(spark: SparkSession, path: str) -> DataFrame:
     """The cells of a facility file. An unknown column is an error; an optional one may be left out."""
     optional = [name for name, target in FACILITY_TARGETS.items() if not FACILITIES.field(target).required]
-    return read_csv(spark, path, list(FACILITY_TARGETS), optional=optional, allow_extra=False, multiline=multiline)
+    return read_csv(spark, path, list(FACILITY_TARGETS), optional=optional, allow_extra=False, flag_slipped=True)
 
 
-def read_price_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_price_file(spark: SparkSession, path: str) -> DataFrame:
     """The cells of a price file that the warehouse stores. Other columns are ignored."""
-    return read_csv(spark, path, list(PRICE_TARGETS), multiline=multiline)
+    return read_csv(spark, path, list(PRICE_TARGETS), flag_slipped=True)
 
 
-def screen_facilities(feed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def screen_facilities(
+    feed: DataFrame, loaded_at: datetime | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Rename, convert, stamp and check the rows of a facility feed."""
     renamed = rename_columns(missing_to_null(keep_source(feed)), FACILITY_TARGETS)
+    if date_formats and "opening_date" in renamed.columns:
+        renamed = parse_dates(renamed, ["opening_date"], date_formats)
     return with_verdict(conform(renamed, FACILITIES, loaded_at))
 
 
@@ -65,7 +75,7 @@ def screen_prices(
     keyed = date_key_lookup(dated, calendar, "date", truncate)
     keyed = keyed.withColumn("_unmatched", is_sound() & F.col("date_id").isNull())
     extra = ["date", "_unmatched", *carry]
-    facts = conform(project_price_fact(keyed, [BROKEN, SOURCE, *extra]), PRICES, carry=extra)
+    facts = conform(project_price_fact(keyed, [BROKEN, SOURCE, *extra]), _PRICE_CELLS, carry=extra)
     return with_verdict(facts, F.col("_unmatched")).drop("_unmatched")
 
 

@@ -1,4 +1,4 @@
-"""Bring a stored table up to date with new rows, touching only the years in which they fall."""
+"""Bring a stored table up to date with new rows, touching only the sections in which they fall."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.joins import narrowed_to
+from wattmart.operators.rows import observed
 from wattmart.scratch import Scratch
 from wattmart.sources.stored import StoredTable, Token
 
@@ -16,7 +16,7 @@ def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     """One copy of each row that the table does not hold yet. Rows without a key are all new."""
     key = table.spec.primary_key
     keyed = rows.where(F.col(key).isNotNull()).dropDuplicates([key])
-    return keyed.join(_stored_keys_near(table, rows), key, "anti").unionByName(rows.where(F.col(key).isNull()))
+    return keyed.join(_stored_keys_among(table, rows), key, "anti").unionByName(rows.where(F.col(key).isNull()))
 
 
 def merge_summary(
@@ -25,26 +25,27 @@ def merge_summary(
     """Merge an ``increment`` into a summary table of the same columns, once per ``token``.
 
     ``combine`` gets the stored and the new rows together and returns what takes their place. Rows
-    that it combines must be filed under the same year.
+    that it combines must be filed in the same section.
     """
     base = table.current()
     if base.includes(token):
         return
     with Scratch(table.spark) as scratch:
-        increment = scratch.materialize(increment)
-        years = table.years_of(increment)
-        table.replace(combine(table.read(years).unionByName(increment)), years, token, base)
+        increment, seen = observed(increment, sections=F.collect_set(table.section()))
+        increment, sections = scratch.materialize(increment), seen.get["sections"]
+        table.replace(combine(table.read(sections).unionByName(increment)), sections, token, base)
 
 
-def _stored_keys_near(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """Stored primary keys that include all those of which ``rows`` has a copy.
+def _stored_keys_among(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The stored primary keys of which ``rows`` has a copy.
 
-    A redelivered row equals its first copy and is filed with it, so only the years of ``rows`` are
+    A redelivered row equals its first copy and is filed with it, so only the sections of ``rows`` are
     read, and in them only the key column of the row groups that its range of keys overlaps.
     """
     key = table.spec.primary_key
-    if not table.row_count():
+    if not table.sections():
         return table.read().select(key)
-    spans = rows.dropna(subset=[key]).groupBy(table.file_year()).agg(F.min(key), F.max(key)).collect()
+    spans = rows.dropna(subset=[key]).groupBy(table.section()).agg(F.min(key), F.max(key)).collect()
     in_reach = reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in spans), F.lit(False))
-    return narrowed_to(table.read({year for year, _, _ in spans}).where(in_reach).select(key), rows.select(key))
+    near = table.read({section for section, _, _ in spans}).where(in_reach).select(key)
+    return near.join(rows.select(key).distinct(), key, "semi")

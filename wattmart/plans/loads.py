@@ -14,12 +14,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.conform import conform
+from wattmart.operators.conform import SOURCE, conform, convert
+from wattmart.operators.integrity import Rule, flag, is_sound
+from wattmart.operators.rows import observed
 from wattmart.plans import feeds
 from wattmart.plans.batch import (
     ACCEPTED,
+    DUPLICATE,
     INVALID,
     UNMATCHED,
+    VERDICT,
     WITHHELD,
     Batch,
     LoadReport,
@@ -58,12 +62,14 @@ def load_folder(
     on_error: OnError = OnError.FAIL,
     load_id: str | None = None,
     loaded_at: datetime | None = None,
-    multiline: bool = True,
+    truncate: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> LoadOutcome:
     """Load the facility file, then the price file, and verify the warehouse. Absent files are skipped.
 
     Each table is committed on its own and remembers ``load_id``. After a failure, the same call
-    finishes the tables that are left and leaves the others alone.
+    finishes the tables that are left and leaves the others alone. ``date_formats`` are Spark patterns for
+    dates that are not ISO dates, such as ``yyyy-MM``; ``truncate`` ignores a price's time of day.
     """
     spark, token = warehouse.spark, Token(load_id) if load_id else None
     paths = {name: Location(spark, input_dir) / file for name, file in (INPUT_FILES | dict(files)).items()}
@@ -75,12 +81,13 @@ def load_folder(
             log.warning("%s is absent, so nothing is loaded into %s", path, name)
 
     reports = {name: LoadReport(name) for name in paths}
+    options = {"on_error": on_error, "token": token, "date_formats": date_formats}
     if found[FACILITIES.name]:
-        feed = feeds.read_facility_file(spark, str(paths[FACILITIES.name]), multiline)
-        reports[FACILITIES.name] = load_facilities(warehouse, feed, on_error=on_error, token=token, loaded_at=loaded_at)
+        feed = feeds.read_facility_file(spark, str(paths[FACILITIES.name]))
+        reports[FACILITIES.name] = load_facilities(warehouse, feed, loaded_at=loaded_at, **options)
     if found[PRICES.name]:
-        feed = feeds.read_price_file(spark, str(paths[PRICES.name]), multiline)
-        reports[PRICES.name] = load_prices(warehouse, feed, on_error=on_error, token=token)
+        feed = feeds.read_price_file(spark, str(paths[PRICES.name]))
+        reports[PRICES.name] = load_prices(warehouse, feed, truncate=truncate, **options)
     return LoadOutcome(found, reports, verify_load(warehouse.read_all()))
 
 
@@ -108,11 +115,12 @@ def load_facilities(
     on_error: OnError = OnError.FAIL,
     token: Token | None = None,
     loaded_at: datetime | None = None,
+    date_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Append the rows of a facility feed to ``dim_datacenters`` under new keys."""
     if warehouse.table(FACILITIES).has_applied(token):
         return LoadReport(FACILITIES.name)
-    with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at)) as batch:
+    with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at, date_formats)) as batch:
         return batch.append(on_error, token)
 
 
@@ -155,7 +163,8 @@ def load_price_deliveries(
                 F.when(failed, 0).otherwise(F.count_if(verdict_is(ACCEPTED))).alias("rows_stored"),
             )
         )
-        batch.set_aside(outcomes.where(F.col("status") == "failed").select(delivery), "failed_delivery", WITHHELD)
+        if batch.counts[INVALID]:
+            batch.set_aside(outcomes.where(F.col("status") == "failed").select(delivery), "failed_delivery", WITHHELD)
         batch.append(OnError.QUARANTINE, token)
     return outcomes
 
@@ -166,26 +175,55 @@ def load_consumption(
     """Append meter readings under the ids that their collector gave them.
 
     Collectors deliver some readings again. Such copies, in this batch or of a stored reading, count
-    once. A reading that shares its id with a different one is refused.
+    once. A reading that shares its id with a different one is refused. One aggregation by id finds both.
     """
     fact = warehouse.table(CONSUMPTION)
     if fact.has_applied(token):
         return LoadReport(CONSUMPTION.name)
-    stored, fresh = fact.read(), conform(readings.drop("received_at").distinct(), CONSUMPTION)
-    if fact.row_count():
+    key, given = CONSUMPTION.primary_key, readings.drop("received_at")
+    stored = fact.read()
+    if fact.sections():
         # Ids grow with time, so their range lets the scan skip nearly all of the stored fact.
-        least, greatest = readings.agg(F.min("consumption_id"), F.max("consumption_id")).first()
-        stored, row = stored.where(F.col("consumption_id").between(least, greatest)), F.struct(*CONSUMPTION.columns)
-        fresh = fresh.join(stored.select(row.alias("_stored")), row == F.col("_stored"), "anti")
-    with Batch(warehouse, CONSUMPTION, with_verdict(fresh)) as batch:
-        batch.check_keys(stored)
+        ids = convert(F.col(key), given.schema[key].dataType, CONSUMPTION.field(key))
+        stored = stored.where(F.col(key).between(*given.agg(F.min(ids), F.max(ids)).first()))
+    # Only a row that breaks a rule needs to carry its source through the shuffle.
+    conformed = conform(given, CONSUMPTION).withColumn(SOURCE, F.when(~is_sound(), F.col(SOURCE)))
+
+    by_id, seen = observed(_one_per_key(conformed, stored, key), rows_read=F.sum("delivered"))
+    fresh = by_id.where((F.col("delivered") > 0) & (F.col("disputed") | ~F.col("stored")))
+    with Batch(warehouse, CONSUMPTION, _refusing_disputed(fresh.select("row.*", "disputed"), key)) as batch:
+        if batch.counts[DUPLICATE]:
+            versions = conformed.join(batch.rows.where(verdict_is(DUPLICATE)).select(key), key, "semi").distinct()
+            batch.substitute(DUPLICATE, _refusing_disputed(versions.withColumn("disputed", F.lit(True)), key))
+        batch.check_keys(stored=None)
         report = batch.append(on_error, token)
-    rows_read = readings.count()
+    rows_read = seen.get["rows_read"] or 0
     report = replace(report, rows_read=rows_read, rows_copies=rows_read - report.rows_read)
     log.info("%s", report)
     return report
 
 
+def _one_per_key(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Per key: one ``row``, how often it was ``delivered``, whether it is ``stored``, and whether rows differ.
+
+    Rows without a key are grouped by all that they hold.
+    """
+    both = delivered.withColumn("_new", F.lit(True)).unionByName(flag(stored, []), allowMissingColumns=True)
+    row, is_new = F.struct(*delivered.columns), F.col("_new").isNotNull()
+    return both.groupBy(key, F.when(F.col(key).isNull(), F.to_json(row)).alias("keyless")).agg(
+        F.min(row).alias("row"),
+        F.count_if(is_new).alias("delivered"),
+        F.bool_or(~is_new).alias("stored"),
+        (F.min(row) != F.max(row)).alias("disputed"),
+    )
+
+
+def _refusing_disputed(rows: DataFrame, key: str) -> DataFrame:
+    disputed = F.col("disputed")
+    screened = with_verdict(flag(rows, [Rule(key, "duplicate_key", disputed)]))
+    return screened.withColumn(VERDICT, F.when(disputed, DUPLICATE).otherwise(F.col(VERDICT))).drop("disputed")
+
+
 def warn_of_unmatched(batch: Batch) -> None:
     """Say how many rows of a price batch found no calendar day, and what dates the batch spans."""
     if unmatched := batch.counts[UNMATCHED]:

@@ -3,6 +3,7 @@
 A merge that is given a ``token`` quarantines the refused rows of its feed only the first time.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,7 @@ def upsert_facilities(
     on_error: OnError = OnError.FAIL,
     token: Token | None = None,
     loaded_at: datetime | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Update the facilities that a feed names, under their old keys, and insert the new ones.
 
@@ -48,7 +50,7 @@ def upsert_facilities(
     dimension, now = warehouse.table(FACILITIES), load_time(loaded_at)
     base, before = dimension.current(), dimension.read()
     details = F.struct(*FACILITY_DETAILS)
-    with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at)) as batch:
+    with Batch(warehouse, FACILITIES, feeds.screen_facilities(feed, loaded_at, date_formats)) as batch:
         batch.settle_refused(on_error, token)
         listed = batch.rows.where(verdict_is(ACCEPTED)).groupBy(*FACILITY_IDENTITY).agg(F.max(details).alias("listed"))
 
@@ -73,34 +75,41 @@ def upsert_facilities(
 
 
 def restate_prices(
-    warehouse: Warehouse, feed: DataFrame, *, on_error: OnError = OnError.FAIL, token: Token | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    *,
+    on_error: OnError = OnError.FAIL,
+    token: Token | None = None,
+    truncate: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Let a feed replace all that is stored for the regions, days and sectors that it reports.
 
-    Only the years that the feed reaches are rewritten. Returns the merged fact with each row's
+    Only the months that the feed reaches are rewritten. Returns the merged fact with each row's
     ``origin``: stored or feed.
     """
     fact = warehouse.table(PRICES)
     last_key = fact.greatest_key()
-    with Batch(warehouse, PRICES, feeds.screen_prices(feed, warehouse.read(DATES))) as batch:
+    screened = feeds.screen_prices(feed, warehouse.read(DATES), truncate=truncate, date_formats=date_formats)
+    with Batch(warehouse, PRICES, screened) as batch:
         warn_of_unmatched(batch)
         batch.settle_refused(on_error, token)
         slots = batch.scratch.materialize(batch.rows.where(verdict_is(ACCEPTED)).select(*PRICE_SLOT).distinct())
-        years = fact.years_of(slots)
-        standing = lookup_join(fact.read(years), slots, PRICE_SLOT, "anti", spread_by=["price_id"], nulls_equal=True)
-        fact.replace(standing.unionByName(batch.accepted()), years, base=batch.base)
+        months = fact.sections_of(slots)
+        standing = lookup_join(fact.read(months), slots, PRICE_SLOT, "anti", spread_by=["price_id"], nulls_equal=True)
+        fact.replace(standing.unionByName(batch.accepted()), months, base=batch.base)
     return fact.read().withColumn("origin", F.when(F.col("price_id") > last_key, "feed").otherwise("stored"))
 
 
 def remove_reloaded_rows(warehouse: Warehouse, table: Table = PRICES) -> DataFrame:
     """Of the rows that differ only in their serial key, keep the one that was loaded first.
 
-    Only years that hold copies are rewritten. Returns the kept rows with ``copies_removed``.
+    Only sections that hold copies are rewritten. Returns the kept rows with ``copies_removed``.
     """
     stored, key = warehouse.table(table), table.primary_key
     base = stored.current()
     alike = stored.read().groupBy(*(name for name in table.columns if name != key))
     kept = materialize(alike.agg(F.min(key).alias(key), (F.count("*") - 1).alias("copies_removed")))
-    if years := stored.years_of(kept.where(F.col("copies_removed") > 0)):
-        stored.replace(kept.where(stored.file_year().isin(*years)).drop("copies_removed"), years, base=base)
+    if sections := stored.sections_of(kept.where(F.col("copies_removed") > 0)):
+        stored.replace(kept.where(stored.section().isin(*sections)).drop("copies_removed"), sections, base=base)
     return kept.select(*table.columns, "copies_removed")

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, LongType
 from wattmart.functions.calendar import month_of, on_calendar
 from wattmart.functions.measures import MWH_TOTAL, total_mwh
 from wattmart.plans.incremental import merge_summary
+from wattmart.schema.sections import by_month
 from wattmart.schema.spec import Field, Table, integer
 from wattmart.sources.stored import Token
 from wattmart.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ MONTHLY_CONSUMPTION = Table(
         integer("last_increment"),
     ),
     description="Readings and energy per facility and measured month",
-    filed_by=lambda: F.col("month_start"),
+    filed_by=lambda: by_month("month_start"),
     sorted_by=_GRAIN,
 )
 

@@ -44,7 +44,7 @@ def subsidy_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the state subsidies, compute the two columns that their file lacks, and return the stored table."""
     warehouse = _warehouse_with(spark, data_dir, FACILITIES)
     bootstrap.load_supplemental(warehouse, read_named(spark, data_dir, "state_subsidies"), OnError.QUARANTINE)
-    return derived.refresh_subsidy_columns(warehouse)
+    return derived.refresh_subsidy_columns(warehouse, OnError.QUARANTINE)
 
 
 def project_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def facility_source_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the clean facility file from the raw feed, and return its rows with what was done to each."""
     scratch = Scratch(spark)
     cleaned = cleaning.clean_facility_list(read_table(spark, data_dir, "facility_feed"))
-    cleaned.write(scratch.path("facilities.csv"), scratch.path("set_aside.csv"))
+    cleaned.write(*map(scratch.path, ("facilities.csv", "set_aside.csv", "changed_cells.csv")))
     return cleaned.facilities
 
 

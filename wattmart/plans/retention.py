@@ -26,7 +26,7 @@ def delete_with_cascade(warehouse: Warehouse, parent: Table, condition: Column)
     """Delete the rows of ``parent`` that meet ``condition``, and their rows in every fact.
 
     The facts go first. Wherever the job stops, no fact has lost its parent, and the parent still
-    tells a second run what is left to do. Years without a deleted row are not rewritten.
+    tells a second run what is left to do. Months without a deleted row are not rewritten.
     """
     dimension = warehouse.table(parent)
     facts = [(warehouse.table(child), column) for child, column in children_of(parent)]
@@ -40,8 +40,8 @@ def delete_with_cascade(warehouse: Warehouse, parent: Table, condition: Column)
         if least is not None:
             for fact, column in facts:
                 in_range = fact.read().where(F.col(column).between(least, greatest))
-                if years := fact.years_of(lookup_join(in_range, keys.toDF(column), [column], "semi")):
-                    fact.replace(not_referring_to(fact.read(years), column, keys), years, base=bases[fact])
+                if months := fact.sections_of(lookup_join(in_range, keys.toDF(column), [column], "semi")):
+                    fact.replace(not_referring_to(fact.read(months), column, keys), months, base=bases[fact])
             dimension.replace(surviving(dimension.read(), condition), base=bases[dimension])
 
     deletions = [Deletion(table.spec.name, rows, rows - table.row_count()) for table, rows in before.items()]

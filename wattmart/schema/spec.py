@@ -60,7 +60,7 @@ class Table:
     """A table's columns, keys and layout.
 
     A ``serial`` primary key is generated for a batch that comes without it. Rows are filed in one
-    folder per year of the date that ``filed_by`` gives, and ordered in their files by ``sorted_by``.
+    folder per section, the number that ``filed_by`` gives, and ordered in their files by ``sorted_by``.
     """
 
     name: str

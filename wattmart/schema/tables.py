@@ -3,6 +3,7 @@
 from pyspark.sql.types import BooleanType, DateType, LongType, TimestampNTZType
 
 from wattmart.functions.calendar import calendar_day
+from wattmart.schema.sections import by_month
 from wattmart.schema.spec import LOAD_TIME, Field, ForeignKey, Table, decimal, integer, text
 
 _DATA_TYPE = text("data_type", 20, allowed=("actual", "projection"))
@@ -82,7 +83,7 @@ PRICES = Table(
     serial=True,
     foreign_keys=(ForeignKey("date_id", DATES),),
     description="Retail prices and sales as each seller filed them, by region, day and sector",
-    filed_by=calendar_day,
+    filed_by=lambda: by_month(calendar_day()),
     sorted_by=("region", "date_id"),
 )
 
@@ -103,7 +104,7 @@ CONSUMPTION = Table(
     primary_key="consumption_id",
     serial=True,
     foreign_keys=(ForeignKey("datacenter_id", FACILITIES), ForeignKey("date_id", DATES)),
-    filed_by=calendar_day,
+    filed_by=lambda: by_month(calendar_day()),
     sorted_by=("datacenter_id", "date_id"),
 )
 

@@ -1,7 +1,7 @@
 """Entries in Spark's catalog, so that SQL and dashboard tools can query stored tables by name.
 
-The entries are external tables whose partitions are exactly the published folders. They are meant
-for reading: rows written through them would bypass every check.
+A table's entry is a view of exactly its declared columns and published folders. Behind it, in a second
+database, is an external table of the declared types and defaults, with those folders as partitions.
 """
 
 from pyspark.sql import SparkSession
@@ -9,44 +9,73 @@ from pyspark.sql import SparkSession
 from wattmart.errors import WarehouseError
 from wattmart.functions.sql import identifier, literal
 from wattmart.schema.spec import LOAD_TIME, Field
-from wattmart.sources.stored import FILE_YEAR, WRITE_ID, StoredTable
+from wattmart.sources.stored import SECTION, WRITE_ID, StoredTable
+
+_OWN_VIEW = "wattmart.view"
+
+
+def files_database(database: str) -> str:
+    return f"{database}_files"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(location)}")
+    for name in (database, files_database(database)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(location)}")
 
 
 def register(table: StoredTable, database: str) -> None:
     """Make the catalog show the table's current version, or no table if it has been dropped.
 
-    The new entry is completed under another name first, so that a query never sees half of it.
+    The view changes in a single statement, so a query sees the old version or the new and never none.
     """
     spark, name, version = table.spark, table.spec.name, table.current()
     if version.schema is None:
         unregister(spark, database, name)
         return
-    draft = f"{name}__next" if version.parts else name
-    unregister(spark, database, draft)
-    columns = ", ".join(_column_definition(field) for field in table.spec.fields)
+    view, files = identifier(database, name), identifier(files_database(database), name)
+    location, is_known = table.location.qualified(), _is_registered(spark, view)
     comment = f"COMMENT {literal(version.description)}" if version.description else ""
+    if not is_known:
+        columns = ", ".join(map(_column_definition, table.spec.fields))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, {WRITE_ID} STRING, {SECTION} INT) USING parquet "
+            f"PARTITIONED BY ({WRITE_ID}, {SECTION}) LOCATION {literal(str(location))} {comment}"
+        )
+    listed = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {files}").collect()} if is_known else set()
+    published = {part.folder for part in version.parts}
+    if added := [f"{_partition(folder)} LOCATION {literal(str(location / folder))}" for folder in published - listed]:
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
+
+    creation = f"CREATE VIEW {view} {comment} TBLPROPERTIES ({literal(_OWN_VIEW)} = 'true')"
     spark.sql(
-        f"CREATE TABLE {identifier(database, draft)} ({columns}, {WRITE_ID} STRING, {FILE_YEAR} INT) USING parquet "
-        f"PARTITIONED BY ({WRITE_ID}, {FILE_YEAR}) LOCATION {literal(str(table.location.qualified()))} {comment}"
+        f"{f'ALTER VIEW {view}' if is_known else creation} AS "
+        f"SELECT {', '.join(map(identifier, table.spec.columns))} FROM {files} "
+        f"WHERE concat('{WRITE_ID}=', {WRITE_ID}, '/{SECTION}=', {SECTION}) "
+        f"IN ({', '.join(map(literal, sorted(published) or ['']))})"
     )
-    if version.parts:
-        parts = (f"PARTITION ({WRITE_ID} = '{part.write_id}', {FILE_YEAR} = {part.year})" for part in version.parts)
-        spark.sql(f"ALTER TABLE {identifier(database, draft)} ADD {' '.join(parts)}")
-        unregister(spark, database, name)
-        spark.sql(f"ALTER TABLE {identifier(database, draft)} RENAME TO {identifier(database, name)}")
+    if superseded := listed - published:
+        spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition, superseded))}")
 
 
 def unregister(spark: SparkSession, database: str, name: str) -> None:
-    """Drop an entry. A managed table of that name is someone else's, and dropping it would erase it."""
-    entry = identifier(database, name)
-    if spark.catalog.tableExists(entry):
-        if spark.catalog.getTable(entry).tableType != "EXTERNAL":
-            raise WarehouseError(f"{entry} was not registered by this warehouse; choose another database")
-        spark.sql(f"DROP TABLE {entry}")
+    """Drop an entry. The table behind it is external, so no file goes with it."""
+    if _is_registered(spark, view := identifier(database, name)):
+        spark.sql(f"DROP VIEW {view}")
+        spark.sql(f"DROP TABLE IF EXISTS {identifier(files_database(database), name)}")
+
+
+def _is_registered(spark: SparkSession, entry: str) -> bool:
+    """Whether the entry exists. A table or view of that name that is someone else's is an error."""
+    if not spark.catalog.tableExists(entry):
+        return False
+    if _OWN_VIEW not in dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()):
+        raise WarehouseError(f"{entry} was not registered by this warehouse; choose another database")
+    return True
+
+
+def _partition(folder: str) -> str:
+    values = (level.split("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in values)})"
 
 
 def _column_definition(field: Field) -> str:

@@ -3,15 +3,16 @@
 import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.errors import SchemaMismatch
+from wattmart.errors import LoadRefused, SchemaMismatch
 from wattmart.functions.cells import MISSING_TOKENS
 from wattmart.functions.sql import identifier
-from wattmart.operators.conform import missing_to_null, rename_columns
+from wattmart.operators.conform import SOURCE, missing_to_null, rename_columns
+from wattmart.operators.integrity import Rule, flag
 from wattmart.operators.rows import union_all
 from wattmart.schema.inputs import text_schema
 from wattmart.session import local_frame
@@ -20,46 +21,62 @@ from wattmart.sources.files import Location
 # Quotes inside a cell are doubled, and the spaces around a cell belong to it.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_HEADER_READERS = 16
+# The rule that a row breaks if it has more cells than its header, as after an unquoted comma.
+SLIPPED = "row:surplus_cells"
+
 _RAGGED = "_ragged_line"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_CELL = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+_WHOLE_ROW = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+
+
+class _Format(NamedTuple):
+    """What files must have in common to be read together."""
+
+    header: tuple[str, ...]
+    line_end: str
+    multiline: bool
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     columns: Sequence[str] | None = None,
     *,
     optional: Sequence[str] = (),
     allow_extra: bool = True,
-    multiline: bool = True,
+    flag_slipped: bool = False,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read ``columns``, by default all, from a file or a folder of files, with missing-value tokens as null.
+    """Read ``columns``, by default all, from files or folders of files, with missing-value tokens as null.
 
     Spark binds CSV cells by position, which would silently swap the columns of a file that orders
     them differently. Files are therefore grouped by their first line, and each group is read with
-    its own header. Names match in any case.
+    its own header. Names match in any case. A large file is shared by several tasks, unless one of its
+    cells holds a line break.
 
     ``SchemaMismatch`` is raised for a file that lacks a column, unless that is ``optional`` and all
-    files lack it, and without ``allow_extra`` for a file that has another. Pass ``multiline=False``
-    if no cell holds a line break: only then can several tasks share one large file.
+    files lack it, and without ``allow_extra`` for a file that has another. A quote that is never closed
+    raises ``LoadRefused``. A short row is padded. A long one has slipped and fails the read; with
+    ``flag_slipped`` it breaks a rule instead, and rows come with ``broken_rules`` and ``source_row``.
     """
-    groups = _files_by_header(Location(spark, path))
-    named = dict.fromkeys(name for header in groups for name in header)
+    groups = _files_by_format(spark, [path] if isinstance(path, str) else path)
+    named = dict.fromkeys(name for form in groups for name in form.header)
     wanted = [name for name in columns or named if name not in optional or name.lower() in named or not groups]
     frames = []
-    for header, files in groups.items():
-        _check_header(header, [name.lower() for name in wanted], allow_extra, files[0])
-        cells = _read_cells(spark, files, header, multiline)
-        frames.append(cells.select(*(F.col(identifier(name.lower())).alias(name) for name in wanted)))
-    if not frames:
-        return local_frame(spark, [], text_schema(wanted))
-    cells = union_all(frames)
-    if multiline and sum(map(len, groups.values())) < spark.sparkContext.defaultParallelism // 2:
+    for form, files in groups.items():
+        _check_header(form.header, [name.lower() for name in wanted], allow_extra, files[0])
+        cells = _read_cells(spark, files, form, flag_slipped)
+        cells = cells.select(*(F.col(identifier(name.lower())).alias(name) for name in wanted), _RAGGED)
         # A few files that cannot be split would leave all later conversions to as few tasks.
-        cells = cells.hint("rebalance")
-    return missing_to_null(cells, missing_tokens)
+        is_narrow = form.multiline and len(files) < spark.sparkContext.defaultParallelism // 2
+        frames.append(cells.hint("rebalance") if is_narrow else cells)
+    cells = union_all(frames) if frames else local_frame(spark, [], text_schema([*wanted, _RAGGED]))
+    cells = missing_to_null(cells, missing_tokens)
+    if flag_slipped:
+        cells = flag(cells, [Rule(*SLIPPED.split(":"), F.col(_RAGGED).isNotNull())])
+        cells = cells.withColumn(SOURCE, F.struct(*wanted, F.col(_RAGGED).alias("whole_line")))
+    return cells.drop(_RAGGED)
 
 
 def write_csv(df: DataFrame, path: str, spelling: Mapping[str, str] | None = None, append: bool = False) -> None:
@@ -68,31 +85,53 @@ def write_csv(df: DataFrame, path: str, spelling: Mapping[str, str] | None = Non
     writer.options(**DIALECT, quoteAll=True).csv(path)
 
 
-def _read_cells(spark: SparkSession, files: Sequence[Location], header: Sequence[str], multiline: bool) -> DataFrame:
-    """Read files that share a header. A short row is padded; a long one has slipped, and fails the read."""
-    names = [name if name and header.count(name) == 1 else f"_{at}" for at, name in enumerate(header)]
-    schema = text_schema([*names, _RAGGED])
-    reader = spark.read.options(**DIALECT, multiLine=multiline, columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-    one_more = text_schema(f"_{at}" for at in range(len(header) + 1))
+def _read_cells(spark: SparkSession, files: Sequence[Location], form: _Format, keep_slipped: bool) -> DataFrame:
+    """Read files of one format. ``_ragged_line`` has the text of a row with too many cells, else null."""
+    names = [name if name and form.header.count(name) == 1 else f"_{at}" for at, name in enumerate(form.header)]
+    reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+    if form.multiline:
+        # Unless it is told how lines end, Spark rewrites the line breaks inside cells.
+        reader = reader.options(multiLine=True, lineSep=form.line_end)
+    cells = reader.schema(text_schema([*names, _RAGGED])).csv([file.pattern for file in files])
+
+    one_more = text_schema(f"_{at}" for at in range(len(names) + 1))
     surplus = F.from_csv(_RAGGED, one_more.simpleString(), {"escape": DIALECT["escape"]})[one_more.names[-1]]
-    message = "%s has a row with more cells than its header, starting with %s"
-    complaint = F.format_string(message, "_metadata.file_path", identifier(names[0]))
-    fits = F.assert_true(surplus.isNull(), complaint).isNull()
-    return reader.schema(schema).csv([file.pattern for file in files]).where(fits)
-
-
-def _files_by_header(location: Location) -> dict[tuple[str, ...], list[Location]]:
-    """Read only the first line of each file. A blank file has no header and no rows."""
-    spark = location.spark
-    listed = spark.read.format("binaryFile").load(location.pattern).inputFiles()
-    files = [Location.from_uri(spark, uri) for uri in sorted(listed)]
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = list(pool.map(Location.first_line, files))
-    groups = defaultdict(list)
-    for file, line in zip(files, lines):
-        if line is not None:
-            (header,) = csv.reader([line.removeprefix(_BYTE_ORDER_MARK).lower()])
-            groups[tuple(header)].append(file)
+    if not keep_slipped:
+        message = "%s has a row with more cells than its header, starting with %s"
+        complaint = F.format_string(message, "_metadata.file_path", identifier(names[0]))
+        cells = cells.where(F.assert_true(surplus.isNull(), complaint).isNull())
+    return cells.withColumn(_RAGGED, F.when(surplus.isNotNull(), F.col(_RAGGED)))
+
+
+def _files_by_format(spark: SparkSession, paths: Sequence[str]) -> dict[_Format, list[Location]]:
+    """Have tasks look through the lines of all files. Only one file per distinct header is opened here.
+
+    A blank file has no header and no rows.
+    """
+    line = F.col("value")
+    lines = spark.read.text([Location(spark, path).pattern for path in paths], lineSep="\n").select(
+        line,
+        F.col("_metadata.file_path"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
+    )
+    surveyed = (
+        lines.where(line.rlike(r"\S"))
+        .groupBy("file_path")
+        .agg(
+            F.min_by(F.xxhash64(line), "position"),
+            F.bool_or(~line.rlike(_WHOLE_ROW)),
+            F.sum(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))),
+        )
+    )
+    groups, headers = defaultdict(list), {}
+    for uri, header_hash, multiline, quotes in sorted(surveyed.collect()):
+        file = Location.from_uri(spark, uri)
+        if multiline and quotes % 2:
+            raise LoadRefused(f"{file} has a quote that is never closed, so its rows cannot be told apart")
+        if header_hash not in headers:
+            text, line_end = file.first_line()
+            headers[header_hash] = tuple(*csv.reader([text.removeprefix(_BYTE_ORDER_MARK).lower()])), line_end
+        groups[_Format(*headers[header_hash], multiline)].append(file)
     return groups
 
 

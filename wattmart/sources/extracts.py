@@ -1,27 +1,52 @@
-"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``.
+
+A ``Warehouse`` can stand in for the folder, for all tables but the raw feeds and saved answers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.errors import MissingTable
 from wattmart.operators.conform import missing_to_null
-from wattmart.schema.inputs import EXTRACT_SCHEMAS, FEEDS
+from wattmart.operators.rows import union_all
+from wattmart.schema.inputs import EXTRACT_SCHEMAS, FEEDS, IMPACT_METRICS, METRIC_LISTS
+from wattmart.schema.tables import CONSUMPTION, FACILITIES, PRICES, REGIONS, TABLES
+from wattmart.sources.warehouse import Warehouse
+
+_STORED_AS = TABLES | {
+    "datacenters": FACILITIES,
+    "electricity_prices": PRICES,
+    "energy_readings": CONSUMPTION,
+    "energy_regions": REGIONS,
+}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Warehouse, name: str) -> DataFrame:
     """Scan one table. Its schema is declared, so opening it starts no job to infer one."""
+    if isinstance(data_dir, Warehouse):
+        return _stored(data_dir, name).to(EXTRACT_SCHEMAS[name])
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str | Warehouse, *names: str) -> list[DataFrame]:
     """Scan several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_named(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_named(spark: SparkSession, data_dir: str | Warehouse, *names: str) -> dict[str, DataFrame]:
     """Scan several tables and return them by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, data_dir: str | Warehouse, *names: str) -> dict[str, DataFrame]:
     """Like ``read_named``, but with the missing-value tokens of the two text feeds read as null."""
     tables = read_named(spark, data_dir, *names)
     return {name: missing_to_null(df) if name in FEEDS else df for name, df in tables.items()}
+
+
+def _stored(warehouse: Warehouse, name: str) -> DataFrame:
+    if name == IMPACT_METRICS.name:
+        return union_all([warehouse.read(table).withColumn("list_name", F.lit(table.name)) for table in METRIC_LISTS])
+    if name not in _STORED_AS:
+        raise MissingTable(f"a warehouse does not keep {name}; run this on a data folder")
+    return warehouse.read(_STORED_AS[name])

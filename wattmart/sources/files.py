@@ -50,14 +50,15 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def first_line(self) -> str | None:
-        """The first line with any text, decompressed if the name says so; None for a blank file."""
+    def first_line(self) -> tuple[str, str]:
+        """The first line with any text, decompressed if the name says so, and the characters that end it."""
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
-        codec = codecs.getCodec(self._path)
-        raw = self._fs.open(self._path)
-        text = self._class("java.io.InputStreamReader")(codec.createInputStream(raw) if codec else raw, "UTF-8")
-        with closing(self._class("java.io.BufferedReader")(text)) as reader:
-            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+        codec, raw, start = codecs.getCodec(self._path), self._fs.open(self._path), b""
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+            while not re.search(rb"\S[^\r\n]*+[\r\n].", start, re.DOTALL) and (more := stream.readNBytes(4096)):
+                start += more
+        text, end = re.match(rb"(?:\s*[\r\n])?([^\r\n]*)(\r?\n?)", start).groups()
+        return text.decode("utf-8", "replace"), end.decode() or "\n"
 
     def write_new(self, content: str | bytes) -> None:
         """Make the file appear with all of ``content`` at once. An existing file is never replaced."""
@@ -84,6 +85,11 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. Nothing that exists is replaced."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target._text)
+
     def remove(self) -> None:
         """Remove the path. Callers use this only on paths that they have just made themselves."""
         self._fs.delete(self._path, True)

@@ -1,9 +1,9 @@
-"""A Parquet table whose changes appear all at once: write, audit, then publish.
+"""A Parquet table whose changes appear all at once: write, then publish.
 
 Spark writes each change into a new folder. The change becomes visible only when a small numbered
 JSON file names the folders that now make up the table::
 
-    <table>/write_id=<id>/file_year=2024/part-....parquet
+    <table>/write_id=<id>/section=202403/part-....parquet
     <table>/_versions/00000007.json
 
 Data files are never renamed or changed, so this also works on object stores, and a DataFrame keeps
@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmart.errors import ConcurrentWrite, MissingTable, SchemaMismatch
-from wattmart.operators.keys import BLOCK, with_block
+from wattmart.operators.rows import observed
 from wattmart.schema.spec import Table
 from wattmart.session import local_frame
 from wattmart.sources.files import Location
 
 WRITE_ID = "write_id"
-FILE_YEAR = "file_year"
+SECTION = "section"
 
-# The year under which rows without a date are filed, as are all rows of an undated table.
-NO_YEAR = 0
+# Where rows without a section of their own are filed, such as undated ones.
+NO_SECTION = 0
 
 
 class Token(NamedTuple):
@@ -45,16 +45,15 @@ class Token(NamedTuple):
 
 
 class Part(NamedTuple):
-    """One folder of files, with what the audit found in it."""
+    """One folder of files, with the greatest key of the write that made it."""
 
     write_id: str
-    year: int
-    rows: int
+    section: int
     greatest_key: int | None
 
     @property
     def folder(self) -> str:
-        return f"{WRITE_ID}={self.write_id}/{FILE_YEAR}={self.year}"
+        return f"{WRITE_ID}={self.write_id}/{SECTION}={self.section}"
 
 
 @dataclass(frozen=True)
@@ -70,9 +69,9 @@ class Version:
     def includes(self, token: Token | None) -> bool:
         return token is not None and self.applied.get(token.writer, -1) >= token.step
 
-    def parts_of(self, years: Collection[int] | None) -> list[Part]:
-        """The parts filed under ``years``, or all if that is None."""
-        return [part for part in self.parts if years is None or part.year in years]
+    def parts_of(self, sections: Collection[int] | None) -> list[Part]:
+        """The parts of ``sections``, or all if that is None."""
+        return [part for part in self.parts if sections is None or part.section in sections]
 
 
 class Draft(NamedTuple):
@@ -80,6 +79,7 @@ class Draft(NamedTuple):
 
     base: Version
     parts: tuple[Part, ...]
+    rows: int
 
 
 class StoredTable:
@@ -108,32 +108,32 @@ class StoredTable:
         return self.current().schema is not None
 
     def row_count(self) -> int:
-        return sum(part.rows for part in self._live().parts)
+        return self.read().count()
 
     def greatest_key(self) -> int:
-        """The greatest stored value of a whole-numbered primary key, or 0 if there are no rows."""
+        """A value that no stored whole-numbered primary key exceeds, or 0 if there are no rows."""
         return max((part.greatest_key for part in self._live().parts if part.greatest_key is not None), default=0)
 
     def has_applied(self, token: Token | None) -> bool:
         return self.current().includes(token)
 
-    def read(self, years: Collection[int] | None = None) -> DataFrame:
-        """The rows as they are now: all, or those filed under ``years``. Other folders are not opened."""
+    def read(self, sections: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now: all, or those of ``sections``. Other folders are not opened."""
         version = self._live()
-        return self._scan(version, version.parts_of(years))
+        return self._scan(version, version.parts_of(sections))
 
-    def file_year(self) -> Column:
-        """The year under which a row is filed."""
-        year = F.year(self.spec.filed_by()) if self.spec.filed_by else F.lit(None)
-        return F.coalesce(year, F.lit(NO_YEAR)).alias(FILE_YEAR)
+    def section(self) -> Column:
+        """The section in which a row is filed."""
+        own = self.spec.filed_by() if self.spec.filed_by else F.lit(None)
+        return F.coalesce(own, F.lit(NO_SECTION)).alias(SECTION)
 
-    def years(self) -> set[int]:
-        """The years under which rows are filed."""
-        return {part.year for part in self._live().parts}
+    def sections(self) -> set[int]:
+        """The sections that hold rows."""
+        return {part.section for part in self._live().parts}
 
-    def years_of(self, rows: DataFrame) -> set[int]:
-        """The years under which ``rows`` would be filed."""
-        return {year for (year,) in rows.select(self.file_year()).distinct().collect()}
+    def sections_of(self, rows: DataFrame) -> set[int]:
+        """The sections in which ``rows`` would be filed."""
+        return {section for (section,) in rows.select(self.section()).distinct().collect()}
 
     def create(self) -> "StoredTable":
         """Create the table, empty, unless it exists."""
@@ -151,16 +151,16 @@ class StoredTable:
 
     def append(self, rows: DataFrame, token: Token | None = None) -> int:
         """Add ``rows``, matched by column name, and return how many were added."""
-        return self.replace(rows, years=(), token=token)
+        return self.replace(rows, sections=(), token=token)
 
     def replace(
         self,
         rows: DataFrame,
-        years: Collection[int] | None = None,
+        sections: Collection[int] | None = None,
         token: Token | None = None,
         base: Version | None = None,
     ) -> int:
-        """Put ``rows`` in the place of the whole table or of some years, and return their number.
+        """Put ``rows`` in the place of the whole table or of some sections, and return their number.
 
         ``rows`` may be computed from the table itself; ``base`` is then the version that was current
         before they were read. Nothing happens if ``token`` was applied before.
@@ -168,23 +168,26 @@ class StoredTable:
         if self.has_applied(token):
             return 0
         draft = self.write(rows, base)
-        return self.publish(draft, draft.base.parts_of(years), token)
+        return self.publish(draft, draft.base.parts_of(sections), token)
 
     def write(self, rows: DataFrame, base: Version | None = None) -> Draft:
-        """Write ``rows`` to a new folder, and count what the files hold. The table stays as it is."""
+        """Write ``rows`` to a new folder, counting them on the way. The table stays as it is."""
         spec, base = self.spec, base or self._live()
         if differing := set(rows.columns) ^ set(spec.columns):
             raise SchemaMismatch(f"the rows and {spec.name} differ in column {', '.join(sorted(differing))}")
         write_id = f"w{uuid.uuid4().hex}"
         folder = self.location / f"{WRITE_ID}={write_id}"
-        filed = self._laid_out(rows.to(spec.schema))
-        filed.write.partitionBy(FILE_YEAR).parquet(str(folder))
-
-        stored = self.spark.read.schema(filed.schema).parquet(folder.pattern)
-        audit = stored.groupBy(FILE_YEAR).agg(F.count("*"), F.max(spec.numbered_by or F.lit(None)))
-        parts = tuple(sorted(Part(write_id, *found) for found in audit.collect()))
+        filed, seen = observed(
+            self._laid_out(rows.to(spec.schema)),
+            rows=F.count("*"),
+            greatest_key=F.max(spec.numbered_by or F.lit(None)),
+            sections=F.collect_set(SECTION),
+        )
+        filed.write.partitionBy(SECTION).parquet(str(folder))
+        found = seen.get
+        parts = tuple(Part(write_id, section, found["greatest_key"]) for section in sorted(found["sections"]))
         self._written.update(parts)
-        return Draft(base, parts)
+        return Draft(base, parts, found["rows"])
 
     def publish(self, draft: Draft, replacing: Collection[Part] = (), token: Token | None = None) -> int:
         """Make a draft visible, in the place of the parts ``replacing``, and return its number of rows."""
@@ -194,21 +197,22 @@ class StoredTable:
         kept = tuple(sorted(set(base.parts).difference(replacing)))
         applied = base.applied | ({token.writer: token.step} if token else {})
         self._record(replace(base, number=base.number + 1, parts=kept + draft.parts, applied=applied))
-        return sum(part.rows for part in draft.parts)
+        return draft.rows
 
     def compact(self, max_folders: int = 1) -> None:
-        """Merge the small folders of each year that has more than ``max_folders``.
+        """Merge the small folders of each section that has more than ``max_folders``.
 
         A folder with more rows than all smaller ones together is left alone. Each merge thus at least
         doubles a row's folder, and a large table is not rewritten for the sake of a few appends.
         """
         version, small = self._live(), []
-        for year in self.years():
-            parts = sorted(version.parts_of([year]), key=lambda part: part.rows)
-            if len(parts) > max_folders:
-                while parts and 2 * parts[-1].rows > sum(part.rows for part in parts):
-                    parts.pop()
-                small += parts
+        crowded = [section for section in self.sections() if len(version.parts_of([section])) > max_folders]
+        rows = self._rows_in(version.parts_of(crowded)) if crowded else {}
+        for section in crowded:
+            parts = sorted(version.parts_of([section]), key=rows.get)
+            while parts and 2 * rows[parts[-1]] > sum(map(rows.get, parts)):
+                parts.pop()
+            small += parts
         if small:
             self.publish(self.write(self._scan(version, small), version), small)
 
@@ -225,7 +229,7 @@ class StoredTable:
     def unreferenced_folders(self) -> list[str]:
         """Data folders that are no part of the table, for an operator to remove once no job is running."""
         used = tuple(f"/{part.folder}" for part in self.current().parts)
-        folders = (str(folder) for folder in self.location.matching(f"{WRITE_ID}=*/{FILE_YEAR}=*"))
+        folders = (str(folder) for folder in self.location.matching(f"{WRITE_ID}=*/{SECTION}=*"))
         return sorted(folder for folder in folders if not folder.endswith(used))
 
     def _scan(self, version: Version, parts: Collection[Part]) -> DataFrame:
@@ -233,17 +237,16 @@ class StoredTable:
         folders = [(self.location / part.folder).pattern for part in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Give each file one stretch of months and sort keys, so that a filter on either skips most files.
+    def _rows_in(self, parts: Collection[Part]) -> dict[Part, int]:
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+        counts = dict(self._scan(self._live(), parts).groupBy(folder).count().collect())
+        return {part: counts[part.folder] for part in parts}
 
-        The input partition breaks ties, which splits even a key that fills a month by itself.
-        """
-        if self.spec.filed_by:
-            month = F.trunc(self.spec.filed_by(), "month")
-            rows = with_block(rows).repartitionByRange(month, *self.spec.sorted_by, BLOCK)
-        else:
-            rows = rows.hint("rebalance")
-        return rows.select(*self.spec.columns, self.file_year()).sortWithinPartitions(FILE_YEAR, *self.spec.sorted_by)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Gather each section in files of even size, sorted so that a filter on the sort keys skips most pages."""
+        filed = rows.select(*self.spec.columns, self.section())
+        gathered = filed.hint("rebalance", SECTION) if self.spec.filed_by else filed
+        return gathered.sortWithinPartitions(SECTION, *self.spec.sorted_by)
 
     def _record(self, version: Version) -> None:
         try:

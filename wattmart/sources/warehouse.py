@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from wattmart.functions.calendar import in_days
 from wattmart.operators.rows import union_all
+from wattmart.schema.sections import months
 from wattmart.schema.spec import Field, Table, text
 from wattmart.schema.tables import TABLES
 from wattmart.scratch import Scratch
@@ -48,8 +49,8 @@ class Warehouse:
         return self.table(table).read()
 
     def scan(self, fact: Table, columns: Sequence[str], first: date, last: date) -> DataFrame:
-        """Some columns of a fact for a range of days, both included. Other years' folders are not opened."""
-        return self.table(fact).read(range(first.year, last.year + 1)).where(in_days(first, last)).select(*columns)
+        """Some columns of a fact for a range of days, both included. Other months' folders are not opened."""
+        return self.table(fact).read(months(first, last)).where(in_days(first, last)).select(*columns)
 
     def read_all(self) -> dict[str, DataFrame]:
         """The eleven tables of the star schema, by name."""

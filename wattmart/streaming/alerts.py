@@ -9,10 +9,10 @@ from wattmart.analytics.consumption import ENERGY, with_facility
 from wattmart.functions.calendar import calendar_day, day_of, on_calendar
 from wattmart.functions.measures import HOURS_PER_DAY
 from wattmart.functions.sql import is_one_of
-from wattmart.operators.joins import narrowed_to
 from wattmart.operators.rows import union_all
 from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import READINGS
+from wattmart.schema.sections import by_year
 from wattmart.schema.spec import Field, Table, decimal, text
 from wattmart.scratch import Scratch
 from wattmart.sources.stored import Token
@@ -24,7 +24,7 @@ COUNTED_READINGS = Table(
     tuple(map(READINGS.field, ("consumption_id", "datacenter_id", "date_id", ENERGY))),
     primary_key="consumption_id",
     description="The readings that have been counted against their facility's capacity",
-    filed_by=calendar_day,
+    filed_by=lambda: by_year(calendar_day()),
     sorted_by=("date_id", "datacenter_id"),
 )
 
@@ -52,9 +52,10 @@ def alert_over_capacity(
         relevant = batch.where(F.col("datacenter_id").isNotNull() & on_calendar() & (F.col(ENERGY) > 0))
         with Scratch(warehouse.spark) as scratch:
             fresh = scratch.materialize(unseen_rows(counted, relevant.select(*COUNTED_READINGS.columns)))
-            days = dict(fresh.select("date_id", counted.file_year()).distinct().collect())
+            days = dict(fresh.select("date_id", counted.section()).distinct().collect())
             earlier = counted.read(set(days.values())).where(is_one_of("date_id", days))
-            earlier = narrowed_to(earlier, fresh.select("datacenter_id", "date_id"))
+            touched = fresh.select("datacenter_id", "date_id").distinct()
+            earlier = earlier.join(touched, touched.columns, "semi")
             alerts.append(_crossings(earlier, fresh, rated), token)
             counted.append(fresh, token)
 

@@ -1,5 +1,6 @@
 """Streams that append what arrives: price files to the fact, and meter readings without their copies."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from wattmart.plans.batch import ACCEPTED, INVALID, UNMATCHED, Batch, OnError
-from wattmart.plans.feeds import screen_prices
+from wattmart.plans.feeds import read_price_file, screen_prices
 from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import READINGS
+from wattmart.schema.sections import by_year
 from wattmart.schema.spec import Field, Table, text
 from wattmart.schema.tables import DATES, PRICES
 from wattmart.session import local_frame
@@ -31,17 +33,27 @@ LANDED_READINGS = replace(
     READINGS,
     name="landed_readings",
     description="Every meter reading once, as it was collected",
-    filed_by=lambda: F.col("received_at").cast("date"),
+    filed_by=lambda: by_year(F.col("received_at").cast("date")),
     sorted_by=("consumption_id",),
 )
 
 
-def ingest_prices(warehouse: Warehouse, files: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def ingest_prices(
+    warehouse: Warehouse,
+    files: DataFrame,
+    checkpoint: str,
+    every: str | None = None,
+    *,
+    truncate: bool = False,
+    date_formats: Sequence[str] = (),
+) -> StreamingQuery:
     """Load a stream of price files into the fact by the rules of the batch load, quarantining bad rows."""
     ingest_log = warehouse.table(PRICE_INGEST_LOG).create()
 
-    def load(cells: DataFrame, token: Token) -> None:
-        with Batch(warehouse, PRICES, screen_prices(cells, warehouse.read(DATES))) as batch:
+    def load(landed: DataFrame, token: Token) -> None:
+        cells = read_price_file(warehouse.spark, [path for (path,) in landed.collect()])
+        screened = screen_prices(cells, warehouse.read(DATES), truncate=truncate, date_formats=date_formats)
+        with Batch(warehouse, PRICES, screened) as batch:
             entry = (*token, *(batch.counts[verdict] for verdict in (UNMATCHED, INVALID, ACCEPTED)))
             ingest_log.append(local_frame(warehouse.spark, [entry], PRICE_INGEST_LOG.schema), token)
             batch.append(OnError.QUARANTINE, token)

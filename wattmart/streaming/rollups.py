@@ -10,6 +10,7 @@ from wattmart.functions.calendar import calendar_day, day_of, on_calendar
 from wattmart.functions.measures import MWH_TOTAL, total_mwh
 from wattmart.plans.incremental import merge_summary
 from wattmart.schema.inputs import READINGS
+from wattmart.schema.sections import by_bucket, by_year
 from wattmart.schema.spec import Field, Table, text
 from wattmart.session import settings
 from wattmart.sources.stored import Token
@@ -32,7 +33,7 @@ STATE_DAILY_ENERGY = Table(
         Field("renewable_mwh", MWH_TOTAL),
     ),
     description="Readings and energy per state and measured day",
-    filed_by=lambda: F.col("full_date"),
+    filed_by=lambda: by_year("full_date"),
     sorted_by=("location_state", "full_date"),
 )
 
@@ -40,6 +41,7 @@ LATEST_READINGS = Table(
     "latest_readings",
     tuple(map(READINGS.field, ("datacenter_id", "consumption_id", "date_id", ENERGY, "pue_ratio", "received_at"))),
     description="Each facility's reading of its newest measured day",
+    filed_by=lambda: by_bucket("datacenter_id"),
     sorted_by=("datacenter_id",),
 )
 
@@ -81,7 +83,10 @@ def track_state_energy(
 def track_latest_readings(
     warehouse: Warehouse, readings: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``LATEST_READINGS`` each facility's newest day, and of that day its last arrival."""
+    """Keep in ``LATEST_READINGS`` each facility's newest day, and of that day its last arrival.
+
+    Only the buckets of the facilities in a batch are rewritten.
+    """
     status = warehouse.table(LATEST_READINGS).create()
 
     def newest(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """File streams, and the loop that hands their batches to a job exactly once.
 
 No job here uses a watermark: readings come months late and must still count. What a job has to
-remember lives in its tables, which are filed by year, and not in a state store that only grows.
+remember lives in its tables, which are filed in sections, and not in a state store that only grows.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,31 +9,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from wattmart.schema.inputs import PRICE_FEED_COLUMNS, READINGS, text_schema
-from wattmart.sources.csv import DIALECT
+from wattmart.schema.inputs import READINGS
 from wattmart.sources.stored import StoredTable, Token
 
 # A stream keeps its tables tidy. It merges the small folders of its batches, and removes the files
 # that it has itself written and replaced once they are some versions old.
-MAX_FOLDERS_PER_YEAR = 24
+MAX_FOLDERS_PER_SECTION = 24
 KEPT_VERSIONS = 20
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def reading_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The meter readings in the Parquet files that land in a folder."""
     return _reader(spark, files_per_batch).schema(READINGS.schema).parquet(path)
 
 
-def price_file_stream(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] = PRICE_FEED_COLUMNS,
-    files_per_batch: int | None = None,
-    multiline: bool = True,
-) -> DataFrame:
-    """The cells of the price files that land in a folder. A header other than ``columns`` stops it."""
-    reader = _reader(spark, files_per_batch).options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.schema(text_schema(columns)).csv(path)
+def price_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file that lands in a folder. Its cells are left to the reader of the batch load."""
+    return _reader(spark, files_per_batch).format("binaryFile").schema(_FILE_LISTING).load(path).select("path")
 
 
 def for_each_batch(
@@ -60,7 +54,7 @@ def for_each_batch(
         else:
             handle(batch, token)
             for table in tables:
-                table.compact(MAX_FOLDERS_PER_YEAR)
+                table.compact(MAX_FOLDERS_PER_SECTION)
                 table.discard_superseded(KEPT_VERSIONS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from wattmart.functions.calendar import FIRST_DAY
+from wattmart.schema.sections import by_bucket, by_year_and_bucket, year_and_bucket
 from wattmart.schema.spec import Field, Table
 from wattmart.scratch import Scratch
 from wattmart.sources.stored import Token
@@ -25,7 +26,7 @@ REPORTING_SESSIONS = Table(
         Field("readings", LongType()),
     ),
     description="Spells in which a facility's readings arrived without a long silence",
-    filed_by=lambda: F.col("last_received").cast("date"),
+    filed_by=lambda: by_year_and_bucket(F.col("last_received").cast("date"), "datacenter_id"),
     sorted_by=("datacenter_id", "first_received"),
 )
 
@@ -35,17 +36,22 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep ``REPORTING_SESSIONS`` current. Only a pause longer than ``silence`` ends a session.
 
-    A reading that turns up out of order may join two stored sessions. Years that ended too long
-    before the batch's first arrival cannot be affected, and are not read.
+    A reading that turns up out of order may join two stored sessions. Only the sessions of a batch's own
+    facilities are joined anew. Other buckets of facilities are not read, nor are years that ended too
+    long before a bucket's first arrival.
     """
     sessions = warehouse.table(REPORTING_SESSIONS).create()
 
     def merge(batch: DataFrame, token: Token) -> None:
         with Scratch(warehouse.spark) as scratch:
             spells = scratch.materialize(short_spells(batch, silence))
-            (first_year,) = spells.agg(F.year((F.min("first_received") - silence).cast("date"))).first()
-            years = {year for year in sessions.years() if first_year is not None and year >= first_year}
-            sessions.replace(join_spells(sessions.read(years).unionByName(spells), silence), years, token)
+            first_year = F.year((F.min("first_received") - silence).cast("date"))
+            since = dict(spells.groupBy(by_bucket("datacenter_id")).agg(first_year).dropna().collect())
+            filed = {section: year_and_bucket(section) for section in sessions.sections()}
+            touched = [section for section, (year, bucket) in filed.items() if year >= since.get(bucket, year + 1)]
+            stored, reporting = sessions.read(touched), spells.select("datacenter_id").distinct()
+            affected, others = (stored.join(reporting, "datacenter_id", how) for how in ("semi", "anti"))
+            sessions.replace(join_spells(affected.unionByName(spells), silence).unionByName(others), touched, token)
 
     return for_each_batch(readings, merge, [sessions], checkpoint, every)
 
