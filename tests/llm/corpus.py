@@ -28,7 +28,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \t\r\n\x0b\x0c"),
     (903, "One"),
-    (904, "É😀 中文 x  \u0085y\x1c z\x00  it's <|endoftext|>  \n\n 12ab's﻿"),
+    (904, "É😀 中文\u00a0x\u2003 \u0085y\x1c z\x00  it's <|endoftext|>  \n\n 12ab's\ufeff"),
     (905, prose(905, 60)),
     (905, prose(905, 60)),
     (906, prose(906, 70)),

@@ -15,7 +15,7 @@ from wattmart.llm import bpe, queries
 from wattmart.llm.tokens import ByteLevelTokenizer, ChunkedEncoder
 from wattmart.session import local_frame
 
-PIECES = [*"ast'1. \n\t\r\x0b\x1c\x85\xa0  　é中😀—", "'ll", "'re", "  ", "the", "<|endoftext|>"]
+PIECES = [*"ast'1. \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000é中😀—", "'ll", "'re", "  ", "the", "<|endoftext|>"]
 texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=4)
 
 
@@ -115,4 +115,5 @@ def test_the_sample_corpus_is_encoded_as_by_the_library(spark, data_dir, sample_
         ids = library.encode_ordinary(text)
         return doc_id, len(ids), hashlib.sha256(as_bytes(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    assert set(map(tuple, queries.bpe_round_trip(spark, data_dir).collect())) == {expected(*row) for row in sample_texts}
+    found = queries.bpe_round_trip(spark, data_dir).collect()
+    assert set(map(tuple, found)) == {expected(*row) for row in sample_texts}

@@ -9,8 +9,8 @@ from wattmart.session import local_frame
 def compare(spark, pairs, k=fingerprints.SKETCH_SIZE):
     texts = local_frame(spark, pairs, "a string, b string").coalesce(1)
     sketches, a, b = texts.select(*(fingerprints.sketch(name, k).alias(name) for name in "ab")), F.col("a"), F.col("b")
-    estimates = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k), fingerprints.distinct_shingles(a, k)
-    return list(map(tuple, sketches.select(*estimates).collect()))
+    estimates = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k)
+    return list(map(tuple, sketches.select(*estimates, fingerprints.distinct_shingles(a, k)).collect()))
 
 
 def exactly(first, second):

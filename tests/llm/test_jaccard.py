@@ -25,7 +25,7 @@ def expected_components(rows, size, threshold):
         for member in (merged := families[i] | families[j]):
             families[member] = merged
     least = [min({rows[i][0] for i in family} - {None}, default=None) for family in families]
-    return Counter((doc_id, len(shingles(text, size)), label) for (doc_id, text), label in zip(rows, least, strict=True))
+    return Counter((doc_id, len(shingles(text, size)), least[i]) for i, (doc_id, text) in enumerate(rows))
 
 
 def families_of_copies(seed):
@@ -63,8 +63,8 @@ def test_pairs_and_membership_give_every_link(spark, without_broadcasts):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (None, text), *ODD_ROWS])
-    gone = {(3, text), (None, text)}
-    assert Counter(keep_one_per_group(docs).collect()) == Counter({row for row in docs.collect() if row[:2] not in gone})
+    staying = {row for row in docs.collect() if row[:2] not in ((3, text), (None, text))}
+    assert Counter(keep_one_per_group(docs).collect()) == Counter(staying)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -17,7 +17,7 @@ from wattmart.session import local_frame
 
 PAGES = "page_id long, url string, html string, text string"
 FIRST = "The river rose by two metres overnight and closed both bridges, so that schools stayed shut all day. " * 3
-SECOND = "Engineers expect the water to fall by Friday, but warn that the old dyke will need repairs before winter. " * 2
+SECOND = "Engineers expect the water to fall by Friday, but warn that the dyke will need repairs before winter. " * 2
 STORY = f"<h1>Flood closes bridges</h1><p>{FIRST}</p><h2>What next</h2><p>{SECOND}<p>More soon."
 STORY_TEXT = f"Flood closes bridges {FIRST}What next {SECOND}More soon."
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"

@@ -24,7 +24,7 @@ def measures(text):
 
 
 def test_measures_equal_a_plain_count(spark):
-    chance, pieces = random.Random(0), ["a", "b", "A", "1", "#", "\x01", "é😀", " ", " ", " ", "\n", "\r", " "]
+    chance, pieces = random.Random(0), ["a", "b", "A", "1", "#", "\x01", "é😀", " ", " ", " ", "\n", "\r", "\u00a0"]
     rows = [*ODD_ROWS, *((i, "".join(chance.choices(pieces, k=3 * i))) for i in range(150))]
     distinct = " ".join(map(str, range(25)))
     rows += [(200, f"{distinct}{' x' * 25}"), (201, f"{distinct}{' x' * 26}"), (202, f"{distinct}{' x' * 24}")]

@@ -14,8 +14,9 @@ from wattmart.llm.secret_samples import labelled_samples
 from wattmart.session import local_frame
 
 HEX = "0123456789abcdef" * 2
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-FRAGMENTS = ["token", "Api_Key", "SECRET", "toKen", "=", ":", " ", '"', "\n", "😀", "﻿", "AKIA", "X7" * 6, HEX, "ab."]
+ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+FRAGMENTS = ["token", "Api_Key", "SECRET", "to\u212aen", "=", ":", " ", '"', "\n"]
+FRAGMENTS += ["😀", "\ufeff", "AKIA", "X7" * 6, HEX, "ab."]
 IDENTIFIERS = """
     getElementsByClassName AbstractSingletonProxyFactoryBean internationalization MAXIMUM_RETRY_ATTEMPTS_ALLOWED
     calculate_monthly_interest_rate usr/local/share/applications Donaudampfschifffahrtsgesellschaft
@@ -39,7 +40,7 @@ def by_patterns(text):
 def awkward_rows():
     chance = random.Random(0)
     rows = [(i, "".join(chance.choices(FRAGMENTS, k=40))) for i in range(200)]
-    return [*rows, (300, "token=secret: abcdefghij"), (301, f"é {HEX} " * 5000), (302, f"{HEX}﻿{HEX}﻿")]
+    return [*rows, (300, "token=secret: abcdefghij"), (301, f"é {HEX} " * 5000), (302, f"{HEX}\ufeff{HEX}\ufeff")]
 
 
 def test_pattern_spans_equal_those_of_a_plain_search(spark, model):

@@ -28,7 +28,8 @@ def test_counts_equal_a_plain_join_with_the_tokenizers_own_offsets(spark, tokeni
     for (_, text, parts), row in zip(rows, counted(spark, rows, rule), strict=True):
         tokens, crossing, offsets = Counter(), Counter(), tokenizer.encode(text).offsets
         for start, end in offsets:
-            overlaps = {i: min(end, b) - max(start, a) for i, (_, a, b) in enumerate(parts) if min(end, b) > max(start, a)}
+            overlaps = {i: min(end, b) - max(start, a) for i, (_, a, b) in enumerate(parts)}
+            overlaps = {i: overlap for i, overlap in overlaps.items() if overlap > 0}
             preference = {Crossing.FIRST: lambda i: -i, Crossing.LAST: None, Crossing.MOST_CHARACTERS: overlaps.get}
             chosen = max(overlaps, key=preference[rule], default=None)
             tokens[chosen] += 1
@@ -39,7 +40,8 @@ def test_counts_equal_a_plain_join_with_the_tokenizers_own_offsets(spark, tokeni
 
 def test_sections_are_ordered_clipped_and_made_disjoint(spark):
     parts = [("late", 8, 99), None, ("early", -5, 7), ("inner", 2, 5), ("backwards", 12, 3)]
-    rows = [(1, "one two three", parts), (2, "one two", None), (3, None, [("all", None, None)]), (4, "a", [(None,) * 3])]
+    rows = [(1, "one two three", parts), (2, "one two", None), (3, None, [("all", None, None)])]
+    rows.append((4, "a", [(None, None, None)]))
     found = [(row.n_tokens, row.n_outside, [part[:4] for part in row.sections]) for row in counted(spark, rows)]
     assert found == [
         (3, 0, [("early", 0, 7, 2), ("inner", 7, 7, 0), ("late", 8, 13, 1), ("backwards", 13, 13, 0)]),
@@ -64,7 +66,8 @@ def test_lines_of_odd_rows_add_up_to_the_whole_text(spark, tokenizer):
     for (doc_id, text), row in zip(((i, text or "") for i, text in ODD_ROWS), rows, strict=True):
         assert row.doc_id == doc_id
         assert [text[line.start : line.end] for line in row.sections] == list(filter(None, text.split("\n")))
-        assert row.n_outside + sum(line.n_tokens for line in row.sections) == row.n_tokens == len(tokenizer.encode(text))
+        assert row.n_outside + sum(line.n_tokens for line in row.sections) == row.n_tokens
+        assert row.n_tokens == len(tokenizer.encode(text))
     assert token_counts.count_by_section(documents(spark, []), token_counts.line_sections()).count() == 0
 
 
