@@ -1,3 +1,3 @@
 """An electricity and datacenter warehouse on Spark: checked loads, audits and analytics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -114,7 +114,7 @@ def _files_by_format(spark: SparkSession, paths: Sequence[str]) -> dict[_Format,
         F.col("_metadata.file_path"),
         F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
     )
-    surveyed = (
+    per_file = (
         lines.where(line.rlike(r"\S"))
         .groupBy("file_path")
         .agg(
@@ -124,7 +124,7 @@ def _files_by_format(spark: SparkSession, paths: Sequence[str]) -> dict[_Format,
         )
     )
     groups, headers = defaultdict(list), {}
-    for uri, header_hash, multiline, quotes in sorted(surveyed.collect()):
+    for uri, header_hash, multiline, quotes in sorted(per_file.collect()):
         file = Location.from_uri(spark, uri)
         if multiline and quotes % 2:
             raise LoadRefused(f"{file} has a quote that is never closed, so its rows cannot be told apart")
