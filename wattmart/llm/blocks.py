@@ -36,26 +36,32 @@ _LARGE_ROWS = {
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays. Each is stored byte plane by byte plane, without the planes that are all zero."""
+    """Compress integer arrays, byte plane by byte plane. One that ascends is stored as its differences."""
     header, planes = [len(columns)], []
     for column in columns:
         values = np.ascontiguousarray(column, "<i8")
+        if ascends := bool((values[1:] >= values[:-1]).all()):
+            values = np.diff(values, prepend=0)
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        header += [len(values), width]
+        header += [len(values), width, ascends]
         planes += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
-    return zstandard.compress(b"".join([np.array(header, "<i8"), *planes]), 1)
+    parts = [np.array(header, "<i8"), *planes]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
+    # Ending a block after each plane gives the plane an entropy code of its own.
+    compressed = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join(compressed) + stream.flush()
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
     """The arrays given to ``pack``, as 64-bit integers."""
     raw = zstandard.decompress(data)
     count = int.from_bytes(raw[:8], "little")
-    columns, position = [], 8 + 16 * count
-    for size, width in np.frombuffer(raw, "<i8", 2 * count, 8).reshape(count, 2).tolist():
+    columns, position = [], 8 + 24 * count
+    for size, width, ascends in np.frombuffer(raw, "<i8", 3 * count, 8).reshape(count, 3).tolist():
         values = np.zeros(size, "<i8")
         for plane in range(width):
             values.view(np.uint8)[plane::8] = np.frombuffer(raw, np.uint8, size, position + plane * size)
-        columns.append(values)
+        columns.append(np.cumsum(values) if ascends else values)
         position += size * width
     return columns
 

@@ -29,7 +29,7 @@ class Smoothing:
     vocabulary: int
 
     @classmethod
-    def estimate(cls, ngrams_by_count: Mapping[tuple[int, int], int], order: int, vocabulary: int) -> "Smoothing":
+    def estimate(cls, ngrams_by_count: Mapping[tuple[int, int], int], order: int) -> "Smoothing":
         """Derive the discounts from how many n-grams of each length have each count."""
         discounts = []
         for length in range(2, order + 1):
@@ -37,7 +37,7 @@ class Smoothing:
             chosen = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] for c in (1, 2, 3) if all(n[1:])]
             usable = chosen and min(chosen) > 1 / _UNITS
             discounts.append(tuple(round(_UNITS * d) for d in (0, *(chosen if usable else _DEFAULT_DISCOUNTS))))
-        bigrams = sum(ngrams for (length, _), ngrams in ngrams_by_count.items() if length == 2)
+        vocabulary, bigrams = (sum(n for (length, _), n in ngrams_by_count.items() if length == k) for k in (1, 2))
         return cls(tuple(discounts), bigrams, vocabulary)
 
     def unigram(self, predecessors: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ def adjusted_counts(levels: Sequence[Level], leaf_counts: np.ndarray) -> list[np
 class ShardEstimate:
     """The smoothing of a shard's words and n-grams.
 
-    ``keys``, ``counts`` and ``discounts`` are its tallies. A key that it only needs to know of tallies 0.
+    It has a tally for each of its ``keys``, which is 0 where it only needs to learn the total.
     """
 
     def __init__(self, ids: np.ndarray, levels: Sequence[Level], leaf_counts: np.ndarray, smoothing: Smoothing):
@@ -95,7 +95,8 @@ class ShardEstimate:
         places, unigram = self._places, self._smoothing.unigram
         weights = np.divide(discounts, _UNITS * counts, out=np.ones(len(counts)), where=counts > 0)
         unused = np.ones(len(self._levels[0].words))
-        probabilities, backoffs = [unigram(counts[places["word"]]), unused], [weights[places["word as context"]], unused]
+        probabilities = [unigram(counts[places["word"]]), unused]
+        backoffs = [weights[places["word as context"]], unused]
         for depth, level in enumerate(self._levels[1:], 1):
             (_, count, discount), context = self._tallies["context", depth], places["context", depth]
             shorter = probabilities[-1][level.parents] if depth > 1 else unigram(counts[places["predicted"]])

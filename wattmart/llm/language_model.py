@@ -11,6 +11,7 @@ A text's tokens are its words (see ``words``) and one end token, which is also t
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -51,7 +52,7 @@ from wattmart.sources.files import Location
 
 ORDER = 3
 
-_VOCABULARY, _NGRAMS, _TOKENS, _SHARD = -3, -4, -5, -6
+_VOCABULARY, _COUNTS, _TOKENS, _ROLL_CALL = -3, -4, -5, -6
 # No word holds a line break, so none can be taken for the end token.
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"\n")).view(np.int64)
 _DESCRIPTION = "model.json"
@@ -78,6 +79,24 @@ class LanguageModel:
         return f"{self.path}/shard-{shard}.trie"
 
 
+class _ShardCounts(NamedTuple):
+    """A shard's words in the order of their hashes, and its n-grams with the counts of the longest."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    word_counts: np.ndarray
+    ngram_counts: np.ndarray
+    levels: list[Level]
+
+    def packed(self) -> bytes:
+        return pack(*self[:-1], *(column for level in self.levels for column in level))
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> "_ShardCounts":
+        columns = unpack(data)
+        return cls(*columns[:4], list(map(Level, columns[4::2], columns[5::2])))
+
+
 def fit(docs: DataFrame, path: str, order: int = ORDER) -> LanguageModel:
     """Count every n-gram in ``docs`` (doc_id, text) and write the model to the new folder ``path``.
 
@@ -93,7 +112,7 @@ def fit(docs: DataFrame, path: str, order: int = ORDER) -> LanguageModel:
         tokens, smoothing = _summarize(counted, order)
         unknown_cost = int(quantise(smoothing.unigram(np.zeros(1)))[0])
         model = LanguageModel(str(folder), order, shards, tokens, smoothing.vocabulary, unknown_cost)
-        _write_shards(counted, model, smoothing)
+        _write_shards(counted, model, smoothing, scratch)
     (folder / _DESCRIPTION).write_new(json.dumps(asdict(model)))
     return model
 
@@ -113,11 +132,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def tell_words(inbox: Inbox) -> Iterator[Block]:
         return inbox.reply(*NgramTrie(model.shard_file(inbox.address)).look_up_words(*inbox.columns(1)))
 
+    def await_words(address: int, data: bytes) -> Iterator[Block]:
+        hashes, places, lengths = _with_ends(data)
+        yield address, _TOKENS, pack(places, lengths, hashes % model.shards)
+
     def note_words(inbox: Inbox) -> Iterator[Block]:
-        tokens = _with_ends(inbox.slots[WORDS])
-        entries = Route(tokens.hashes % model.shards).answers(inbox, len(WordEntries._fields))
+        places, lengths, owners = unpack(inbox.slots[_TOKENS])
         yield inbox.address, IDS, inbox.slots[IDS]
-        yield inbox.address, _TOKENS, pack(tokens.places, tokens.lengths, *entries)
+        yield inbox.address, _TOKENS, pack(places, lengths, *Route(owners).answers(inbox, len(WordEntries._fields)))
 
     def ask_for_ngrams(address: int, data: bytes) -> Iterator[Block]:
         places, lengths, ids, *_ = unpack(data)
@@ -127,16 +149,18 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def tell_ngrams(inbox: Inbox) -> Iterator[Block]:
         return inbox.reply(*NgramTrie(model.shard_file(inbox.address)).look_up_paths(inbox.columns(model.order)))
 
+    scratch = Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as passing:
         batches = WordBatches.of(docs, passing).blocks
         told = deliver(for_each(slot(batches, WORDS), ask_for_words), tell_words)
-        noted = store_blocks(deliver(batches.union(told), note_words), Scratch(docs.sparkSession))
-    told = deliver(for_each(slot(noted, _TOKENS), ask_for_ngrams), tell_ngrams)
+        waiting = slot(batches, IDS).union(for_each(slot(batches, WORDS), await_words))
+        noted = store_blocks(deliver(waiting.union(told), note_words), scratch)
+    told = store_blocks(deliver(for_each(slot(noted, _TOKENS), ask_for_ngrams), tell_ngrams), scratch)
     return receive(noted.union(told), lambda inbox: _add_up(inbox, model), after_id(docs, _SCORES))
 
 
 def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, DataFrame]:
-    """The number of shards, and their ``_VOCABULARY`` and ``_NGRAMS`` blocks."""
+    """The number of shards, and one block of counts for each, however empty."""
 
     def send_words(address: int, data: bytes) -> Iterator[Block]:
         hashes, places, _ = _with_ends(data)
@@ -160,60 +184,56 @@ def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, DataFram
     def merge_ngrams(inbox: Inbox) -> Iterator[Block]:
         *paths, counts = inbox.columns(order + 1)
         levels, leaves = branch(paths)
-        yield inbox.address, _NGRAMS, pack(sum_by(leaves, counts), *(column for level in levels for column in level))
+        counted = _ShardCounts(*unpack(inbox.slots[_VOCABULARY]), sum_by(leaves, counts), levels)
+        yield inbox.address, _COUNTS, counted.packed()
 
     with Scratch(docs.sparkSession) as passing:
         batches = WordBatches.of(docs, passing)
         shards, words = batches.owners, slot(batches.blocks, WORDS)
-        numbered = store_blocks(deliver(for_each(words, send_words), number_words), scratch)
+        every_shard = docs.sparkSession.range(shards).select("id", F.lit(_ROLL_CALL), F.lit(b""))
+        numbered = store_blocks(deliver(for_each(words, send_words).union(every_shard), number_words), passing)
         sent = deliver(words.union(numbered.where(F.col("sender") >= 0)), send_ngrams)
-        return shards, slot(numbered, _VOCABULARY).union(store_blocks(deliver(sent, merge_ngrams), scratch))
+        return shards, store_blocks(deliver(sent.union(slot(numbered, _VOCABULARY)), merge_ngrams), scratch)
 
 
 def _summarize(counted: DataFrame, order: int) -> tuple[int, Smoothing]:
     """The number of training tokens, and the smoothing that the counts of counts call for."""
 
-    def of_words(_: int, data: bytes) -> Iterator[tuple[int, int]]:
-        *_, counts = unpack(data)
-        yield int(counts.sum()), len(counts)
-
-    def of_ngrams(_: int, data: bytes) -> Iterator[tuple[int, int, int]]:
-        for length, counts in enumerate(adjusted_counts(*_stored_ngrams(data, order)), 2):
-            for count, ngrams in enumerate(np.bincount(np.minimum(counts, 5)).tolist()):
-                yield length, count, ngrams
+    def spectrum(_: int, data: bytes) -> Iterator[tuple[int, int, int, int]]:
+        shard = _ShardCounts.unpacked(data)
+        for length, counts in enumerate([shard.word_counts, *adjusted_counts(shard.levels, shard.ngram_counts)], 1):
+            classes = np.minimum(counts, 5)
+            for count, sizes in enumerate(zip(np.bincount(classes), sum_by(classes, counts), strict=True)):
+                yield length, count, *sizes
 
-    sizes = for_each(slot(counted, _VOCABULARY), of_words, "tokens long, words long")
-    tokens, vocabulary = sizes.groupBy().sum().na.fill(0).first()
-    spectrum = for_each(slot(counted, _NGRAMS), of_ngrams, "length int, count int, ngrams long")
-    totals = spectrum.groupBy("length", "count").sum("ngrams").collect()
-    return tokens, Smoothing.estimate({(length, count): ngrams for length, count, ngrams in totals}, order, vocabulary)
+    rows = for_each(counted, spectrum, "length int, count int, ngrams long, occurrences long")
+    totals = rows.groupBy("length", "count").sum("ngrams", "occurrences").collect()
+    tokens = sum(occurrences for length, *_, occurrences in totals if length == 1)
+    return tokens, Smoothing.estimate({(length, count): ngrams for length, count, ngrams, _ in totals}, order)
 
 
-def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing) -> None:
+def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing, scratch: Scratch) -> None:
     """Sum the tallies of each context over all shards, then have each shard write its own trie."""
-    nothing = np.zeros(0, np.int64)
 
-    def prepare(inbox: Inbox) -> tuple[list[np.ndarray], list[Level], ShardEstimate, Route]:
-        vocabulary = unpack(inbox.slots.get(_VOCABULARY) or pack(*[nothing] * 3))
-        levels, counts = _stored_ngrams(inbox.slots.get(_NGRAMS) or pack(*[nothing] * (2 * model.order + 1)), model.order)
-        estimate = ShardEstimate(vocabulary[1], levels, counts, smoothing)
-        return vocabulary, levels, estimate, Route(mix(estimate.keys) % model.shards)
+    def prepare(data: bytes) -> tuple[_ShardCounts, ShardEstimate, Route]:
+        shard = _ShardCounts.unpacked(data)
+        estimate = ShardEstimate(shard.ids, shard.levels, shard.ngram_counts, smoothing)
+        return shard, estimate, Route(mix(estimate.keys) % model.shards)
 
-    def send_tallies(inbox: Inbox) -> Iterator[Block]:
-        *_, estimate, route = prepare(inbox)
-        return route.send(inbox.address, estimate.keys, *estimate.shares())
+    def send_tallies(address: int, data: bytes) -> Iterator[Block]:
+        _, estimate, route = prepare(data)
+        return route.send(address, estimate.keys, *estimate.shares())
 
     def write(inbox: Inbox) -> list[Block]:
-        (hashes, ids, counts), levels, estimate, route = prepare(inbox)
+        shard, estimate, route = prepare(inbox.slots[_COUNTS])
         costs, backoffs = estimate.costs(*route.answers(inbox, 2))
-        entries = WordEntries(ids, counts, costs[0], backoffs[0])
-        write_trie(model.shard_file(inbox.address), hashes, entries, levels, costs[1:], backoffs[1:])
+        entries = WordEntries(shard.ids, shard.word_counts, costs[0], backoffs[0])
+        write_trie(model.shard_file(inbox.address), shard.hashes, entries, shard.levels, costs[1:], backoffs[1:])
         return []
 
-    every_shard = counted.union(counted.sparkSession.range(model.shards).select("id", F.lit(_SHARD), F.lit(b"")))
-    totals = reply_with_totals(deliver(every_shard, send_tallies), values=2)
+    totals = store_blocks(reply_with_totals(for_each(counted, send_tallies), values=2), scratch)
     with releasing_shuffles(counted.sparkSession):
-        deliver(every_shard.union(totals), write).count()
+        deliver(counted.union(totals), write).write.format("noop").mode("append").save()
 
 
 def _add_up(inbox: Inbox, model: LanguageModel) -> list:
