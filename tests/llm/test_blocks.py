@@ -2,12 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents
 from wattmart.llm.arrays import factorize
-from wattmart.llm.blocks import BLOCKS, Route, pack, receive, reply_with_totals, unpack
+from wattmart.llm.blocks import BLOCKS, Post, pack, receive, unpack
 from wattmart.llm.tables import bounded_sample
 from wattmart.llm.workers import slices
 from wattmart.session import local_frame
@@ -33,15 +34,18 @@ def test_slices_cover_every_value_once(values, limit):
     assert all(part and len("".join(part[:-1])) <= limit for part in parts)
 
 
-def test_each_sender_gets_the_totals_of_its_own_keys(spark):
-    keys = {sender: np.random.default_rng(sender).permutation(50)[: 10 * sender] for sender in range(1, 5)}
-    requests = [block for sender, own in keys.items() for block in Route(own % 7).send(sender, own, own * 0 + sender)]
-    replies = reply_with_totals(local_frame(spark, requests, BLOCKS), values=1)
+@pytest.mark.parametrize("fan_out", [64, 8, 4])
+def test_each_sender_gets_the_totals_of_its_own_keys_in_any_number_of_hops(spark, fan_out):
+    post = Post(60, fan_out)
+    keys = {sender << 32: np.random.default_rng(sender).permutation(300)[: 30 * sender] for sender in range(9)}
+    sent = [block for sender, own in keys.items() for block in post.send(sender, own % 60, own, own * 0 + len(own))]
+    assert max(Counter(sender for _, sender, _ in sent).values()) <= fan_out
+    replies = post.totals(local_frame(spark, sent, BLOCKS), values=1)
 
     def matched(inbox):
-        return [keys[inbox.address], *Route(keys[inbox.address] % 7).answers(inbox, 1)]
+        return [keys[inbox.address], *inbox.answers(keys[inbox.address] % 60, 1)]
 
-    expected = Counter((key, sum(s for s in keys if key in keys[s])) for own in keys.values() for key in own)
+    expected = Counter((key, sum(len(o) for o in keys.values() if key in o)) for own in keys.values() for key in own)
     assert Counter(map(tuple, receive(replies, matched, "key long, total long").collect())) == expected
 
 

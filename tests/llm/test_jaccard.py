@@ -47,7 +47,8 @@ def test_components_equal_those_of_all_pairs(spark, size, threshold):
     assert Counter(map(tuple, found)) == expected_components(rows, size, threshold)
 
 
-def test_pairs_and_membership_give_every_link(spark, without_broadcasts):
+def test_pairs_and_membership_give_every_link(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("wattmart.llm.words.FAN_OUT", 3)
     exactly_at_threshold = [(900 + n, " ".join(map(str, range(n)))) for n in (19, 20, 23)]
     rows = families_of_copies(9) + exactly_at_threshold
     join = JaccardJoin(documents(spark, rows), 4, 0.85)

@@ -78,8 +78,9 @@ def test_a_monotone_sequence_takes_few_bits_per_value():
     assert 64 * len(EliasFano.encode(values)) / len(values) < 6 + 4
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_those_of_a_plain_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 512), (3, 3), (4, 512)])
+def test_scores_equal_those_of_a_plain_model(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr("wattmart.llm.words.FAN_OUT", fan_out)
     training = [*ODD_ROWS, *((i, prose(i % 25, 40 + i % 3)) for i in range(60))]
     scored = [*ODD_ROWS, (1, prose(3, 90)), (2, prose(777, 200)), (3, "never seen BA DE unseen"), (4, "ba")]
     language_model.fit(documents(spark, training), str(tmp_path / "my model"), order)

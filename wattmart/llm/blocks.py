@@ -8,7 +8,10 @@ A block with a negative ``sender`` is data that its recipient has put by for its
 number.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattmart.llm.arrays import bounds_of, factorize, sum_by
+from wattmart.llm.arrays import factorize, mix, sum_by
 from wattmart.llm.tables import store
 from wattmart.llm.workers import arrow_schema, ship_package
 from wattmart.scratch import Scratch
@@ -66,47 +69,94 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return columns
 
 
-class Route:
-    """The way of some keys to their owners, and of the answers back."""
-
-    def __init__(self, owners: np.ndarray):
-        self._owners = owners
-        self._order = np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0))), kind="stable")
-
-    def send(self, sender: int, *columns: np.ndarray) -> Iterator[Block]:
-        owners, dealt = self._owners[self._order], [column[self._order] for column in columns]
-        cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1)).tolist()
-        for start, end in zip(cuts, cuts[1:]):
-            yield int(owners[start]), sender, pack(*(column[start:end] for column in dealt))
-
-    def answers(self, inbox: "Inbox", count: int) -> list[np.ndarray]:
-        """The ``count`` columns that the owners sent back, in the original order of the keys."""
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-        return [column[places] for column in inbox.columns(count)]
-
-
 class Inbox:
-    """All blocks sent to one ``address``, in the order of their senders."""
+    """All blocks that have reached one ``address``."""
 
     def __init__(self, blocks: pa.Table):
         self.address = blocks["to"][0].as_py()
-        by_sender = sorted(zip(blocks["sender"].to_pylist(), blocks["data"].to_pylist(), strict=True))
-        self.slots = {sender: data for sender, data in by_sender if sender < 0}
-        self._mail = {sender: data for sender, data in by_sender if sender >= 0}
-        self._sizes: list[int] = []
+        received = list(zip(blocks["sender"].to_pylist(), blocks["data"].to_pylist(), strict=True))
+        self.slots = {sender: data for sender, data in received if sender < 0}
+        self._mail = [data for sender, data in sorted(received) if sender >= 0]
 
     def columns(self, count: int) -> list[np.ndarray]:
-        """The ``count`` columns of all senders' blocks, laid end to end."""
-        parts = [unpack(data) for data in self._mail.values()]
-        self._sizes = [len(part[0]) for part in parts]
-        return [np.concatenate([np.zeros(0, np.int64), *(part[i] for part in parts)]) for i in range(count)]
-
-    def reply(self, *columns: np.ndarray) -> Iterator[Block]:
-        """Give each sender its share of answers that are in the order of ``self.columns``."""
-        cuts = bounds_of(np.array(self._sizes)).tolist()
-        for sender, start, end in zip(self._mail, cuts, cuts[1:]):
-            yield sender, self.address, pack(*(column[start:end] for column in columns))
+        """The ``count`` columns of all records, by origin and then in the order in which they were sent."""
+        return self.records[2:] or [np.zeros(0, np.int64)] * count
+
+    def answers(self, owners: np.ndarray, count: int) -> list[np.ndarray]:
+        """The ``count`` columns that came back for keys sent to ``owners``, in the order of those keys."""
+        places = np.empty(len(owners), np.int64)
+        places[_stable_order(owners)] = np.arange(len(owners))
+        return [column[places] for column in self.columns(count)]
+
+    @cached_property
+    def records(self) -> list[np.ndarray]:
+        """The destination and the origin of each record, followed by its columns."""
+        parts = list(map(unpack, self._mail)) or [[np.zeros(0, np.int64)] * 3]
+        lengths, destinations, origins, *columns = map(np.concatenate, zip(*parts, strict=True))
+        records = [np.repeat(destinations, lengths), np.repeat(origins, lengths), *columns]
+        order = slice(None) if (origins[1:] >= origins[:-1]).all() else _stable_order(records[1])
+        return [column[order] for column in records]
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records among so many ``addresses``, none of which writes much over ``fan_out`` blocks.
+
+    Were each batch to write to each owner, the number of blocks would grow with the square of the corpus.
+    So records travel through a butterfly of relays, in as many hops as it takes to reach every address.
+    """
+
+    addresses: int
+    fan_out: int
+
+    def send(self, sender: int, owners: np.ndarray, *columns: np.ndarray) -> Iterator[Block]:
+        """The blocks that start each row of ``columns`` on its way to its owner. ``carry`` takes them on."""
+        return self._forward(1, sender, [owners, np.broadcast_to(sender, owners.shape), *columns])
+
+    def reply(self, inbox: Inbox, *columns: np.ndarray) -> Iterator[Block]:
+        """Send answers that are in the order of ``inbox.columns`` back to where each record came from."""
+        return self.send(inbox.address, inbox.records[1], *columns)
+
+    def carry(self, sent: DataFrame) -> DataFrame:
+        """Pass sent blocks through the relays, after which each is addressed to its destination."""
+        for hop in range(2, self._hops + 1):
+            sent = deliver(sent, lambda inbox, hop=hop: self._forward(hop, inbox.address, inbox.records))
+        return sent
+
+    def round_trip(self, sent: DataFrame, answer: Callable[[Inbox], Iterable[Block]]) -> DataFrame:
+        """Carry sent blocks to their owners, and carry back what each ``answer`` replies."""
+        return self.carry(deliver(self.carry(sent), answer))
+
+    def totals(self, sent: DataFrame, values: int) -> DataFrame:
+        """Answer records of a key and so many ``values`` with each key's sums over all senders."""
+
+        def add_up(inbox: Inbox) -> Iterator[Block]:
+            keys, *columns = inbox.columns(1 + values)
+            _, places = factorize(keys)
+            return self.reply(inbox, *(sum_by(places, column)[places] for column in columns))
+
+        return self.round_trip(sent, add_up)
+
+    @property
+    def _hops(self) -> int:
+        return max(math.ceil(math.log(self.addresses, self.fan_out)), 1)
+
+    def _forward(self, hop: int, sender: int, records: Sequence[np.ndarray]) -> Iterator[Block]:
+        """Each hop takes one more digit of a relay's address from the destination, and one less from the origin."""
+        stops, left = records[0], self._hops - hop
+        if left:
+            base = math.ceil(self.addresses ** (1 / self._hops))
+            stops = mix(records[0]) % base**hop * base**left + mix(np.array(records[1])) % base**left
+        order = np.lexsort((records[0], stops)) if left else _stable_order(stops)
+        stops, destinations, origins, *columns = (column[order] for column in (stops, *records))
+
+        # Neighbouring records of one destination and origin name them once.
+        runs = np.union1d(_run_bounds(destinations), _run_bounds(origins))
+        cuts = np.searchsorted(runs, _run_bounds(stops)).tolist()
+        for first, last in zip(cuts, cuts[1:]):
+            starts, own = runs[first:last], slice(runs[first], runs[last])
+            heading = np.diff(runs[first : last + 1]), destinations[starts], origins[starts]
+            yield int(stops[own.start]), sender, pack(*heading, *(column[own] for column in columns))
 
 
 def slot(blocks: DataFrame, number: int) -> DataFrame:
@@ -142,20 +192,17 @@ def receive(blocks: DataFrame, handle: Callable[[Inbox], Sequence], schema: Stru
     return blocks.groupBy("to").applyInArrow(lambda rows: pa.table(list(handle(Inbox(rows))), schema=arrow), schema)
 
 
-def reply_with_totals(requests: DataFrame, values: int) -> DataFrame:
-    """Answer blocks of a key and so many ``values`` with each key's sums over all senders."""
+def store_blocks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store blocks, so that every later task and every repeat of one sees the same."""
+    return store(blocks, scratch, _LARGE_ROWS)
 
-    def add_up(inbox: Inbox) -> Iterator[Block]:
-        keys, *columns = inbox.columns(1 + values)
-        _, places = factorize(keys)
-        return inbox.reply(*(sum_by(places, column)[places] for column in columns))
 
-    return deliver(requests, add_up)
+def _stable_order(addresses: np.ndarray) -> np.ndarray:
+    return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
 
-def store_blocks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store blocks, so that every later task and every repeat of one sees the same."""
-    return store(blocks, scratch, _LARGE_ROWS)
+def _run_bounds(addresses: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(addresses, prepend=-1, append=-1))
 
 
 def _table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.llm.arrays import bounds_of, factorize, run_sums
-from wattmart.llm.blocks import Block, Inbox, Route, for_each, receive, reply_with_totals, slot
+from wattmart.llm.blocks import Block, Inbox, for_each, receive, slot
 from wattmart.llm.tables import store
 from wattmart.llm.words import WORDS, WordBatches, Words, document_ids
 from wattmart.llm.workers import after_id
@@ -170,12 +170,12 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction, scratch:
     all documents alike, which changes their order but no result.
     """
     batches = WordBatches.of(docs, scratch)
-    tag_range = batches.owners << _TAG_BITS
+    post, tag_range = batches.post(), batches.owners << _TAG_BITS
 
     def ask(address: int, data: bytes) -> Iterator[Block]:
         shingles, _ = Words.unpacked(data).shingle_sets(shingle_words)
         tags, counts = np.unique(shingles % tag_range, return_counts=True)
-        return Route(tags >> _TAG_BITS).send(address, tags & ((1 << _TAG_BITS) - 1), counts)
+        return post.send(address, tags >> _TAG_BITS, tags & ((1 << _TAG_BITS) - 1), counts)
 
     def profile(inbox: Inbox) -> list:
         shingles, sizes = Words.unpacked(inbox.slots[WORDS]).shingle_sets(shingle_words)
@@ -192,7 +192,7 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction, scratch:
             seen.add(set_id)
         return [document_ids(inbox), pa.array(sizes), *map(list, zip(*rows, strict=True))]
 
-    totals = reply_with_totals(for_each(slot(batches.blocks, WORDS), ask), values=1)
+    totals = post.totals(for_each(slot(batches.blocks, WORDS), ask), values=1)
     return receive(batches.blocks.union(totals), profile, after_id(docs, _PROFILE))
 
 

@@ -19,19 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.llm.arrays import bounds_of, factorize, mix, run_sums, sum_by
-from wattmart.llm.blocks import (
-    Block,
-    Inbox,
-    Route,
-    deliver,
-    for_each,
-    pack,
-    receive,
-    reply_with_totals,
-    slot,
-    store_blocks,
-    unpack,
-)
+from wattmart.llm.blocks import Block, Inbox, Post, deliver, for_each, pack, receive, slot, store_blocks, unpack
 from wattmart.llm.kneser_ney import ShardEstimate, Smoothing, adjusted_counts
 from wattmart.llm.ngram_trie import (
     COST_STEP,
@@ -78,6 +66,9 @@ class LanguageModel:
     def shard_file(self, shard: int) -> str:
         return f"{self.path}/shard-{shard}.trie"
 
+    def open_shard(self, shard: int) -> NgramTrie:
+        return NgramTrie(self.shard_file(shard))
+
 
 class _ShardCounts(NamedTuple):
     """A shard's words in the order of their hashes, and its n-grams with the counts of the longest."""
@@ -108,11 +99,11 @@ def fit(docs: DataFrame, path: str, order: int = ORDER) -> LanguageModel:
     folder = Location(docs.sparkSession, path).qualified()
     folder.make_folder()
     with Scratch(docs.sparkSession) as scratch:
-        shards, counted = _count(docs, order, scratch)
+        shards, post, counted = _count(docs, order, scratch)
         tokens, smoothing = _summarize(counted, order)
         unknown_cost = int(quantise(smoothing.unigram(np.zeros(1)))[0])
         model = LanguageModel(str(folder), order, shards, tokens, smoothing.vocabulary, unknown_cost)
-        _write_shards(counted, model, smoothing, scratch)
+        _write_shards(counted, model, smoothing, post, scratch)
     (folder / _DESCRIPTION).write_new(json.dumps(asdict(model)))
     return model
 
@@ -127,10 +118,10 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask_for_words(address: int, data: bytes) -> Iterator[Block]:
         hashes = _with_ends(data).hashes
-        return Route(hashes % model.shards).send(address, hashes)
+        return post.send(address, hashes % model.shards, hashes)
 
     def tell_words(inbox: Inbox) -> Iterator[Block]:
-        return inbox.reply(*NgramTrie(model.shard_file(inbox.address)).look_up_words(*inbox.columns(1)))
+        return post.reply(inbox, *model.open_shard(inbox.address).look_up_words(*inbox.columns(1)))
 
     def await_words(address: int, data: bytes) -> Iterator[Block]:
         hashes, places, lengths = _with_ends(data)
@@ -139,32 +130,33 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def note_words(inbox: Inbox) -> Iterator[Block]:
         places, lengths, owners = unpack(inbox.slots[_TOKENS])
         yield inbox.address, IDS, inbox.slots[IDS]
-        yield inbox.address, _TOKENS, pack(places, lengths, *Route(owners).answers(inbox, len(WordEntries._fields)))
+        yield inbox.address, _TOKENS, pack(places, lengths, *inbox.answers(owners, len(WordEntries._fields)))
 
     def ask_for_ngrams(address: int, data: bytes) -> Iterator[Block]:
         places, lengths, ids, *_ = unpack(data)
         paths, _ = _distinct_ngrams(ids[places], lengths, model.order)
-        return _route(paths, model.shards).send(address, *paths)
+        return post.send(address, _shards_of(paths, model.shards), *paths)
 
     def tell_ngrams(inbox: Inbox) -> Iterator[Block]:
-        return inbox.reply(*NgramTrie(model.shard_file(inbox.address)).look_up_paths(inbox.columns(model.order)))
+        return post.reply(inbox, *model.open_shard(inbox.address).look_up_paths(inbox.columns(model.order)))
 
     scratch = Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as passing:
-        batches = WordBatches.of(docs, passing).blocks
-        told = deliver(for_each(slot(batches, WORDS), ask_for_words), tell_words)
-        waiting = slot(batches, IDS).union(for_each(slot(batches, WORDS), await_words))
+        batches = WordBatches.of(docs, passing)
+        post, words = batches.post(model.shards), slot(batches.blocks, WORDS)
+        told = post.round_trip(for_each(words, ask_for_words), tell_words)
+        waiting = slot(batches.blocks, IDS).union(for_each(words, await_words))
         noted = store_blocks(deliver(waiting.union(told), note_words), scratch)
-    told = store_blocks(deliver(for_each(slot(noted, _TOKENS), ask_for_ngrams), tell_ngrams), scratch)
+    told = store_blocks(post.round_trip(for_each(slot(noted, _TOKENS), ask_for_ngrams), tell_ngrams), scratch)
     return receive(noted.union(told), lambda inbox: _add_up(inbox, model), after_id(docs, _SCORES))
 
 
-def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, DataFrame]:
-    """The number of shards, and one block of counts for each, however empty."""
+def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, Post, DataFrame]:
+    """The number of shards, the way between them, and one block of counts for each, however empty."""
 
     def send_words(address: int, data: bytes) -> Iterator[Block]:
         hashes, places, _ = _with_ends(data)
-        return Route(hashes % shards).send(address, hashes, np.bincount(places))
+        return post.send(address, hashes % shards, hashes, np.bincount(places))
 
     def number_words(inbox: Inbox) -> Iterator[Block]:
         sent, sent_counts = inbox.columns(2)
@@ -173,13 +165,13 @@ def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, DataFram
         # Taking turns with the other shards gives frequent words small ids, without a global sort.
         ids[np.argsort(-counts, kind="stable")] = 1 + inbox.address + shards * np.arange(len(ids))
         yield inbox.address, _VOCABULARY, pack(*(column[counts > 0] for column in (hashes, ids, counts)))
-        yield from inbox.reply(ids[places])
+        yield from post.reply(inbox, ids[places])
 
     def send_ngrams(inbox: Inbox) -> Iterator[Block]:
         hashes, places, lengths = _with_ends(inbox.slots[WORDS])
-        (ids,) = Route(hashes % shards).answers(inbox, 1)
+        (ids,) = inbox.answers(hashes % shards, 1)
         paths, occurrences = _distinct_ngrams(ids[places], lengths, order)
-        return _route(paths, shards).send(inbox.address, *paths, np.bincount(occurrences))
+        return post.send(inbox.address, _shards_of(paths, shards), *paths, np.bincount(occurrences))
 
     def merge_ngrams(inbox: Inbox) -> Iterator[Block]:
         *paths, counts = inbox.columns(order + 1)
@@ -189,11 +181,12 @@ def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, DataFram
 
     with Scratch(docs.sparkSession) as passing:
         batches = WordBatches.of(docs, passing)
-        shards, words = batches.owners, slot(batches.blocks, WORDS)
+        shards, post, words = batches.owners, batches.post(), slot(batches.blocks, WORDS)
         every_shard = docs.sparkSession.range(shards).select("id", F.lit(_ROLL_CALL), F.lit(b""))
-        numbered = store_blocks(deliver(for_each(words, send_words).union(every_shard), number_words), passing)
-        sent = deliver(words.union(numbered.where(F.col("sender") >= 0)), send_ngrams)
-        return shards, store_blocks(deliver(sent.union(slot(numbered, _VOCABULARY)), merge_ngrams), scratch)
+        sent = post.carry(for_each(words, send_words))
+        numbered = store_blocks(deliver(sent.union(every_shard), number_words), passing)
+        sent = post.carry(deliver(words.union(post.carry(numbered.where(F.col("sender") >= 0))), send_ngrams))
+        return shards, post, store_blocks(deliver(sent.union(slot(numbered, _VOCABULARY)), merge_ngrams), scratch)
 
 
 def _summarize(counted: DataFrame, order: int) -> tuple[int, Smoothing]:
@@ -212,26 +205,26 @@ def _summarize(counted: DataFrame, order: int) -> tuple[int, Smoothing]:
     return tokens, Smoothing.estimate({(length, count): ngrams for length, count, ngrams, _ in totals}, order)
 
 
-def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing, scratch: Scratch) -> None:
+def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing, post: Post, scratch: Scratch) -> None:
     """Sum the tallies of each context over all shards, then have each shard write its own trie."""
 
-    def prepare(data: bytes) -> tuple[_ShardCounts, ShardEstimate, Route]:
+    def prepare(data: bytes) -> tuple[_ShardCounts, ShardEstimate, np.ndarray]:
         shard = _ShardCounts.unpacked(data)
         estimate = ShardEstimate(shard.ids, shard.levels, shard.ngram_counts, smoothing)
-        return shard, estimate, Route(mix(estimate.keys) % model.shards)
+        return shard, estimate, mix(estimate.keys) % model.shards
 
     def send_tallies(address: int, data: bytes) -> Iterator[Block]:
-        _, estimate, route = prepare(data)
-        return route.send(address, estimate.keys, *estimate.shares())
+        _, estimate, owners = prepare(data)
+        return post.send(address, owners, estimate.keys, *estimate.shares())
 
     def write(inbox: Inbox) -> list[Block]:
-        shard, estimate, route = prepare(inbox.slots[_COUNTS])
-        costs, backoffs = estimate.costs(*route.answers(inbox, 2))
+        shard, estimate, owners = prepare(inbox.slots[_COUNTS])
+        costs, backoffs = estimate.costs(*inbox.answers(owners, 2))
         entries = WordEntries(shard.ids, shard.word_counts, costs[0], backoffs[0])
         write_trie(model.shard_file(inbox.address), shard.hashes, entries, shard.levels, costs[1:], backoffs[1:])
         return []
 
-    totals = store_blocks(reply_with_totals(for_each(counted, send_tallies), values=2), scratch)
+    totals = store_blocks(post.totals(for_each(counted, send_tallies), values=2), scratch)
     with releasing_shuffles(counted.sparkSession):
         deliver(counted.union(totals), write).write.format("noop").mode("append").save()
 
@@ -241,7 +234,7 @@ def _add_up(inbox: Inbox, model: LanguageModel) -> list:
     places, lengths, *columns = unpack(inbox.slots[_TOKENS])
     words, starts = WordEntries(*columns), bounds_of(lengths)[:-1]
     paths, occurrences = _distinct_ngrams(words.ids[places], lengths, model.order)
-    answers = _route(paths, model.shards).answers(inbox, model.order)
+    answers = inbox.answers(_shards_of(paths, model.shards), model.order)
     matched, costs, *backoffs = (column[occurrences] for column in answers)
 
     is_known = words.counts > 0
@@ -274,10 +267,5 @@ def _distinct_ngrams(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[
     return paths_of(levels), occurrences
 
 
-def _route(paths: list[np.ndarray], shards: int) -> Route:
-    return Route(mix(mix(paths[0], paths[1])) % shards)
-
-
-def _stored_ngrams(data: bytes, order: int) -> tuple[list[Level], np.ndarray]:
-    counts, *columns = unpack(data)
-    return [Level(*columns[2 * depth : 2 * depth + 2]) for depth in range(order)], counts
+def _shards_of(paths: list[np.ndarray], shards: int) -> np.ndarray:
+    return mix(mix(paths[0], paths[1])) % shards

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.llm.arrays import bounds_of, mix, run_sums, spread
-from wattmart.llm.blocks import BLOCKS, Inbox, pack, store_blocks, unpack
+from wattmart.llm.blocks import BLOCKS, Inbox, Post, pack, store_blocks, unpack
 from wattmart.llm.expressions import whole_text
 from wattmart.llm.workers import arrow_schema, ship_package, slices
 from wattmart.scratch import Scratch
 
 IDS, WORDS = -1, -2
 WORDS_PER_OWNER = 1_500_000
+FAN_OUT = 512
 
 
 class Words(NamedTuple):
@@ -76,6 +77,10 @@ class WordBatches:
     blocks: DataFrame
     owners: int
 
+    def post(self, other_owners: int = 0) -> Post:
+        """The way between these batches and their own owners, or those of another corpus."""
+        return Post(max(self.owners, other_owners), FAN_OUT)
+
     @classmethod
     def of(cls, docs: DataFrame, scratch: Scratch) -> "WordBatches":
         spark, schema = docs.sparkSession, f"{BLOCKS}, words long"
