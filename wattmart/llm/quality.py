@@ -10,6 +10,7 @@ The model is one weight per bucket, so every verdict is computed within its own
 
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -154,20 +155,38 @@ def _measures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, each followed by its position, so that equal ones become neighbours."""
+    """Sort the windows, each followed by its position, so that equal ones become neighbours.
 
-    def entry(word: Column, i: Column) -> Column:
-        return F.concat_ws(" ", word, *(words[i + step] for step in range(1, _WINDOW)), i.cast("string"))
+    A first sort on their hashes is cheap, and leaves only a few to be compared by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW)]
 
-    def repeated_starts(entries: Column) -> Column:
-        def with_twin(windows: Column) -> Column:
-            return F.filter(entries, lambda _, i: windows[i].isin(F.get(windows, i - 1), F.get(windows, i + 1)))
+    def by_hash(starts: Column) -> Column:
+        entries = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+        twins = _with_twin(entries, lambda entry: F.shiftright(entry, 32))
+        return F.transform(twins, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
 
-        repeated = let(F.transform(entries, lambda one: F.substring_index(one, " ", _WINDOW)), with_twin)
-        return F.sort_array(F.transform(repeated, lambda one: F.substring_index(one, " ", -1).cast("int")))
+    def by_words(starts: Column) -> Column:
+        entries = F.transform(starts, lambda start: F.concat_ws(" ", *window(start), start.cast("string")))
+        twins = _with_twin(entries, lambda entry: F.substring_index(entry, " ", _WINDOW))
+        return F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_WINDOW))))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
-    return let(let(F.sort_array(F.transform(firsts, entry)), repeated_starts), covered)
+    repeated = F.sort_array(by_words(by_hash(F.sequence(F.lit(0), F.size(words) - _WINDOW))))
+    return F.when(F.size(words) >= _WINDOW, let(repeated, covered)).otherwise(0)
+
+
+def _with_twin(entries: Column, prefix: Callable[[Column], Column]) -> Column:
+    """The entries whose ``prefix`` another entry has too."""
+
+    def among(ordered: Column) -> Column:
+        def twinned(keys: Column) -> Column:
+            return F.filter(ordered, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1)))
+
+        return let(F.transform(ordered, lambda entry: prefix(entry)), twinned)
+
+    return let(F.sort_array(entries), among)
