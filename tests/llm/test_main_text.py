@@ -35,6 +35,8 @@ LAYOUTS = {
     "interrupted": "<article>" + STORY.replace("<h2>", f"<div class=advert>{REMARK}</div><aside>{LINKS}</aside><h2>")
     + f"<form>{REMARK}<input></form><div class=comments>{REMARK}</div></article>",
     "one form": f"<form><div class=menu>{LINKS}</div><div id=content>{STORY}</div></form>",
+    "divs": f"<div>{LINKS}</div><div><h2>Flood closes bridges</h2><div>{FIRST}</div><div>What next</div>"
+    f"<div>{SECOND}<br>More soon.</div></div><div>All rights reserved.</div>",
     "bare": STORY,
 }
 

@@ -47,12 +47,13 @@ _SHORT_BLOCK = 160
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A DOM element. ``characters`` and ``linked`` count all text below it, ``prose`` its own paragraphs."""
+    """A DOM element. The first three counts are of all text below it, ``prose`` of its own paragraphs."""
 
     tag: str
     parent: "Element | None"
     regions: frozenset[str] = frozenset()
     hidden: bool = False
+    blocks: int = 0
     characters: int = 0
     linked: int = 0
     prose: int = 0
@@ -97,16 +98,23 @@ def leaf_blocks(html: str) -> list[Block]:
     for text, linked, element in page.runs:
         setting = settings[element]
         box = setting.box
+        measures = [
+            f"length {bisect((15, 40, 80, 160, 400), len(text))}",
+            f"links {bisect((0.01, 0.4, 0.8), linked / len(text))}",
+            f"share {bisect((0.1, 0.3, 0.6), (len(text) - linked) / total)}",
+            f"box links {bisect((0.1, 0.4, 0.8), box.linked / box.characters)}",
+            f"box share {bisect((0.05, 0.2, 0.5), box.prose / total)}",
+            f"box is the page {box.characters == page.elements[0].characters}",
+        ]
+        # The same measure means one thing in the likeliest box and another outside it.
+        place = " and ".join(sorted(setting.marks & {"in densest box", "in headed box"})) or "elsewhere"
         features = [
             "bias",
             f"tag {setting.block_tag}",
             *setting.marks,
             *(page_marks if setting.marks.isdisjoint(_SEMANTIC_MARKS) else ()),
             *(f"nearest {region}" for region in setting.nearest or ["unmarked"]),
-            f"length {bisect((15, 40, 80, 160, 400), len(text))}",
-            f"links {bisect((0.01, 0.4, 0.8), linked / len(text))}",
-            f"box links {bisect((0.1, 0.4, 0.8), box.linked / box.characters)}",
-            f"box share {bisect((0.05, 0.2, 0.5), box.prose / total)}",
+            *(f"{measure} {place}" for measure in measures),
             f"sentence {text[-1] in '.!?。'}",
             f"stock phrase {len(text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(text.lower()))}",
         ]
@@ -178,18 +186,25 @@ class _Page(HTMLParser):
 def _settings(page: _Page) -> dict[Element, _Setting]:
     """Add up the text from the leaves to the root, then pass the ancestors' marks back down."""
     root, *below = page.elements
-    boxes = {root: root}
-    for element in below:
-        boxes[element] = boxes[element.parent] if element.tag in _PROSE or element.tag in _INLINE else element
     for text, linked, element in page.runs:
+        element.blocks += 1
         element.characters += len(text)
         element.linked += linked
-        boxes[element].prose += len(text) - linked
     for element in reversed(below):
+        element.parent.blocks += element.blocks
         element.parent.characters += element.characters
         element.parent.linked += element.linked
         element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
 
+    boxes = {root: root}
+    for element in below:
+        # A nameless div around a single block is a paragraph in all but its tag.
+        is_paragraph = element.blocks == 1 and not element.regions and element.tag in ("div", "section")
+        is_text = is_paragraph or element.tag in _PROSE or element.tag in _INLINE
+        boxes[element] = boxes[element.parent] if is_text else element
+    for text, linked, element in page.runs:
+        boxes[element].prose += len(text) - linked
+
     for element in below:
         element.in_article = element.parent.in_article or element.tag == "article"
         element.regions = _credible_regions(element, root)
@@ -198,16 +213,19 @@ def _settings(page: _Page) -> dict[Element, _Setting]:
     densest = max(unmarked, key=lambda element: element.prose)
     headed = {_headed_box(boxes, element) for element in unmarked if element.tag == "h1" and not element.linked}
 
-    settings = {root: _Setting(root, "body", frozenset(), frozenset())}
-    for element in below:
-        outer, regions = settings[element.parent], element.regions
+    def own_marks(element: Element) -> frozenset[str]:
         gained = {
             f"<{element.tag}>": element.tag in _MARKING_TAGS,
             "in densest box": element is densest,
             "in headed box": element in headed,
             "in boilerplate": element.in_boilerplate,
         }
-        marks = outer.marks | {mark for mark, applies in gained.items() if applies} | {f"in {r}" for r in regions}
+        return frozenset(filter(gained.get, gained)) | {f"in {region}" for region in element.regions}
+
+    settings = {root: _Setting(root, "body", frozenset(), own_marks(root))}
+    for element in below:
+        outer = settings[element.parent]
+        marks, regions = outer.marks | own_marks(element), element.regions
         if element.in_boilerplate:
             # An advert gains nothing from lying in the article, nor a comment from being one.
             marks, regions = marks - _CONTENT_MARKS, regions - {"content"}

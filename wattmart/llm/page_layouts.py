@@ -13,6 +13,7 @@ from wattmart.llm.html_blocks import REGION_WORDS
 
 _SEMANTIC, _NAMED, _ANONYMOUS = range(3)
 _TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_PARAGRAPH_FORMS = (("{}", "p"), ("{}", "div"), ("<div>{}</div>", "p"))
 _FILLER = "The council met again to discuss the plan and what it would cost the town over the coming years."
 
 
@@ -26,6 +27,7 @@ class _Layout:
     def __init__(self, words: list[str], chance: random.Random):
         self._words, self._chance = words, chance
         self._style = chance.choice((_SEMANTIC, _NAMED, _ANONYMOUS))
+        self._paragraph_form = chance.choices(_PARAGRAPH_FORMS, (7, 2, 1))[0]
         self.main_texts: set[str] = set()
 
     def page(self) -> str:
@@ -36,6 +38,9 @@ class _Layout:
             name = self._chance.choice(("", "content", "main", "container"))
             inner = self._some(self._advert, self._menu) + self._article() + after
             body = f'{before}<{tag} class="{name}">{inner}</{tag}>'
+        elif self._style == _ANONYMOUS and self._chance.random() < 0.4:
+            cells = (before, self._article(), self._other(3, 30), after)
+            body = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr></table>"
         else:
             body = before + self._article() + after
         body += self._some(self._footer, self._footer, self._notice)
@@ -44,21 +49,24 @@ class _Layout:
 
     def _article(self) -> str:
         chance, longest = self._chance, self._chance.choice((25, 80, 200))
-        parts = [self._main("p", 20, longest)]
+        parts = [self._paragraph(longest, shortest=20)]
         for _ in range(chance.choice((0, 1, 3, 5, 12))):
             parts.append(chance.choices((self._paragraph, self._structure, self._inset), (8, 2, 1))[0](longest))
         chance.shuffle(parts)
-        body, headline = "".join(parts), self._main(chance.choice(("h1", "h1", "h1", "h2", "p")), 1, 12)
+        body, headline = "".join(parts), self._main(chance.choice(("h1", "h1", "h1", "h2", "p", "div")), 1, 12)
         if self._style == _SEMANTIC and chance.random() < 0.2:
             return f"<article><header>{headline}</header>{body}</article>"
         if chance.random() < 0.3:
             body = f"<div>{body}</div>"
         if self._style != _ANONYMOUS and chance.random() < 0.3:
             body += self._some(self._comments, self._footer, self._sidebar)
+        if self._style != _ANONYMOUS and chance.random() < 0.2:
+            return headline + body
         return self._region("content", headline + body, chance.choice(("article", "article", "main")))
 
-    def _paragraph(self, longest: int) -> str:
-        return self._main(self._chance.choices(("p", "div"), (12, 1))[0], 1, self._chance.choice((6, longest, longest)))
+    def _paragraph(self, longest: int, shortest: int = 1) -> str:
+        around, tag = self._paragraph_form
+        return around.format(self._main(tag, shortest, self._chance.choice((shortest + 5, longest, longest))))
 
     def _structure(self, longest: int) -> str:
         shapes = (
