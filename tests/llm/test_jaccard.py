@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, shingles
+from tests.support import failing_once
 from wattmart.llm import queries
 from wattmart.llm.jaccard import JaccardJoin, keep_one_per_group
 
@@ -61,6 +62,25 @@ def test_pairs_and_membership_give_every_link(spark, without_broadcasts, monkeyp
     assert (920, 923, 0.85) in expected and len(representative) == len(rows)
 
 
+def test_a_large_family_takes_a_few_comparisons_per_member(spark, monkeypatch):
+    chance, original, compared, verify = random.Random(0), prose(0, 200).split(), [], JaccardJoin._verified
+
+    def edited(number: int) -> str:
+        at = chance.randrange(len(original))
+        return " ".join([*original[:at], f"edit{number % 1500}", *original[at + 1 :]])
+
+    def counting(join, candidates):
+        compared.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    family = [(i, edited(i)) for i in range(2000)] + [(i, prose(0, 200)) for i in range(2000, 3000)]
+    with_its_passage = [(i, f"{prose(0, 170)} {prose(i, 30)}") for i in range(3000, 4000)]
+    found = JaccardJoin(failing_once(documents(spark, family + with_its_passage))).components().collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i * (i >= 3000) for i in range(4000)}
+    assert sum(compared) < 5 * len(family)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (None, text), *ODD_ROWS])

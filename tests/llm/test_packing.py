@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import failing_once
 from wattmart.llm import packing, queries
 from wattmart.llm.packing_plan import non_negative_least_squares, plan_layouts
 from wattmart.session import local_frame
@@ -60,7 +61,7 @@ def test_fitted_patterns_fill_what_a_greedy_packing_cannot():
 
 def test_odd_rows_are_cut_packed_and_assembled_whole(spark, tokenizer):
     rows = [*ODD_ROWS, *((i, prose(i, i)) for i in range(60)), (70, " a" * 127), (71, " a" * 128), (72, " a" * 255)]
-    packed = packing.pack_pieces(packing.cut_documents(documents(spark, rows), 128), 128)
+    packed = packing.pack_pieces(failing_once(packing.cut_documents(documents(spark, rows), 128)), 128)
     placed = packed.collect()
     assert Counter(row[:5] for row in placed) == Counter(expected_pieces(tokenizer, rows, 128))
     sequences = checked_sequences(placed, 128)
