@@ -4,6 +4,8 @@ Each stage takes all the documents that the one before has kept. Its result is w
 session's shared checkpoint folder and read back, so a lost executor never costs more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wattmart.llm import jaccard, packing, quality, secret_scan
 from wattmart.llm.secret_samples import labelled_samples
 from wattmart.llm.tables import read_corpus, store
 from wattmart.scratch import Scratch
+from wattmart.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent.close()
         spent = scratch
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="data folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.input)).write.parquet(args.output)
