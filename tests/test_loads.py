@@ -308,3 +308,13 @@ def test_an_increase_too_large_for_its_column_is_refused_or_reported(spark, ware
     stored = derived.refresh_price_increases(warehouse, **LENIENT)
     assert rows(stored, "year", "national_projected_increase_pct") == [(2024, "0.00"), (2030, None)]
     assert "999989900" in warehouse.refused_rows(PRICE_PROJECTIONS).first().source_row
+
+
+def test_setting_up_a_warehouse_takes_few_jobs(spark, data_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "setup")
+    try:
+        queries.warehouse_setup(spark, data_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 20 < len(context.statusTracker().getJobIdsForGroup("setup")) <= 53
