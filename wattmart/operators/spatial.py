@@ -4,6 +4,7 @@ Points (columns ``x``, ``y``, ``z``) are put in cubes a little over twice as wid
 radius. A cube with more than ``LEAF_POINTS`` points is cut into smaller ones, again and again. A
 search walks down these levels. It takes a cell that lies wholly within the radius at once, by its
 totals, skips one that lies wholly outside, and opens only those that the rim passes through.
+Totals are found cell against cell, so that all the points of a cell settle their far neighbours together.
 """
 
 import math
@@ -24,6 +25,9 @@ LEAF_POINTS = 128
 _CUTS_PER_AXIS = 4
 _MILLIMETRE_KM = 1e-6
 _AXIS_BITS = 21
+_BOX = tuple(f"_{end}_{axis}" for end in ("low", "high") for axis in AXES)
+_NODE = (*_BOX, "_cell")
+_PROBE = tuple(f"_probe{name}" for name in _NODE)
 
 
 @dataclass(frozen=True)
@@ -37,10 +41,10 @@ class _Tree:
     top_side: float
     levels: list[DataFrame]
 
-    def enter(self, probes: DataFrame, reach: float) -> DataFrame:
-        """Pair each probe with the top cells, eight at most, that its search ball touches."""
-        for axis in AXES:
-            first, last = (F.floor((F.col(axis) + shift) / self.top_side) for shift in (-reach, reach))
+    def enter(self, probes: DataFrame, reach: float, box: Sequence[str] = (*AXES, *AXES)) -> DataFrame:
+        """Pair each probe, a point or else a ``box``, with the few top cells within ``reach`` of it."""
+        for axis, low, high in zip(AXES, box, box[len(AXES) :]):
+            first, last = (F.floor(end / self.top_side) for end in (F.col(low) - reach, F.col(high) + reach))
             probes = probes.withColumn(f"_at_{axis}", F.explode(F.sequence(first, last)))
         parent = F.struct(*(F.col(f"_at_{axis}").alias(axis) for axis in AXES))
         return probes.withColumn("_parent", parent).drop(*(f"_at_{axis}" for axis in AXES))
@@ -51,7 +55,7 @@ def totals_within(
 ) -> DataFrame:
     """For each distinct position, sum ``amounts`` over the points within the radius, its own included.
 
-    Only points that agree in the columns ``by``, which must not be null, count for each other.
+    Only points that agree in the columns ``by`` count for each other. Neither those nor the amounts may be null.
     """
     scratch, reach = Scratch(points.sparkSession), chord_km(radius_km)
     place = [*by, *AXES]
@@ -60,14 +64,27 @@ def totals_within(
     sites = scratch.materialize(points.groupBy(*place).agg(*summed))
     tree = _build_tree(sites, 2 * radius_km, by, sums, leaf_points, scratch)
 
-    frontier, parts = tree.enter(sites.select(*place), reach), []
+    # A row pairs a probe node with a target node. Without a target it is settled: its amounts count for
+    # every point under the probe.
+    pairs = None
     for nodes in tree.levels:
-        parts.append(_meet(frontier, nodes, by).where(F.col("_far") <= reach).select(*place, *amounts))
+        as_probes = nodes.select(*by, "_parent", *(F.col(name).alias(f"_probe{name}") for name in _NODE))
+        if pairs is None:
+            entered = tree.enter(as_probes.drop("_parent"), reach, _PROBE).withColumnRenamed("_parent", "_cell")
+            pairs = fan_out(entered, *by, *_PROBE).withColumns(dict.fromkeys([*_BOX, *amounts], F.lit(None)))
+        else:
+            pairs = _settled(_opened(fan_out(pairs, *by, *_PROBE), "_probe_cell", as_probes, by), reach)
         if nodes is not tree.levels[-1]:
-            cells = _meet(frontier, nodes.where(F.col("_cell").isNotNull()), by)
-            on_rim = cells.where((F.col("_near") <= reach) & (F.col("_far") > reach))
-            frontier = scratch.materialize(on_rim.select(*place, F.col("_cell").alias("_parent")))
-    return union_all(parts).groupBy(*place).agg(*summed)
+            pairs = _settled(_opened(pairs, "_cell", nodes, by).dropna(subset=list(amounts), how="all"), reach)
+            pairs = scratch.materialize(pairs.groupBy(*by, *_PROBE, *_NODE).agg(*summed))
+
+    # Most of the work is between the points of the last level, which need one distance and no boxes.
+    probes = pairs.select(*by, *(F.col(f"_probe_low_{axis}").alias(axis) for axis in AXES), "_cell", *amounts)
+    own = {"_parent": "_cell"} | {name: f"_own_{name}" for name in amounts}
+    met = lookup_join(probes, nodes.drop("_cell").withColumnsRenamed(own), [*by, "_cell"], "left", spread_by=AXES)
+    distance = _length([F.col(f"_low_{axis}") - F.col(axis) for axis in AXES])
+    counted = met.where(F.col("_cell").isNull() | (distance <= reach))
+    return counted.withColumns({name: F.coalesce(own[name], name) for name in amounts}).groupBy(*place).agg(*summed)
 
 
 def nearest_other(
@@ -91,7 +108,7 @@ def nearest_other(
     frontier, found = tree.enter(probes.select(*place, F.lit(reach).alias("_limit")), reach), []
     may_win = F.col("_near") <= F.col("_limit")
     for nodes in tree.levels:
-        met = _meet(frontier, nodes).where(may_win & ~F.col("_only_label").eqNullSafe(F.col(label)))
+        met = _meet(frontier, nodes, place).where(may_win & ~F.col("_only_label").eqNullSafe(F.col(label)))
         found.append(met.where(F.col("_cell").isNull()).select(*place, "_id", "_near"))
         if nodes is not tree.levels[-1]:
             # Each of these cells holds an answer no farther off than its far corner.
@@ -165,9 +182,27 @@ def _build_tree(
         levels.append(scratch.materialize(cells.unionByName(loose)))
 
 
-def _meet(frontier: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _opened(pairs: DataFrame, cell: str, children: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put in the place of each ``cell`` the columns of its ``children``. Rows without a cell stay as they are."""
+    replaced = children.drop(*by, "_parent").columns
+    lookup = children.select(*by, F.col("_parent").alias(cell), *(F.col(n).alias(f"_child{n}") for n in replaced))
+    joined = lookup_join(pairs, lookup, [*by, cell], "left", spread_by=[*_PROBE, *_NODE])
+    opened = {name: F.when(F.col(cell).isNull(), F.col(name)).otherwise(F.col(f"_child{name}")) for name in replaced}
+    return joined.withColumns(opened).select(*pairs.columns)
+
+
+def _settled(pairs: DataFrame, reach: float) -> DataFrame:
+    """Drop the pairs that are wholly out of ``reach``, and take the target from those wholly within it."""
+    ends = [[F.col(f"{side}_{end}_{axis}") for side in ("", "_probe") for end in ("low", "high")] for axis in AXES]
+    near = _length([F.greatest(low - top, bottom - high, F.lit(0.0)) for low, high, bottom, top in ends])
+    far = _length([F.greatest(high - bottom, top - low) for low, high, bottom, top in ends])
+    judged = pairs.where(near <= reach).withColumn("_on_rim", far > reach)
+    return judged.withColumns({name: F.when(F.col("_on_rim"), F.col(name)) for name in _NODE}).drop("_on_rim")
+
+
+def _meet(frontier: DataFrame, nodes: DataFrame, probe: Sequence[str] = AXES) -> DataFrame:
     """Pair probes with the nodes in their open cells, and bound the distance by ``_near`` and ``_far``."""
-    met = lookup_join(fan_out(frontier, *AXES), nodes, [*by, "_parent"], spread_by=AXES)
+    met = lookup_join(fan_out(frontier, *probe), nodes, ["_parent"], spread_by=probe)
     overhangs = [(F.col(f"_low_{axis}") - F.col(axis), F.col(axis) - F.col(f"_high_{axis}")) for axis in AXES]
     near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in overhangs])
     far = _length([F.least(below, above) for below, above in overhangs])
