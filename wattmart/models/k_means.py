@@ -26,20 +26,22 @@ def best_centres(points: DataFrame, axes: Sequence[str], k: int, starts: int = 1
     Lloyd's passes go on until no start moves any more. There are fewer than ``k`` centres only if there
     are fewer distinct points.
     """
-    assigned = _nearest(_distances(axes, F.col("centres"), k))
-    spark, means = points.sparkSession, [mean(axis) for axis in axes]
+    spark, points = points.sparkSession, points.withColumn("point", _point(axes))
+    distances = _distances(F.col("point"), F.col("centres"), k, len(axes))
+    assigned, means = _nearest(distances), [mean(axis) for axis in axes]
 
     def advance(runs: Column) -> dict[int, tuple[Centres, float]]:
         """Each run's next centres, and the sum of squares that they explain."""
-        rows = points.select(*axes, F.posexplode(runs).alias("run", "centres"))
+        rows = points.select(*axes, "point", F.posexplode(runs).alias("run", "centres"))
         clusters = defaultdict(list)
         for run, _, size, *centre in sorted(rows.groupBy("run", assigned).agg(F.count("*"), *means).collect()):
             clusters[run].append((tuple(centre), size * sum(value * value for value in centre)))
         return {run: (tuple(sorted(dict(found))), sum(dict(found).values())) for run, found in clusters.items()}
 
     with Scratch(spark) as scratch:
-        seeds = _seeds(points, axes, k, starts, seed, scratch)
+        seeds = _seeds(points, distances, k, starts, seed, scratch)
         moving = {centres for centres, _ in advance(seeds.agg(F.collect_list("centres")).scalar()).values()}
+    # A run ends when it arrives where some run has been, which for a settled one is its own last place.
     explained: dict[Centres, float] = {}
     tried: set[Centres] = set()
     while runs := sorted(moving - tried):
@@ -51,32 +53,36 @@ def best_centres(points: DataFrame, axes: Sequence[str], k: int, starts: int = 1
 
 def cluster_of(axes: Sequence[str], centres: Centres) -> Column:
     """The number of the centre closest to the row, from 0; of equally close ones the first."""
-    return _nearest(_distances(axes, F.lit(list(map(list, centres))).cast("array<array<double>>"), len(centres) or 1))
+    constant = F.lit(list(map(list, centres))).cast("array<array<double>>")
+    return _nearest(_distances(_point(axes), constant, len(centres) or 1, len(axes)))
 
 
-def _seeds(points: DataFrame, axes: Sequence[str], k: int, starts: int, seed: int, scratch: Scratch) -> DataFrame:
+def _seeds(points: DataFrame, distances: Column, k: int, starts: int, seed: int, scratch: Scratch) -> DataFrame:
     """Rows of (run, centres), each centre drawn with odds of its squared distance from the earlier ones.
 
     Every point runs an exponential clock at that rate, from a hash, and the first to ring is taken.
     """
-    point = F.array(*axes).cast("array<double>")
+    rate = F.coalesce(F.array_min(distances), F.lit(1.0))
     no_centres = F.array().cast("array<array<double>>")
     runs = points.sparkSession.range(starts).select(F.col("id").alias("run"), no_centres.alias("centres"))
     for draw in range(k):
         uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "run", *points.columns), F.lit(2**52)) + 0.5) / 2**52
-        rate = F.coalesce(F.array_min(_distances(axes, F.col("centres"), k)), F.lit(1.0))
         rings = F.coalesce(F.try_divide(-F.log(uniform), rate), F.lit(float("inf")))
         rows = points.select("*", F.inline(runs.agg(F.collect_list(F.struct("run", "centres"))).scalar()))
-        extended = F.array_append(F.any_value("centres"), F.min(F.struct(rings, point.alias("point")))["point"])
+        extended = F.array_append(F.any_value("centres"), F.min(F.struct(rings, "point"))["point"])
         runs = scratch.materialize(rows.groupBy("run").agg(extended.alias("centres")))
     return runs
 
 
-def _distances(axes: Sequence[str], centres: Column, k: int) -> Column:
+def _point(axes: Sequence[str]) -> Column:
+    return F.array(*(F.col(axis).cast("double") for axis in axes))
+
+
+def _distances(point: Column, centres: Column, k: int, dimensions: int) -> Column:
     """The squared distance to each of the first ``k`` centres, or null where there are fewer."""
 
     def squared(centre: Column) -> Column:
-        return sum((F.col(axis).cast("double") - centre[i]) ** 2 for i, axis in enumerate(axes))
+        return sum(offset * offset for offset in (point[i] - centre[i] for i in range(dimensions)))
 
     return F.array(*(squared(F.get(centres, number)) for number in range(k)))
 
