@@ -22,6 +22,8 @@ SETTINGS = {
     # With one session there is nothing to isolate, and generated code compiles faster without it.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A fact has a folder per month, and listing so few is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
