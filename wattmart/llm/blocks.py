@@ -45,8 +45,10 @@ def pack(*columns: np.ndarray) -> bytes:
         values = np.ascontiguousarray(column, "<i8")
         if ascends := bool((values[1:] >= values[:-1]).all()):
             values = np.diff(values, prepend=0)
+        least = int(values.min(initial=0))
+        values = values - least
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        header += [len(values), width, ascends]
+        header += [len(values), width, least, ascends]
         planes += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
     parts = [np.array(header, "<i8"), *planes]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
@@ -59,12 +61,12 @@ def unpack(data: bytes) -> list[np.ndarray]:
     """The arrays given to ``pack``, as 64-bit integers."""
     raw = zstandard.decompress(data)
     count = int.from_bytes(raw[:8], "little")
-    columns, position = [], 8 + 24 * count
-    for size, width, ascends in np.frombuffer(raw, "<i8", 3 * count, 8).reshape(count, 3).tolist():
+    columns, position = [], 8 + 32 * count
+    for size, width, least, ascends in np.frombuffer(raw, "<i8", 4 * count, 8).reshape(count, 4).tolist():
         values = np.zeros(size, "<i8")
         for plane in range(width):
             values.view(np.uint8)[plane::8] = np.frombuffer(raw, np.uint8, size, position + plane * size)
-        columns.append(np.cumsum(values) if ascends else values)
+        columns.append(np.cumsum(values + least) if ascends else values + least)
         position += size * width
     return columns
 

@@ -14,29 +14,30 @@ _SELECT_IN_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1),
 
 
 class PackedArray:
-    """Non-negative integers below 2^57, each in as many bits as the largest needs."""
+    """Integers less than 2^57 apart, each in as many bits as their range needs."""
 
     def __init__(self, words: np.ndarray):
-        self._width = int(words[0])
+        self._width, self._least = words[:2].view(np.int64).tolist()
         # One word starting at every byte, so that a single read covers any value.
-        self._windows = np.ndarray(8 * len(words) - 15, "<i8", words, 8, (1,))
+        self._windows = np.ndarray(8 * len(words) - 23, "<i8", words, 16, (1,))
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
-        width = int(values.max(initial=0)).bit_length()
-        if width > 57 or values.min(initial=0) < 0:
-            raise ValueError("values must lie between 0 and 2^57")
-        starts = np.arange(len(values)) * width + 64
-        words = np.zeros(len(values) * width // 64 + 3, np.uint64)
-        bits, shifts = values.astype(np.uint64), (starts & 63).astype(np.uint64)
+        least = int(values.min(initial=0))
+        width = (int(values.max(initial=0)) - least).bit_length()
+        if width > 57:
+            raise ValueError("values must lie less than 2^57 apart")
+        starts = np.arange(len(values)) * width + 128
+        words = np.zeros(len(values) * width // 64 + 4, np.uint64)
+        bits, shifts = (values - least).astype(np.uint64), (starts & 63).astype(np.uint64)
         np.add.at(words, starts >> 6, bits << shifts)
         np.add.at(words, (starts >> 6) + 1, bits >> 1 >> (63 - shifts))
-        words[0] = width
+        words[:2].view(np.int64)[:] = width, least
         return words
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         starts = positions * self._width
-        return self._windows[starts >> 3] >> (starts & 7) & ((1 << self._width) - 1)
+        return (self._windows[starts >> 3] >> (starts & 7) & ((1 << self._width) - 1)) + self._least
 
 
 class EliasFano:

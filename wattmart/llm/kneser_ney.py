@@ -90,19 +90,25 @@ class ShardEstimate:
 
         return [sum(share(name, column) for name in self._tallies) for column in (1, 2)]
 
-    def costs(self, counts: np.ndarray, discounts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Given the totals of all shards: the costs and back-off costs of the words, then of each level."""
+    def costs(self, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Given the totals of all shards: the words' costs and back-off costs, and the costs of each level.
+
+        An n-gram pays in advance for backing off from it, and gets back what its context has paid. A text's
+        total is the same, but no token needs to know what the one before it matched (Heafield, Koehn and
+        Lavie, "Language Model Rest Costs and Space-Efficient Storage", 2012).
+        """
         places, unigram = self._places, self._smoothing.unigram
         weights = np.divide(discounts, _UNITS * counts, out=np.ones(len(counts)), where=counts > 0)
-        unused = np.ones(len(self._levels[0].words))
-        probabilities = [unigram(counts[places["word"]]), unused]
-        backoffs = [weights[places["word as context"]], unused]
+        backoffs, balance = quantise(weights), np.zeros_like(self._levels[0].words)
+        probability, costs = unigram(counts[places["predicted"]]), [balance]
         for depth, level in enumerate(self._levels[1:], 1):
             (_, count, discount), context = self._tallies["context", depth], places["context", depth]
-            shorter = probabilities[-1][level.parents] if depth > 1 else unigram(counts[places["predicted"]])
-            probabilities.append((count - discount / _UNITS) / counts[context] + weights[context] * shorter)
-            backoffs.append(weights[places.get(("as context", depth), slice(0))])
-        return list(map(quantise, probabilities)), list(map(quantise, backoffs))
+            shorter = probability[level.parents] if depth > 1 else probability
+            probability = (count - discount / _UNITS) / counts[context] + weights[context] * shorter
+            advance = backoffs[places["as context", depth]] if ("as context", depth) in places else 0
+            balance = balance[level.parents] + advance - backoffs[context]
+            costs.append(quantise(probability) + balance)
+        return quantise(unigram(counts[places["word"]])), backoffs[places["word as context"]], costs
 
 
 def _word_key(ids: np.ndarray) -> np.ndarray:

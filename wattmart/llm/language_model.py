@@ -219,9 +219,9 @@ def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing
 
     def write(inbox: Inbox) -> list[Block]:
         shard, estimate, owners = prepare(inbox.slots[_COUNTS])
-        costs, backoffs = estimate.costs(*inbox.answers(owners, 2))
-        entries = WordEntries(shard.ids, shard.word_counts, costs[0], backoffs[0])
-        write_trie(model.shard_file(inbox.address), shard.hashes, entries, shard.levels, costs[1:], backoffs[1:])
+        word_costs, backoffs, costs = estimate.costs(*inbox.answers(owners, 2))
+        entries = WordEntries(shard.ids, shard.word_counts, word_costs, backoffs)
+        write_trie(model.shard_file(inbox.address), shard.hashes, entries, shard.levels, costs)
         return []
 
     totals = store_blocks(post.totals(for_each(counted, send_tallies), values=2), scratch)
@@ -230,21 +230,15 @@ def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing
 
 
 def _add_up(inbox: Inbox, model: LanguageModel) -> list:
-    """A token costs its longest stored n-gram, plus the back-off of every longer context before it."""
+    """A token costs its longest stored n-gram, and the back-off from its word in advance."""
     places, lengths, *columns = unpack(inbox.slots[_TOKENS])
     words, starts = WordEntries(*columns), bounds_of(lengths)[:-1]
     paths, occurrences = _distinct_ngrams(words.ids[places], lengths, model.order)
-    answers = inbox.answers(_shards_of(paths, model.shards), model.order)
-    matched, costs, *backoffs = (column[occurrences] for column in answers)
+    matched, costs = (column[occurrences] for column in inbox.answers(_shards_of(paths, model.shards), 2))
 
     is_known = words.counts > 0
-    costs = np.where(matched > 1, costs, np.where(is_known, words.costs, model.unknown_cost)[places])
-    costs += np.roll(words.backoffs[places], 1) * (matched == 1)
-    for length, backoff in enumerate(backoffs, 2):
-        of_context = np.roll(backoff, 1)
-        of_context[starts] = 0
-        costs += of_context * (matched <= length)
-
+    alone = np.where(is_known, words.costs, model.unknown_cost)
+    costs = np.where(matched, costs, alone[places]) + words.backoffs[places]
     frequency = np.log10((words.counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
     scores = np.add.reduceat(frequency[places], starts), -COST_STEP * run_sums(costs, lengths)
     return [document_ids(inbox), lengths, run_sums(is_known[places], lengths), *scores]

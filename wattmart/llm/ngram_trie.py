@@ -7,7 +7,7 @@ ascending. A child is found by a successor search for its id relative to that of
 
 A path starts at the last word of the context, goes on to the predicted word, and then to ever earlier
 words. So one descent passes all the shorter n-grams that a longer one backs off to. Word ids start at
-1. Probabilities and back-off weights are stored as costs: their negative log10 in steps of ``COST_STEP``.
+1. Smoothed probabilities are stored as costs: their negative log10 in steps of ``COST_STEP``.
 """
 
 import uuid
@@ -66,25 +66,19 @@ def paths_of(levels: Sequence[Level]) -> list[np.ndarray]:
 
 
 def write_trie(
-    uri: str,
-    hashes: np.ndarray,
-    entries: WordEntries,
-    levels: Sequence[Level],
-    costs: Sequence[np.ndarray],
-    backoffs: Sequence[np.ndarray],
+    uri: str, hashes: np.ndarray, entries: WordEntries, levels: Sequence[Level], costs: Sequence[np.ndarray]
 ) -> None:
     """Write a shard: the entries of the ascending word ``hashes``, and the levels with their costs.
 
     The file appears whole or not at all, and a repeated task replaces it by the same bytes.
     """
     sections, above = [hashes.view(np.uint64), *map(PackedArray.encode, entries)], 1
-    for level, cost, backoff in zip(levels, costs, backoffs, strict=True):
+    for level, cost in zip(levels, costs, strict=True):
         pointers = bounds_of(np.bincount(level.parents, minlength=above))
         is_last_sibling = np.diff(level.parents, append=above) > 0
         values = bounds_of((level.words + 1) * is_last_sibling)[:-1] + level.words + 1
         # With a leading zero, the value at a node's pointer is the offset of its children.
-        sections += map(EliasFano.encode, (pointers, np.append(0, values)))
-        sections += map(PackedArray.encode, (cost, backoff))
+        sections += EliasFano.encode(pointers), EliasFano.encode(np.append(0, values)), PackedArray.encode(cost)
         above = len(level.words)
 
     files, path = _resolve(uri)
@@ -106,8 +100,8 @@ class NgramTrie:
         hashes, *sections = np.split(image[1 + count :], np.cumsum(image[1:count], dtype=np.int64))
         self._hashes = hashes.view(np.int64)
         self._entries = [PackedArray(section) for section in sections[:4]]
-        self._pointers, self._values = ([EliasFano(words) for words in sections[first::4]] for first in (4, 5))
-        self._costs, self._backoffs = ([PackedArray(words) for words in sections[first::4]] for first in (6, 7))
+        self._pointers, self._values = ([EliasFano(words) for words in sections[first::3]] for first in (4, 5))
+        self._costs = [PackedArray(words) for words in sections[6::3]]
 
     def look_up_words(self, hashes: np.ndarray) -> WordEntries:
         places = np.searchsorted(self._hashes, hashes)
@@ -115,22 +109,16 @@ class NgramTrie:
         known = known[self._hashes[places[known]] == hashes[known]]
         return WordEntries(*(_placed(column[places[known]], known, len(hashes)) for column in self._entries))
 
-    def look_up_paths(self, paths: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """For each path: the words in its longest stored n-gram, that n-gram's cost, and back-off costs.
-
-        The cost means nothing if fewer than two words match. There is one column of back-off costs for
-        each length from two to one less than the model's order, with 0 where the n-gram is not stored.
-        """
+    def look_up_paths(self, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For each path, whether an n-gram of two or more words is stored along it, and the longest one's cost."""
         asked, leaves = branch(paths)
-        stored, matched, cost, backoffs = np.zeros(1, np.int64), np.ones(1, np.int64), np.zeros(1, np.int64), []
+        stored, matched, cost = np.zeros(1, np.int64), np.zeros(1, bool), np.zeros(1, np.int64)
         for depth, level in enumerate(asked):
             found, children = self._descend(depth, stored, level)
             stored = _placed(children + 1, found, len(level.words)) - 1
-            matched, cost, *backoffs = (column[level.parents] for column in (matched, cost, *backoffs))
-            matched[found], cost[found] = depth + 1, self._costs[depth][children]
-            if 0 < depth < len(asked) - 1:
-                backoffs.append(_placed(self._backoffs[depth][children], found, len(level.words)))
-        return [column[leaves] for column in (matched, cost, *backoffs)]
+            matched, cost = matched[level.parents], cost[level.parents]
+            matched[found], cost[found] = depth > 0, self._costs[depth][children]
+        return matched[leaves], cost[leaves]
 
     def _descend(self, depth: int, stored: np.ndarray, asked: Level) -> tuple[np.ndarray, np.ndarray]:
         """Which ``asked`` nodes exist, and where. ``stored`` has the node of each asked parent, or -1."""
