@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.conform import SOURCE, conform, convert
-from wattmart.operators.integrity import Rule, flag, is_sound
-from wattmart.operators.rows import observed
+from wattmart.operators.conform import SOURCE, apply_defaults, conform, convert
+from wattmart.operators.integrity import Rule, flag
+from wattmart.operators.rows import observed, union_all
 from wattmart.plans import feeds
 from wattmart.plans.batch import (
     ACCEPTED,
@@ -180,21 +180,19 @@ def load_consumption(
     fact = warehouse.table(CONSUMPTION)
     if fact.has_applied(token):
         return LoadReport(CONSUMPTION.name)
-    key, given = CONSUMPTION.primary_key, readings.drop("received_at")
-    stored = fact.read()
+    key, given = CONSUMPTION.primary_key, apply_defaults(readings.drop("received_at"), CONSUMPTION)
+    stored, values = fact.read(), _as_stored(given, CONSUMPTION)
     if fact.sections():
         # Ids grow with time, so their range lets the scan skip nearly all of the stored fact.
-        ids = convert(F.col(key), given.schema[key].dataType, CONSUMPTION.field(key))
-        stored = stored.where(F.col(key).between(*given.agg(F.min(ids), F.max(ids)).first()))
-    # Only a row that breaks a rule needs to carry its source through the shuffle.
-    conformed = conform(given, CONSUMPTION).withColumn(SOURCE, F.when(~is_sound(), F.col(SOURCE)))
+        stored = stored.where(F.col(key).between(*given.agg(F.min(values[key]), F.max(values[key])).first()))
 
-    by_id, seen = observed(_one_per_key(conformed, stored, key), rows_read=F.sum("delivered"))
+    by_id, seen = observed(_one_per_key(given, stored, CONSUMPTION), rows_read=F.sum("delivered"))
     fresh = by_id.where((F.col("delivered") > 0) & (F.col("disputed") | ~F.col("stored")))
-    with Batch(warehouse, CONSUMPTION, _refusing_disputed(fresh.select("row.*", "disputed"), key)) as batch:
+    with Batch(warehouse, CONSUMPTION, _screen_readings(fresh.select(*given.columns, "disputed"))) as batch:
         if batch.counts[DUPLICATE]:
-            versions = conformed.join(batch.rows.where(verdict_is(DUPLICATE)).select(key), key, "semi").distinct()
-            batch.substitute(DUPLICATE, _refusing_disputed(versions.withColumn("disputed", F.lit(True)), key))
+            disputed = batch.rows.where(verdict_is(DUPLICATE)).select(F.col(key).alias("_key"))
+            versions = given.join(disputed, values[key] == F.col("_key"), "semi").distinct()
+            batch.substitute(DUPLICATE, _screen_readings(versions.withColumn("disputed", F.lit(True))))
         batch.check_keys(stored=None)
         report = batch.append(on_error, token)
     rows_read = seen.get["rows_read"] or 0
@@ -203,24 +201,34 @@ def load_consumption(
     return report
 
 
-def _one_per_key(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Per key: one ``row``, how often it was ``delivered``, whether it is ``stored``, and whether rows differ.
+def _as_stored(rows: DataFrame, table: Table) -> dict[str, Column]:
+    return {given.name: convert(F.col(given.name), given.dataType, table.field(given.name)) for given in rows.schema}
 
-    Rows without a key are grouped by all that they hold.
+
+def _one_per_key(delivered: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Per primary key: its row, how often it was ``delivered``, and whether it is ``stored`` or ``disputed``.
+
+    Rows are compared by a hash of the values that they would store. Those without a key are grouped by it.
     """
-    both = delivered.withColumn("_new", F.lit(True)).unionByName(flag(stored, []), allowMissingColumns=True)
-    row, is_new = F.struct(*delivered.columns), F.col("_new").isNotNull()
-    return both.groupBy(key, F.when(F.col(key).isNull(), F.to_json(row)).alias("keyless")).agg(
-        F.min(row).alias("row"),
-        F.count_if(is_new).alias("delivered"),
-        F.bool_or(~is_new).alias("stored"),
-        (F.min(row) != F.max(row)).alias("disputed"),
+
+    def keyed(rows: DataFrame, *kept: Column | str) -> DataFrame:
+        values = _as_stored(rows, table)
+        content = F.xxhash64(*values.values(), *(F.col(name).isNull() for name in values))
+        return rows.select(values[table.primary_key].alias("_key"), content.alias("_content"), *kept)
+
+    both = union_all([keyed(delivered, "*", F.lit(True).alias("_new")), keyed(stored)])
+    return both.groupBy("_key", F.when(F.col("_key").isNull(), F.col("_content"))).agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in delivered.columns),
+        F.count("_new").alias("delivered"),
+        (F.count("*") > F.count("_new")).alias("stored"),
+        (F.min("_content") != F.max("_content")).alias("disputed"),
     )
 
 
-def _refusing_disputed(rows: DataFrame, key: str) -> DataFrame:
+def _screen_readings(readings: DataFrame) -> DataFrame:
     disputed = F.col("disputed")
-    screened = with_verdict(flag(rows, [Rule(key, "duplicate_key", disputed)]))
+    conformed = conform(readings.withColumn(SOURCE, F.struct(*CONSUMPTION.columns)), CONSUMPTION, carry=["disputed"])
+    screened = with_verdict(flag(conformed, [Rule(CONSUMPTION.primary_key, "duplicate_key", disputed)]))
     return screened.withColumn(VERDICT, F.when(disputed, DUPLICATE).otherwise(F.col(VERDICT))).drop("disputed")
 
 
