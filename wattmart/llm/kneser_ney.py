@@ -98,7 +98,7 @@ class ShardEstimate:
         Lavie, "Language Model Rest Costs and Space-Efficient Storage", 2012).
         """
         places, unigram = self._places, self._smoothing.unigram
-        weights = np.divide(discounts, _UNITS * counts, out=np.ones(len(counts)), where=counts > 0)
+        weights = np.divide(discounts, _UNITS * counts, out=np.ones(len(counts)), where=discounts > 0)
         backoffs, balance = quantise(weights), np.zeros_like(self._levels[0].words)
         probability, costs = unigram(counts[places["predicted"]]), [balance]
         for depth, level in enumerate(self._levels[1:], 1):
