@@ -141,12 +141,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return post.reply(inbox, *model.open_shard(inbox.address).look_up_paths(inbox.columns(model.order)))
 
     scratch = Scratch(docs.sparkSession)
-    with Scratch(docs.sparkSession) as passing:
-        batches = WordBatches.of(docs, passing)
-        post, words = batches.post(model.shards), slot(batches.blocks, WORDS)
-        told = post.round_trip(for_each(words, ask_for_words), tell_words)
-        waiting = slot(batches.blocks, IDS).union(for_each(words, await_words))
-        noted = store_blocks(deliver(waiting.union(told), note_words), scratch)
+    with Scratch(docs.sparkSession) as answered:
+        # The words' hashes are given up as soon as they are answered, before the tokens are shuffled.
+        with Scratch(docs.sparkSession) as hashed:
+            batches = WordBatches.of(docs, hashed)
+            post, words = batches.post(model.shards), slot(batches.blocks, WORDS)
+            told = post.round_trip(for_each(words, ask_for_words), tell_words)
+            waiting = store_blocks(slot(batches.blocks, IDS).union(for_each(words, await_words)).union(told), answered)
+        noted = store_blocks(deliver(waiting, note_words), scratch)
     told = store_blocks(post.round_trip(for_each(slot(noted, _TOKENS), ask_for_ngrams), tell_ngrams), scratch)
     return receive(noted.union(told), lambda inbox: _add_up(inbox, model), after_id(docs, _SCORES))
 
