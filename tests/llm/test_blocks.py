@@ -26,6 +26,13 @@ def test_arrays_survive_packing_and_factorizing(columns):
         assert distinct.tolist() == sorted(set(array)) and distinct[places].tolist() == array.tolist()
 
 
+def test_wide_keys_that_differ_only_in_their_last_bits_are_told_apart():
+    chance = np.random.default_rng(0)
+    keys = chance.choice([-(1 << 63), -50, 1 << 40, (1 << 63) - 100], 5000) + chance.integers(0, 100, 5000)
+    for found, expected in zip(factorize(keys), np.unique(keys, return_inverse=True), strict=True):
+        assert found.tolist() == expected.tolist()
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=30), min_size=1), st.integers(1, 40))
 def test_slices_cover_every_value_once(values, limit):

@@ -40,15 +40,23 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit integers in ascending order, and each key's place among them."""
-    bits = len(keys).bit_length()
-    if not len(keys) or keys.min() < 0 or keys.max() >> (63 - bits):
+    if not len(keys):
         return np.unique(keys, return_inverse=True)
-    # Where key and position fit one integer, a plain sort is several times faster than an indirect one.
-    both = np.sort(keys << bits | np.arange(len(keys)))
-    ordered = both >> bits
+    # A plain sort of key and position in one integer is several times faster than an indirect sort.
+    bits = len(keys).bit_length()
+    cut = max(max(int(keys.max()), -int(keys.min())).bit_length() + bits - 63, 0)
+    both = (keys >> cut if cut else keys) << bits
+    both |= np.arange(len(keys))
+    both.sort()
+    order = both & ((1 << bits) - 1)
+    ordered = keys[order] if cut else both >> bits
+    if cut and (ordered[1:] < ordered[:-1]).any():
+        # Only keys that differ in the bits cut off are out of place, and a merge sort soon settles those.
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
     is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     places = np.empty(len(keys), np.int64)
-    places[both & ((1 << bits) - 1)] = np.cumsum(is_new) - 1
+    places[order] = bounds_of(is_new[1:])
     return ordered[is_new], places
 
 

@@ -66,7 +66,8 @@ def unpack(data: bytes) -> list[np.ndarray]:
         values = np.zeros(size, "<i8")
         for plane in range(width):
             values.view(np.uint8)[plane::8] = np.frombuffer(raw, np.uint8, size, position + plane * size)
-        columns.append(np.cumsum(values + least) if ascends else values + least)
+        values += least
+        columns.append(np.cumsum(values, out=values) if ascends else values)
         position += size * width
     return columns
 
@@ -150,7 +151,8 @@ class Post:
             base = math.ceil(self.addresses ** (1 / self._hops))
             stops = mix(records[0]) % base**hop * base**left + mix(np.array(records[1])) % base**left
         order = np.lexsort((records[0], stops)) if left else _stable_order(stops)
-        stops, destinations, origins, *columns = (column[order] for column in (stops, *records))
+        destinations, origins, *columns = (column[order] for column in records)
+        stops = stops[order] if left else destinations
 
         # Neighbouring records of one destination and origin name them once.
         runs = np.union1d(_run_bounds(destinations), _run_bounds(origins))

@@ -77,18 +77,23 @@ class ShardEstimate:
             if depth < len(levels) - 1:
                 tallies["as context", depth] = (_context_key(predicted, last, *earlier), 0, 0)
 
-        self.keys, places = factorize(np.concatenate([keys for keys, _, _ in tallies.values()]))
-        cuts = bounds_of(np.array([len(keys) for keys, _, _ in tallies.values()]))
-        self._places = dict(zip(tallies, np.split(places, cuts[1:-1]), strict=True))
+        # Keys of single words are small numbers and the others are hashes. Each kind sorts faster by itself.
+        of_words = ["word", "word as context", "predicted", ("context", 1)]
+        self.keys, self._places = np.zeros(0, np.int64), {}
+        for names in filter(None, (of_words, [name for name in tallies if name not in of_words])):
+            keys, places = factorize(np.concatenate([tallies[name][0] for name in names]))
+            cuts = bounds_of(np.array([len(tallies[name][0]) for name in names]))
+            self._places.update(zip(names, np.split(places + len(self.keys), cuts[1:-1]), strict=True))
+            self.keys = np.append(self.keys, keys)
 
     def shares(self) -> list[np.ndarray]:
         """This shard's part of each key's total count and total discount."""
-
-        def share(name: object, column: int) -> np.ndarray:
-            places = self._places[name]
-            return sum_by(places, np.broadcast_to(self._tallies[name][column], places.shape), len(self.keys))
-
-        return [sum(share(name, column) for name in self._tallies) for column in (1, 2)]
+        counts, discounts = np.zeros((2, len(self.keys)), np.int64)
+        for name, (_, count, discount) in self._tallies.items():
+            for total, amounts in ((counts, count), (discounts, discount)):
+                if np.any(amounts):
+                    np.add.at(total, self._places[name], amounts)
+        return [counts, discounts]
 
     def costs(self, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Given the totals of all shards: the words' costs and back-off costs, and the costs of each level.

@@ -134,7 +134,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask_for_ngrams(address: int, data: bytes) -> Iterator[Block]:
         places, lengths, ids, *_ = unpack(data)
-        paths, _ = _distinct_ngrams(ids[places], lengths, model.order)
+        paths, _ = _distinct_ngrams(ids, places, lengths, model.order)
         return post.send(address, _shards_of(paths, model.shards), *paths)
 
     def tell_ngrams(inbox: Inbox) -> Iterator[Block]:
@@ -172,7 +172,7 @@ def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, Post, Da
     def send_ngrams(inbox: Inbox) -> Iterator[Block]:
         hashes, places, lengths = _with_ends(inbox.slots[WORDS])
         (ids,) = inbox.answers(hashes % shards, 1)
-        paths, occurrences = _distinct_ngrams(ids[places], lengths, order)
+        paths, occurrences = _distinct_ngrams(ids, places, lengths, order)
         return post.send(inbox.address, _shards_of(paths, shards), *paths, np.bincount(occurrences))
 
     def merge_ngrams(inbox: Inbox) -> Iterator[Block]:
@@ -235,7 +235,7 @@ def _add_up(inbox: Inbox, model: LanguageModel) -> list:
     """A token costs its longest stored n-gram, and the back-off from its word in advance."""
     places, lengths, *columns = unpack(inbox.slots[_TOKENS])
     words, starts = WordEntries(*columns), bounds_of(lengths)[:-1]
-    paths, occurrences = _distinct_ngrams(words.ids[places], lengths, model.order)
+    paths, occurrences = _distinct_ngrams(words.ids, places, lengths, model.order)
     matched, costs = (column[occurrences] for column in inbox.answers(_shards_of(paths, model.shards), 2))
 
     is_known = words.counts > 0
@@ -252,15 +252,21 @@ def _with_ends(data: bytes) -> Words:
     return Words(np.append(words.hashes, _END_HASH), places, words.lengths + 1)
 
 
-def _distinct_ngrams(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The trie paths of the distinct n-grams in some texts, and which of them ends at each token."""
+def _distinct_ngrams(
+    ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, order: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The trie paths of the distinct n-grams in the texts ``ids[places]``, and which of them ends at each token."""
+    # Ranks within the batch are so short that one sort orders the last two words. NO_WORD is its own rank.
+    vocabulary, ranks = factorize(np.append(ids, NO_WORD))
+    words, bits = ranks[places], len(vocabulary).bit_length()
     # Every text closes with the end token, which is thereby the context of the next one's first word.
-    context, starts = [np.roll(ids, 1)], bounds_of(lengths)[:-1]
+    context, starts = [np.roll(words, 1)], bounds_of(lengths)[:-1]
     for _ in range(order - 2):
         context.append(np.roll(context[-1], 1))
         context[-1][starts] = NO_WORD
-    levels, occurrences = branch([context[0], ids, *context[1:]])
-    return paths_of(levels), occurrences
+    levels, occurrences = branch([context[0] << bits | words, *context[1:]])
+    pairs, *earlier = paths_of(levels)
+    return [vocabulary[column] for column in (pairs >> bits, pairs & ((1 << bits) - 1), *earlier)], occurrences
 
 
 def _shards_of(paths: list[np.ndarray], shards: int) -> np.ndarray:
