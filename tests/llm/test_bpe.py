@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents
@@ -60,6 +60,8 @@ def test_the_queue_yields_in_order_also_what_is_pushed_meanwhile():
 
 @settings(deadline=None, max_examples=400)
 @given(some=texts)
+@example(some=["\n\n", "a"])
+@example(some=["", "the end.\n\n", "", "é"])
 def test_chunked_encoding_equals_that_of_both_libraries(codec, library, chunked, tokenizer, some):
     encoded = codec.encode(pa.array(some))
     assert encoded.to_pylist() == [as_bytes(library.encode_ordinary(text)) for text in some]

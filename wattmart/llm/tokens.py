@@ -83,6 +83,8 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (left & _LETTER > 0) & (right & _OTHER_ASCII > 0)
     is_cut[:-2] |= (left & _BLANK > 0) & (right & _VISIBLE > 0)
+    # What follows a text's last byte belongs to the next text, and is no reason to cut before that byte.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
