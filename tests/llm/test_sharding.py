@@ -44,6 +44,14 @@ def test_hot_keys_and_odd_rows_are_written_whole_within_the_limit(spark, tmp_pat
     assert sorted(file.parent.name for file in tmp_path.rglob("*.parquet")) == sorted(f"shard={name}" for name in sizes)
 
 
+def test_long_texts_under_a_hot_key_do_not_scatter_its_short_ones(spark):
+    rows = [(5, "x" * size) for size in (5000, 1000, 501, 500, *[10] * 900)]
+    sharded = sharding.assign_shards(documents(spark, rows), 1000)
+    shards = sharded.groupBy("shard").agg(F.sum(F.length("text"))).collect()
+    assert len(shards) <= 25
+    assert [size for _, size in shards if size > 1000] == [5000]
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert sharding.write_shards(documents(spark, []), str(tmp_path / "shards")).count() == 0
 

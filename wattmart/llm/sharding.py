@@ -68,10 +68,8 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: Sequence[str]
     name = F.overlay(F.bin("bucket"), F.lit("h"), 1)
     sharded = found.where(F.col("n_bytes") <= limit).select("row", name.alias("shard"))
     if fullest > limit:
-        place = F.row_number().over(Window.partitionBy("bucket", "part").orderBy("row.text")) - 1
-        number = F.floor(place / F.greatest(F.floor(limit / F.col("largest_row")), F.lit(1)))
-        overflow = found.where(F.col("n_bytes") > limit).select("row", F.concat_ws("-", name, "part", number))
-        sharded = sharded.union(overflow)
+        overflow_name = F.concat_ws("-", name, "part", _overflow_number(limit))
+        sharded = sharded.union(found.where(F.col("n_bytes") > limit).select("row", overflow_name))
     return sharded.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
 
 
@@ -85,6 +83,20 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, key: Sequ
     return spark.read.schema(sharded.schema).parquet(Location(spark, path).pattern)
 
 
+def _overflow_number(limit: int) -> Column:
+    """Lay a partition's rows of one bucket end to end, and number the stretch in which each starts.
+
+    A stretch leaves room for the row that runs over its end. A text of over half the limit has one to
+    itself, so that it does not shorten those of the others.
+    """
+    size, stretch = _text_bytes("row.text"), limit + 1 - F.least("largest_row", F.lit(limit // 2))
+    is_large = size > limit // 2
+    room = F.when(is_large, stretch).otherwise(size)
+    ordered = Window.partitionBy("bucket", "part").orderBy(is_large.desc(), "row.text")
+    end = F.sum(room).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.call_function("div", end - room, stretch)
+
+
 def _reached_buckets(rows: DataFrame, first: int, last: int, limit: int) -> DataFrame:
     """The buckets of depths ``first`` to ``last`` whose parent splits, and whether they split in turn."""
 
@@ -120,5 +132,5 @@ def _bucket(address: Column, depth: Column | int) -> Column:
     return F.call_function("shiftright", address, F.lit(_HASH_BITS) - depth)
 
 
-def _text_bytes() -> Column:
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+def _text_bytes(text: str = "text") -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
