@@ -4,6 +4,7 @@ Spark's casts accept more than the warehouse should ('yes' as a flag, '2024' as
 conversion tests the written form first. All of them return null where they fail and never raise.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -40,6 +41,10 @@ _PLAIN_NUMBER = rf"\A *{_DIGITS} *\z"
 _NUMBER = rf"\A *{_DIGITS}(?:[eE][+-]?[0-9]+)? *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])? *\z"
 
+# What the numeric fields and optional sections of a date format stand for, as regular expressions.
+_FORMAT_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "[": "(?:", "]": ")?"}
+_FORMAT_PARTS |= {letter * width: f"[0-9]{{{width},2}}" for letter in "MdHhms" for width in (1, 2)}
+
 # Anything smaller rounds to zero at every decimal scale.
 _VANISHING = 1e-40
 
@@ -66,8 +71,7 @@ def to_decimal(text: Column, dtype: DecimalType) -> Column:
 def to_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd`` with an optional time of day, or else one of the extra ``formats``."""
     iso = F.when(text.rlike(_DATE), F.trim(text).try_cast("timestamp_ntz"))
-    others = [F.try_to_timestamp(F.trim(text), F.lit(form)).cast("timestamp_ntz") for form in formats]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *(_in_format(F.trim(text), form) for form in formats))
 
 
 def to_flag(text: Column) -> Column:
@@ -84,3 +88,10 @@ def fit_text(text: Column, length: int, padded: bool = False) -> Column:
 def plain_text(number: Column, dtype: DecimalType) -> Column:
     """A decimal with all the digits of its scale and no exponent, whatever the session's SQL mode."""
     return F.replace(F.format_number(number, dtype.scale), F.lit(","), F.lit(""))
+
+
+def _in_format(text: Column, form: str) -> Column:
+    """Spark's parser alone would take a month of '006', and a year that is 0, signed or of five digits."""
+    parts = (found[0] for found in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", form))
+    shape = "".join(_FORMAT_PARTS.get(part, ".+" if re.match("['A-Za-z]", part) else re.escape(part)) for part in parts)
+    return F.try_to_timestamp(F.when(text.rlike(rf"\A{shape}\z"), text), F.lit(form)).cast("timestamp_ntz")
