@@ -4,7 +4,6 @@ The fact has one row per seller. Every measure first reduces it to a row per reg
 period, so the windows and joins that follow work on the calendar's scale and not the fact's.
 """
 
-from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,7 +14,7 @@ from wattmart.functions.calendar import (
     LAST_DAY,
     date_key,
     day_of,
-    in_days,
+    in_months,
     in_years,
     key_of,
     month_number,
@@ -41,9 +40,7 @@ def series_slice(
     prices: DataFrame, measures: Sequence[str], states: Sequence[str], first_month: str, last_month: str
 ) -> DataFrame:
     """The rows of some states in an inclusive range of ``yyyy-MM`` months. Both filters reach the scan."""
-    first, last = (date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
-    last = last.replace(day=monthrange(last.year, last.month)[1])
-    chosen = prices.where(F.col("region").isin(*states) & in_days(first, last))
+    chosen = prices.where(F.col("region").isin(*states) & in_months(first_month, last_month))
     return chosen.select("price_id", "region", day_of().alias("full_date"), "sector", *measures)
 
 

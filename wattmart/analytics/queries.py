@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.analytics import (
+    bills,
     consumption,
     daily_series,
+    demand,
     estimates,
     facilities,
     geography,
+    monthly_report,
     outlook,
     prices,
     states,
     subsidies,
 )
-from wattmart.schema.tables import HEALTH_IMPACT
+from wattmart.operators.dates import date_dimension
+from wattmart.plans import feeds
+from wattmart.schema.tables import HEALTH_IMPACT, PRICES
 from wattmart.sources.extracts import read_table, read_tables
 from wattmart.sources.warehouse import trial_warehouse
 
@@ -37,6 +42,25 @@ def series_slice(
     return prices.series_slice(fact, measures, regions, first_month, last_month)
 
 
+def state_monthly_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Monthly energy and prices by state, for all or some ``states``, a ``sector`` and a range of months."""
+    tables = read_tables(spark, data_dir, "energy_readings", "datacenters", "electricity_prices")
+    return monthly_report.state_monthly_report(*tables, **options)
+
+
+def household_bill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's mean monthly household bill from the price feed, compared with the year before."""
+    feed = read_table(spark, data_dir, "price_feed")
+    screened = feeds.screen_prices(feed, date_dimension(spark), carry=bills.FILING_CELLS)
+    return bills.household_bills(feeds.accepted_rows(screened, PRICES, bills.FILING_CELLS))
+
+
+def demand_outlook(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each state's yearly demand to 2040, with and without the datacenters that open after 2024."""
+    tables = read_tables(spark, data_dir, "electricity_prices", "datacenters", "energy_readings")
+    return demand.demand_outlook(*tables, **options)
+
+
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly prices: national, by region, and by region and sector."""
     return prices.price_trend(read_table(spark, data_dir, "electricity_prices"))

@@ -4,6 +4,7 @@
 range of days is a range of keys that Parquet can filter on.
 """
 
+from calendar import monthrange
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -31,6 +32,12 @@ def in_days(first: date, last: date) -> Column:
     return F.col("date_id").between(key_of(first), key_of(last))
 
 
+def in_months(first: str, last: str) -> Column:
+    """Whether ``date_id`` lies in a range of ``yyyy-MM`` months, both included."""
+    start, end = (date.fromisoformat(f"{month}-01") for month in (first, last))
+    return in_days(start, end.replace(day=monthrange(end.year, end.month)[1]))
+
+
 def in_years(first: int, last: int) -> Column:
     """Whether ``date_id`` lies in a range of years, both included."""
     return in_days(date(first, 1, 1), date(last, 12, 31))

@@ -79,10 +79,10 @@ def screen_prices(
     return with_verdict(facts, F.col("_unmatched")).drop("_unmatched")
 
 
-def accepted_rows(screened: DataFrame, table: Table) -> DataFrame:
-    """The accepted rows in the table's columns, for jobs that only look at a feed."""
+def accepted_rows(screened: DataFrame, table: Table, carry: Sequence[str] = ()) -> DataFrame:
+    """The accepted rows in the table's columns and those to ``carry``, for jobs that only look at a feed."""
     columns = [name for name in table.columns if name in screened.columns]
-    return filter_last(screened.select(*columns, VERDICT), verdict_is(ACCEPTED)).drop(VERDICT)
+    return filter_last(screened.select(*columns, *carry, VERDICT), verdict_is(ACCEPTED)).drop(VERDICT)
 
 
 def refusals(screened: DataFrame) -> DataFrame:
