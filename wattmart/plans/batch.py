@@ -125,9 +125,15 @@ class Batch:
             # Every later step would otherwise repeat the shuffle.
             self._stage(self.rows)
 
+    def fail_if_strict(self, on_error: OnError) -> None:
+        """Raise ``LoadRefused`` if any row is refused and ``on_error`` allows none."""
+        if OnError(on_error) is OnError.FAIL and self._may_have_refused() and (refused := self._refused().count()):
+            reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rule_counts(self._refused()).collect()))
+            raise LoadRefused(f"{refused} rows cannot be stored in {self.table.name}: {reasons}")
+
     def settle_refused(self, on_error: OnError, token: Token | None = None) -> None:
         """Fail if any row is refused, or else copy such rows to the quarantine, as ``on_error`` says."""
-        self._fail_if_strict(on_error)
+        self.fail_if_strict(on_error)
         self._quarantine(token)
 
     def accepted(self) -> DataFrame:
@@ -146,7 +152,7 @@ class Batch:
         The table is published last and both steps are made once per ``token``, so a load that stops
         between them can simply be run again.
         """
-        self._fail_if_strict(on_error)
+        self.fail_if_strict(on_error)
         writes = [lambda: self.target.write(self.accepted(), self.base), lambda: self._quarantine(token)]
         draft, refused = run_together(self.warehouse.spark, writes)
         stored = self.target.publish(draft, token=token)
@@ -177,11 +183,6 @@ class Batch:
     def _may_have_refused(self) -> bool:
         return self.rows is not self._staged or self.counts[INVALID] + self.counts[DUPLICATE] > 0
 
-    def _fail_if_strict(self, on_error: OnError) -> None:
-        if OnError(on_error) is OnError.FAIL and self._may_have_refused() and (refused := self._refused().count()):
-            reasons = ", ".join(f"{rule} ({count})" for rule, count in sorted(rule_counts(self._refused()).collect()))
-            raise LoadRefused(f"{refused} rows cannot be stored in {self.table.name}: {reasons}")
-
     def _quarantine(self, token: Token | None) -> Counter:
         """Copy the refused rows to the quarantine, and return their number by verdict."""
         if not self._may_have_refused():
@@ -205,4 +206,4 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _with_source_text(screened: DataFrame) -> DataFrame:
-    return screened.withColumn(SOURCE, F.when(verdict_is(INVALID), F.to_json(SOURCE)))
+    return screened.withColumn(SOURCE, F.when(verdict_is(INVALID, UNMATCHED), F.to_json(SOURCE)))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wattmart.operators.dates import date_dimension
 from wattmart.plans.batch import LoadReport, OnError
+from wattmart.plans.facility_merge import MERGED_FACILITIES
 from wattmart.plans.loads import load_table
 from wattmart.quality.summaries import control_summaries
-from wattmart.schema.inputs import IMPACT_METRICS, METRIC_LISTS
+from wattmart.schema.inputs import IMPACT_METRICS, METRIC_LISTS, UNMATCHED_PRICES
 from wattmart.schema.tables import DATES, OBSOLETE_TABLES, REGIONS, SUPPLEMENTAL_TABLES, TABLES
 from wattmart.session import run_together
 from wattmart.sources.csv import read_csv
@@ -34,7 +35,7 @@ def rebuild(warehouse: Warehouse) -> None:
 
     Facts go before their dimensions, so an interrupted rebuild leaves no orphans.
     """
-    for name in (*OBSOLETE_TABLES, *reversed(TABLES)):
+    for name in (*OBSOLETE_TABLES, UNMATCHED_PRICES.name, MERGED_FACILITIES.name, *reversed(TABLES)):
         warehouse.drop(name)
     create_tables(warehouse)
 

@@ -32,6 +32,7 @@ from wattmart.plans.batch import (
     with_verdict,
 )
 from wattmart.quality.summaries import verify_load
+from wattmart.schema.inputs import PRICE_TARGETS, UNMATCHED_PRICES, text_schema
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES
 from wattmart.scratch import materialize
@@ -64,6 +65,7 @@ def load_folder(
     loaded_at: datetime | None = None,
     truncate: bool = False,
     date_formats: Sequence[str] = (),
+    keep_unmatched: bool = False,
 ) -> LoadOutcome:
     """Load the facility file, then the price file, and verify the warehouse. Absent files are skipped.
 
@@ -87,7 +89,7 @@ def load_folder(
         reports[FACILITIES.name] = load_facilities(warehouse, feed, loaded_at=loaded_at, **options)
     if found[PRICES.name]:
         feed = feeds.read_price_file(spark, str(paths[PRICES.name]))
-        reports[PRICES.name] = load_prices(warehouse, feed, truncate=truncate, **options)
+        reports[PRICES.name] = load_prices(warehouse, feed, truncate=truncate, keep_unmatched=keep_unmatched, **options)
     return LoadOutcome(found, reports, verify_load(warehouse.read_all()))
 
 
@@ -132,16 +134,21 @@ def load_prices(
     token: Token | None = None,
     truncate: bool = False,
     date_formats: Sequence[str] = (),
+    keep_unmatched: bool = False,
 ) -> LoadReport:
     """Append the rows of a price feed to the price fact, with date keys from the stored calendar.
 
-    Rows that find no calendar day are dropped with a warning, and never fail the load.
+    Rows that find no calendar day are dropped with a warning, and never fail the load. With
+    ``keep_unmatched`` they wait in the table ``unmatched_prices`` for ``recovery.backfill_calendar``.
     """
     if warehouse.table(PRICES).has_applied(token):
         return LoadReport(PRICES.name)
     screened = feeds.screen_prices(feed, warehouse.read(DATES), truncate=truncate, date_formats=date_formats)
     with Batch(warehouse, PRICES, screened) as batch:
         warn_of_unmatched(batch)
+        if keep_unmatched and batch.counts[UNMATCHED]:
+            batch.fail_if_strict(on_error)
+            _keep_unmatched(batch, token)
         return batch.append(on_error, token)
 
 
@@ -201,6 +208,13 @@ def load_consumption(
     return report
 
 
+def _keep_unmatched(batch: Batch, token: Token | None) -> None:
+    waiting = batch.warehouse.table(UNMATCHED_PRICES).create()
+    cells = F.inline(F.array(F.from_json(SOURCE, text_schema(PRICE_TARGETS))))
+    version = F.lit(waiting.current().number + 1).alias("kept_in")
+    waiting.append(batch.rows.where(verdict_is(UNMATCHED)).select(cells, version), token)
+
+
 def _as_stored(rows: DataFrame, table: Table) -> dict[str, Column]:
     return {given.name: convert(F.col(given.name), given.dataType, table.field(given.name)) for given in rows.schema}
 

@@ -32,6 +32,13 @@ PRICE_TARGETS = {
 }
 PRICE_FEED_COLUMNS = (*PRICE_TARGETS, "utility", "customers", "published_at", "batch_ref")
 
+# ``kept_in`` is the version of this table that added the row.
+UNMATCHED_PRICES = Table(
+    "unmatched_prices",
+    (*map(text, PRICE_TARGETS), Field("kept_in", LongType())),
+    description="The cells of the price rows that found no calendar day, kept for a backfill",
+)
+
 # How a price file's header spells the columns whose names are not all lower case.
 PRICE_HEADER_SPELLING = {"sectorname": "sectorName"}
 
