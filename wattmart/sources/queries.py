@@ -1,6 +1,5 @@
 """Readers and writers, each run on the tables of a data folder."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the embedded one that ships with Spark. It lives in the memory of this process,
     so this trial needs a local session; on a cluster, give ``Database`` the URL of a real one.
     """
-    database = Database(spark, f"jdbc:derby:memory:wattmart{uuid.uuid4().hex};create=true")
+    database = Database.embedded(spark)
     database.publish(read_table(spark, data_dir, "electricity_prices"), PRICES)
     return database.read(PRICES)
 

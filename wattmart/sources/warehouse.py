@@ -100,5 +100,9 @@ class Warehouse:
 
 def trial_warehouse(spark: SparkSession, in_catalog: bool = False) -> Warehouse:
     """An empty warehouse in the shared scratch folder, for trying a job out. It ends with the application."""
-    database = f"wattmart_{uuid.uuid4().hex}" if in_catalog else None
-    return Warehouse(spark, Scratch(spark).path("warehouse"), database)
+    return Warehouse(spark, Scratch(spark).path("warehouse"), trial_database() if in_catalog else None)
+
+
+def trial_database() -> str:
+    """A name for a database in Spark's catalog that nothing else uses."""
+    return f"wattmart_{uuid.uuid4().hex}"
