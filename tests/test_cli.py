@@ -89,6 +89,16 @@ def test_other_date_formats_are_loaded_and_queried_with_parameters(run, tmp_path
     run("query", "json_records", status=1)
 
 
+def test_left_out_and_doubled_rows_are_repaired(run, tmp_path):
+    (tmp_path / "facilities.csv").write_text(FILES["facilities.csv"] + "hall,Acme,QA,2\n")
+    (tmp_path / "prices.csv").write_text(FILES["prices.csv"].replace("2024-01-01,QA,other,-1", "2019-05,QA,other,1"))
+    run("setup", "--input", tmp_path)
+    run("load", "--input", tmp_path, "--date-format", "yyyy-MM", "--keep-unmatched")
+    assert "|2019|365|-364|1|1|5.00|" in run("backfill", "--date-format", "yyyy-MM")
+    assert "|2|2|2.00|0|0|NULL|" in run("merge-facilities")
+    assert "|outcome|faulty_columns|count|" in run("replay")
+
+
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     assert main(["query", "facility_summary", "--input", data_dir, "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["count", "companies", "states"]

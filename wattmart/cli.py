@@ -18,11 +18,13 @@ from wattmart.analytics.states import MONEY_UNIT
 from wattmart.errors import WarehouseError
 from wattmart.models import queries as model_queries
 from wattmart.operators import queries as operator_queries
-from wattmart.operators.cascade import children_of
 from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, derived, feeds, loads, merges, retention
 from wattmart.plans import queries as plan_queries
 from wattmart.plans.batch import OnError
+from wattmart.plans.facility_merge import merge_duplicate_facilities
 from wattmart.plans.monthly_summary import refresh_monthly_summary
+from wattmart.plans.publishing import describe_published, publish_tables
+from wattmart.plans.recovery import backfill_calendar, replay_readings
 from wattmart.quality import queries as quality_queries
 from wattmart.quality.profile import write_quality_report
 from wattmart.quality.summaries import verify_load
@@ -74,6 +76,7 @@ _ARGUMENTS = {
     "--price-file": {"default": loads.INPUT_FILES[PRICES.name]},
     "--date-format": {"action": "append", "default": [], "help": "also read dates like this, such as M/d/yyyy"},
     "--truncate": {"action": "store_true", "help": "ignore the time of day of a price, and do not drop its row"},
+    "--keep-unmatched": {"action": "store_true", "help": "keep the prices without a calendar day for 'backfill'"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter, as text or JSON"},
     "--focus-state": {"default": dashboard.FOCUS_STATE},
     "--money-unit": {"default": MONEY_UNIT, "help": "how the health metrics spell millions of dollars"},
@@ -116,7 +119,7 @@ def setup(spark: SparkSession, args: Namespace) -> DataFrame:
     return bootstrap.set_up(_warehouse(spark, args), inputs, args.on_error)
 
 
-@_command(*_LOADING, "--load-id", "--facility-file", "--price-file", *_DATES)
+@_command(*_LOADING, "--load-id", "--facility-file", "--price-file", "--keep-unmatched", *_DATES)
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the facility and price files of the input folder, and verify the warehouse."""
     return loads.load_folder(
@@ -125,6 +128,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
         files={FACILITIES.name: args.facility_file, PRICES.name: args.price_file},
         on_error=args.on_error,
         load_id=args.load_id,
+        keep_unmatched=args.keep_unmatched,
         **_date_options(args),
     ).verification
 
@@ -162,6 +166,24 @@ def remove_reloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return merges.remove_reloaded_rows(_warehouse(spark, args)).agg(F.sum("copies_removed").alias("rows_removed"))
 
 
+@_command(*_WAREHOUSE)
+def merge_facilities(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep one row of each facility that was loaded more than once, and move its readings there."""
+    return merge_duplicate_facilities(_warehouse(spark, args)).where(F.col("entity_rows") > 1)
+
+
+@_command(*_WAREHOUSE, *_DATES)
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extend the calendar to the years of the kept unmatched prices, and load them."""
+    return backfill_calendar(_warehouse(spark, args), **_date_options(args)).sort("year")
+
+
+@_command(*_WAREHOUSE)
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Judge the quarantined readings again, and store those that now pass."""
+    return replay_readings(_warehouse(spark, args)).groupBy("outcome", "faulty_columns").count()
+
+
 @_command(*_WAREHOUSE, "--on-error")
 def derive_columns(spark: SparkSession, args: Namespace) -> None:
     """Recompute the supplemental columns that follow from other stored values."""
@@ -220,16 +242,11 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command(*_WAREHOUSE, "--url", "--replace", "--tables")
-def publish(spark: SparkSession, args: Namespace) -> None:
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the rows that a relational database lacks, creating its tables with their declared constraints."""
-    warehouse, database = _warehouse(spark, args), _database(spark, args)
-    tables = [table for name, table in TABLES.items() if name in args.tables]
-    emptied = {child.name for table in tables for child, _ in children_of(table) if database.has_table(child)}
-    if args.replace and (lost := emptied.difference(args.tables)):
-        raise WarehouseError(f"replacing these tables would empty {', '.join(sorted(lost))}; publish those too")
-    for table in tables:
-        added = database.publish(warehouse.read(table), table, args.replace, only_new=True, constraints=True)
-        log.info("%s: published %d rows", table.name, added)
+    database = _database(spark, args)
+    publish_tables(_warehouse(spark, args), database, args.tables, args.replace)
+    return describe_published(database)
 
 
 @_command(*_WAREHOUSE, "--url", "--tables")

@@ -1,27 +1,39 @@
 """Trial runs of the warehouse jobs: each works on a scratch copy of the tables in a data folder."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.analytics.monthly_report import state_monthly_report
 from wattmart.functions.measures import total_mwh
 from wattmart.operators import queries as steps
 from wattmart.operators.dates import date_dimension
 from wattmart.operators.rows import union_all
 from wattmart.plans import api_prices, bootstrap, cleaning, dashboard, derived, feeds, loads, merges, retention
 from wattmart.plans.batch import OnError
+from wattmart.plans.facility_merge import merge_duplicate_facilities
+from wattmart.plans.publishing import describe_published, publish_tables
+from wattmart.plans.recovery import backfill_calendar
 from wattmart.schema.inputs import SUPPLEMENTAL_INPUTS
 from wattmart.schema.spec import Table
 from wattmart.schema.tables import CONSUMPTION, DATES, FACILITIES, PRICES
 from wattmart.scratch import Scratch
 from wattmart.session import local_frame, run_together
 from wattmart.sources.extracts import read_named, read_table, read_tables
-from wattmart.sources.warehouse import Warehouse, trial_warehouse
+from wattmart.sources.jdbc import Database
+from wattmart.sources.warehouse import Warehouse, trial_database, trial_warehouse
 
 # What a data folder calls the tables that a warehouse can start from.
 _EXTRACTS = {FACILITIES.name: "datacenters", PRICES.name: "electricity_prices", CONSUMPTION.name: "energy_readings"}
 
+# Everything, and then one year of household prices in three states.
+_REQUESTS = (
+    {},
+    {"states": ("QA", "XB", "ZD"), "sector": "residential", "first_month": "2024-07", "last_month": "2025-06"},
+)
+
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse with the calendar and the supplemental data, and return its control summaries."""
@@ -82,6 +94,52 @@ def rerun_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.remove_reloaded_rows(_warehouse_with(spark, data_dir, PRICES), PRICES)
 
 
+def facility_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one row of each facility and move its readings there, and return what each key then holds."""
+    return merge_duplicate_facilities(_warehouse_with(spark, data_dir, FACILITIES, CONSUMPTION))
+
+
+def calendar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the price feed, extend the calendar for the rows that it dropped, and return each year's totals."""
+    warehouse, feed = _warehouse_with(spark, data_dir, DATES), read_table(spark, data_dir, "price_feed")
+    loads.load_prices(warehouse, feed, on_error=OnError.QUARANTINE, keep_unmatched=True)
+    return backfill_calendar(warehouse)
+
+
+def stored_warehouse_report(spark: SparkSession, data_dir: str, requests: Sequence[Mapping] = _REQUESTS) -> DataFrame:
+    """Load both facts, reopen the warehouse by its location, and answer each request for a monthly report."""
+    loaded = _warehouse_with(spark, data_dir, DATES, FACILITIES)
+    feed, readings = read_tables(spark, data_dir, "price_feed", "energy_readings")
+    fills = [
+        lambda: loads.load_prices(loaded, feed, on_error=OnError.QUARANTINE),
+        lambda: loads.load_consumption(loaded, readings, on_error=OnError.QUARANTINE),
+    ]
+    run_together(spark, fills)
+    reopened = Warehouse(spark, str(loaded.location), trial_database())
+    tables = [reopened.read(table) for table in (CONSUMPTION, FACILITIES, PRICES)]
+    reports = [state_monthly_report(*tables, **request) for request in requests]
+    return union_all([report.select(F.lit(number).alias("request"), "*") for number, report in enumerate(reports, 1)])
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all eleven tables with checked rows, publish them with their rules, and describe the database.
+
+    The database is the embedded one, so this trial needs a local session.
+    """
+    warehouse, database = _warehouse_with(spark, data_dir, DATES), Database.embedded(spark)
+    facilities, prices, readings = read_tables(spark, data_dir, *_EXTRACTS.values())
+    inputs = read_named(spark, data_dir, *SUPPLEMENTAL_INPUTS, "energy_regions")
+    loads.load_table(warehouse, FACILITIES, facilities, on_error=OnError.QUARANTINE)
+    fills = [
+        lambda: bootstrap.load_supplemental(warehouse, inputs, OnError.QUARANTINE),
+        lambda: loads.load_table(warehouse, PRICES, prices, on_error=OnError.QUARANTINE),
+        lambda: loads.load_consumption(warehouse, readings, on_error=OnError.QUARANTINE),
+    ]
+    run_together(spark, fills)
+    publish_tables(warehouse, database)
+    return describe_published(database)
+
+
 def cascade_delete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire the year 2020 from the calendar and both facts, and return what is left of each."""
     warehouse = _warehouse_with(spark, data_dir, DATES, PRICES, CONSUMPTION)
