@@ -1,4 +1,8 @@
+import math
 import random
+import re
+import statistics
+import string
 from collections import Counter
 
 import pytest
@@ -45,6 +49,22 @@ def test_the_score_is_a_mean_and_so_independent_of_length(spark):
     assert [score for (score,) in scores.collect()] == [0.5, 0.5, 0.0]
 
 
+def test_scores_equal_the_ratio_of_plainly_counted_ngrams(spark):
+    def ngrams(text):
+        tokens = re.findall(r"[^\s!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+", text, re.ASCII)
+        return [*zip(tokens), *zip(tokens, tokens[1:])]
+
+    texts = ["one two, one\x0btwo.", "two é😀\u00a0x one", f"one{string.punctuation}two && a^b\\c]", "two", "- -"]
+    trusted, raw = (Counter(ngram for text in part for ngram in ngrams(text)) for part in (texts[:2], texts))
+    floor = 1 / trusted.total()
+    ratio = {n: math.log((trusted[n] / trusted.total() + floor) / (raw[n] / raw.total() + floor)) for n in raw}
+
+    docs = documents(spark, enumerate(texts))
+    scored = quality.assess(docs, quality.fit(docs.where("doc_id < 2"), docs, prior=1.0)).orderBy("doc_id")
+    expected = [statistics.mean(map(ratio.get, ngrams(text))) for text in texts]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=1e-4)
+
+
 def test_only_good_harmless_labels_make_a_document_trusted(spark):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None), (None, 1, 0)]
     docs = documents(spark, [(doc_id, prose(doc_id or 0, 30)) for doc_id in (1, 2, 3, 4, 5, 6, None)])

@@ -10,6 +10,8 @@ The model is one weight per bucket, so every verdict is computed within its own
 
 import math
 import operator
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,10 +27,12 @@ THRESHOLD = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Java tests a list of single characters by one table lookup, but ranges and named classes one by one.
+_SPACES, _PUNCTUATION = r" \t\n\x0B\f\r", re.escape(string.punctuation)
+_WORD = f"[^{_SPACES}]+"
 _SYMBOLS = "[#*$%&|<>]+"
 # A run of ASCII punctuation is a token of its own, so that junk looks alike in every language.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_TOKEN = f"[^{_SPACES}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _WINDOW = 3
 # Weights are whole numbers of this many to a nat, which makes their sums exact.
 _UNITS = 10_000
@@ -44,10 +48,14 @@ class QualityModel:
         """Nats per n-gram by which the trusted model explains the text better; 0 without n-grams."""
         weights = constant_array(self.weights)
 
-        def mean_weight(buckets: Column) -> Column:
-            return total(buckets, lambda bucket: weights[bucket]) / F.greatest(F.size(buckets), F.lit(1)) / _UNITS
+        def weight(*ngram: Column) -> Column:
+            return weights[_bucket(len(self.weights), *ngram)]
 
-        return let(_ngram_buckets(text, len(self.weights)), mean_weight)
+        def mean_weight(tokens: Column) -> Column:
+            bigrams = F.transform(_followers(tokens), lambda token, i: weight(tokens[i], token))
+            return (total(tokens, weight) + total(bigrams)) / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _UNITS
+
+        return let(_tokens(text), mean_weight)
 
 
 def fit(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> QualityModel:
@@ -103,8 +111,15 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 
 
 def _bucket_counts(texts: DataFrame, buckets: int) -> tuple[list[int], list[int]]:
-    """The n-grams per bucket in the ``trusted`` texts, and in the others."""
-    ngrams = texts.select("trusted", F.explode(_ngram_buckets(whole_text("text"), buckets)).alias("bucket"))
+    """The n-grams per bucket in the ``trusted`` texts, and in the others.
+
+    Tokens become rows before they are hashed, as Spark compiles expressions on rows but interprets lambdas.
+    """
+    token, follower = F.col("token"), F.col("follower")
+    tokenized = texts.select("trusted", F.explode(F.array(_tokens(whole_text("text")))).alias("token"))
+    pairs = tokenized.select("trusted", F.inline(F.arrays_zip(token, _followers(token).alias("follower"))))
+    starting_here = F.array(_bucket(buckets, token), F.when(follower.isNotNull(), _bucket(buckets, token, follower)))
+    ngrams = pairs.select("trusted", F.explode(starting_here).alias("bucket")).where(F.col("bucket").isNotNull())
     counts = {True: [0] * buckets, False: [0] * buckets}
     with releasing_shuffles(texts.sparkSession):
         for trusted, bucket, count in ngrams.groupBy("trusted", "bucket").count().collect():
@@ -125,14 +140,16 @@ def _fails_rules(words: Column, repeated: Column) -> Column:
     return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words.cast("long"))
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))
-        followers = F.slice(tokens, 2, F.size(tokens))
-        bigrams = F.transform(followers, lambda token, i: F.pmod(F.hash(tokens[i], token), F.lit(buckets)))
-        return F.concat(unigrams, bigrams)
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _followers(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
+
 
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), hashed)
+def _bucket(buckets: int, *ngram: Column) -> Column:
+    return F.pmod(F.hash(*ngram), F.lit(buckets))
 
 
 def _words(text: Column) -> Column:
