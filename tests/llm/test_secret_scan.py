@@ -30,8 +30,8 @@ def model(spark):
     return secret_scan.fit(labelled_samples(documents(spark, [*ODD_ROWS, *((i, prose(i, 50)) for i in range(50))])))
 
 
-def by_patterns(text):
-    found = [(*match.span(2), 0, "assign") for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
+def by_patterns(text, group=2):
+    found = [(*match.span(group), 0, "assign") for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
     found += [(*match.span(), 1, "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [(*match.span(), 2, "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return tuple((kind, start, end) for start, end, _, kind in sorted(found, key=lambda span: span[::2]))
@@ -50,6 +50,21 @@ def test_pattern_spans_equal_those_of_a_plain_search(spark, model):
     assert found == Counter((doc_id, by_patterns(text or "")) for doc_id, text in rows)
 
 
+def test_the_digest_covers_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, "password=1234567"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "base_sha256")
+    both, none = (hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:43,hex:11:43", b""))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, both), (2, 0, none), (3, 0, none)]
+
+
+def test_spans_with_names_are_the_whole_matches(spark, model):
+    rows = [*ODD_ROWS, *awkward_rows()]
+    scanned = secret_scan.scan(documents(spark, rows), model, with_names=True).collect()
+    found = Counter((row.doc_id, tuple(tuple(s) for s in row.spans if s.kind != "random")) for row in scanned)
+    assert found == Counter((doc_id, by_patterns(text or "", group=0)) for doc_id, text in rows)
+
+
 def test_the_model_finds_bare_keys_and_leaves_identifiers_alone(spark, model):
     chance, digits = random.Random(1), string.digits
     alphabets = [string.ascii_letters + digits + "+/", string.ascii_uppercase + digits, string.ascii_lowercase + digits]
@@ -88,7 +103,7 @@ def test_an_empty_table_trains_and_scans(spark):
 def test_the_sample_corpus_has_its_secrets_found_and_its_prose_spared(spark, data_dir, sample_texts):
     rows = {row.doc_id: row for row in queries.secret_spans(spark, data_dir).collect()}
     for doc_id, text in sample_texts:
-        base, row = by_patterns(text), rows[doc_id]
+        base, row = by_patterns(text, group=0), rows[doc_id]
         assert row.base_sha256 == hashlib.sha256(",".join("%s:%d:%d" % span for span in base).encode()).hexdigest()
         assert Counter(assign=row.n_assign, access=row.n_access, hex=row.n_hex) == Counter(span[0] for span in base)
         assert bool(row.n_random) == bool(base)

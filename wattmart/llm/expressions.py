@@ -49,7 +49,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """The leftmost non-overlapping matches as an array of (start, end, value), in code points.
 
-    The pattern must not match the empty string, and ``group`` must end where the match ends.
+    ``start`` and ``end`` enclose the whole match, and ``value`` is the text of its ``group``. The pattern
+    must not match the empty string.
     """
 
     def locate(matches: Column) -> Column:
@@ -57,10 +58,11 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = let(steps, lambda lengths: running(lengths, lambda a, b: a + b))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(ends, values, _span)).otherwise(F.array())
+        found = F.zip_with(matches, values, lambda match, value: F.struct(match.alias("match"), value.alias("value")))
+        return F.when(F.size(matches) > 0, F.zip_with(ends, found, _span)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _span(end: Column, value: Column) -> Column:
-    return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+def _span(end: Column, found: Column) -> Column:
+    return F.struct((end - F.length(found["match"])).alias("start"), end.alias("end"), found["value"].alias("value"))

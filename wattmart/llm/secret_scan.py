@@ -73,15 +73,17 @@ def fit(samples: DataFrame, smoothing: float = 0.05) -> RandomnessModel:
     return RandomnessModel(tuple(weights))
 
 
-def scan(docs: DataFrame, model: RandomnessModel, threshold: float = THRESHOLD) -> DataFrame:
+def scan(docs: DataFrame, model: RandomnessModel, threshold: float = THRESHOLD, with_names: bool = False) -> DataFrame:
     """Give each row of ``docs`` (doc_id, text) its ``spans``: an array of (kind, start, end).
 
     Spans are ordered by start, ties by kind: those of ``RULES``, then ``random`` for the model's. Spans
     of different kinds may overlap. A run without letters is a number and never ``random``. A null or
     empty text has no spans. Repeated rows and null ids are scanned like any other row, texts of any
     length are scanned whole, and further columns are ignored.
+
+    An ``assign`` span is the assigned value or, ``with_names``, the whole match from the name on.
     """
-    spans = let(whole_text("text"), lambda text: _spans(text, model, threshold))
+    spans = let(whole_text("text"), lambda text: _spans(text, model, threshold, with_names))
     return docs.select("doc_id", F.explode(F.array(spans)).alias("spans"))
 
 
@@ -103,15 +105,18 @@ def _steps(token: Column) -> Column:
     return let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), paired)
 
 
-def _spans(text: Column, model: RandomnessModel, threshold: float) -> Column:
+def _spans(text: Column, model: RandomnessModel, threshold: float, with_names: bool = False) -> Column:
     def by_rule(pattern: str, group: int, least: int) -> Column:
-        return F.filter(match_spans(text, pattern, group), lambda span: span["end"] - span["start"] >= least)
+        return F.filter(match_spans(text, pattern, group), lambda span: F.length(span["value"]) >= least)
 
     def is_random(span: Column) -> Column:
         return span["value"].rlike("[A-Za-z]") & (model.log_ratio(span["value"]) >= threshold)
 
+    def start(span: Column) -> Column:
+        return span["start"] if with_names else span["end"] - F.length(span["value"])
+
     def ranked(spans: Column, rank: int) -> Column:
-        return F.transform(spans, lambda span: _fields(start=span["start"], rank=F.lit(rank), end=span["end"]))
+        return F.transform(spans, lambda span: _fields(start=start(span), rank=F.lit(rank), end=span["end"]))
 
     found = {kind: by_rule(*rule) for kind, *rule in RULES}
     found[RANDOM] = F.filter(match_spans(text, _CANDIDATE), is_random)
