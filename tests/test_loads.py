@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import Crash, assert_same_rows, crash, failing_once, frame, rows, run_sql
 from wattmart.errors import ConcurrentWrite, LoadRefused, SchemaMismatch
 from wattmart.plans import derived, loads, merges, queries, retention
-from wattmart.plans.batch import LoadReport, OnError
+from wattmart.plans.batch import Batch, LoadReport, OnError
 from wattmart.plans.monthly_summary import MONTHLY_CONSUMPTION, refresh_monthly_summary
 from wattmart.quality.queries import load_refusal_preview
 from wattmart.schema.inputs import FEEDS, PRICE_HEADER_SPELLING
@@ -198,6 +198,29 @@ def test_a_stored_reading_id_is_never_taken_again(spark, warehouse):
     assert rows(warehouse.read(CONSUMPTION), "consumption_id", "date_id") == [(1, 10)]
 
 
+def test_only_readings_in_doubt_are_compared_by_id_and_staged(spark, warehouse, monkeypatch):
+    batches = []
+    monkeypatch.setattr(loads, "Batch", lambda *given: batches.append(Batch(*given)) or batches[-1])
+    warehouse.table(FACILITIES).append(frame(spark, "datacenters", [{"datacenter_id": 1}]))
+    sound = [(key, 1, 10, 5) for key in range(300)]
+    batch = readings(spark, *sound, sound[0], (300, 9, 10, 5), (301, 1, 0, 5), (302, 1, 10, -5))
+    assert loads.load_consumption(warehouse, batch, **LENIENT) == LoadReport(
+        CONSUMPTION.name, rows_read=304, rows_copies=1, rows_invalid=3, rows_stored=300
+    )
+    assert [staged.counts.total() for staged in batches] == [4]
+
+
+def test_an_overfull_sieve_changes_no_verdict(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wattmart.operators.sieve.WORDS", 1)
+    warehouse.table(FACILITIES).append(frame(spark, "datacenters", [{"datacenter_id": 1}]))
+    sound = [(key, 1, 10, 5) for key in range(200)]
+    batch = readings(spark, *sound, *sound[:20], (199, 1, 10, 6), *((key, key, 10, 5) for key in range(200, 210)))
+    assert loads.load_consumption(warehouse, batch, rereadable=True, **LENIENT) == LoadReport(
+        CONSUMPTION.name, rows_read=231, rows_copies=20, rows_invalid=10, rows_duplicate_key=2, rows_stored=199
+    )
+    assert rows(warehouse.read(CONSUMPTION), "consumption_id") == [(key,) for key in range(199)]
+
+
 def test_merging_a_facility_list_again_changes_nothing(spark, warehouse):
     identity = {"company": "Acme", "state": "QA"}
     loads.load_facilities(warehouse, frame(spark, "facility_feed", [identity | {"name": "Hall", "capacity_mw": "1"}]))

@@ -136,7 +136,8 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(*_LOADING, "--load-id")
 def load_readings(spark: SparkSession, args: Namespace) -> None:
     """Append Parquet files of meter readings to the consumption fact."""
-    loads.load_consumption(_warehouse(spark, args), spark.read.parquet(args.input), **_load_options(args))
+    warehouse, readings = _warehouse(spark, args), spark.read.parquet(args.input)
+    loads.load_consumption(warehouse, readings, rereadable=True, **_load_options(args))
 
 
 @_command(*_WAREHOUSE, "--input", "increment_id")
