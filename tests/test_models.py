@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, run_sql
+from tests.support import frame, physical_plan, rows, run_sql
 from wattmart.functions.calendar import in_years, key_of
 from wattmart.models import causal, facility_models, k_means, load_shapes, panel, price_outlook, queries
 from wattmart.models.evaluation import area_under_roc
+from wattmart.scratch import Scratch
 from wattmart.sources.extracts import read_table, read_tables
 from wattmart.sqltext import shared_sql
 
@@ -155,6 +156,17 @@ def test_k_means_finds_the_best_of_all_partitions(spark):
     assert error(np.ravel(labelled.collect())) == pytest.approx(least)
 
 
+def test_k_means_sorts_no_points_and_adds_wide_and_negative_decimals_exactly(spark, monkeypatch):
+    wide = 10**24
+    table = frame(spark, "x decimal(27,2), y decimal(9,2)", [(f"{wide}.75", -1), (-wide, "-2.5"), (0, "0.5")] * 3000)
+    plans, collect, materialize = [], type(table).collect, Scratch.materialize
+    monkeypatch.setattr(type(table), "collect", lambda df: plans.append(physical_plan(df)) or collect(df))
+    monkeypatch.setattr(Scratch, "materialize", lambda at, df: plans.append(physical_plan(df)) or materialize(at, df))
+    assert k_means.best_centres(table.coalesce(1), ["x", "y"], 1, starts=3) == ((0.25, -1.0),)
+    assert plans and not any("Sort" in plan for plan in plans)
+    assert k_means.best_centres(table.limit(0), ["x", "y"], 2) == ()
+
+
 def test_the_area_under_the_curve_tells_close_scores_apart(spark):
     scored = [(True, 0.500002), (False, 0.500001), (True, 0.2), (False, 0.2), (False, 0.1)]
     assert area_under_roc(frame(spark, "label boolean, score double", scored), "label", "score") == (3 + 1.5) / 6

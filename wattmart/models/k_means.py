@@ -6,18 +6,25 @@ exact, so the result does not depend on how the rows are partitioned.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wattmart.functions.measures import mean
+from wattmart.functions.measures import ratio
 from wattmart.scratch import Scratch
 from wattmart.session import local_frame
 
 Centres = tuple[tuple[float, ...], ...]
 
 _RUNS = "runs array<array<array<double>>>"
+# So few points stay in the processor's cache, and a double holds the sum of so many 32-bit numbers exactly.
+_BLOCK_ROWS = 4096
 
 
 def best_centres(points: DataFrame, axes: Sequence[str], k: int, starts: int = 100, seed: int = 0) -> Centres:
@@ -26,28 +33,26 @@ def best_centres(points: DataFrame, axes: Sequence[str], k: int, starts: int = 1
     Lloyd's passes go on until no start moves any more. There are fewer than ``k`` centres only if there
     are fewer distinct points.
     """
-    spark, points = points.sparkSession, points.withColumn("point", _point(axes))
-    distances = _distances(F.col("point"), F.col("centres"), k, len(axes))
-    assigned, means = _nearest(distances), [mean(axis) for axis in axes]
 
-    def advance(runs: Column) -> dict[int, tuple[Centres, float]]:
+    def advance(runs: Sequence[Centres]) -> list[tuple[Centres, float]]:
         """Each run's next centres, and the sum of squares that they explain."""
-        rows = points.select(*axes, "point", F.posexplode(runs).alias("run", "centres"))
         clusters = defaultdict(list)
-        for run, _, size, *centre in sorted(rows.groupBy("run", assigned).agg(F.count("*"), *means).collect()):
+        for run, _, size, *centre in sorted(_cluster_means(stored, axes, runs).collect()):
             clusters[run].append((tuple(centre), size * sum(value * value for value in centre)))
-        return {run: (tuple(sorted(dict(found))), sum(dict(found).values())) for run, found in clusters.items()}
+        return [(tuple(sorted(dict(found))), sum(dict(found).values())) for found in clusters.values()]
 
-    with Scratch(spark) as scratch:
-        seeds = _seeds(points, distances, k, starts, seed, scratch)
-        moving = {centres for centres, _ in advance(seeds.agg(F.collect_list("centres")).scalar()).values()}
-    # A run ends when it arrives where some run has been, which for a settled one is its own last place.
     explained: dict[Centres, float] = {}
     tried: set[Centres] = set()
-    while runs := sorted(moving - tried):
-        tried, moved = tried | moving, advance(local_frame(spark, [(runs,)], _RUNS).scalar())
-        explained |= {centres: gain for centres, gain in moved.values() if centres in tried}
-        moving = {centres for centres, _ in moved.values()}
+    with Scratch(points.sparkSession) as scratch:
+        stored = scratch.materialize(points.withColumn("point", _point(axes)))
+        if not (seeds := _seeds(stored, len(axes), k, starts, seed)):
+            return ()
+        moving = {centres for centres, _ in advance(seeds)}
+        # A run ends when it arrives where some run has been, which for a settled one is its own last place.
+        while runs := sorted(moving - tried):
+            tried, moved = tried | moving, advance(runs)
+            explained |= {centres: gain for centres, gain in moved if centres in tried}
+            moving = {centres for centres, _ in moved}
     return max(sorted(explained), key=explained.get, default=())
 
 
@@ -57,20 +62,57 @@ def cluster_of(axes: Sequence[str], centres: Centres) -> Column:
     return _nearest(_distances(_point(axes), constant, len(centres) or 1, len(axes)))
 
 
-def _seeds(points: DataFrame, distances: Column, k: int, starts: int, seed: int, scratch: Scratch) -> DataFrame:
-    """Rows of (run, centres), each centre drawn with odds of its squared distance from the earlier ones.
+def _cluster_means(points: DataFrame, axes: Sequence[str], runs: Sequence[Centres]) -> DataFrame:
+    """Rows of run, cluster, size and a mean per axis. Each task adds up its points for all runs at once."""
+    scales = {f"sum_{i}": getattr(points.schema[axis].dataType, "scale", 0) for i, axis in enumerate(axes)}
+    sums = ", ".join(f"{name} decimal(38, {scale})" for name, scale in scales.items())
+    schema = StructType.fromDDL(f"run int, cluster int, size long, {sums}")
+    arrow = to_arrow_schema(schema)
+
+    def quarters(decimals: pa.Array) -> np.ndarray:
+        """Each 128-bit decimal as four 32-bit numbers, of which the last has the sign."""
+        words = np.frombuffer(decimals.buffers()[1], "<u4", 4 * len(decimals), 16 * decimals.offset).reshape(-1, 4)
+        return np.column_stack([words[:, :3], words[:, 3].view("<i4")])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(centres), 1 + 4 * len(scales)), np.int64) for centres in runs]
+        for block in (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
+            coordinates = block["point"].flatten().to_numpy().reshape(len(block), -1).T.copy()
+            amounts = np.column_stack([np.ones(len(block)), *(quarters(block[name]) for name in scales)])
+            for centres, total in zip(runs, totals, strict=True):
+                distances = sum((along - at[:, None]) ** 2 for along, at in zip(coordinates, np.array(centres).T))
+                members = distances.argmin(axis=0) == np.arange(len(centres))[:, None]
+                total += (members.astype(float) @ amounts).astype(np.int64)
+
+        rows = []
+        for run, total in enumerate(totals):
+            wholes = total[:, 1:].reshape(len(total), -1, 4).astype(object) @ [1, 2**32, 2**64, 2**96]
+            for cluster in np.flatnonzero(total[:, 0]):
+                exact = (Decimal(f"{whole}e-{scale}") for whole, scale in zip(wholes[cluster], scales.values()))
+                rows.append(dict(zip(arrow.names, (run, cluster, total[cluster, 0], *exact), strict=True)))
+        yield pa.RecordBatch.from_pylist(rows, arrow)
+
+    decimals = (F.col(axis).cast(schema[name].dataType).alias(name) for axis, name in zip(axes, scales, strict=True))
+    partial = points.select("point", *decimals).mapInArrow(add_up, schema)
+    return partial.groupBy("run", "cluster").agg(F.sum("size"), *(ratio(F.sum(name), F.sum("size")) for name in scales))
+
+
+def _seeds(points: DataFrame, dimensions: int, k: int, starts: int, seed: int) -> list[Centres]:
+    """The centres of each start, each drawn with odds of its squared distance from the earlier ones.
 
     Every point runs an exponential clock at that rate, from a hash, and the first to ring is taken.
     """
-    rate = F.coalesce(F.array_min(distances), F.lit(1.0))
-    no_centres = F.array().cast("array<array<double>>")
-    runs = points.sparkSession.range(starts).select(F.col("id").alias("run"), no_centres.alias("centres"))
+    rate = F.coalesce(F.array_min(_distances(F.col("point"), F.col("centres"), k, dimensions)), F.lit(1.0))
+    # An aggregate of whole arrays would have Spark sort every pair of point and run.
+    first_to_ring = [F.min_by(F.col("point")[i], "rings") for i in range(dimensions)]
+    runs: list[Centres] = [()] * starts
     for draw in range(k):
-        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "run", *points.columns), F.lit(2**52)) + 0.5) / 2**52
+        drawn = F.xxhash64(F.lit(seed), F.lit(draw), F.col("run").cast("long"), *points.columns)
+        uniform = (F.pmod(drawn, F.lit(2**52)) + 0.5) / 2**52
         rings = F.coalesce(F.try_divide(-F.log(uniform), rate), F.lit(float("inf")))
-        rows = points.select("*", F.inline(runs.agg(F.collect_list(F.struct("run", "centres"))).scalar()))
-        extended = F.array_append(F.any_value("centres"), F.min(F.struct(rings, "point"))["point"])
-        runs = scratch.materialize(rows.groupBy("run").agg(extended.alias("centres")))
+        so_far = local_frame(points.sparkSession, [(runs,)], _RUNS).scalar()
+        rows = points.select("*", F.posexplode(so_far).alias("run", "centres")).withColumn("rings", rings)
+        runs = [(*runs[run], tuple(point)) for run, *point in sorted(rows.groupBy("run").agg(*first_to_ring).collect())]
     return runs
 
 
