@@ -133,6 +133,12 @@ def test_segments_explain_most_of_the_weekly_shapes_and_reruns_agree(spark, data
     assert rows(load_shapes.segment_load_profiles(readings.repartition(5)).facilities) == rows(result.facilities)
 
 
+def test_weekly_profiles_shuffle_no_lists_of_totals(spark):
+    readings = frame(spark, "energy_readings", [{"datacenter_id": 1, "date_id": 1, "energy_consumed_mwh": 1}])
+    later_steps, _ = physical_plan(load_shapes.weekly_profiles(readings)).split("partial_collect_list")
+    assert "Exchange" not in later_steps
+
+
 def test_equal_shapes_of_any_size_share_a_segment(spark):
     flat = [
         {"datacenter_id": size, "date_id": day, "energy_consumed_mwh": size}

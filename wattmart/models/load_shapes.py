@@ -33,8 +33,10 @@ def weekly_profiles(readings: DataFrame, min_weeks: int = 4) -> DataFrame:
     """
     totals = F.col("totals")
     usable = (F.size(totals) >= min_weeks) & (middle_sum(totals) > 0)
+    # With each facility's days in one task, its lists are built whole instead of being merged from fragments.
     medians = (
         daily_totals(readings)
+        .repartition("datacenter_id")
         .groupBy("datacenter_id", iso_weekday(day_of()).alias("weekday"))
         .agg(F.sort_array(F.collect_list("energy_mwh")).alias("totals"))
         .select("datacenter_id", "weekday", F.when(usable, middle_sum(totals)).alias("median"))
