@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import Crash, crash, frame, rows
+from tests.support import Crash, crash, frame, physical_plan, rows
 from wattmart.plans import bootstrap, loads
 from wattmart.plans.batch import OnError
 from wattmart.plans.facility_merge import MERGED_FACILITIES, merge_duplicate_facilities
@@ -56,6 +56,16 @@ def test_a_stopped_replay_recovers_each_reading_once(spark, warehouse, monkeypat
         ]
 
 
+def test_a_replay_tells_recovered_from_loaded_readings_without_a_join(spark, warehouse):
+    warehouse.table(FACILITIES).append(facilities(spark, (7, "Hall", None)))
+    readings = frame(spark, "consumption_id long, datacenter_id long, date_id int", [(1, 7, 5), (2, 8, 5), (3, 7, 6)])
+    loads.load_consumption(warehouse, readings, on_error=OnError.QUARANTINE)
+    warehouse.table(FACILITIES).append(facilities(spark, (8, "Annex", None)))
+    outcomes = replay_readings(warehouse)
+    assert rows(outcomes, "consumption_id", "outcome") == [(1, "loaded"), (2, "recovered"), (3, "loaded")]
+    assert "Join" not in physical_plan(outcomes)
+
+
 def test_a_stopped_merge_leaves_no_orphans_and_old_keys_follow_later_merges(spark, warehouse, monkeypatch):
     sites = facilities(spark, (1, "North Hall", "2025-01-01"), (2, "north-hall", None), (3, "Hall 2", None))
     readings = [{"consumption_id": i, "datacenter_id": key, "date_id": 40 * i} for i, key in enumerate([1, 2, 9, None])]

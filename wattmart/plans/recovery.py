@@ -55,23 +55,24 @@ def replay_readings(warehouse: Warehouse) -> DataFrame:
     Returns every reading with its ``outcome``: loaded earlier, recovered now, or still quarantined for
     its ``faulty_columns``.
     """
-    key, before, quarantine = CONSUMPTION.primary_key, warehouse.read(CONSUMPTION), warehouse.quarantine(CONSUMPTION)
+    fact, quarantine = warehouse.table(CONSUMPTION), warehouse.quarantine(CONSUMPTION)
+    base, before = fact.current(), fact.read()
     if quarantine.exists() and quarantine.sections():
         # The old entries go last. Whatever a stopped replay has stored or listed again is then only a copy.
         replay, held = Token(f"replay {uuid.uuid4().hex}"), _quarantined_readings(warehouse).drop("broken_rules")
         loads.load_consumption(warehouse, held, on_error=OnError.QUARANTINE, token=replay)
         quarantine.replace(quarantine.read().where(F.col("load_id") == replay.writer))
 
-    shown = [key, "datacenter_id", "date_id", "energy_consumed_mwh"]
-    earlier = before.select(key, F.lit("loaded").alias("outcome"))
-    stored = warehouse.read(CONSUMPTION).select(*shown).join(earlier, key, "left").fillna({"outcome": "recovered"})
+    shown = [CONSUMPTION.primary_key, "datacenter_id", "date_id", "energy_consumed_mwh"]
+    loaded = before.select(*shown, F.lit("loaded").alias("outcome"))
+    recovered = fact.read_written_after(base).select(*shown, F.lit("recovered").alias("outcome"))
     faulty = F.transform("broken_rules", lambda rule: F.substring_index(rule, ":", 1))
     refused = _quarantined_readings(warehouse).select(
         *(convert(F.col(name), StringType(), CONSUMPTION.field(name)).alias(name) for name in shown),
         F.lit("quarantined").alias("outcome"),
         F.array_join(F.sort_array(F.array_distinct(faulty)), ",").alias("faulty_columns"),
     )
-    return union_all([stored, refused])
+    return union_all([loaded, recovered, refused])
 
 
 def _quarantined_readings(warehouse: Warehouse) -> DataFrame:

@@ -122,6 +122,11 @@ class StoredTable:
         version = self._live()
         return self._scan(version, version.parts_of(sections))
 
+    def read_written_after(self, earlier: Version) -> DataFrame:
+        """The rows that were written after a version. The folders of that version are not opened."""
+        version = self._live()
+        return self._scan(version, sorted(set(version.parts).difference(earlier.parts)))
+
     def section(self) -> Column:
         """The section in which a row is filed."""
         own = self.spec.filed_by() if self.spec.filed_by else F.lit(None)
