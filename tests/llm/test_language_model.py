@@ -73,6 +73,24 @@ def test_compact_arrays_answer_like_plain_ones(values, targets):
     assert equal.tolist() == np.isin(wanted, plain).tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 1 << 50), min_size=9), st.lists(st.integers(0, 1 << 51)))
+def test_single_lookups_equal_those_in_a_plain_array(values, targets):
+    plain = np.sort(values)
+    compact = EliasFano(EliasFano.encode(plain))
+    assert [compact[np.array([place])].item() for place in range(len(plain))] == plain.tolist()
+    for target in targets + values:
+        position, equal = compact.successors(np.array([target]))
+        assert (position.item(), equal.item()) == (np.searchsorted(plain, target), target in values)
+
+
+def test_many_lookups_decode_the_sequence_in_one_sweep(monkeypatch):
+    monkeypatch.setattr("wattmart.llm.elias_fano._select", lambda *_, **__: pytest.fail("searched value by value"))
+    compact, places = EliasFano(EliasFano.encode(np.arange(1000) * 70)), np.arange(0, 1000, 4)
+    assert compact[places].tolist() == (places * 70).tolist()
+    assert compact.successors(places * 70 - 1)[0].tolist() == places.tolist()
+
+
 def test_a_monotone_sequence_takes_few_bits_per_value():
     values = np.sort(np.random.default_rng(0).integers(0, 100_000 << 6, 100_000))
     assert 64 * len(EliasFano.encode(values)) / len(values) < 6 + 4

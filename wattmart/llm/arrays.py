@@ -45,19 +45,21 @@ def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # A plain sort of key and position in one integer is several times faster than an indirect sort.
     bits = len(keys).bit_length()
     cut = max(max(int(keys.max()), -int(keys.min())).bit_length() + bits - 63, 0)
-    both = (keys >> cut if cut else keys) << bits
-    both |= np.arange(len(keys))
+    narrow = np.min_scalar_type(len(keys))
+    both = (keys >> cut) << bits if cut else keys << bits
+    both |= np.arange(len(keys), dtype=narrow)
     both.sort()
     order = both & ((1 << bits) - 1)
-    ordered = keys[order] if cut else both >> bits
+    # Memory sets the pace from here on, so arrays are used again and places are scattered as narrow integers.
+    ordered = keys.take(order, out=both, mode="clip") if cut else np.right_shift(both, bits, out=both)
     if cut and (ordered[1:] < ordered[:-1]).any():
         # Only keys that differ in the bits cut off are out of place, and a merge sort soon settles those.
         settled = np.argsort(ordered, kind="stable")
         order, ordered = order[settled], ordered[settled]
     is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    places = np.empty(len(keys), np.int64)
-    places[order] = bounds_of(is_new[1:])
-    return ordered[is_new], places
+    ranks, places = is_new.astype(narrow), np.empty(len(keys), narrow)
+    places[order] = np.cumsum(ranks, dtype=narrow, out=ranks)
+    return ordered.compress(is_new), np.subtract(places, 1, out=order)
 
 
 def sum_by(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
@@ -69,4 +71,13 @@ def mix(state: np.ndarray, value: np.ndarray | int = 0) -> np.ndarray:
     """One step of a 64-bit hash over a sequence of integers."""
     scrambled = state.view(np.uint64) * _GOLDEN_RATIO
     scrambled ^= scrambled >> 32
-    return scrambled.view(np.int64) + value
+    mixed = scrambled.view(np.int64)
+    mixed += value
+    return mixed
+
+
+def remainders(keys: np.ndarray, divisor: int) -> np.ndarray:
+    """``keys % divisor`` by way of the quotient, which NumPy finds several times faster."""
+    multiples = keys // divisor
+    multiples *= divisor
+    return np.subtract(keys, multiples, out=multiples)

@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +44,14 @@ def pack(*columns: np.ndarray) -> bytes:
     header, planes = [len(columns)], []
     for column in columns:
         values = np.ascontiguousarray(column, "<i8")
-        if ascends := bool((values[1:] >= values[:-1]).all()):
-            values = np.diff(values, prepend=0)
+        if ascends := _ascends(values):
+            values = np.concatenate([values[:1], values[1:] - values[:-1]])
         least = int(values.min(initial=0))
-        values = values - least
+        values = values - least if least else values
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
         header += [len(values), width, least, ascends]
-        planes += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
+        narrow = values.astype(_unsigned(width))
+        planes += [narrow.view(np.uint8)[plane :: narrow.itemsize].copy() for plane in range(width)]
     parts = [np.array(header, "<i8"), *planes]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
     # Ending a block after each plane gives the plane an entropy code of its own.
@@ -63,10 +65,12 @@ def unpack(data: bytes) -> list[np.ndarray]:
     count = int.from_bytes(raw[:8], "little")
     columns, position = [], 8 + 32 * count
     for size, width, least, ascends in np.frombuffer(raw, "<i8", 4 * count, 8).reshape(count, 4).tolist():
-        values = np.zeros(size, "<i8")
+        narrow = np.zeros(size, _unsigned(width))
         for plane in range(width):
-            values.view(np.uint8)[plane::8] = np.frombuffer(raw, np.uint8, size, position + plane * size)
-        values += least
+            narrow.view(np.uint8)[plane :: narrow.itemsize] = np.frombuffer(raw, "u1", size, position + plane * size)
+        values = narrow.astype(np.int64)
+        if least:
+            values += least
         columns.append(np.cumsum(values, out=values) if ascends else values)
         position += size * width
     return columns
@@ -83,7 +87,7 @@ class Inbox:
 
     def columns(self, count: int) -> list[np.ndarray]:
         """The ``count`` columns of all records, by origin and then in the order in which they were sent."""
-        return self.records[2:] or [np.zeros(0, np.int64)] * count
+        return self._opened[3:] or [np.zeros(0, np.int64)] * count
 
     def answers(self, owners: np.ndarray, count: int) -> list[np.ndarray]:
         """The ``count`` columns that came back for keys sent to ``owners``, in the order of those keys."""
@@ -91,14 +95,26 @@ class Inbox:
         places[_stable_order(owners)] = np.arange(len(owners))
         return [column[places] for column in self.columns(count)]
 
-    @cached_property
+    def origins(self) -> np.ndarray:
+        """Where each record came from."""
+        lengths, _, origins, *_ = self._opened
+        return np.repeat(origins, lengths)
+
+    @property
     def records(self) -> list[np.ndarray]:
         """The destination and the origin of each record, followed by its columns."""
+        lengths, destinations, _, *columns = self._opened
+        return [np.repeat(destinations, lengths), self.origins(), *columns]
+
+    @cached_property
+    def _opened(self) -> list[np.ndarray]:
+        """The length, destination and origin of each run of records, followed by the records' columns."""
         parts = list(map(unpack, self._mail)) or [[np.zeros(0, np.int64)] * 3]
         lengths, destinations, origins, *columns = map(np.concatenate, zip(*parts, strict=True))
-        records = [np.repeat(destinations, lengths), np.repeat(origins, lengths), *columns]
-        order = slice(None) if (origins[1:] >= origins[:-1]).all() else _stable_order(records[1])
-        return [column[order] for column in records]
+        if _ascends(origins):
+            return [lengths, destinations, origins, *columns]
+        runs, order = _stable_order(origins), _stable_order(np.repeat(origins, lengths))
+        return [lengths[runs], destinations[runs], origins[runs], *(column[order] for column in columns)]
 
 
 @dataclass(frozen=True)
@@ -114,11 +130,13 @@ class Post:
 
     def send(self, sender: int, owners: np.ndarray, *columns: np.ndarray) -> Iterator[Block]:
         """The blocks that start each row of ``columns`` on its way to its owner. ``carry`` takes them on."""
+        if self._hops == 1:
+            return _deal(sender, owners, columns)
         return self._forward(1, sender, [owners, np.broadcast_to(sender, owners.shape), *columns])
 
     def reply(self, inbox: Inbox, *columns: np.ndarray) -> Iterator[Block]:
         """Send answers that are in the order of ``inbox.columns`` back to where each record came from."""
-        return self.send(inbox.address, inbox.records[1], *columns)
+        return self.send(inbox.address, inbox.origins(), *columns)
 
     def carry(self, sent: DataFrame) -> DataFrame:
         """Pass sent blocks through the relays, after which each is addressed to its destination."""
@@ -201,12 +219,31 @@ def store_blocks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     return store(blocks, scratch, _LARGE_ROWS)
 
 
+def _deal(sender: int, owners: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[Block]:
+    """One block for each owner, for records that need no relay."""
+    order = None if _ascends(owners) else _stable_order(owners)
+    owners = owners if order is None else owners[order]
+    for start, end in pairwise(_run_bounds(owners).tolist()):
+        owner, own = int(owners[start]), slice(start, end) if order is None else order[start:end]
+        yield owner, sender, pack(*np.array([[end - start], [owner], [sender]]), *(column[own] for column in columns))
+
+
+def _unsigned(width: int) -> str:
+    """The narrowest little-endian type of at least ``width`` bytes."""
+    return f"<u{1 << max(width - 1, 0).bit_length()}"
+
+
+def _ascends(values: np.ndarray) -> bool:
+    return len(values) < 2 or bool((values[1:] >= values[:-1]).all())
+
+
 def _stable_order(addresses: np.ndarray) -> np.ndarray:
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
 
 def _run_bounds(addresses: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(addresses, prepend=-1, append=-1))
+    is_edge = [len(addresses) > 0]
+    return np.flatnonzero(np.concatenate([is_edge, addresses[1:] != addresses[:-1], is_edge]))
 
 
 def _table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:

@@ -11,6 +11,8 @@ from wattmart.llm.arrays import bounds_of
 
 # For each byte and rank, the position of the byte's set bit of that rank.
 _SELECT_IN_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), kind="stable").ravel()
+# Decoding this many values in sequence takes about as long as finding one by its position.
+_DECODED_PER_LOOKUP = 8
 
 
 class PackedArray:
@@ -37,13 +39,19 @@ class PackedArray:
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         starts = positions * self._width
-        return (self._windows[starts >> 3] >> (starts & 7) & ((1 << self._width) - 1)) + self._least
+        values = self._windows[starts >> 3]
+        starts &= 7
+        values >>= starts
+        values &= (1 << self._width) - 1
+        values += self._least
+        return values
 
 
 class EliasFano:
     """n ascending integers up to u in about 3 + log2(u / n) bits each, the select directory included.
 
     The low bits of each value are packed. The high bits are in unary: value i sets bit ``high + i``.
+    A request for a good share of the values decodes them all in one sweep; a smaller one touches only its own.
     """
 
     def __init__(self, words: np.ndarray):
@@ -68,6 +76,8 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        if self._pays_to_decode(len(positions)):
+            return self._decoded[positions]
         high = _select(self._upper, self._ones_before, positions, of_zeros=False) - positions
         return high << self._low_bits | self._lower[positions]
 
@@ -76,6 +86,9 @@ class EliasFano:
 
         The zeros of the upper bits delimit the values with the target's high bits; those are bisected.
         """
+        if self._pays_to_decode(len(targets)):
+            positions = np.searchsorted(self._decoded, targets)
+            return positions, self._decoded.take(positions, mode="clip") == targets
         targets = np.minimum(targets, self._greatest + 1)
         high, low = targets >> self._low_bits, targets & ((1 << self._low_bits) - 1)
         start = np.where(high > 0, self._values_up_to(np.maximum(high - 1, 0)), 0)
@@ -91,6 +104,18 @@ class EliasFano:
             searching = searching[left < right]
         return start, equal
 
+    def _pays_to_decode(self, lookups: int) -> bool:
+        return 0 < self._size <= lookups * _DECODED_PER_LOOKUP
+
+    @cached_property
+    def _decoded(self) -> np.ndarray:
+        positions = np.arange(self._size)
+        values = np.flatnonzero(np.unpackbits(self._upper.view(np.uint8), bitorder="little").view(bool))
+        values -= positions
+        values <<= self._low_bits
+        values |= self._lower[positions]
+        return values
+
     def _values_up_to(self, high: np.ndarray) -> np.ndarray:
         return _select(self._upper, self._zeros_before, high, of_zeros=True) - high
 

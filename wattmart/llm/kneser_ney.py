@@ -73,7 +73,9 @@ class ShardEstimate:
         for depth, count in enumerate(adjusted_counts(levels, leaf_counts), 1):
             last, predicted, *earlier = paths_of(levels[: depth + 1])
             discount = np.array(smoothing.discounts[depth - 1])[np.minimum(count, 3)]
-            tallies["context", depth] = (_context_key(last, *earlier), count, discount)
+            # The first level has each context of one word just once, and its bigrams then share that place.
+            context = _context_key(last, *earlier) if earlier else _context_key(levels[0].words)
+            tallies["context", depth] = (context, count, discount)
             if depth < len(levels) - 1:
                 tallies["as context", depth] = (_context_key(predicted, last, *earlier), 0, 0)
 
@@ -85,6 +87,7 @@ class ShardEstimate:
             cuts = bounds_of(np.array([len(tallies[name][0]) for name in names]))
             self._places.update(zip(names, np.split(places + len(self.keys), cuts[1:-1]), strict=True))
             self.keys = np.append(self.keys, keys)
+        self._places["context", 1] = self._places["context", 1][levels[1].parents]
 
     def shares(self) -> list[np.ndarray]:
         """This shard's part of each key's total count and total discount."""

@@ -11,6 +11,7 @@ A text's tokens are its words (see ``words``) and one end token, which is also t
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.llm.arrays import bounds_of, factorize, mix, run_sums, sum_by
+from wattmart.llm.arrays import bounds_of, factorize, mix, remainders, run_sums, sum_by
 from wattmart.llm.blocks import Block, Inbox, Post, deliver, for_each, pack, receive, slot, store_blocks, unpack
 from wattmart.llm.kneser_ney import ShardEstimate, Smoothing, adjusted_counts
 from wattmart.llm.ngram_trie import (
@@ -118,14 +119,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask_for_words(address: int, data: bytes) -> Iterator[Block]:
         hashes = _with_ends(data).hashes
-        return post.send(address, hashes % model.shards, hashes)
+        return post.send(address, remainders(hashes, model.shards), hashes)
 
     def tell_words(inbox: Inbox) -> Iterator[Block]:
         return post.reply(inbox, *model.open_shard(inbox.address).look_up_words(*inbox.columns(1)))
 
     def await_words(address: int, data: bytes) -> Iterator[Block]:
         hashes, places, lengths = _with_ends(data)
-        yield address, _TOKENS, pack(places, lengths, hashes % model.shards)
+        yield address, _TOKENS, pack(places, lengths, remainders(hashes, model.shards))
 
     def note_words(inbox: Inbox) -> Iterator[Block]:
         places, lengths, owners = unpack(inbox.slots[_TOKENS])
@@ -134,7 +135,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask_for_ngrams(address: int, data: bytes) -> Iterator[Block]:
         places, lengths, ids, *_ = unpack(data)
-        paths, _ = _distinct_ngrams(ids, places, lengths, model.order)
+        paths, _ = _counted_ngrams(ids, places, lengths, model.order)
         return post.send(address, _shards_of(paths, model.shards), *paths)
 
     def tell_ngrams(inbox: Inbox) -> Iterator[Block]:
@@ -158,7 +159,7 @@ def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, Post, Da
 
     def send_words(address: int, data: bytes) -> Iterator[Block]:
         hashes, places, _ = _with_ends(data)
-        return post.send(address, hashes % shards, hashes, np.bincount(places))
+        return post.send(address, remainders(hashes, shards), hashes, np.bincount(places))
 
     def number_words(inbox: Inbox) -> Iterator[Block]:
         sent, sent_counts = inbox.columns(2)
@@ -171,9 +172,9 @@ def _count(docs: DataFrame, order: int, scratch: Scratch) -> tuple[int, Post, Da
 
     def send_ngrams(inbox: Inbox) -> Iterator[Block]:
         hashes, places, lengths = _with_ends(inbox.slots[WORDS])
-        (ids,) = inbox.answers(hashes % shards, 1)
-        paths, occurrences = _distinct_ngrams(ids, places, lengths, order)
-        return post.send(inbox.address, _shards_of(paths, shards), *paths, np.bincount(occurrences))
+        (ids,) = inbox.answers(remainders(hashes, shards), 1)
+        paths, counts = _counted_ngrams(ids, places, lengths, order)
+        return post.send(inbox.address, _shards_of(paths, shards), *paths, counts)
 
     def merge_ngrams(inbox: Inbox) -> Iterator[Block]:
         *paths, counts = inbox.columns(order + 1)
@@ -213,7 +214,7 @@ def _write_shards(counted: DataFrame, model: LanguageModel, smoothing: Smoothing
     def prepare(data: bytes) -> tuple[_ShardCounts, ShardEstimate, np.ndarray]:
         shard = _ShardCounts.unpacked(data)
         estimate = ShardEstimate(shard.ids, shard.levels, shard.ngram_counts, smoothing)
-        return shard, estimate, mix(estimate.keys) % model.shards
+        return shard, estimate, remainders(mix(estimate.keys), model.shards)
 
     def send_tallies(address: int, data: bytes) -> Iterator[Block]:
         _, estimate, owners = prepare(data)
@@ -256,18 +257,40 @@ def _distinct_ngrams(
     ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, order: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The trie paths of the distinct n-grams in the texts ``ids[places]``, and which of them ends at each token."""
-    # Ranks within the batch are so short that one sort orders the last two words. NO_WORD is its own rank.
+    # Ranks within the batch are so short that one sort orders the last two words.
+    vocabulary, (last, words, *context) = _ranked_ngrams(ids, places, lengths, order)
+    bits = len(vocabulary).bit_length()
+    levels, occurrences = branch([last << bits | words, *context])
+    pairs, *earlier = paths_of(levels)
+    return [vocabulary[column] for column in (pairs >> bits, pairs & ((1 << bits) - 1), *earlier)], occurrences
+
+
+def _counted_ngrams(
+    ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, order: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The same paths, and how often each occurs. That takes one plain sort where a path fits in one integer."""
+    vocabulary, columns = _ranked_ngrams(ids, places, lengths, order)
+    bits = len(vocabulary).bit_length()
+    if bits * order > 63:
+        paths, occurrences = _distinct_ngrams(ids, places, lengths, order)
+        return paths, np.bincount(occurrences)
+    keys, counts = np.unique(reduce(lambda key, column: key << bits | column, columns), return_counts=True)
+    return [vocabulary[keys >> bits * place & ((1 << bits) - 1)] for place in reversed(range(order))], counts
+
+
+def _ranked_ngrams(
+    ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, order: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The batch's distinct ids, and the path that ends at each token as ranks among them. NO_WORD is its own rank."""
     vocabulary, ranks = factorize(np.append(ids, NO_WORD))
-    words, bits = ranks[places], len(vocabulary).bit_length()
+    words = ranks[places]
     # Every text closes with the end token, which is thereby the context of the next one's first word.
     context, starts = [np.roll(words, 1)], bounds_of(lengths)[:-1]
     for _ in range(order - 2):
         context.append(np.roll(context[-1], 1))
         context[-1][starts] = NO_WORD
-    levels, occurrences = branch([context[0] << bits | words, *context[1:]])
-    pairs, *earlier = paths_of(levels)
-    return [vocabulary[column] for column in (pairs >> bits, pairs & ((1 << bits) - 1), *earlier)], occurrences
+    return vocabulary, [context[0], words, *context[1:]]
 
 
 def _shards_of(paths: list[np.ndarray], shards: int) -> np.ndarray:
-    return mix(mix(paths[0], paths[1])) % shards
+    return remainders(mix(mix(paths[0], paths[1])), shards)

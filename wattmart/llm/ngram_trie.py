@@ -52,7 +52,9 @@ def branch(paths: Sequence[np.ndarray]) -> tuple[list[Level], np.ndarray]:
     levels, nodes = [], np.zeros(len(paths[0]), np.int64)
     for words in paths:
         bits = int(words.max(initial=0)).bit_length()
-        keys, nodes = factorize(nodes << bits | words)
+        nodes <<= bits
+        nodes |= words
+        keys, nodes = factorize(nodes)
         levels.append(Level(keys >> bits, keys & ((1 << bits) - 1)))
     return levels, nodes
 
@@ -104,10 +106,12 @@ class NgramTrie:
         self._costs = [PackedArray(words) for words in sections[6::3]]
 
     def look_up_words(self, hashes: np.ndarray) -> WordEntries:
+        # Many batches ask for the same words, and a search for ascending hashes stays in the cache.
+        hashes, asked = factorize(hashes)
         places = np.searchsorted(self._hashes, hashes)
         known = np.flatnonzero(places < len(self._hashes))
         known = known[self._hashes[places[known]] == hashes[known]]
-        return WordEntries(*(_placed(column[places[known]], known, len(hashes)) for column in self._entries))
+        return WordEntries(*(_placed(column[places[known]], known, len(hashes))[asked] for column in self._entries))
 
     def look_up_paths(self, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each path, whether an n-gram of two or more words is stored along it, and the longest one's cost."""
