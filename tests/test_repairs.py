@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.support import Crash, crash, frame, physical_plan, rows
+from tests.support import Crash, crash, frame, physical_plan, rows, rows_scanned
 from wattmart.plans import bootstrap, loads
-from wattmart.plans.batch import OnError
+from wattmart.plans.batch import LoadReport, OnError
 from wattmart.plans.facility_merge import MERGED_FACILITIES, merge_duplicate_facilities
 from wattmart.plans.recovery import backfill_calendar, replay_readings
 from wattmart.schema.inputs import UNMATCHED_PRICES
 from wattmart.schema.tables import CONSUMPTION, FACILITIES, PRICES
+from wattmart.session import settings
 
 
 def stop_before_publishing(monkeypatch, table, job, warehouse):
@@ -66,6 +67,46 @@ def test_a_replay_tells_recovered_from_loaded_readings_without_a_join(spark, war
     assert "Join" not in physical_plan(outcomes)
 
 
+def test_a_load_scans_its_input_three_times_and_a_replay_the_fact_once(spark, warehouse, tmp_path):
+    warehouse.table(FACILITIES).append(facilities(spark, (7, "Hall", None)))
+    count, path = 50_000, str(tmp_path / "readings")
+    waiting, copy = [(0, 8, 5), (count, 8, 5)], (1, 7, 5)
+    cells = [*((key, 7, 5) for key in range(1, count)), *waiting, copy]
+    frame(spark, "consumption_id long, datacenter_id long, date_id int", cells).write.parquet(path)
+
+    def load():
+        loads.load_consumption(warehouse, spark.read.parquet(path), on_error=OnError.QUARANTINE, rereadable=True)
+
+    first = rows_scanned(spark, load)
+    warehouse.table(FACILITIES).append(facilities(spark, (8, "Annex", None)))
+    second = rows_scanned(spark, lambda: replay_readings(warehouse))
+    assert (first // count, second // count) == (3, 1)
+    assert (warehouse.table(CONSUMPTION).row_count(), warehouse.quarantine(CONSUMPTION).row_count()) == (count + 1, 0)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_replay_judges_null_and_repeated_keys_alike_for_any_size_of_dimension(spark, warehouse, broadcast_limit):
+    def load(*cells) -> LoadReport:
+        readings = frame(spark, "consumption_id long, datacenter_id long, date_id int", cells)
+        return loads.load_consumption(warehouse, readings, on_error=OnError.QUARANTINE)
+
+    warehouse.table(FACILITIES).append(facilities(spark, (7, "Hall", None), (7, "Hall", None), (None, "Shed", None)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert load((1, 7, 5), *[(2, 8, 5), (None, 7, 5)] * 2, (3, None, 0), (4, 8, 5)) == LoadReport(
+            CONSUMPTION.name, rows_read=7, rows_copies=2, rows_invalid=4, rows_stored=1
+        )
+        load((4, 7, 6))
+        warehouse.table(FACILITIES).append(facilities(spark, (8, "Annex", None)))
+        assert rows(replay_readings(warehouse).drop("energy_consumed_mwh")) == [
+            (None, 7, 5, "quarantined", "consumption_id"),
+            (1, 7, 5, "loaded", None),
+            (2, 8, 5, "recovered", None),
+            (3, None, 0, "quarantined", "datacenter_id,date_id"),
+            (4, 7, 6, "loaded", None),
+            (4, 8, 5, "quarantined", "consumption_id"),
+        ]
+
+
 def test_a_stopped_merge_leaves_no_orphans_and_old_keys_follow_later_merges(spark, warehouse, monkeypatch):
     sites = facilities(spark, (1, "North Hall", "2025-01-01"), (2, "north-hall", None), (3, "Hall 2", None))
     readings = [{"consumption_id": i, "datacenter_id": key, "date_id": 40 * i} for i, key in enumerate([1, 2, 9, None])]

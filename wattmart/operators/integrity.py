@@ -128,6 +128,12 @@ def orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> Dat
     return child.select(*keys).dropna().distinct().join(parent.select(*keys), list(keys), "anti")
 
 
+def mark_parentless(child: DataFrame, parent: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add the flag ``mark``, true where ``key`` is null or ``parent`` lacks it. A repeated parent doubles no row."""
+    parents = parent.alias("parent").where(F.col(f"parent.{key}") == F.col(f"child.{key}").outer())
+    return child.alias("child").withColumn(mark, ~parents.exists())
+
+
 def foreign_key_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``child`` whose non-null key ``parent`` lacks, with ``rule_name``."""
     orphans = lookup_join(child.dropna(subset=list(keys)), parent.select(*keys), keys, "anti")

@@ -151,7 +151,8 @@ class Batch:
 
         The table is published last and both steps are made once per ``token``, so a load that stops
         between them can simply be run again. ``cleared`` are further rows, in the table's columns, that
-        the caller knows to break no rule or key; they are written with the accepted ones.
+        the caller knows to break no rule or key; they are written with the accepted ones. ``set_aside``
+        cannot reach them, so a load that withholds sound rows must stage all its rows and clear none.
         """
         self.fail_if_strict(on_error)
         further = [] if cleared is None else [cleared]
@@ -160,7 +161,7 @@ class Batch:
             lambda: self._quarantine(token),
         ]
         draft, refused = run_together(self.warehouse.spark, writes)
-        accepted = self.rows.where(verdict_is(ACCEPTED)).count() if further else draft.rows
+        accepted = self.counts.total() - self.counts[UNMATCHED] - refused.total() if further else draft.rows
         stored = self.target.publish(draft, token=token)
         log.info("%s: stored %d rows", self.table.name, stored)
         return LoadReport(

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.operators.conform import SOURCE, apply_defaults, conform, convert
-from wattmart.operators.integrity import Rule, flag, is_sound, orphan_keys, repeated_keys
+from wattmart.operators.integrity import Rule, flag, is_sound, mark_parentless, orphan_keys, repeated_keys
+from wattmart.operators.joins import fits_broadcast
 from wattmart.operators.rows import observed, union_all
 from wattmart.operators.sieve import sieve_of, sift
 from wattmart.plans import feeds
@@ -200,8 +201,11 @@ def load_consumption(
         return LoadReport(CONSUMPTION.name)
     key, given = CONSUMPTION.primary_key, apply_defaults(readings.drop("received_at"), CONSUMPTION)
     with Scratch(warehouse.spark) as scratch:
-        rows = conform(given, CONSUMPTION)
-        cleared, doubtful, rivals = _sort_out(warehouse, rows if rereadable else scratch.materialize(rows), scratch)
+        rows, id_range = conform(given, CONSUMPTION), None
+        if not rereadable:
+            rows, ids = observed(rows, least=F.min(key), greatest=F.max(key))
+            rows, id_range = scratch.materialize(rows), (ids.get["least"], ids.get["greatest"])
+        cleared, doubtful, rivals = _sort_out(warehouse, rows, id_range, scratch)
         by_id, seen = observed(_one_per_key(doubtful, rivals, CONSUMPTION), rows_read=F.sum("delivered"))
         fresh = by_id.where((F.col("delivered") > 0) & (F.col("disputed") | ~F.col("stored")))
         with Batch(warehouse, CONSUMPTION, _screen_readings(fresh.select(*given.columns, "disputed"))) as batch:
@@ -217,32 +221,54 @@ def load_consumption(
     return report
 
 
-def _sort_out(warehouse: Warehouse, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _sort_out(
+    warehouse: Warehouse, rows: DataFrame, id_range: tuple | None, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The conformed readings that are surely sound and new, the others as given, and their stored rivals.
 
     All readings that share an id are among the others, and any stored reading of that id is a rival.
+    ``id_range`` is the least and the greatest id of ``rows``, if they are known already.
     """
     fact, key = warehouse.table(CONSUMPTION), CONSUMPTION.primary_key
     stored = fact.read()
     if fact.sections():
         # Ids grow with time, so their range lets the scan skip nearly all of the stored fact.
-        stored = stored.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        stored = stored.where(F.col(key).between(*(id_range or rows.agg(F.min(key), F.max(key)).first())))
 
-    suspects = {key: repeated_keys(rows, [key], stored)}
+    taken_id = F.when(F.col("stored_rows") > 0, F.col(key))
+    repeats, taken = observed(repeated_keys(rows, [key], stored), least=F.min(taken_id), greatest=F.max(taken_id))
+    suspects, marks = {key: repeats}, {key: f"_suspect_{key}"}
     for foreign in CONSUMPTION.foreign_keys:
         parent = warehouse.read(foreign.parent).select(F.col(foreign.parent.primary_key).alias(foreign.column))
-        suspects[foreign.column] = orphan_keys(rows, parent, [foreign.column])
-    searches = [partial(scratch.materialize, sieve_of(values, column)) for column, values in suspects.items()]
+        marks[foreign.column] = f"_suspect_{foreign.column}"
+        # A small dimension is looked up as the readings pass. Only a large one is worth a scan of its own.
+        if fits_broadcast(parent):
+            rows = mark_parentless(rows, parent, foreign.column, marks[foreign.column])
+        else:
+            suspects[foreign.column] = orphan_keys(rows, parent, [foreign.column])
+    searches = [partial(_stored_sieve, values, column, scratch) for column, values in suspects.items()]
     sieves = dict(zip(suspects, run_together(warehouse.spark, searches), strict=True))
     for column, sieve in sieves.items():
-        rows = sift(rows, column, sieve, f"_suspect_{column}")
+        mark = marks[column]
+        rows = rows.withColumn(mark, F.lit(False)) if sieve is None else sift(rows, column, sieve, mark)
+
+    rivals = stored.limit(0)
+    if sieves[key] is not None and taken.get["least"] is not None:
+        near = stored.where(F.col(key).between(taken.get["least"], taken.get["greatest"]))
+        rivals = sift(near, key, sieves[key], "_rival").where("_rival").drop("_rival")
 
     # Unlike a chain of ORs, this is not split and pushed below the conversions, where it would repeat them.
-    in_doubt = F.greatest(~is_sound(), *(f"_suspect_{column}" for column in sieves))
-    rivals = sift(stored, key, sieves[key], "_rival").where("_rival").drop("_rival")
+    in_doubt = F.greatest(~is_sound(), *marks.values())
     return rows.where(~in_doubt).select(*CONSUMPTION.columns), rows.where(in_doubt).select(f"{SOURCE}.*"), rivals
 
 
+def _stored_sieve(values: DataFrame, column: str, scratch: Scratch) -> DataFrame | None:
+    """The sieve of a column's values, written out, or None if there are no values."""
+    sieve, seen = observed(sieve_of(values, column), words=F.count("*"))
+    stored = scratch.materialize(sieve)
+    return stored if seen.get["words"] else None
+
+
 def _keep_unmatched(batch: Batch, token: Token | None) -> None:
     waiting = batch.warehouse.table(UNMATCHED_PRICES).create()
     cells = F.inline(F.array(F.from_json(SOURCE, text_schema(PRICE_TARGETS))))
