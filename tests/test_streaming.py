@@ -5,10 +5,13 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import crash, frame, rows, table
+from tests.support import crash, frame, physical_plan, rows, rows_scanned, table
+from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import PRICE_FEED_COLUMNS, READINGS
 from wattmart.schema.tables import PRICES
+from wattmart.session import settings
 from wattmart.sources.warehouse import Warehouse
 from wattmart.streaming import alerts, landing, rollups, runner, sessions
 from wattmart.streaming.runner import price_file_stream, reading_stream
@@ -58,6 +61,20 @@ def run(spark, tmp_path, stop_in):
     return run
 
 
+@pytest.fixture
+def deliver(spark, warehouse, tmp_path):
+    """Land one more file, have a job catch up, and return the number of rows that it scanned."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def deliver(job, delivery: list, *static) -> int:
+        pq.write_table(table(READINGS.schema, delivery), folder / f"{len(list(folder.iterdir()))}.parquet")
+        stream, progress = reading_stream(spark, str(folder)), str(tmp_path / "progress")
+        return rows_scanned(spark, lambda: job(warehouse, stream, *static, progress).awaitTermination())
+
+    return deliver
+
+
 @STOPS
 def test_copies_are_dropped_however_late(run):
     first = [reading(1, hours=-9000), reading(2), reading(2)]
@@ -66,6 +83,39 @@ def test_copies_are_dropped_however_late(run):
     assert rows(landed, "consumption_id") == [(1,), (2,), (3,)]
 
 
+def test_a_batch_is_scanned_once_to_land_it_and_once_for_its_range_of_ids(deliver, without_broadcasts):
+    first, second = ([reading(number) for number in range(start, 200, 2)] for start in (0, 1))
+    assert deliver(landing.land_readings, first) == len(first)
+    assert deliver(landing.land_readings, second) == 2 * len(second) + len(first)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_reading_without_an_id_lands_and_an_empty_file_changes_nothing(warehouse, deliver, broadcast_limit):
+    first = [reading(None), reading(None), reading(0), reading(0), reading(1), reading(1, hours=-9000)]
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for delivery in (first, [], [reading(None)], [reading(None), reading(0), reading(2) | {"received_at": None}]):
+            deliver(landing.land_readings, delivery)
+    assert rows(warehouse.read(landing.LANDED_READINGS), "consumption_id") == [*[(None,)] * 4, (0,), (1,), (2,)]
+
+
+def test_unseen_rows_are_shuffled_once_and_keyless_ones_spread(spark, warehouse, without_broadcasts, many_partitions):
+    landed = warehouse.table(landing.LANDED_READINGS).create()
+    landed.append(frame(spark, READINGS.schema, [reading(1)]))
+    unseen = unseen_rows(landed, frame(spark, READINGS.schema, [reading(1), reading(None)] * 400))
+    assert physical_plan(unseen).count("Exchange") == 2
+    sizes = [size for _, size in unseen.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_ids_between_its_own(spark, warehouse):
+    landed = warehouse.table(landing.LANDED_READINGS).create()
+    landed.append(frame(spark, READINGS.schema, [reading(number) for number in range(5000)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        unseen = unseen_rows(landed, frame(spark, READINGS.schema, [reading(0), reading(5000), reading(None)]))
+        assert "LeftSemi, BuildRight" in physical_plan(unseen)
+        assert rows(unseen, "consumption_id") == [(None,), (5000,)]
+
+
 @STOPS
 def test_a_late_reading_updates_its_own_day(run, facilities):
     first = [reading(1, day=1), reading(2), reading(3, facility=9)]

@@ -26,6 +26,17 @@ def with_known_size(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the ``rows`` that match no row of ``wanted``, if a broadcast can tell which.
+
+    Otherwise all rows stay, so the caller's result must not depend on it. A filter that itself needs a
+    shuffle would save none, and would scan ``wanted`` once more.
+    """
+    if fits_broadcast(wanted) and not fits_broadcast(rows):
+        return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "semi")
+    return rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -7,16 +7,24 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.operators.joins import prefilter
 from wattmart.operators.rows import observed
 from wattmart.scratch import Scratch
 from wattmart.sources.stored import StoredTable, Token
 
 
 def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """One copy of each row that the table does not hold yet. Rows without a key are all new."""
+    """One copy of each row that the table does not hold yet. Rows without a key are all new.
+
+    Those are told apart by their place in ``rows``, so they need no scan of their own and spread over all
+    tasks. A task that is run again must get its rows in the same order, as it does from files.
+    """
     key = table.spec.primary_key
-    keyed = rows.where(F.col(key).isNotNull()).dropDuplicates([key])
-    return keyed.join(_stored_keys_among(table, rows), key, "anti").unionByName(rows.where(F.col(key).isNull()))
+    place = F.when(F.col(key).isNull(), F.monotonically_increasing_id()).otherwise(0)
+    arrived, stored = (side.withColumn("_place", place) for side in (rows, _stored_keys_among(table, rows)))
+    # Both steps go by the same columns, and so share one shuffle.
+    identity = [key, "_place"]
+    return arrived.dropDuplicates(identity).join(stored, identity, "anti").drop("_place")
 
 
 def merge_summary(
@@ -37,7 +45,7 @@ def merge_summary(
 
 
 def _stored_keys_among(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The stored primary keys of which ``rows`` has a copy.
+    """The stored primary keys of which ``rows`` has a copy, and perhaps others that lie between its keys.
 
     A redelivered row equals its first copy and is filed with it, so only the sections of ``rows`` are
     read, and in them only the key column of the row groups that its range of keys overlaps.
@@ -48,4 +56,4 @@ def _stored_keys_among(table: StoredTable, rows: DataFrame) -> DataFrame:
     spans = rows.dropna(subset=[key]).groupBy(table.section()).agg(F.min(key), F.max(key)).collect()
     in_reach = reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in spans), F.lit(False))
     near = table.read({section for section, _, _ in spans}).where(in_reach).select(key)
-    return near.join(rows.select(key).distinct(), key, "semi")
+    return prefilter(near, rows.select(key))
