@@ -144,6 +144,27 @@ def test_a_day_raises_one_alert_when_it_crosses_its_limit(run, facilities):
     assert rows(raised) == [(1, "2020-01-01", "Acme", "24.00"), (1, "2020-01-02", "Acme", "24.00")]
 
 
+def test_fresh_readings_are_scanned_only_to_sum_and_to_store_them(deliver, facilities, without_broadcasts):
+    first, second = ([reading(number) for number in range(start, 200, 2)] for start in (0, 1))
+    assert deliver(alerts.alert_over_capacity, first, facilities) == 3 * len(first)
+    assert deliver(alerts.alert_over_capacity, second, facilities) == 4 * len(second) + 2 * len(first)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "2k", "-1"])
+def test_alerts_are_exact_at_the_limit_whatever_else_arrives(warehouse, deliver, facilities, broadcast_limit):
+    # All readings are made up, and some are absurd or incomplete on purpose.
+    at_limit = [reading(1000 * day + number, day=day, energy="0.10") for day in (1, 2) for number in range(240)]
+    absurd = [reading(10_000 + number, day=3, energy="9999999999999.99") for number in range(10_000)]
+    keyless = reading(None, day=4, energy=9)
+    ignored = [reading(1, facility=None), reading(2, day=None), reading(3, energy=None), at_limit[0]]
+    last = [reading(4, day=2, energy="0.01"), reading(5, day=3), reading(6, facility=9, day=1, energy=99), keyless]
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for delivery in ([], [*at_limit, *absurd, keyless, keyless], ignored, last):
+            deliver(alerts.alert_over_capacity, delivery, facilities)
+    raised = warehouse.read(alerts.CAPACITY_ALERTS)
+    assert rows(raised) == [(1, f"2020-01-0{day}", "Acme", "24.00") for day in (2, 3, 4)]
+
+
 @STOPS
 def test_a_straggler_joins_two_sessions_across_the_new_year(run):
     first = [reading(1, hours=-72), reading(2, hours=72), reading(3, hours=144.001), reading(4, hours=-20000)]

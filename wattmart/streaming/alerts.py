stream_over_capacity_alerts: total the days in one pass over new readings

Symptom: The new readings of each batch were scanned four times, and the earlier ones went through a shuffled semi join only to be shuffled again for the sum.
Evidence: On 4,987,790 readings the query read 59,137,701 rows in 46 stages, shuffled 480 MB and held 176 MB in its largest task. This was measured before the previous commit, whose cheaper search for copies this query shares.
Fix: Note the touched days while the new readings are written, narrow the earlier ones only when a broadcast can do it, and sum exact whole hundredths so that the remaining aggregate stays narrow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 1034 s, shuffle 4.03 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 6.16 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 5831 -> 4681 s, shuffle 30.49 -> 24.11 GB, spill 3.16 -> 0.12 GB, read 50.69 -> 37.97 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1086 -> 1001 s, shuffle 3.64 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 6.19 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -1,6 +1,6 @@
 """Alerts for days on which a facility's meters show more than its rated capacity could draw."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
@@ -9,7 +9,8 @@ from wattmart.analytics.consumption import ENERGY, with_facility
 from wattmart.functions.calendar import calendar_day, day_of, on_calendar
 from wattmart.functions.measures import HOURS_PER_DAY
 from wattmart.functions.sql import is_one_of
-from wattmart.operators.rows import union_all
+from wattmart.operators.joins import prefilter
+from wattmart.operators.rows import observed, union_all
 from wattmart.plans.incremental import unseen_rows
 from wattmart.schema.inputs import READINGS
 from wattmart.schema.sections import by_year
@@ -50,12 +51,12 @@ def alert_over_capacity(
 
     def check(batch: DataFrame, token: Token) -> None:
         relevant = batch.where(F.col("datacenter_id").isNotNull() & on_calendar() & (F.col(ENERGY) > 0))
+        unseen = unseen_rows(counted, relevant.select(*COUNTED_READINGS.columns))
+        unseen, touched = observed(unseen, days=F.collect_set("date_id"), sections=F.collect_set(counted.section()))
         with Scratch(warehouse.spark) as scratch:
-            fresh = scratch.materialize(unseen_rows(counted, relevant.select(*COUNTED_READINGS.columns)))
-            days = dict(fresh.select("date_id", counted.section()).distinct().collect())
-            earlier = counted.read(set(days.values())).where(is_one_of("date_id", days))
-            touched = fresh.select("datacenter_id", "date_id").distinct()
-            earlier = earlier.join(touched, touched.columns, "semi")
+            fresh = scratch.materialize(unseen)
+            earlier = counted.read(touched.get["sections"]).where(is_one_of("date_id", touched.get["days"]))
+            earlier = prefilter(earlier, fresh.select("datacenter_id", "date_id"))
             alerts.append(_crossings(earlier, fresh, rated), token)
             counted.append(fresh, token)
 
@@ -64,13 +65,21 @@ def alert_over_capacity(
 
 def _crossings(earlier: DataFrame, fresh: DataFrame, facilities: DataFrame) -> DataFrame:
     """The facility days that were within their limit before the ``fresh`` readings, and are not now."""
+    energy, limit = _hundredths(ENERGY), _hundredths("limit_mwh")
     totals = (
-        union_all([earlier.withColumn("before", F.col(ENERGY)), fresh])
+        union_all([earlier.withColumn("before", energy), fresh.withColumn("added", energy)])
         .groupBy("datacenter_id", "date_id")
-        .agg(F.coalesce(F.sum("before"), F.lit(0)).alias("before"), F.sum(ENERGY).alias("now"))
-        .where(F.col("now") > F.col("before"))
+        .agg(F.coalesce(F.sum("before"), F.lit(0)).alias("before"), F.sum("added").alias("added"))
+        .where(F.col("added") > 0)
     )
-    limit = F.col("limit_mwh")
     limited = with_facility(totals, facilities, "company", (F.col("capacity_mw") * HOURS_PER_DAY).alias("limit_mwh"))
-    crossed = limited.where((F.col("before") <= limit) & (F.col("now") > limit))
-    return crossed.select("datacenter_id", day_of().alias("full_date"), "company", limit)
+    crossed = limited.where((F.col("before") <= limit) & (F.col("before") + F.col("added") > limit))
+    return crossed.select("datacenter_id", day_of().alias("full_date"), "company", "limit_mwh")
+
+
+def _hundredths(mwh: str) -> Column:
+    """An amount as a whole number of hundredths, which is far cheaper to sum and shuffle than a wide decimal.
+
+    A double adds whole numbers exactly up to 2**53, far above any limit, and unlike a long cannot overflow.
+    """
+    return (F.col(mwh) * 100).cast("double")
